@@ -1,0 +1,80 @@
+"""Plain SQL definitions of the queries, for checking the Spark jobs against DuckDB on small data.
+
+Each package keeps one ``sql/<name>.sql`` per table or query. These state the result in the most direct way, with no
+thought for scale. A definition may select from another by name and from ``bronze_<export>``, and may use the
+snippets below as ``{snippet: argument; argument}``.
+"""
+
+import re
+from collections.abc import Iterable
+from pathlib import Path
+
+from hirelake.schemas import EXPORTS
+from hirelake.vocabulary import STAGES
+
+
+def _read_as(pattern: str, conversion: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim($1, ' '), '{pattern}') THEN {conversion} END"
+
+
+def _date_as(pattern: str, layout: str) -> str:
+    return _read_as(pattern, f"if(contains($1, '0000'), NULL, try_strptime(trim($1, ' '), '{layout}')::DATE)")
+
+
+_SLASHES, _NUMBER = r"\d\d?/\d\d?/\d\d\d\d", r"[+-]?\d+(\.\d+)?"
+_ISO = _date_as(r"\d\d\d\d-\d\d-\d\d", "%Y-%m-%d")
+_DAY_FIRST, _MONTH_FIRST = _date_as(_SLASHES, "%d/%m/%Y"), _date_as(_SLASHES, "%m/%d/%Y")
+_HALF_UP = "(2 * abs($1)::HUGEINT * $3 + abs($2)) // nullif(2 * abs($2), 0)"
+_ROUNDED_UP_TO_ODD = "(2 * abs($1)::HUGEINT * $3 % nullif(4 * abs($2), 0) = abs($2))::INT"
+
+_SNIPPETS = {
+    "trim": "trim($1, ' ')",
+    "fold": "lower(trim($1, ' '))",
+    "yes": "coalesce(lower(trim($1, ' ')) = 'true', false)",
+    "iso": _ISO,
+    "day_first": _DAY_FIRST,
+    "month_first": _MONTH_FIRST,
+    "mixed": f"coalesce({_ISO}, {_DAY_FIRST}, {_MONTH_FIRST})",
+    "whole": _read_as(r"[+-]?\d+", "try_cast($1 AS INT)"),
+    "money": _read_as(_NUMBER, "try_cast($1 AS DECIMAL(12, 2))"),
+    "count": _read_as(_NUMBER, "trunc(try_cast($1 AS DECIMAL(10, 1)))::INT"),
+    "order": f"(list_position({list(STAGES)}, $1) - 1)",
+    "date_key": "CASE WHEN year($1) BETWEEN 2023 AND 2026 THEN strftime($1, '%Y%m%d')::INT END",
+    # The integer fraction $1 / $2, rounded exactly to multiples of 1 / $3.
+    "half_up": f"(sign($1) * sign($2) * ({_HALF_UP}) / $3)",
+    "half_even": f"(sign($1) * sign($2) * ({_HALF_UP} - {_ROUNDED_UP_TO_ODD}) / $3)",
+}
+
+
+def _expand(snippet: re.Match) -> str:
+    arguments = snippet[2].split("; ")
+    return re.sub(r"\$(\d)", lambda slot: f"({arguments[int(slot[1]) - 1]})", _SNIPPETS[snippet[1]])
+
+
+def _definitions(folders: Iterable[Path]) -> dict[str, str]:
+    definitions = {}
+    for table, columns in EXPORTS.items():
+        cells = ", ".join(f"if({name} IN ('', 'nan', 'None'), NULL, {name}) AS {name}" for name in columns)
+        definitions[f"bronze_{table}"] = f"SELECT {cells} FROM {table}"
+    for folder in folders:
+        for path in folder.glob("*/sql/*.sql"):
+            definitions[path.stem] = re.sub(r"\{(\w+): ([^{}]+)\}", _expand, path.read_text(encoding="utf-8"))
+    return definitions
+
+
+def _with_inputs(name: str, definitions: dict[str, str]) -> list[str]:
+    """The name, preceded by everything that it selects from."""
+    sources = re.findall(r"(?:FROM|JOIN)\s+(\w+)", definitions[name])
+    inputs = [_with_inputs(source, definitions) for source in sources if source in definitions]
+    return list(dict.fromkeys([*(table for tables in inputs for table in tables), name]))
+
+
+def statements(names: Iterable[str], extra_folder: Path | None = None) -> dict[str, str]:
+    """One self-contained statement over the exports and lookups for each of the names that has a definition."""
+    definitions = _definitions([Path(__file__).parent, *([extra_folder] if extra_folder else [])])
+
+    def statement(name: str) -> str:
+        tables = ",\n".join(f"{table} AS MATERIALIZED (\n{definitions[table]})" for table in _with_inputs(name, definitions))
+        return f"WITH {tables}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in names if name in definitions}
