@@ -36,4 +36,5 @@ def with_nearest_anchors(rows: DataFrame, anchors: DataFrame, key: str, day: str
         answers = answers.withColumn(side, F.when(found.isNotNull(), F.struct(gap, found["anchor"].alias("anchor"))))
     # Inside a struct a null day equals a null day.
     answers = answers.select(key, F.struct(day).alias("_day"), *neighbours)
-    return lookup_join(rows.withColumn("_day", F.struct(day)), answers, [key, "_day"]).drop("_day")
+    joined = lookup_join(rows.withColumn("_day", F.struct(day)), answers, [key, "_day"])
+    return joined.select(*rows.columns, *neighbours)

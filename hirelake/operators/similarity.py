@@ -21,7 +21,8 @@ def _pair_up(left: DataFrame, right: DataFrame, key: str, hot: HotKeys) -> DataF
     """Many-to-many inner join. The partition count is pinned because input size understates the work."""
     keys = hot.salted([key])
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hot.spread(left).repartition(partitions, *keys).join(hot.replicate(right), keys).drop(SALT)
+    left, right = (side.repartition(partitions, *keys) for side in (hot.spread(left), hot.replicate(right)))
+    return left.join(right, keys).drop(SALT)
 
 
 def _with_segments(texts: DataFrame, min_similarity: int) -> DataFrame:

@@ -18,9 +18,22 @@ from hirelake.functions.text import constant_map
 
 SALT = "_salt"
 
-# Session settings and their defaults: the rows that make a key hot, and the input size below which none can be.
-HOT_KEY_ROWS = ("spark.hirelake.skew.hotKeyRows", "50000")
-MIN_INPUT_BYTES = ("spark.hirelake.skew.minInputBytes", str(8 << 20))
+
+@dataclass(frozen=True)
+class SessionSetting:
+    """A number that can be tuned with ``spark.conf.set``."""
+
+    name: str
+    default: int
+
+    def of(self, rows: DataFrame) -> int:
+        """Its value in the rows' session."""
+        return int(rows.sparkSession.conf.get(self.name, str(self.default)))
+
+
+# The rows that make a key hot, and the input size below which no key can overload a task.
+HOT_KEY_ROWS = SessionSetting("spark.hirelake.skew.hotKeyRows", 50_000)
+MIN_INPUT_BYTES = SessionSetting("spark.hirelake.skew.minInputBytes", 8 << 20)
 
 # Only the largest keys are split. Any other then holds less than a 500th of the rows.
 _MAX_HOT_KEYS = 500
@@ -34,7 +47,7 @@ def _input_bytes(rows: DataFrame) -> int:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return _input_bytes(rows) < int(rows.sparkSession.conf.get(*MIN_INPUT_BYTES))
+    return _input_bytes(rows) < MIN_INPUT_BYTES.of(rows)
 
 
 def _spark_will_broadcast(rows: DataFrame) -> bool:
@@ -57,7 +70,7 @@ class HotKeys:
         """The keys that hold too many rows for one task. Inputs that fit in one task are not searched."""
         if _is_small(rows):
             return cls(column)
-        return cls.above(rows, column, int(rows.sparkSession.conf.get(*HOT_KEY_ROWS)))
+        return cls.above(rows, column, HOT_KEY_ROWS.of(rows))
 
     @classmethod
     def above(cls, rows: DataFrame, column: str, min_rows: int) -> "HotKeys":

@@ -9,7 +9,9 @@ from hirelake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def publish_corrections(rows: DataFrame, name: str, changed: Column, warehouse: Warehouse | None = None) -> DataFrame:
+def publish_corrections(
+    rows: DataFrame, name: str, changed: Column | str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the rows in the ``corrections`` layer, each ``changed`` one also in ``<name>_log``, and return them.
 
     The log is a table because it grows with the data. Without a warehouse both go to shared scratch space.

@@ -14,7 +14,8 @@ from hirelake.sources.constants import constant_table
 from hirelake.sources.exports import MissingExportError, read_table
 
 
-def _default_aliases() -> Iterable[tuple[str, str, str]]:
+def default_aliases() -> Iterable[tuple[str, str, str]]:
+    """The built-in vocabulary as rows of ``name_aliases``. Every source and stage is also its own alias."""
     for source, (category, spellings) in vocabulary.SOURCES.items():
         yield "category", source.lower(), category
         yield from (("source", spelling, source) for spelling in (source.lower(), *spellings))
@@ -47,7 +48,7 @@ class Lookups:
     @cached_property
     def name_aliases(self) -> DataFrame:
         """Folded spellings by kind (source, category, stage or city) and what each maps to."""
-        return self._read("name_aliases", _default_aliases())
+        return self._read("name_aliases", default_aliases())
 
     @cached_property
     def salary_bands(self) -> DataFrame:
