@@ -66,8 +66,8 @@ def time_to_fill(jobs: DataFrame) -> DataFrame:
 
 
 def trusted_time_to_hire(facts: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """Time to hire per department and source without the applications listed in ``doubtful``, which are counted."""
-    doubtful = doubtful.select("application_id").distinct().withColumn("excluded", F.lit(True))
+    """Time to hire per department and source without the ``doubtful`` application ids, which are only counted."""
+    doubtful = doubtful.withColumn("excluded", F.lit(True))
     hires = facts.filter(is_valid_hire()).join(doubtful, "application_id", "left")
     days = DayHistogram(hires, ["department", "source_name"], F.when(F.col("excluded").isNull(), F.col("days_to_hire")))
     return days.groups.agg(

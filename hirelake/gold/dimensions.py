@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import date_key, quarter_label, week_number
 from hirelake.functions.text import folded, joined_name
-from hirelake.operators.skew import lookup_join
+from hirelake.operators.translation import Translation
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources.lookups import Lookups
 
@@ -56,9 +56,8 @@ def describe_jobs(jobs: DataFrame) -> DataFrame:
 
 def build_jobs(jobs: DataFrame, departments: DataFrame) -> DataFrame:
     """The requisitions with their department's key, which is null for an unknown department."""
-    keys = departments.select(folded("canonical_name").alias("_department"), "department_key")
-    described = describe_jobs(jobs).withColumn("_department", folded("department"))
-    return lookup_join(described, keys, "_department").drop("_department")
+    keys = Translation(departments.select(folded("canonical_name"), "department_key"))
+    return keys.attach(describe_jobs(jobs), "department", "department_key")
 
 
 def build_candidates(candidates: DataFrame) -> DataFrame:

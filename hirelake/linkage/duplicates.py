@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import folded, joined_name
 from hirelake.operators.graph import connected_components
-from hirelake.operators.relational import union_all
+from hirelake.operators.relational import drop_unshared, union_all
 from hirelake.operators.similarity import similar_pairs
 from hirelake.operators.skew import lookup_join
+from hirelake.sources.scratch import materialize
 
 
 def near_duplicate_pairs(candidates: DataFrame, min_similarity: int = 85) -> DataFrame:
@@ -26,13 +27,9 @@ def _contact_links(candidates: DataFrame, min_phone_digits: int) -> DataFrame:
     digits = F.regexp_replace("phone", "[^0-9]+", "")
     details = F.array("email", F.when(F.length(digits) >= min_phone_digits, digits), folded("linkedin_url"))
     contacts = candidates.select("candidate_id", F.posexplode(details).alias("field", "contact"))
-    contacts = contacts.filter(F.col("contact") != "")
-    shared = (
-        contacts.groupBy("contact", "field")
-        .agg(F.min("candidate_id").alias("lowest_id"), F.count("*").alias("records"))
-        .filter(F.col("records") > 1)
-    )
-    return lookup_join(contacts, shared, ["contact", "field"], "inner").select("candidate_id", "lowest_id")
+    shared = materialize(drop_unshared(contacts.filter(F.col("contact") != ""), "contact"), "shared-contacts")
+    lowest = shared.groupBy("contact", "field").agg(F.min("candidate_id").alias("lowest_id"))
+    return lookup_join(shared, lowest, ["contact", "field"]).select("candidate_id", "lowest_id")
 
 
 def identity_clusters(candidates: DataFrame, min_phone_digits: int = 8) -> DataFrame:

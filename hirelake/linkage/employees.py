@@ -30,7 +30,8 @@ def link_by_name_and_date(
     """
     unlinked = employees.filter(F.col("ats_candidate_id").isNull())
     unlinked = unlinked.select("employee_id", "pre_ats", _name_key(), F.col("hire_date").alias("day"))
-    namesakes = candidates.select("candidate_id", _name_key())
+    names = unlinked.select("name").distinct()
+    namesakes = lookup_join(candidates.select("candidate_id", _name_key()), names, "name", "left_semi")
     namesakes = namesakes.join(_acceptance_days(applications, offers), "candidate_id", "left")
     nearest = F.least("before", "after")
     links = with_nearest_anchors(unlinked, namesakes, "name", "day", "candidate_id").withColumns(

@@ -55,28 +55,22 @@ def text_profile(rows: DataFrame) -> DataFrame:
 def _comparable_text(field: StructField) -> Column:
     """Text that is equal for equal values. A day number is much cheaper to print than a date."""
     value = F.unix_date(field.name) if isinstance(field.dataType, DateType) else F.col(field.name)
-    return value.cast("string").alias(field.name)
+    return value.cast("string")
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count``, ``null_count`` and the exact ``distinct_count`` per ``table_name`` and ``column_name``."""
-    cells = {
-        name: table.select(*map(_comparable_text, table.schema)).unpivot([], table.columns, "column_name", "value")
-        for name, table in tables.items()
-    }
-    frequencies = union_labelled(cells, "table_name").groupBy("table_name", "column_name", "value").count()
-    # A zero for every column keeps the columns of an empty table in the result.
-    zeros = constant_table(
-        frequencies.sparkSession,
-        ((name, column, 0) for name, table in tables.items() for column in table.columns),
-        StructType.fromDDL("table_name string, column_name string, count bigint"),
-    )
-    return (
-        union_all([frequencies, zeros])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
+    cells, names = [], []
+    for name, table in tables.items():
+        values = table.select(F.posexplode(F.array(*map(_comparable_text, table.schema))).alias("position", "value"))
+        cells.append(values.select((F.col("position") + len(names)).alias("column_id"), "value"))
+        names += [(column_id, name, column) for column_id, column in enumerate(table.columns, len(names))]
+    frequencies = union_all(cells).groupBy("column_id", "value").count()
+    profiles = frequencies.groupBy("column_id").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
     )
+    schema = StructType.fromDDL("column_id int, table_name string, column_name string")
+    columns = constant_table(profiles.sparkSession, names, schema)
+    return columns.join(profiles, "column_id", "left").drop("column_id").fillna(0)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.skew import lookup_join
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
@@ -27,6 +29,22 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> D
     return rows.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, for tables in which rows with one key are equal. On text it outruns ``dropDuplicates``."""
+    return first_per_key(rows, key, order=[key])
+
+
+def drop_unshared(rows: DataFrame, key: str) -> DataFrame:
+    """Discard rows whose key no other row has, as a cheap first step before working on groups.
+
+    Keys are counted by a 64-bit hash, which shuffles far fewer bytes than long text. A collision keeps a row too
+    many, so the caller must still group by the key itself.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(key))
+    shared = hashed.groupBy("_key_hash").count().filter(F.col("count") > 1)
+    return lookup_join(hashed, shared, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def grand_total(groups: DataFrame, measure: str) -> Column:
     """The sum of a measure over all groups, for shares of the total.
 

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.relational import union_all
-from hirelake.operators.skew import SALT, HotKeys, lookup_join, row_hash
-from hirelake.vocabulary import STAGES
+from hirelake.operators.skew import SALT, HotKeys, row_hash
 
 _APPLICATION = "application_id"
 
@@ -49,31 +48,35 @@ def with_days_to_next(events: DataFrame, applications: DataFrame | None = None)
     return events.drop(SALT)
 
 
-def with_stage_bounds(events: DataFrame, dated_events: DataFrame, applications: DataFrame) -> DataFrame:
-    """Add the dates that should enclose each event, given its ``stage_order``.
+def _with_stand_ins(events: DataFrame, hot: HotKeys, day: str) -> DataFrame:
+    """Salt the events, and give every lane of a hot application its first and last date at each stage."""
+    if not hot:
+        return events.withColumn("_stand_in", F.lit(False))
+    stages = events.filter(hot.is_hot()).groupBy(_APPLICATION, "stage_order")
+    stand_ins = stages.agg(F.explode(F.array(F.min(day), F.max(day))).alias(day), F.lit(True).alias("_stand_in"))
+    return union_all([hot.spread(events).withColumn("_stand_in", F.lit(False)), hot.replicate(stand_ins)])
 
-    ``earlier_stage_date`` is the latest date of the application's ``dated_events`` at a lower stage,
-    ``later_stage_date`` the earliest at a higher one, and ``application_date`` comes from ``applications``. Each
-    application is first reduced to one row of dates per stage, so no task sees a whole log.
+
+def with_stage_bounds(events: DataFrame, day: str, applications: DataFrame) -> DataFrame:
+    """Add the dates that should enclose each event, given its ``stage_order``, and the columns of ``applications``.
+
+    ``earlier_stage_date`` is the application's latest ``day`` at a lower stage and ``later_stage_date`` its earliest
+    at a higher one. Events without an application or an order neither give nor get such dates.
     """
-    order, day = F.col("stage_order"), F.col("event_date")
-    at_stage = [F.when(order == position, day) for position in range(len(STAGES))]
-    dates = union_all(
-        [
-            dated_events.select(_APPLICATION, "stage_order", "event_date"),
-            applications.select(_APPLICATION, "application_date"),
-        ]
-    )
-    timelines = dates.groupBy(_APPLICATION).agg(
-        F.max("application_date").alias("application_date"),
-        F.array(*map(F.max, at_stage)).alias("_latest"),
-        F.array(*map(F.min, at_stage)).alias("_earliest"),
-    )
+    hot = HotKeys.find(events, _APPLICATION)
+    partition = hot.salted([_APPLICATION])
+    journey, order = Window.partitionBy(*partition), F.col("stage_order")
+
+    def beyond(direction: Column, extreme: Column) -> Column:
+        other_stages = journey.orderBy(direction).rangeBetween(Window.unboundedPreceding, -1)
+        return F.when(F.col(_APPLICATION).isNotNull() & order.isNotNull(), extreme.over(other_stages))
+
     bounds = {
-        "earlier_stage_date": F.array_max(F.slice("_latest", 1, order)),
-        "later_stage_date": F.array_min(F.slice("_earliest", order + 2, len(STAGES))),
+        "earlier_stage_date": beyond(order.asc_nulls_last(), F.max(day)),
+        "later_stage_date": beyond(order.desc_nulls_last(), F.min(day)),
     }
-    return lookup_join(events, timelines, _APPLICATION).withColumns(bounds).drop("_latest", "_earliest")
+    events = _with_stand_ins(events, hot, day).withColumns(bounds).filter(~F.col("_stand_in"))
+    return events.join(hot.replicate(applications), partition, "left").drop(SALT, "_stand_in")
 
 
 def stage_set(order: Column) -> Column:

@@ -1,8 +1,12 @@
-"""An exact edit-distance self-join within blocks that does not compare all pairs of a block.
+"""An exact edit-distance self-join within blocks, whose work does not grow with the square of a block.
 
 If two texts are at most ``k`` edits apart and the longer is cut into ``k + 1`` segments, one segment appears
-unchanged in the other at nearly the same place (Li et al., "Pass-Join", 2011). So only texts that share such a
-segment are compared, and equal texts are compared once however many records hold them.
+unchanged in the other at nearly the same place (Li et al., "Pass-Join", 2011). Without that segment the two are still
+at most ``k`` edits apart, so the argument can be repeated. Texts start in buckets by block and length, and a crowded
+bucket is split by shared segment again and again until it is small. No similar pair is ever separated, and equal
+texts are handled once however many records hold them.
+
+Each text enters as an *anchor*, the longer of a pair, and as a *seeker* for every anchor length it could match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,90 +14,126 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.measures import whole_quotient
 from hirelake.functions.text import compound_key
+from hirelake.operators.relational import drop_unshared, union_all
 from hirelake.operators.skew import SALT, HotKeys, lookup_join
 from hirelake.sources.scratch import materialize
 
-# Work on a key of a many-to-many join is the product of both sides, so far fewer rows make it hot.
-_HOT_PAIRING_ROWS = 1000
-
-
-def _pair_up(left: DataFrame, right: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Many-to-many inner join. The partition count is pinned because input size understates the work."""
-    keys = hot.salted([key])
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(partitions, *keys) for side in (hot.spread(left), hot.replicate(right)))
-    return left.join(right, keys).drop(SALT)
-
+# Records with one text all pair with each other, so far fewer rows than usual make that text hot.
+_HOT_TEXT_RECORDS = 1000
 
-def _with_segments(texts: DataFrame, min_similarity: int) -> DataFrame:
-    """One row per segment of a text of ``length`` characters, with the ``edits`` that such a text allows."""
-    length, segment, pieces = F.col("length"), F.col("segment"), F.col("edits") + 1
-    texts = texts.withColumn("edits", whole_quotient(length * (100 - min_similarity), F.lit(100)))
-    texts = texts.withColumn("segment", F.explode(F.sequence(F.lit(0), "edits")))
-    start, end = whole_quotient(segment * length, pieces), whole_quotient((segment + 1) * length, pieces)
-    return texts.withColumns({"start": start, "size": end - start})
 
+def _bigram_bits(text: str) -> Column:
+    """The text's pairs of adjacent characters, hashed to the bits of one number."""
 
-def _signature(start: Column) -> Column:
-    piece = F.substring("text", (start + 1).cast("int"), F.col("size").cast("int"))
-    return F.hex(F.xxhash64("block", "length", "segment", piece)).alias("signature")
+    def with_bigram(bits: Column, position: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(F.substring(text, position, F.lit(2)))))
 
+    one = F.lit(1).cast("long")
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), one - 1, with_bigram)
 
-def _own_signatures(texts: DataFrame, min_similarity: int) -> DataFrame:
-    segments = _with_segments(texts.withColumn("length", F.length("text")), min_similarity)
-    return segments.select(F.col("text").alias("longer"), F.col("block").alias("home"), _signature(F.col("start")))
 
-
-def _sought_signatures(texts: DataFrame, min_similarity: int) -> DataFrame:
-    """The pieces of each text that could be a segment of a similar text at least as long."""
-    own_length, segment, start = F.length("text"), F.col("segment"), F.col("start")
-    in_range = F.filter("lengths", lambda n: (n >= own_length) & (n * min_similarity <= own_length * 100))
-    segments = _with_segments(texts.withColumn("length", F.explode(in_range)), min_similarity)
-    # Some intact segment has at most as many edits on each side of it as there are segments on that side.
-    drift, edits_after = own_length - F.col("length"), F.col("edits") - segment
+def _first_buckets(records: DataFrame, min_similarity: int) -> DataFrame:
+    """Anchors and seekers per block and anchor ``length``, with the ``edits`` that this length allows."""
+    own_length = F.length("text")
+    lengths = records.groupBy("block").agg(F.collect_set(own_length).alias("lengths"))
+    texts = lookup_join(records.select("text", "block").distinct(), lengths, "block", keys_like=records)
+    sought = F.filter("lengths", lambda n: (n >= own_length) & (n * min_similarity <= own_length * 100))
+    entries = texts.withColumn("bits", _bigram_bits("text")).select(
+        "text", "block", "bits", F.posexplode(F.concat(F.array(own_length), sought)).alias("role", "length")
+    )
+    return entries.withColumns(
+        {
+            "is_anchor": F.col("role") == 0,
+            "edits": whole_quotient(F.col("length") * (100 - min_similarity), F.lit(100)).cast("int"),
+            "bucket": F.xxhash64("block", "length"),
+            "rest": F.col("text"),
+        }
+    ).drop("role")
+
+
+def _split_buckets(entries: DataFrame) -> DataFrame:
+    """Move each entry to a bucket per segment that it may share, and cut that segment from its ``rest``."""
+    length, edits, segment, start, size = map(F.col, ("length", "edits", "segment", "start", "size"))
+    begin, end = (whole_quotient(number * length, edits + 1).cast("int") for number in (segment, segment + 1))
+    segments = entries.withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
+    segments = segments.withColumns({"start": begin, "size": end - begin})
+    # Some shared segment has at most as many edits on each side of it as there are segments on that side.
+    drift, edits_after = F.length("rest") - length, edits - segment
     first = F.greatest(start - segment, start + drift - edits_after, F.lit(0))
-    last = F.least(start + segment, start + drift + edits_after, own_length - F.col("size"))
-    places = segments.withColumn("place", F.explode(F.when(first <= last, F.sequence(first, last))))
-    return places.select("text", "block", _signature(F.col("place")))
-
-
-def _similar_texts(texts: DataFrame, min_similarity: int) -> DataFrame:
-    """Pairs of different texts of one block that are similar enough, each pair once."""
-    own, sought = _own_signatures(texts, min_similarity), _sought_signatures(texts, min_similarity)
-    pairs = _pair_up(own, sought, "signature", HotKeys.above(own, "signature", _HOT_PAIRING_ROWS))
-    text, longer, length = F.col("text"), F.col("longer"), F.length("longer")
-    in_order = (F.length(text) < length) | (text < longer)
-    kept = length - F.levenshtein(text, longer)
-    pairs = pairs.filter(in_order & (kept * 100 >= length * min_similarity)).select("block", "home", text, longer)
-    return pairs.distinct().filter(F.col("block") == F.col("home")).withColumn("similarity", kept * 100.0 / length)
-
-
-def similar_pairs(records: DataFrame, min_similarity: int) -> DataFrame:
+    last = F.least(start + segment, start + drift + edits_after, F.length("rest") - size)
+    places = F.when(F.col("is_anchor"), F.array(start)).when(first <= last, F.sequence(first, last))
+    position = F.col("place") + 1
+    split = segments.withColumn("place", F.explode(places)).withColumns(
+        {
+            "bucket": F.xxhash64("bucket", segment, F.substring("rest", position, size)),
+            "rest": F.overlay("rest", F.lit(""), position, size),
+            "length": length - size,
+        }
+    )
+    return split.select(entries.columns)
+
+
+def _small_buckets(entries: DataFrame, max_anchors: int) -> DataFrame:
+    """Split until each bucket has at most ``max_anchors`` anchors, or so little text left that they all match."""
+    finished = []
+    while True:
+        splittable = entries.filter(F.col("is_anchor") & (F.col("length") > F.col("edits")))
+        crowded = materialize(splittable.groupBy("bucket").count().filter(F.col("count") > max_anchors), "crowded")
+        if crowded.isEmpty():
+            return union_all([*finished, entries])
+        finished.append(lookup_join(entries, crowded, "bucket", "left_anti").select(entries.columns))
+        entries = _split_buckets(lookup_join(entries, crowded, "bucket", "left_semi").select(entries.columns))
+
+
+def _similar_texts(records: DataFrame, min_similarity: int, max_anchors: int) -> DataFrame:
+    """Each pair of different texts in a block that are similar enough."""
+    entries = _small_buckets(materialize(_first_buckets(records, min_similarity), "texts"), max_anchors)
+    anchors = entries.filter("is_anchor").select("bucket", F.struct("text", "block", "bits").alias("anchor"))
+    # Spark's size estimate does not see how splitting multiplies rows, so it must not choose to broadcast.
+    met = lookup_join(entries.filter(~F.col("is_anchor")), anchors.hint("merge"), "bucket", "inner")
+
+    text, longer, bits, anchor_bits = map(F.col, ("text", "anchor.text", "bits", "anchor.bits"))
+    # An edit spoils at most two bigrams, which rules out most pairs before the costly distance is computed.
+    unshared = F.greatest(F.bit_count(bits), F.bit_count(anchor_bits)) - F.bit_count(bits.bitwiseAND(anchor_bits))
+    in_order = (F.length(text) < F.length(longer)) | (text < longer)
+    plausible = met.filter((unshared <= F.col("edits") * 2) & in_order)
+    pairs = plausible.select("block", F.col("anchor.block").alias("anchor_block"), text, longer.alias("longer"))
+
+    length = F.length("longer")
+    kept = length - F.levenshtein(text, "longer")
+    similar = pairs.filter((F.col("block") == F.col("anchor_block")) & (kept * 100 >= length * min_similarity))
+    return similar.distinct().select("block", text, "longer", (kept * 100.0 / length).alias("similarity"))
+
+
+def _pair_up(records: DataFrame, matches: DataFrame, hot: HotKeys) -> DataFrame:
+    """Many-to-many join on ``variant``. The partition count is pinned because input size understates the output."""
+    keys = hot.salted(["variant"])
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(partitions, *keys) for side in (hot.spread(records), hot.replicate(matches)))
+    return left.join(right.hint("merge"), keys).drop(SALT, "variant")
+
+
+def similar_pairs(records: DataFrame, min_similarity: int, max_anchors: int = 1000) -> DataFrame:
     """Every pair of records in one block whose texts are at least ``min_similarity`` percent alike.
 
     ``records`` has a unique ``id``, a non-null ``block`` and a non-empty ``text``. The result has ``low_id``,
     ``high_id``, ``block`` and ``similarity``, which is ``100 * (1 - edit distance / longer length)``.
+    ``max_anchors`` trades splitting against comparing and has no effect on the result.
     """
     if not 0 < min_similarity <= 100:
         raise ValueError("min_similarity is a percentage above 0")
-    blocks = records.groupBy("block").agg(F.count("*").alias("size"), F.collect_set(F.length("text")).alias("lengths"))
-    shared = lookup_join(records, blocks.filter(F.col("size") > 1), "block", "inner")
-    shared = materialize(shared.drop("size").withColumn("variant", compound_key("block", "text")), "shared-blocks")
-
-    texts = shared.groupBy("block", "text", "lengths").count()
-    near = _similar_texts(texts.drop("count"), min_similarity).select("block", "text", "longer", "similarity")
-    equal = texts.filter(F.col("count") > 1).select("block", "text", F.col("text").alias("longer"), F.lit(100.0))
-    matches = near.union(equal).select(
-        compound_key("block", "longer").alias("other"),
-        compound_key("block", "text").alias("variant"),
-        "block",
-        "similarity",
-    )
-
-    hot = HotKeys.above(shared, "variant", _HOT_PAIRING_ROWS)
-    halves = _pair_up(shared.select("id", "variant"), matches, "variant", hot)
-    halves = halves.select("id", F.col("other").alias("variant"), "block", "similarity")
-    pairs = _pair_up(shared.select(F.col("id").alias("other_id"), "variant"), halves, "variant", hot)
+    variant = compound_key("block", "text").alias("variant")
+    shared = materialize(drop_unshared(records, "block").select("*", variant), "shared-blocks")
+
+    # Stored, or else the optimizer pushes null checks for the joins below into the comparison of every pair.
+    near = materialize(_similar_texts(shared, min_similarity, max_anchors), "similar-texts")
+    near = near.select(variant, compound_key("block", "longer").alias("other"), "block", "similarity")
+    repeated = shared.groupBy("variant", "block").count().filter(F.col("count") > 1)
+    matches = near.union(repeated.select("variant", "variant", "block", F.lit(100.0)))
+
+    hot = HotKeys.above(shared, "variant", _HOT_TEXT_RECORDS)
+    halves = _pair_up(shared.select("id", "variant"), matches, hot).withColumnRenamed("other", "variant")
+    pairs = _pair_up(shared.select(F.col("id").alias("other_id"), "variant"), halves, hot)
     return pairs.filter((F.col("similarity") < 100) | (F.col("id") < F.col("other_id"))).select(
         F.least("id", "other_id").alias("low_id"), F.greatest("id", "other_id").alias("high_id"), "block", "similarity"
     )

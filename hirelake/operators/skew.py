@@ -31,13 +31,16 @@ class SessionSetting:
         return int(rows.sparkSession.conf.get(self.name, str(self.default)))
 
 
-# The rows that make a key hot, and the input size below which no key can overload a task.
+# The rows that make a key hot, and the input size that one task handles anyway and so needs no search.
 HOT_KEY_ROWS = SessionSetting("spark.hirelake.skew.hotKeyRows", 50_000)
-MIN_INPUT_BYTES = SessionSetting("spark.hirelake.skew.minInputBytes", 8 << 20)
+MIN_INPUT_BYTES = SessionSetting("spark.hirelake.skew.minInputBytes", 4 << 20)
 
 # Only the largest keys are split. Any other then holds less than a 500th of the rows.
 _MAX_HOT_KEYS = 500
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+
+# Lanes are hashed to partitions, and it takes many small ones for the partitions to come out even.
+_MIN_LANES = 64
 _LANES_PER_PARTITION = 8
 
 
@@ -51,13 +54,14 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _spark_will_broadcast(rows: DataFrame) -> bool:
+    """Whether both the input and the optimizer's estimate, which alone can be far too low, are within the limit."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _input_bytes(rows) <= limit and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a text column, null included, and the number of lanes that each is spread over.
+    """The hot values of a column as text, null included, and the number of lanes that each is spread over.
 
     Rows of a hot key get a salt from 1 to its number of lanes. All other rows get salt 0.
     """
@@ -77,11 +81,10 @@ class HotKeys:
         """The keys with roughly ``min_rows`` rows or more, from one pass over that column."""
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
         threshold = min_rows * fraction
-        counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
+        counts = rows.select(column).sample(fraction, seed=0).groupBy(F.col(column).cast("string")).count()
         largest = counts.filter(F.col("count") >= threshold).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
         most_lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Lanes much smaller than a hot key even out the ones that hash to the same partition.
-        lane_size = threshold / _LANES_PER_PARTITION
+        lane_size = threshold / _MIN_LANES
         return cls(column, {key: min(most_lanes, math.ceil(count / lane_size)) for key, count in largest})
 
     def __bool__(self) -> bool:
@@ -89,7 +92,7 @@ class HotKeys:
 
     def lane_count(self) -> Column:
         """The number of lanes of the row's key, 0 if it is not hot."""
-        key = F.col(self.column)
+        key = F.col(self.column).cast("string")
         named = {value: lanes for value, lanes in self.lanes.items() if value is not None}
         return (
             F.when(key.isNull(), self.lanes.get(None, 0))
@@ -146,6 +149,8 @@ def fan_out_join(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     """Left join in which a key may be hot on either side."""
     match_salt = "_match_salt"
     matches = matches.filter(F.col(on).isNotNull())
+    if (_is_small(rows) and _is_small(matches)) or _spark_will_broadcast(matches):
+        return rows.join(matches, on, "left")
     hot_rows, hot_matches = HotKeys.find(rows, on), HotKeys.find(matches, on)
     left = hot_matches.replicate(hot_rows.spread(rows), match_salt)
     right = hot_rows.replicate(hot_matches.spread(matches, match_salt)).withColumn("_matched", F.lit(True))

@@ -23,7 +23,9 @@ class Translation:
     @cached_property
     def _constant(self) -> Column | None:
         entries = self._pairs.take(self._max_inline + 1)
-        return constant_map(dict(entries)) if len(entries) <= self._max_inline else None
+        if len(entries) > self._max_inline:
+            return None
+        return constant_map(dict(entries), value_type=self._pairs.dtypes[1][1])
 
     def attach(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """Add the column ``into`` with the value for the folded ``text`` column, null where there is none."""

@@ -1,7 +1,7 @@
 """Storing the silver and gold layers, whole or one table at a time."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,6 @@ from hirelake.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# Gold tables in load order. The tables of one step need only those of earlier steps.
-_GOLD_STEPS = (
-    ("dim_department", "dim_source", "dim_date"),
-    ("dim_job",),
-    ("fact_stage_events", "fact_applications", "fact_offers", "fact_headcount", "dim_candidate"),
-)
-
 
 class RowCountMismatch(RuntimeError):
     """Cleaning dropped or added rows."""
@@ -41,12 +34,11 @@ def load_silver(tables: Tables, warehouse: Warehouse, names: Iterable[str] = tup
     return for_each(warehouse.spark, names, load)
 
 
-def load_gold(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(GOLD)) -> dict[str, int]:
+def load_gold(tables: Tables, warehouse: Warehouse, names: Iterable[str] = tuple(GOLD)) -> dict[str, int]:
     """Reload gold tables and return their row counts. The calendar is filled only if it is absent or empty.
 
-    Each table is built on the dimensions that this load has already stored.
+    Dimension keys follow from the lookup tables alone, so the facts need not wait for the dimensions.
     """
-    counts: dict[str, int] = {}
 
     def load(name: str) -> int:
         store = warehouse.load_if_empty if name == "dim_date" else warehouse.reload
@@ -55,10 +47,7 @@ def load_gold(tables: Tables, warehouse: Warehouse, names: Collection[str] = tup
         log.info("%s: %d rows", name, rows)
         return rows
 
-    for step in _GOLD_STEPS:
-        counts |= for_each(warehouse.spark, [name for name in step if name in names], load)
-        tables = tables.reading(warehouse, counts)
-    return counts
+    return for_each(warehouse.spark, names, load)
 
 
 def reconcile_silver(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from hirelake.operators.profiling import census
 from hirelake.plans.bronze import export_csv
-from hirelake.plans.forecast import FORECAST_INPUTS, run_forecast
+from hirelake.plans.forecast import run_forecast
 from hirelake.plans.layers import load_gold, load_silver, reconcile_silver
 from hirelake.plans.parallel import for_each
 from hirelake.plans.reports import REPORT_INPUTS, run_reports
@@ -54,7 +54,15 @@ def analysis_report_run(spark: SparkSession, data_dir: str, settings: Settings =
 def headcount_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the forecast's inputs, write its output tables, and give the monthly projection per scenario."""
     tables = Tables.open(spark, data_dir, settings)
-    return run_forecast(_warehouse_with(tables, FORECAST_INPUTS), settings, tables.lookups)
+    warehouse = Warehouse.in_scratch(spark)
+    # The forecast looks only at the hires' dates and departments, so the rest of the fact is not built.
+    inputs = {
+        "silver_employees": ("silver", tables.employees()),
+        "silver_jobs": ("silver", tables.silver_jobs),
+        "fact_applications": ("gold", tables.application_facts(jobs=True).filter("hired")),
+    }
+    for_each(spark, inputs, lambda name: warehouse.replace(inputs[name][0], name, inputs[name][1]))
+    return run_forecast(warehouse, settings, tables.lookups)
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,6 @@ from hirelake.functions.dates import day_first_date, is_ambiguous_date, mixed_da
 from hirelake.functions.text import folded, stage_order, yes_no
 from hirelake.operators.sequences import stage_set, with_stage_bounds
 from hirelake.operators.skew import lookup_join
-from hirelake.silver.recruiting import type_applications
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.scratch import materialize
 from hirelake.vocabulary import STAGES
@@ -29,7 +28,7 @@ EXPECTED_STAGES = (
 def with_sequence_bounds(events: DataFrame, applications: DataFrame) -> DataFrame:
     """Add to cleaned events their ``application_date`` and ``earlier_stage_date``, the latest date at a lower stage."""
     events = events.withColumn("stage_order", stage_order("to_stage"))
-    return with_stage_bounds(events, events, applications)
+    return with_stage_bounds(events, "event_date", applications.select("application_id", "application_date"))
 
 
 def is_out_of_sequence() -> Column:
@@ -52,24 +51,33 @@ def _certain_date(text: str) -> Column:
     return F.when(~is_ambiguous_date(text), mixed_date(text))
 
 
-def resolve_ambiguous_dates(raw_events: DataFrame, raw_applications: DataFrame, lookups: Lookups) -> DataFrame:
-    """For each event whose date can be read day-first or month-first, the one reading that fits its application.
+def _events_of(applications: DataFrame, raw_events: DataFrame) -> DataFrame:
+    return lookup_join(raw_events, applications.select("application_id"), "application_id", "left_semi")
 
-    Only dates with a single reading serve as bounds, so no guess rests on another. When both readings fit, or
-    neither does, the event is marked ``DATE_AMBIGUOUS`` and gets no date.
-    """
-    events = lookups.stages.attach(raw_events, "to_stage", "stage").select(
-        "event_id", "application_id", stage_order("stage").alias("stage_order"), F.trim("event_date").alias("raw_date")
+
+def _read_journeys(raw_events: DataFrame, lookups: Lookups) -> DataFrame:
+    """Set aside the small part of the log that a check concerns, with stage orders and dates read once."""
+    journeys = lookups.stages.attach(raw_events, "to_stage", "stage").select(
+        "event_id",
+        "application_id",
+        stage_order("stage").alias("stage_order"),
+        F.trim("event_date").alias("raw_date"),
+        mixed_date("event_date").alias("event_date"),
+        is_ambiguous_date("event_date").alias("is_ambiguous"),
     )
-    bounded = with_stage_bounds(
-        events.filter(is_ambiguous_date("raw_date")),
-        events.withColumn("event_date", _certain_date("raw_date")),
-        raw_applications.withColumn("application_date", _certain_date("application_date")),
-    ).select(
+    return materialize(journeys, "journeys")
+
+
+def _resolve(journeys: DataFrame, raw_applications: DataFrame) -> DataFrame:
+    is_ambiguous = F.col("is_ambiguous")
+    applications = raw_applications.select("application_id", _certain_date("application_date").alias("applied"))
+    journeys = journeys.withColumn("certain_date", F.when(~is_ambiguous, F.col("event_date")))
+    bounded = with_stage_bounds(journeys, "certain_date", applications).filter(is_ambiguous)
+    bounded = bounded.select(
         "event_id",
         "application_id",
         "raw_date",
-        F.greatest("application_date", "earlier_stage_date").alias("lower_bound"),
+        F.greatest("applied", "earlier_stage_date").alias("lower_bound"),
         F.col("later_stage_date").alias("upper_bound"),
     )
 
@@ -79,26 +87,35 @@ def resolve_ambiguous_dates(raw_events: DataFrame, raw_applications: DataFrame,
     day_first, month_first = F.col("day_first"), F.col("month_first")
     only_day_first, only_month_first = fits(day_first) & ~fits(month_first), fits(month_first) & ~fits(day_first)
     resolution = F.when(only_day_first, "DAY_FIRST").when(only_month_first, "MONTH_FIRST").otherwise("DATE_AMBIGUOUS")
+    resolved = F.when(only_day_first, day_first).when(only_month_first, month_first)
     return (
         bounded.distinct()
         .withColumns({"day_first": day_first_date("raw_date"), "month_first": month_first_date("raw_date")})
-        .withColumn("event_date", F.when(only_day_first, day_first).when(only_month_first, month_first))
-        .withColumn("resolution", resolution)
-        .drop("day_first", "month_first")
+        .select(*bounded.columns, resolved.alias("event_date"), resolution.alias("resolution"))
     )
 
 
-def hires_with_doubtful_dates(raw_events: DataFrame, raw_applications: DataFrame, lookups: Lookups) -> DataFrame:
-    """The ``application_id`` of each hire that has an event out of sequence or with an unresolved date.
+def resolve_ambiguous_dates(raw_events: DataFrame, raw_applications: DataFrame, lookups: Lookups) -> DataFrame:
+    """For each event whose date can be read day-first or month-first, the one reading that fits its application.
 
-    Hires are a small part of the log, so their events are set aside once and both checks run on those alone.
+    Only dates with a single reading serve as bounds, so no guess rests on another. When both readings fit, or
+    neither does, the event is marked ``DATE_AMBIGUOUS`` and gets no date.
     """
+    affected = raw_events.filter(is_ambiguous_date("event_date")).select("application_id").distinct()
+    affected = materialize(affected, "ambiguous-applications")
+    # Events without an application match no id, but are still listed.
+    homeless = raw_events.filter(F.col("application_id").isNull())
+    journeys = _read_journeys(_events_of(affected, raw_events).unionByName(homeless), lookups)
+    return _resolve(journeys, raw_applications.join(affected, "application_id", "left_semi"))
+
+
+def hires_with_doubtful_dates(raw_events: DataFrame, raw_applications: DataFrame, lookups: Lookups) -> DataFrame:
+    """The ``application_id`` of each hire that has an event out of sequence or with an unresolved date."""
     hires = raw_applications.filter(yes_no("hired"))
-    events = raw_events.select("event_id", "application_id", "to_stage", "event_date")
-    events = materialize(lookup_join(events, hires.select("application_id"), "application_id", "left_semi"), "hire-events")
-    cleaned = lookups.stages.translate(events, "to_stage").withColumn("event_date", mixed_date("event_date"))
-    impossible = with_sequence_bounds(cleaned, type_applications(hires)).filter(is_out_of_sequence())
-    unresolved = resolve_ambiguous_dates(events, hires, lookups).filter(F.col("event_date").isNull())
+    journeys = _read_journeys(_events_of(hires, raw_events), lookups)
+    applied = hires.select("application_id", mixed_date("application_date").alias("application_date"))
+    impossible = with_stage_bounds(journeys, "event_date", applied).filter(is_out_of_sequence())
+    unresolved = _resolve(journeys, hires).filter(F.col("event_date").isNull())
     return impossible.select("application_id").union(unresolved.select("application_id")).distinct()
 
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.operators.relational import drop_copies
 from hirelake.silver.recruiting import clean_stage_events
 from hirelake.sources.buckets import BucketedTable
 from hirelake.sources.lookups import Lookups
@@ -27,7 +28,7 @@ def add_new_events(table: BucketedTable, lookups: Lookups, raw_events: DataFrame
     that is repeated after a failure adds only what the first attempt did not.
     """
     stored_ids = table.read(near=raw_events).select("event_id")
-    new = raw_events.dropDuplicates(["event_id"]).join(stored_ids, "event_id", "left_anti")
+    new = drop_copies(raw_events, "event_id").join(stored_ids, "event_id", "left_anti")
     table.append(clean_stage_events(new, lookups))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.gold.facts import is_unflagged
-from hirelake.operators.relational import union_all
+from hirelake.operators.relational import drop_copies, union_all
 from hirelake.operators.sequences import with_days_to_next
 from hirelake.operators.skew import lookup_join
 from hirelake.sources.buckets import BucketedTable
@@ -40,7 +40,7 @@ def merge_delivery(table: BucketedTable, events: DataFrame, delivery: int) -> No
     """
     table.recover()
     arrivals = events.select("event_id", "application_id", "to_stage", "event_date", is_unflagged().alias("is_unflagged"))
-    unseen = arrivals.distinct().join(table.read(near=arrivals), "event_id", "left_anti")
+    unseen = drop_copies(arrivals, "event_id").join(table.read(near=arrivals), "event_id", "left_anti")
     with staged(unseen, "new-events") as new:
         if new.isEmpty():
             return

@@ -135,8 +135,8 @@ def _mistyped(rng: random.Random, text: str) -> str:
     return text or "a"
 
 
-@pytest.mark.parametrize("min_similarity", [60, 85, 100])
-def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, min_similarity):
+@pytest.mark.parametrize(("min_similarity", "max_anchors"), [(60, 256), (85, 256), (100, 256), (85, 9), (100, 1)])
+def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, min_similarity, max_anchors):
     rng = random.Random(min_similarity)
     seeds = ["".join(rng.choices("abž ", k=length)) for length in (1, 3, 6, 7, 13, 14, 20, 20, 27, 40, 90)]
     records = [(f"R{n:03d}", rng.choice("xxxy"), _mistyped(rng, rng.choice(seeds))) for n in range(260)]
@@ -146,7 +146,7 @@ def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, m
         longest = max(len(one), len(other))
         if block == other_block and (kept := longest - _edit_distance(one, other)) * 100 >= longest * min_similarity:
             expected.append((low, high, block, 100 * kept / longest))
-    found = similar_pairs(table_of(spark, "id string, block string, text string", records), min_similarity)
+    found = similar_pairs(table_of(spark, "id string, block string, text string", records), min_similarity, max_anchors)
     assert_same_rows(rows_of(found), expected)
 
 
