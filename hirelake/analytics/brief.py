@@ -17,7 +17,7 @@ from hirelake.operators.relational import union_labelled
 from hirelake.vocabulary import ASSESSMENT_STAGE, REFERRAL_SOURCE, UNKNOWN_EXIT_REASON
 
 # A department with fewer records than this is named only if no department has that many.
-MIN_SAMPLE = 20
+MIN_SAMPLE = 30
 
 
 def _finding(summary: DataFrame, metric: str, benchmark: str, headline: str, evidence: Column) -> DataFrame:
@@ -38,13 +38,14 @@ def _sentence(template: str, *figures: Column) -> Column:
 
 
 def _worst_department(departments: DataFrame) -> DataFrame:
-    """From ``total``, ``sample_size`` and ``cases`` per department: the highest mean, and the mean of the others."""
+    """The department with the highest ``total / sample_size``, beside that mean over all the others."""
     size, total = F.col("sample_size"), F.col("total")
-    ranked = F.struct(size >= MIN_SAMPLE, total / size, F.col("department").alias("subject"), size, total, "cases")
+    ranked = F.struct(size >= MIN_SAMPLE, total / size, *departments.columns)
     worst = F.max(F.when(F.col("department").isNotNull(), ranked))
     summary = departments.agg(worst.alias("worst"), F.sum(size).alias("all_sizes"), F.sum(total).alias("all_totals"))
     return summary.select("worst.*", "all_sizes", "all_totals").withColumns(
         {
+            "subject": F.col("department"),
             "value": rounded_ratio(total, size, places=1),
             "benchmark_value": rounded_ratio(F.col("all_totals") - total, F.col("all_sizes") - size, places=1),
         }
@@ -57,9 +58,13 @@ def assessment_bottleneck(moves: DataFrame, target_days: int = 7) -> DataFrame:
     departments = (
         moves.filter((F.col("to_stage") == ASSESSMENT_STAGE) & is_valid_dwell())
         .groupBy("department")
-        .agg(F.count("*").alias("sample_size"), F.sum(days).alias("total"), F.count_if(days > target_days).alias("cases"))
+        .agg(
+            F.count("*").alias("sample_size"),
+            F.sum(days).alias("total"),
+            F.count_if(days > target_days).alias("overruns"),
+        )
     )
-    overruns, size = F.col("cases"), F.col("sample_size")
+    overruns, size = F.col("overruns"), F.col("sample_size")
     return _finding(
         _worst_department(departments),
         "mean days in the technical assessment",
@@ -149,14 +154,15 @@ def attrition_risk(employees: DataFrame) -> DataFrame:
     departments = employees.groupBy("department").agg(
         F.count("*").alias("sample_size"),
         (F.count_if(is_terminated()) * 100).alias("total"),
-        F.struct(F.count_if(is_terminated()).alias("exits"), F.count_if(unexplained).alias("unexplained")).alias("cases"),
+        F.count_if(is_terminated()).alias("exits"),
+        F.count_if(unexplained).alias("unexplained"),
     )
     return _finding(
         _worst_department(departments),
         "percent of staff who left",
         "other departments",
         "%s has lost %s%% of its staff, against %s%% elsewhere.",
-        _sentence("%s of its %s exits have no recorded reason.", F.col("cases.unexplained"), F.col("cases.exits")),
+        _sentence("%s of its %s exits have no recorded reason.", F.col("unexplained"), F.col("exits")),
     )
 
 

@@ -10,7 +10,7 @@ from hirelake.operators.relational import grand_total
 
 
 def outcomes(offers: DataFrame, by: Sequence[str] = ("offer_status",)) -> DataFrame:
-    """Offers with an amount per outcome, most common first. Add ``offer_currency`` to ``by`` to keep currencies apart."""
+    """Offers with an amount per outcome, most common first. Currencies mix unless ``by`` includes them."""
     amount = F.col("offer_amount")
     groups = (
         offers.groupBy(*by)

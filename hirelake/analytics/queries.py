@@ -100,12 +100,12 @@ def stage_hire_probability(spark: SparkSession, data_dir: str, settings: Setting
 
 def time_to_hire_by_department(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hiring speed per department, with the share of hires that took over sixty days."""
-    return speed.time_to_hire(Tables.open(spark, data_dir, settings).application_facts(jobs=True))
+    return speed.time_to_hire(Tables.open(spark, data_dir, settings).hires(jobs=True))
 
 
 def recruiter_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recruiters compared on hires, speed and quality of hire."""
-    return speed.recruiter_scorecard(Tables.open(spark, data_dir, settings).application_facts(jobs=True, ratings=True))
+    return speed.recruiter_scorecard(Tables.open(spark, data_dir, settings).hires(jobs=True, ratings=True))
 
 
 def time_to_fill_by_department(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -116,8 +116,9 @@ def time_to_fill_by_department(spark: SparkSession, data_dir: str, settings: Set
 def trusted_hiring_speed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Time to hire without the applications that have impossible or unresolvable dates."""
     tables = Tables.open(spark, data_dir, settings)
-    doubtful = chronology.hires_with_doubtful_dates(tables.raw("stage_events"), tables.raw("applications"), tables.lookups)
-    return speed.trusted_time_to_hire(tables.application_facts(jobs=True, sources=True), doubtful)
+    events, applications = tables.raw("stage_events"), tables.raw("applications")
+    doubtful = chronology.hires_with_doubtful_dates(events, applications, tables.lookups)
+    return speed.trusted_time_to_hire(tables.hires(jobs=True, sources=True), doubtful)
 
 
 def offer_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -69,7 +69,8 @@ def _forecast(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 
 def _stream(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     warehouse, inbox = Warehouse(spark, args.warehouse), EventInbox(spark, args.inbox, poll_interval=args.every)
-    path, progress, lookups = warehouse.path("live", args.job), warehouse.path("progress", args.job), warehouse.lookups()
+    path, progress = warehouse.path("live", args.job), warehouse.path("progress", args.job)
+    lookups = warehouse.lookups()
     if args.job == "events":
         stream = ingest.start_event_ingest(inbox, ingest.event_table(spark, path, args.buckets), lookups, progress)
     elif args.job == "statuses":
@@ -112,7 +113,7 @@ def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
     add = shared["all"].add_argument
     add("--master", help="Spark master; by default that of spark-submit, or else this machine")
     add("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="the day the exports were taken")
-    add("--first-month", type=date.fromisoformat, default=forecast.first_month, help="a day of the forecast's first month")
+    add("--first-month", type=date.fromisoformat, default=forecast.first_month, help="day the forecast starts")
     add("--months", type=int, default=forecast.months, help="months to forecast")
     add("--lookback", type=int, default=forecast.lookback_months, help="months of history behind the forecast")
     add("--target", type=int, default=forecast.target, help="headcount target of the forecast")

@@ -74,7 +74,7 @@ def statements(names: Iterable[str], extra_folder: Path | None = None) -> dict[s
     definitions = _definitions([Path(__file__).parent, *([extra_folder] if extra_folder else [])])
 
     def statement(name: str) -> str:
-        tables = ",\n".join(f"{table} AS MATERIALIZED (\n{definitions[table]})" for table in _with_inputs(name, definitions))
-        return f"WITH {tables}\nSELECT * FROM {name}"
+        tables = (f"{table} AS MATERIALIZED (\n{definitions[table]})" for table in _with_inputs(name, definitions))
+        return f"WITH {', '.join(tables)}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in names if name in definitions}

@@ -106,7 +106,10 @@ def compare_with_plan(
     )
     months = month_boundaries(F.lit(settings.forecast.first_month), "quarter_end") + 1
     compared = finance.join(planned, ["_department", "_quarter"], "left").select(
-        "finance_department", "quarter", _headcount_after(months, settings).alias("projected_headcount"), "planned_headcount"
+        "finance_department",
+        "quarter",
+        _headcount_after(months, settings).alias("projected_headcount"),
+        "planned_headcount",
     )
     return compared.withColumns(
         {

@@ -8,13 +8,13 @@ from hirelake.tables import Tables
 
 
 def _company_baseline(tables: Tables) -> DataFrame:
-    return velocity.company_baseline(tables.employees(), tables.application_facts(), tables.settings)
+    return velocity.company_baseline(tables.employees(), tables.hires(), tables.settings)
 
 
 def _department_baseline(tables: Tables) -> DataFrame:
     return departments.department_baseline(
         tables.employees_by_hr_department(),
-        tables.application_facts(jobs=True),
+        tables.hires(jobs=True),
         tables.silver_jobs,
         tables.lookups.departments,
         tables.settings,
@@ -29,7 +29,7 @@ def active_headcount(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def monthly_hires(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Starts per month and recruiting department over the lookback."""
-    return velocity.monthly_hires(Tables.open(spark, data_dir, settings).application_facts(jobs=True), settings)
+    return velocity.monthly_hires(Tables.open(spark, data_dir, settings).hires(jobs=True), settings)
 
 
 def monthly_attrition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,7 +40,7 @@ def monthly_attrition(spark: SparkSession, data_dir: str, settings: Settings = D
 def open_demand_and_lead_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each department's open requisitions and heads beside its usual time to hire."""
     tables = Tables.open(spark, data_dir, settings)
-    return velocity.demand_and_lead_time(tables.silver_jobs, tables.application_facts(jobs=True))
+    return velocity.demand_and_lead_time(tables.silver_jobs, tables.hires(jobs=True))
 
 
 def forecast_scenario_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

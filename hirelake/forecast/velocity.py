@@ -74,9 +74,8 @@ def company_baseline(employees: DataFrame, facts: DataFrame, settings: Settings
     ``terminations / exit_months``. The months are those that had activity unless the settings count all of them.
     """
     forecast = settings.forecast
-    activity = union_all(
-        [active_headcount(employees), monthly_hires(facts, settings, by=()), monthly_attrition(employees, settings, by=())]
-    )
+    hires, exits = monthly_hires(facts, settings, by=()), monthly_attrition(employees, settings, by=())
+    activity = union_all([active_headcount(employees), hires, exits])
 
     def months_with(measure: str) -> Column:
         if forecast.count_empty_months:

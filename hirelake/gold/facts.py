@@ -26,7 +26,8 @@ def _calendar_key(day: str, settings: Settings) -> Column:
 
 
 def _keyed(applications: DataFrame) -> DataFrame:
-    return applications.withColumnsRenamed({"candidate_id": "candidate_key", "job_id": "job_key", "source": "source_name"})
+    keys = {"candidate_id": "candidate_key", "job_id": "job_key", "source": "source_name"}
+    return applications.withColumnsRenamed(keys)
 
 
 def _job_context(jobs: DataFrame) -> DataFrame:
@@ -50,6 +51,21 @@ def application_context(applications: DataFrame, jobs: DataFrame) -> DataFrame:
     return lookup_join(outcomes, _job_context(jobs).withColumn("job_id", F.col("job_key")), "job_id").drop("job_id")
 
 
+def _with_best_offer(applications: DataFrame, offers: DataFrame) -> DataFrame:
+    terms = ("offer_date", "offer_amount", "offer_currency", "offer_status", "equity_offered")
+    offered = applications.join(best_offers(offers).select("application_id", *terms), "application_id", "left")
+    return offered.withColumn("days_to_offer", F.datediff("offer_date", "application_date"))
+
+
+def _with_employees(hires: DataFrame, employees: DataFrame, reviews: DataFrame | None) -> DataFrame:
+    staff = employees.select(
+        "employee_id", F.col("ats_candidate_id").alias("candidate_key"), F.col("start_date").alias("hired_date")
+    )
+    if reviews is not None:
+        staff = staff.join(mean_ratings(reviews), "employee_id", "left")
+    return fan_out_join(hires, staff, "candidate_key")
+
+
 def build_application_facts(
     applications: DataFrame,
     employees: DataFrame,
@@ -57,6 +73,7 @@ def build_application_facts(
     offers: DataFrame | None = None,
     jobs: DataFrame | None = None,
     sources: DataFrame | None = None,
+    hires_only: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per application, or per employee for a hire whose candidate several employees name.
@@ -64,23 +81,16 @@ def build_application_facts(
     ``hired_date`` is the employee's first working day. ``pre_ats`` is always false, since staff who predate
     applicant tracking have no candidate id to be joined on.
     """
-    applications = _keyed(applications)
-    staff = employees.select(
-        "employee_id", F.col("ats_candidate_id").alias("candidate_key"), F.col("start_date").alias("hired_date")
-    )
-    if reviews is not None:
-        staff = staff.join(mean_ratings(reviews), "employee_id", "left")
+    applications = _keyed(applications.filter("hired") if hires_only else applications)
+    offered = applications if offers is None else _with_best_offer(applications, offers)
     # Only hires can match an employee, so the other applications, most of the table, skip that shuffle.
-    hires = fan_out_join(applications.filter("hired"), staff, "candidate_key")
-    facts = union_all([applications.filter(~F.col("hired")), hires.drop("employee_id")])
+    facts = _with_employees(offered.filter("hired"), employees, reviews)
+    if not hires_only:
+        facts = union_all([offered.filter(~F.col("hired")), facts])
     if jobs is not None:
         facts = lookup_join(facts, _job_context(jobs), "job_key", keys_like=applications)
     if sources is not None:
         facts = lookup_join(facts, sources, "source_name", keys_like=applications)
-    if offers is not None:
-        terms = ("offer_date", "offer_amount", "offer_currency", "offer_status", "equity_offered")
-        facts = facts.join(best_offers(offers).select("application_id", *terms), "application_id", "left")
-        facts = facts.withColumn("days_to_offer", F.datediff("offer_date", "application_date"))
     return facts.withColumns(
         {
             "days_to_hire": F.datediff("hired_date", "application_date"),

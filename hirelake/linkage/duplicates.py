@@ -36,7 +36,8 @@ def identity_clusters(candidates: DataFrame, min_phone_digits: int = 8) -> DataF
     """Each record's cluster of records connected by shared contact details, named by its lowest candidate id."""
     members = connected_components(_contact_links(candidates, min_phone_digits)).toDF("candidate_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    linked = union_all([lookup_join(members, sizes, "cluster_id"), sizes.withColumn("candidate_id", F.col("cluster_id"))])
+    lowest_members = sizes.withColumn("candidate_id", F.col("cluster_id"))
+    linked = union_all([lookup_join(members, sizes, "cluster_id"), lowest_members])
     return (
         candidates.select("candidate_id")
         .join(linked, "candidate_id", "left")

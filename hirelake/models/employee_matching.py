@@ -18,7 +18,7 @@ from hirelake.operators.skew import lookup_join
 from hirelake.sources.scratch import materialize
 
 
-def _profile(department: str, signed: Column | str, start: str, pay: str) -> Column:
+def _profile(department: str, signed: Column, start: str, pay: str) -> Column:
     """What both systems know about a hire, in one comparable form."""
     return F.struct(
         blank_to_null(without_accents(folded("first_name"))).alias("first"),
@@ -26,7 +26,7 @@ def _profile(department: str, signed: Column | str, start: str, pay: str) -> Col
         folded("job_title").alias("title"),
         folded("job_level").alias("level"),
         folded(department).alias("department"),
-        F.coalesce(signed).alias("signed"),
+        signed.alias("signed"),
         F.col(start).alias("start"),
         F.col(pay).cast("double").alias("pay"),
     )
@@ -117,7 +117,7 @@ def match_employees(
         "employee_id",
         known.alias("known_candidate_id"),
         (known.isNotNull() & (F.col("start_date") < cutoff)).eqNullSafe(True).alias("is_example"),
-        _profile("department_canonical", "hire_date", "start_date", "salary_amount").alias("person"),
+        _profile("department_canonical", F.col("hire_date"), "start_date", "salary_amount").alias("person"),
     )
     staff = materialize(staff, "staff-profiles")
     hires = materialize(_hires(candidates, applications, offers, jobs), "hire-profiles")
@@ -129,4 +129,5 @@ def match_employees(
     scored = predict_probability(training, unseen, "is_match", list(evidence), "match_score", prior_strength=0.1)
     convincing = scored.filter(F.col("match_score") >= min_score).select("employee_id", "candidate_id", "match_score")
     best = first_per_key(convincing, "employee_id", [F.desc("match_score"), "candidate_id"])
-    return staff.filter(~F.col("is_example")).select("employee_id", "known_candidate_id").join(best, "employee_id", "left")
+    predicted = staff.filter(~F.col("is_example")).select("employee_id", "known_candidate_id")
+    return predicted.join(best, "employee_id", "left")

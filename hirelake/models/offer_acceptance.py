@@ -20,10 +20,13 @@ def _clipped(value: Column, low: float, high: float) -> Column:
 
 def _with_band(offers: DataFrame, salary_bands: DataFrame) -> DataFrame:
     """Add the band of the job's country and level or, for remote jobs and other countries, the level's mean band."""
-    bands = salary_bands.select(folded("country").alias("country"), folded("job_level").alias("level"), "band_min", "band_max")
-    typical = bands.groupBy("level").agg(F.avg("band_min").alias("typical_min"), F.avg("band_max").alias("typical_max"))
-    offers = offers.join(bands, ["country", "level"], "left").join(typical, "level", "left")
-    return offers.withColumns({end: F.coalesce(end, end.replace("band", "typical")) for end in ("band_min", "band_max")})
+    bands = salary_bands.withColumns({"country": folded("country"), "level": folded("job_level")}).drop("currency")
+    by_level = bands.groupBy("level").agg(F.avg("band_min").alias("level_min"), F.avg("band_max").alias("level_max"))
+    return (
+        offers.join(bands, ["country", "level"], "left")
+        .join(by_level, "level", "left")
+        .withColumns({"band_min": F.ifnull("band_min", "level_min"), "band_max": F.ifnull("band_max", "level_max")})
+    )
 
 
 def offer_features(offers: DataFrame, applications: DataFrame, jobs: DataFrame, salary_bands: DataFrame) -> DataFrame:
@@ -60,5 +63,6 @@ def predict_acceptance(features: DataFrame, cutoff: date) -> DataFrame:
     """Train on the decided offers dated before ``cutoff`` and score every offer dated on or after it."""
     features, day = materialize(features, "offer-features"), F.col("offer_date")
     training = features.filter((day < cutoff) & F.col("accepted").isNotNull())
-    scored = predict_probability(training, features.filter(day >= cutoff), "accepted", _FEATURES, "accept_probability", 20)
+    new_offers = features.filter(day >= cutoff)
+    scored = predict_probability(training, new_offers, "accepted", _FEATURES, "accept_probability", prior_strength=20)
     return scored.select("offer_id", "accepted", "accept_probability")

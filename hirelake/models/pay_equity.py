@@ -23,7 +23,13 @@ def _with_expected_log_pay(cells: DataFrame) -> DataFrame:
     encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=2**31 - 1)
     encoded = encoder.fit(cells).transform(cells)
     regression = LinearRegression(
-        labelCol="log_pay", weightCol="staff", predictionCol="expected", regParam=_TIE_BREAKING_RIDGE, tol=0, maxIter=1000
+        labelCol="log_pay",
+        weightCol="staff",
+        predictionCol="expected",
+        regParam=_TIE_BREAKING_RIDGE,
+        # Used only beyond 4096 values, where MLlib switches from the normal equations to an iterative solver.
+        tol=0,
+        maxIter=1000,
     )
     return regression.fit(encoded).transform(encoded)
 

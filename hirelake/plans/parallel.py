@@ -13,11 +13,11 @@ Result = TypeVar("Result")
 def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]) -> dict[str, Result]:
     """Run ``job`` for every name concurrently. All of them finish before the first failure is raised."""
 
-    @inheritable_thread_target(spark)
     def in_session(name: str) -> Result:
         spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
         return job(name)
 
     with ThreadPoolExecutor(thread_name_prefix="hirelake") as pool:
-        running = {name: pool.submit(in_session, name) for name in names}
+        # Wrapped once per job, so that each thread gets its own copy of the caller's job group and scheduler pool.
+        running = {name: pool.submit(inheritable_thread_target(spark)(in_session), name) for name in names}
     return {name: future.result() for name, future in running.items()}

@@ -23,7 +23,12 @@ from hirelake.tables import Tables
 
 def _warehouse_with(tables: Tables, names: Collection[str]) -> Warehouse:
     warehouse = Warehouse.in_scratch(tables.spark)
-    for_each(tables.spark, names, lambda name: (load_silver if name in SILVER else load_gold)(tables, warehouse, [name]))
+
+    def store(name: str) -> None:
+        load = load_silver if name in SILVER else load_gold
+        load(tables, warehouse, [name])
+
+    for_each(tables.spark, names, store)
     return warehouse
 
 
@@ -59,7 +64,7 @@ def headcount_forecast(spark: SparkSession, data_dir: str, settings: Settings =
     inputs = {
         "silver_employees": ("silver", tables.employees()),
         "silver_jobs": ("silver", tables.silver_jobs),
-        "fact_applications": ("gold", tables.application_facts(jobs=True).filter("hired")),
+        "fact_applications": ("gold", tables.hires(jobs=True)),
     }
     for_each(spark, inputs, lambda name: warehouse.replace(inputs[name][0], name, inputs[name][1]))
     return run_forecast(warehouse, settings, tables.lookups)

@@ -29,7 +29,8 @@ def _was_missing(column: str) -> Column:
 
 
 def _count(rows: DataFrame, issues: Mapping[str, Column]) -> DataFrame:
-    counts = rows.agg(F.count("*").alias("total_rows"), *(F.count_if(test).alias(code) for code, test in issues.items()))
+    affected = (F.count_if(condition).alias(code) for code, condition in issues.items())
+    counts = rows.agg(F.count("*").alias("total_rows"), *affected)
     return counts.unpivot("total_rows", list(issues), "issue_code", "affected_rows")
 
 

@@ -51,7 +51,7 @@ def fact_grain_violations(spark: SparkSession, data_dir: str, settings: Settings
     """The ids that occur more than once in a fact."""
     tables = Tables.open(spark, data_dir, settings)
     # Only hires can fan out, and the stage fact has exactly the rows of the log.
-    hires, events = tables.application_facts().filter("hired"), tables.raw("stage_events")
+    hires, events = tables.hires(), tables.raw("stage_events")
     return load_checks.repeated_ids({"fact_applications": hires, "fact_stage_events": events})
 
 

@@ -59,7 +59,7 @@ def unmapped_values(events: DataFrame, applications: DataFrame, lookups: Lookups
         cells = rows.groupBy(*columns).count().unpivot("count", columns, "column_name", "text").dropna()
         return cells.select("column_name", F.lit(kind).alias("kind"), folded("text").alias("spelling"), "count")
 
-    seen = union_all([spellings(events, "stage", ["from_stage", "to_stage"]), spellings(applications, "source", ["source"])])
+    seen = spellings(events, "stage", ["from_stage", "to_stage"]).union(spellings(applications, "source", ["source"]))
     review_flag = F.concat(F.lit("UNMAPPED_"), F.upper("kind")).alias("flag")
     return (
         seen.join(lookups.name_aliases, ["kind", "spelling"], "left_anti")
@@ -85,8 +85,8 @@ def headline_rates(
     applications: DataFrame, offers: DataFrame, employees: DataFrame, events: DataFrame, lookups: Lookups
 ) -> DataFrame:
     """Rates that show at a glance whether a delivery looks like the ones before it."""
-    source, everyone = F.col("source"), F.lit(True)
-    canonical = F.col("canonical")
+    source, canonical = F.col("source"), F.col("canonical")
+    everyone, rejections = F.lit(True), is_code("event_type", "rejected")
     rates = [
         _rates(
             lookups.sources.attach(applications, "source", "canonical"),
@@ -99,7 +99,7 @@ def headline_rates(
         ),
         _rates(offers, {"offer_acceptance": (is_code("offer_status", "accepted"), everyone)}),
         _rates(employees, {"ats_link": (F.col("ats_candidate_id").isNotNull(), everyone)}),
-        _rates(events, {"missing_rejection_reason": (F.col("rejection_reason").isNull(), is_code("event_type", "rejected"))}),
+        _rates(events, {"missing_rejection_reason": (F.col("rejection_reason").isNull(), rejections)}),
     ]
     return union_all(rates).withColumn("rate", ratio(F.col("numerator"), F.col("denominator")))
 

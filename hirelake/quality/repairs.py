@@ -40,20 +40,20 @@ def reconcile_requisitions(jobs: DataFrame, applications: DataFrame, employees:
         .groupBy("job_id")
         .agg(F.sum("starters").alias("confirmed_hires"), F.max("last_start").alias("last_start"))
     )
-    status = F.col("status")
+    status, close_date = F.col("status"), F.col("requisition_close_date")
     mismatch = (status == "open") & (F.col("confirmed_hires") > 0)
     return jobs.join(confirmed, "job_id", "left").select(
         "job_id",
         status.alias("original_status"),
         F.when(mismatch, "filled").otherwise(status).alias("status"),
-        F.when(mismatch, F.col("last_start")).otherwise(F.col("requisition_close_date")).alias("requisition_close_date"),
+        F.when(mismatch, F.col("last_start")).otherwise(close_date).alias("requisition_close_date"),
         F.zeroifnull("confirmed_hires").alias("confirmed_hires"),
         flag(mismatch, "STATUS_MISMATCH").alias("dq_flag"),
     )
 
 
 def check_salary_bands(raw_employees: DataFrame, lookups: Lookups, suspicious_below: int = 15_000) -> DataFrame:
-    """Annualise salaries, converting a low full-time one only if twelve times it fits its country's and level's band."""
+    """Annualise salaries. A low full-time one counts as monthly only if it then fits the employee's pay band."""
     bands = lookups.salary_bands.select(
         folded("country").alias("country"), folded("job_level").alias("level"), "band_min", "band_max"
     )

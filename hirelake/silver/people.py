@@ -57,11 +57,12 @@ def clean_locations(employees: DataFrame, lookups: Lookups) -> DataFrame:
     country = F.trim("location_country")
     keeps_country = is_remote | ~country.isin(*NULL_TOKENS)
     located = lookups.city_countries.attach(employees, "location_city", "_inferred")
+    inferred = F.ifnull("_inferred", F.lit(UNKNOWN_LOCATION))
     return located.withColumns(
         {
             "is_remote": is_remote,
             "location_city": F.when(~is_remote, F.trim("location_city")),
-            "location_country": F.when(keeps_country, country).otherwise(F.ifnull("_inferred", F.lit(UNKNOWN_LOCATION))),
+            "location_country": F.when(keeps_country, country).otherwise(inferred),
         }
     ).drop("_inferred")
 

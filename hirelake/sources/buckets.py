@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.sources.constants import constant_table
-from hirelake.sources.files import exists, is_complete, join_path, touch
+from hirelake.sources.files import exists, is_complete, join_path, marking_writer, touch
 
 _BUCKET = "key_bucket"
 
@@ -40,7 +40,8 @@ class BucketedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         touch(self._spark, self._layout_marker)
         # Rebalancing gathers each bucket into few files but still splits an oversized one over many tasks.
-        return rows.select(*self.columns, self._bucket()).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        balanced = rows.select(*self.columns, self._bucket()).hint("rebalance", _BUCKET)
+        return marking_writer(balanced).partitionBy(_BUCKET)
 
     def exists(self) -> bool:
         """Whether anything has been written."""

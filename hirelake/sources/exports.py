@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import NULL_TOKENS
-from hirelake.schemas import OPTIONAL_COLUMNS, conform, schema_of, text_schema
+from hirelake.schemas import OPTIONAL_COLUMNS, schema_of, text_schema
 from hirelake.sources.files import exists, join_path
 
 # RFC 4180: quotes are doubled, while backslashes and outer spaces are data.
@@ -76,7 +76,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if path is None:
         raise MissingExportError(f"{folder} holds no Parquet or CSV export named {table}")
     cells = read_csv(spark, path, table)
-    return conform(cells.withColumns({field.name: cells[field.name].cast(field.dataType) for field in schema}), table)
+    return cells.select(*(cells[field.name].cast(field.dataType) for field in schema))
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:

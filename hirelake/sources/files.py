@@ -1,6 +1,8 @@
 """File metadata through Hadoop's file system API, so that any URI Spark can read works as a path."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def join_path(base: str, *parts: str) -> str:
@@ -20,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def reads_from(rows: DataFrame, path: str) -> bool:
+    """Whether any file behind the rows lies at or under the path."""
+    file_system, location = locate(rows.sparkSession, path)
+    folder = urlparse(file_system.makeQualified(location).toUri().toString())
+    files = map(urlparse, rows.inputFiles())
+    return any(file.netloc == folder.netloc and f"{file.path}/".startswith(f"{folder.path}/") for file in files)
+
+
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose commit ``is_complete`` can see, also on a cluster that has turned success markers off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder has been committed."""
     return exists(spark, join_path(path, "_SUCCESS"))

@@ -1,5 +1,6 @@
 """The lookup tables: department crosswalk, known spellings and salary bands."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
@@ -13,6 +14,8 @@ from hirelake.schemas import schema_of
 from hirelake.sources.constants import constant_table
 from hirelake.sources.exports import MissingExportError, read_table
 
+log = logging.getLogger(__name__)
+
 
 def default_aliases() -> Iterable[tuple[str, str, str]]:
     """The built-in vocabulary as rows of ``name_aliases``. Every source and stage is also its own alias."""
@@ -37,7 +40,7 @@ class Lookups:
             try:
                 return read_table(self._spark, self._folder, table)
             except MissingExportError:
-                pass
+                log.info("no %s table in %s, using the built-in one", table, self._folder)
         return constant_table(self._spark, default_rows, schema_of(table))
 
     @cached_property

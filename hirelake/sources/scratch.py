@@ -67,14 +67,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_folder``, for files that are needed only within a ``with`` block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        _remove_own(spark, folder)
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a ``with`` block."""
-    folder = scratch_folder(rows.sparkSession, label)
-    try:
+    with temporary_folder(rows.sparkSession, label) as folder:
         yield _write_and_read(rows, folder)
-    finally:
-        _remove_own(rows.sparkSession, folder)
 
 
 class IterationState:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
-from hirelake.sources.files import is_complete, join_path
+from hirelake.sources.files import is_complete, join_path, marking_writer, reads_from
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.scratch import scratch_folder
 
@@ -45,7 +45,7 @@ class Warehouse:
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a table's schema and rows."""
-        rows.write.mode("overwrite").parquet(self.path(layer, table))
+        marking_writer(rows).parquet(self.path(layer, table), mode="overwrite")
 
     def reload(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a table's rows but keep its declared schema; rows that do not fit it fail before anything is lost."""
@@ -58,12 +58,14 @@ class Warehouse:
 
     def append(self, layer: str, table: str, rows: DataFrame) -> None:
         """Add rows to a declared table."""
-        schemas.conform(rows, table).write.mode("append").parquet(self.path(layer, table))
+        marking_writer(schemas.conform(rows, table)).parquet(self.path(layer, table), mode="append")
 
     def store_lookups(self, lookups: Lookups) -> None:
         """Keep the lookup tables that the layers were built with, for the queries that read them later."""
         for table in schemas.LOOKUPS:
-            self.replace("lookups", f"{table}.parquet", getattr(lookups, table))
+            rows, name = getattr(lookups, table), f"{table}.parquet"
+            if not reads_from(rows, self.path("lookups", name)):
+                self.replace("lookups", name, rows)
 
     def lookups(self) -> Lookups:
         """The stored lookup tables, or the built-in ones if none were stored."""

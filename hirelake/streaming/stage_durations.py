@@ -39,7 +39,9 @@ def merge_delivery(table: BucketedTable, events: DataFrame, delivery: int) -> No
     nothing new, such as a repeated one, writes nothing.
     """
     table.recover()
-    arrivals = events.select("event_id", "application_id", "to_stage", "event_date", is_unflagged().alias("is_unflagged"))
+    arrivals = events.select(
+        "event_id", "application_id", "to_stage", "event_date", is_unflagged().alias("is_unflagged")
+    )
     unseen = drop_copies(arrivals, "event_id").join(table.read(near=arrivals), "event_id", "left_anti")
     with staged(unseen, "new-events") as new:
         if new.isEmpty():

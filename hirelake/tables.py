@@ -202,9 +202,13 @@ class Tables:
         rows = people.type_employees(self.raw("employees"), self.settings)
         if departments:
             rows = people.conform_departments(rows, self.lookups)
-        rows = people.clean_locations(rows, self.lookups) if locations else rows.drop("location_city", "location_country")
-        floor = self.settings.annual_salary_floor
-        return people.annualize_salaries(rows, floor) if salaries else rows.drop("salary_amount", "salary_type")
+        if locations:
+            rows = people.clean_locations(rows, self.lookups)
+        if salaries:
+            rows = people.annualize_salaries(rows, self.settings.annual_salary_floor)
+        still_raw = [] if locations else ["location_city", "location_country"]
+        still_raw += [] if salaries else ["salary_amount", "salary_type"]
+        return rows.drop(*still_raw)
 
     @_part_of("silver_headcount_plan")
     def plan(self) -> DataFrame:
@@ -213,7 +217,13 @@ class Tables:
 
     @_part_of("fact_applications")
     def application_facts(
-        self, *, jobs: bool = False, ratings: bool = False, offers: bool = False, sources: bool = False
+        self,
+        *,
+        jobs: bool = False,
+        ratings: bool = False,
+        offers: bool = False,
+        sources: bool = False,
+        hires_only: bool = False,
     ) -> DataFrame:
         """The application fact's outcomes and hire dates, with the other context only if asked for."""
         rows = facts.build_application_facts(
@@ -222,10 +232,15 @@ class Tables:
             reviews=self.silver_performance if ratings else None,
             offers=self.silver_offers if offers else None,
             jobs=self.jobs() if jobs else None,
+            hires_only=hires_only,
             settings=self.settings,
         )
         return self.lookups.source_categories.attach(rows, "source_name", "source_category") if sources else rows
 
+    def hires(self, **context: bool) -> DataFrame:
+        """The hired rows of ``application_facts``, built without joining anything to the other applications."""
+        return self.application_facts(hires_only=True, **context).filter("hired")
+
     @_part_of("fact_stage_events")
     def stage_facts(self, *, jobs: bool = False) -> DataFrame:
         """The stage-move fact, with the job context only if asked for."""

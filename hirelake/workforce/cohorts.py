@@ -27,13 +27,18 @@ def _latest_up_to(rows: DataFrame, day: str, as_of: date, name: str) -> DataFram
 
 
 def review_eligibility(
-    employees: DataFrame, reviews: DataFrame, changes: DataFrame, as_of: date, review_days: int = 180, raise_days: int = 365
+    employees: DataFrame,
+    reviews: DataFrame,
+    changes: DataFrame,
+    as_of: date,
+    review_days: int = 180,
+    raise_days: int = 365,
 ) -> DataFrame:
     """Employees with enough tenure for a review, whether it suffices for a raise, and when they last had either."""
-    tenure = F.datediff(F.lit(as_of), "start_date")
     return (
         with_tenure_of(employees, as_of, review_days)
-        .select("employee_id", "status", tenure.alias("days_since_start"), (tenure >= raise_days).alias("raise_eligible"))
+        .select("employee_id", "status", F.datediff(F.lit(as_of), "start_date").alias("days_since_start"))
+        .withColumn("raise_eligible", F.col("days_since_start") >= raise_days)
         .join(_latest_up_to(reviews, "submitted_date", as_of, "last_review_date"), "employee_id", "left")
         .join(_latest_up_to(changes, "change_date", as_of, "last_change_date"), "employee_id", "left")
     )

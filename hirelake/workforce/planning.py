@@ -13,7 +13,9 @@ def _staff_per_quarter(employees: DataFrame, wanted: DataFrame) -> DataFrame:
     """``staff`` at the end of each quarter in which a department changed or that ``wanted`` lists for it."""
     keys = ["department", "quarter_start_date"]
     changes = employment_changes(employees, "department_canonical").select(
-        F.col("department_canonical").alias("department"), F.trunc("day", "quarter").alias("quarter_start_date"), "change"
+        F.col("department_canonical").alias("department"),
+        F.trunc("day", "quarter").alias("quarter_start_date"),
+        "change",
     )
     quarters = union_all([changes, wanted.select(*keys, F.lit(0).alias("change"))]).groupBy(*keys)
     so_far = Window.partitionBy("department").orderBy("quarter_start_date")

@@ -54,7 +54,17 @@ class _Cells(random.Random):
 
 def _recruiting(cells: _Cells) -> dict[str, list[dict]]:
     stages = (*vocabulary.STAGES, "phone screen", "Coding Challenge", "tech assessment", "Panel", "Coffee Chat")
-    sources = ("Employee Referral", "referral", "EE Referral", "LinkedIn", "LinkedIn Organic", "agency", "Other", "Fair")
+    sources = (
+        "Employee Referral",
+        "referral",
+        "EE Referral",
+        "LinkedIn",
+        "LinkedIn Organic",
+        "agency",
+        "Other",
+        "Fair",
+    )
+    yes_or_no = ("True", "true", "False", "1", "yes")
     jobs = [
         {
             "job_id": f"J{n}",
@@ -93,7 +103,9 @@ def _recruiting(cells: _Cells) -> dict[str, list[dict]]:
             "application_date": cells.day(span=400),
             "current_stage": cells.pick(*stages),
             "current_stage_date": cells.day(),
-            **{outcome: cells.pick("True", "true", "False", "1", "yes") for outcome in ("hired", "rejected", "withdrawn")},
+            "hired": cells.pick(*yes_or_no),
+            "rejected": cells.pick(*yes_or_no),
+            "withdrawn": cells.pick(*yes_or_no),
         }
         for n in range(400)
     ]
@@ -190,7 +202,9 @@ def _people_and_plan(cells: _Cells) -> dict[str, list[dict]]:
         {
             "plan_id": f"L{n}",
             "department": cells.pick("Engineering & Product", "Engineering & Product", "HR & Legal", "Finance", "Labs"),
-            "quarter": cells.pick("Q2_2024", "Q2_2024", "Q1_2025", "Q3_2025", "Q4_2025", "Q4_1999", "Q1_2031", "Q5_2024"),
+            "quarter": cells.pick(
+                "Q2_2024", "Q2_2024", "Q1_2025", "Q3_2025", "Q4_2025", "Q4_1999", "Q1_2031", "Q5_2024"
+            ),
             "headcount_approved": cells.number(16, 80, 101),
             "headcount_actual": cells.number(15, 80, 93),
         }

@@ -19,16 +19,31 @@ READINGS = {
     dates.iso_date: {
         " 2024-02-29 ": date(2024, 2, 29),
         "0001-01-01": date(1, 1, 1),
-        **dict.fromkeys(["2023-02-29", "2024-2-9", "2024", "2024-02-09T", "2024-02-09\n", "0000-01-01", "9/2/2024", None]),
+        **dict.fromkeys(
+            ["2023-02-29", "2024-2-9", "2024", "2024-02-09T", "2024-02-09\n", "0000-01-01", "9/2/2024", None]
+        ),
     },
     dates.mixed_date: {
         **dict.fromkeys(["2024-03-15", "15/03/2024", "03/15/2024", " 15/3/2024"], date(2024, 3, 15)),
         "05/04/2024": date(2024, 4, 5),
         **dict.fromkeys(["31/02/2024", "13/13/2024", "5/4/24", "005/4/2024", "TBD", None]),
     },
-    dates.is_ambiguous_date: {"5/4/2024": True, "5/5/2024": False, "15/4/2024": False, "2024-04-05": False, None: False},
+    dates.is_ambiguous_date: {
+        "5/4/2024": True,
+        "5/5/2024": False,
+        "15/4/2024": False,
+        "2024-04-05": False,
+        None: False,
+    },
     dates.quarter_start: {" q4_1999": date(1999, 10, 1), "Q1_2031": date(2031, 1, 1), "Q5_2024": None, "Q1 2024": None},
-    numbers.whole_number: {" +4 ": 4, "-007": -7, "2147483647": 2**31 - 1, "2147483648": None, "4.0": None, "4\t": None},
+    numbers.whole_number: {
+        " +4 ": 4,
+        "-007": -7,
+        "2147483647": 2**31 - 1,
+        "2147483648": None,
+        "4.0": None,
+        "4\t": None,
+    },
     numbers.money: {
         "12.345": Decimal("12.35"),
         "-12.345": Decimal("-12.35"),

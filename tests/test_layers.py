@@ -16,8 +16,11 @@ def test_every_table_has_its_declared_schema(spark, odd_dir):
 
 
 def test_a_job_is_stale_after_more_than_120_days(tables):
-    jobs = records("status requisition_open_date", (" OPEN", "2025-03-02"), ("open", "2025-03-03"), ("filled", "2024-01-01"))
-    assert rows_of(tables(job_requisitions=jobs).silver_jobs, "dq_unclosed_flag") == [("POSSIBLY_UNCLOSED",), ("",), ("",)]
+    jobs = records(
+        "status requisition_open_date", (" OPEN", "2025-03-02"), ("open", "2025-03-03"), ("filled", "2024-01-01")
+    )
+    flags = by_key(tables(job_requisitions=jobs).silver_jobs, "dq_unclosed_flag")
+    assert flags == {"001": "POSSIBLY_UNCLOSED", "002": "", "003": ""}
 
 
 def test_shared_emails_are_flagged_but_missing_ones_are_not(tables):
@@ -40,7 +43,8 @@ def test_stage_skips_and_rejection_reasons(tables):
         ("panel", "cv review", "rejected", " Pay "),
         (" Coffee Chat ", "panel", None, None),
     )
-    assert rows_of(tables(stage_events=events).silver_stage_events, "from_stage", "dq_stage_skip_flag", "rejection_reason") == [
+    cleaned = tables(stage_events=events).silver_stage_events
+    assert rows_of(cleaned, "from_stage", "dq_stage_skip_flag", "rejection_reason") == [
         ("Hiring Manager Screen", "", "REASON_NOT_RECORDED"),
         ("Hiring Manager Screen", "STAGE_SKIP_DETECTED", None),
         ("Final Panel Interview", "", " Pay "),
@@ -49,7 +53,9 @@ def test_stage_skips_and_rejection_reasons(tables):
 
 
 def test_locations_are_repaired(tables):
-    employees = records("location_city location_country", ("Remote", None), (" Riga", " "), ("Oslo", None), ("Riga", "Peru "))
+    employees = records(
+        "location_city location_country", ("Remote", None), (" Riga", " "), ("Oslo", None), ("Riga", "Peru ")
+    )
     assert rows_of(tables(employees=employees).silver_employees, "location_city", "location_country", "is_remote") == [
         (None, None, True),
         ("Riga", "Latvia", False),
@@ -77,7 +83,9 @@ def test_salaries_are_annualised(tables):
 
 
 def test_staff_predate_tracking_only_without_a_candidate(tables):
-    employees = records("start_date ats_candidate_id", ("2023-12-31", ""), ("2024-01-01", None), ("2020-01-01", "C"), (None, None))
+    employees = records(
+        "start_date ats_candidate_id", ("2023-12-31", ""), ("2024-01-01", None), ("2020-01-01", "C"), (None, None)
+    )
     assert list(by_key(tables(employees=employees).silver_employees, "pre_ats").values()) == [True, False, False, False]
 
 
@@ -89,7 +97,13 @@ def test_plan_variance_counts_emergency_heads_and_never_invents_a_plan(tables):
         ("Labs ", "Q1_2024", None, "5"),
         ("HR & Legal", "soon", "tbd", "5"),
     )
-    columns = ("department_canonical", "headcount_variance", "headcount_variance_pct", "dq_plan_flag", "quarter_date_key")
+    columns = (
+        "department_canonical",
+        "headcount_variance",
+        "headcount_variance_pct",
+        "dq_plan_flag",
+        "quarter_date_key",
+    )
     assert rows_of(tables(headcount_plan=plan).fact_headcount, *columns) == [
         ("Technology / Product", -2, -20.0, "", 20240401),
         ("Finance", 5, None, "", None),
@@ -103,7 +117,9 @@ def test_settings_change_the_rules(spark, exports):
         job_requisitions=records("status requisition_open_date", ("open", "2025-06-01")),
         headcount_plan=records("department quarter headcount_approved", ("Finance", "Q1_2026", "10")),
     )
-    settings = replace(DEFAULTS, as_of=date(2026, 1, 1), emergency_approvals=(EmergencyApproval("FINANCE", "q1_2026", 2),))
+    settings = replace(
+        DEFAULTS, as_of=date(2026, 1, 1), emergency_approvals=(EmergencyApproval("FINANCE", "q1_2026", 2),)
+    )
     model = Tables.from_exports(spark, folder, settings)
     assert rows_of(model.silver_jobs, "dq_unclosed_flag") == [("POSSIBLY_UNCLOSED",)]
     assert rows_of(model.silver_headcount_plan, "headcount_total_approved") == [(12,)]
@@ -111,7 +127,9 @@ def test_settings_change_the_rules(spark, exports):
 
 def test_only_a_hired_application_is_linked_and_it_carries_its_best_offer(tables):
     model = tables(
-        applications=records("candidate_id hired application_date", ("C", "True", "2022-12-31"), ("C", "False", "1/1/2023")),
+        applications=records(
+            "candidate_id hired application_date", ("C", "True", "2022-12-31"), ("C", "False", "1/1/2023")
+        ),
         employees=records("ats_candidate_id start_date", ("C", "2023-01-30")),
         performance_reviews=records("employee_id rating", ("001", "5"), ("001", "2"), ("001", "4.0")),
         offers=records(
@@ -122,7 +140,9 @@ def test_only_a_hired_application_is_linked_and_it_carries_its_best_offer(tables
             ("001", "accepted", "4"),
         ),
     )
-    facts = by_key(model.fact_applications, "application_date_key", "days_to_hire", "avg_performance_rating", "offer_amount")
+    facts = by_key(
+        model.fact_applications, "application_date_key", "days_to_hire", "avg_performance_rating", "offer_amount"
+    )
     assert facts == {"001": (None, 30, 3.5, 3), "002": (20230101, None, None, None)}
 
 

@@ -70,7 +70,9 @@ def test_odd_rows_still_get_a_probability(spark, odd_dir, model):
 
 
 def test_one_sided_history_gives_a_smoothed_base_rate(spark, exports):
-    offers = records("offer_date offer_status", ("2024-05-01", "accepted"), ("2024-06-01", "accepted"), ("1/1/2025", None))
+    offers = records(
+        "offer_date offer_status", ("2024-05-01", "accepted"), ("2024-06-01", "accepted"), ("1/1/2025", None)
+    )
     assert rows_of(queries.offer_acceptance_model(spark, exports(offers=offers))) == [("003", None, 0.75)]
 
 
@@ -105,7 +107,9 @@ def test_pay_equity_equals_least_squares_on_the_employees(spark, data_root, odd_
 
 def test_learned_linkage_recovers_held_out_links_without_seeing_them(spark, data_root, tmp_path):
     source = data_root / "sf0.01"
-    links = by_key(queries.learned_employee_linkage(spark, str(source)), "known_candidate_id", "candidate_id", "match_score")
+    links = by_key(
+        queries.learned_employee_linkage(spark, str(source)), "known_candidate_id", "candidate_id", "match_score"
+    )
     checked = [(known, found) for known, found, _ in links.values() if known]
     assert np.mean([found == known for known, found in checked]) >= 0.9
     assert np.mean([found not in (known, None) for known, found in checked]) <= 0.03

@@ -140,7 +140,12 @@ def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, m
     rng = random.Random(min_similarity)
     seeds = ["".join(rng.choices("abž ", k=length)) for length in (1, 3, 6, 7, 13, 14, 20, 20, 27, 40, 90)]
     records = [(f"R{n:03d}", rng.choice("xxxy"), _mistyped(rng, rng.choice(seeds))) for n in range(260)]
-    records += [("R900", "alone", "a"), ("R901", "edge", "a" * 20), ("R902", "edge", "a" * 17), ("R903", "edge", "a" * 16)]
+    records += [
+        ("R900", "alone", "a"),
+        ("R901", "edge", "a" * 20),
+        ("R902", "edge", "a" * 17),
+        ("R903", "edge", "a" * 16),
+    ]
     expected = []
     for (low, block, one), (high, other_block, other) in itertools.combinations(records, 2):
         longest = max(len(one), len(other))

@@ -72,7 +72,9 @@ def test_hire_probability_counts_each_event_once_and_follows_backward_steps(spar
         ("7", "001", "panel", "refs", "advanced"),
         ("8", None, "Applied", "Hired", "advanced"),
     )
-    folder = exports(stage_events=events, applications=[{"job_id": "001"}], job_requisitions=[{"department": "Product"}])
+    folder = exports(
+        stage_events=events, applications=[{"job_id": "001"}], job_requisitions=[{"department": "Product"}]
+    )
     chances = by_key(queries.stage_hire_probability(spark, folder).drop("department"), "moves", "hire_probability")
     assert chances == {
         "Applied": (2, pytest.approx(1 / 3)),
@@ -84,13 +86,17 @@ def test_hire_probability_counts_each_event_once_and_follows_backward_steps(spar
 def test_candidate_reach_is_within_five_percent_or_two(spark):
     rng = random.Random(5)
     sources, days = ["big"] * 400 + ["mid"] * 20 + ["rare"], [None, *(date(2024, month, 9) for month in range(1, 5))]
-    rows = [(rng.choice(sources), f"C{rng.randrange(30_000)}" if n % 50 else None, rng.choice(days)) for n in range(40_000)]
+    rows = [
+        (rng.choice(sources), f"C{rng.randrange(30_000)}" if n % 50 else None, rng.choice(days)) for n in range(40_000)
+    ]
     groups = defaultdict(list)
     for source, candidate, day in rows:
         if candidate and day:
             for key in ((source, f"{day:%Y-%m}"), (source, "ALL"), ("ALL", f"{day:%Y-%m}"), ("ALL", "ALL")):
                 groups[key].append(candidate)
-    reach = rows_of(funnel.candidate_reach(table_of(spark, "source string, candidate_id string, application_date date", rows)))
+    reach = rows_of(
+        funnel.candidate_reach(table_of(spark, "source string, candidate_id string, application_date date", rows))
+    )
     assert sorted(row[:3] for row in reach) == sorted((*key, len(seen)) for key, seen in groups.items())
     for source, month, _, estimate in reach:
         assert estimate == pytest.approx(len(set(groups[source, month])), rel=0.05, abs=2)
@@ -144,7 +150,9 @@ def test_the_brief_finds_what_was_planted(spark, exports):
             ("Q3_2025", "50", None),
         ),
     )
-    findings = by_key(queries.executive_brief_findings(spark, folder), "subject", "value", "benchmark_value", "evidence")
+    findings = by_key(
+        queries.executive_brief_findings(spark, folder), "subject", "value", "benchmark_value", "evidence"
+    )
     assert findings == {
         "assessment_bottleneck": ("Technology", 10.0, 2.0, "1 of its 1 assessments (100.0%) took over 7 days."),
         "referral_gap": (
@@ -164,7 +172,9 @@ def test_the_brief_is_empty_without_evidence(spark, empty_dir):
 
 def test_load_summary_shows_parse_failures_and_outcomes(spark, exports):
     folder = exports(
-        applications=records("source application_date hired", ("li", "5/4/2024", "TRUE"), ("li", "TBD", "1"), (None, "", "")),
+        applications=records(
+            "source application_date hired", ("li", "5/4/2024", "TRUE"), ("li", "TBD", "1"), (None, "", "")
+        ),
         candidates=records("email", ["a@x.test"], [" A@x.test"], [None]),
     )
     summary = {row[:3]: row[3] for row in rows_of(quality.silver_load_summary(spark, folder))}

@@ -19,7 +19,13 @@ from hirelake.tables import Tables
 from tests.support import by_key
 
 # Their single-partition windows run over a closed vocabulary of departments, sources or tenure bands.
-FIXED_SIZE_WINDOWS = {"dim_department", "dim_source", "fact_applications", "source_effectiveness", "attrition_by_tenure"}
+FIXED_SIZE_WINDOWS = {
+    "dim_department",
+    "dim_source",
+    "fact_applications",
+    "source_effectiveness",
+    "attrition_by_tenure",
+}
 
 
 def _plan(rows) -> str:
@@ -72,7 +78,9 @@ def test_report_filters_reach_the_stored_fact(spark, sample_dir):
 
 
 def test_copies_are_thinned_before_they_are_shuffled(spark):
-    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", _plan(drop_copies(spark.range(9).selectExpr("id % 3 AS k"), "k")))
+    assert re.search(
+        r"WindowGroupLimit\n.*\n.*Partial", _plan(drop_copies(spark.range(9).selectExpr("id % 3 AS k"), "k"))
+    )
 
 
 HOT_KEY_OPERATORS = {

@@ -22,7 +22,9 @@ CELLS = st.text(st.one_of(st.sampled_from('",\\\r\n #\t\0'), st.characters(exclu
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(*[CELLS] * len(PLAN)), min_size=25, max_size=60))
-@example([tuple(PLAN), ("",) * len(PLAN), ("#1", " x ", '"', "a\r\nb", "\\", '"\0"'), ("2", '""', '"a"', '\\"', " ", "\r")])
+@example(
+    [tuple(PLAN), ("",) * len(PLAN), ("#1", " x ", '"', "a\r\nb", "\\", '"\0"'), ("2", '""', '"a"', '\\"', " ", "\r")]
+)
 @example([])
 def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("csv")
@@ -69,23 +71,31 @@ def test_a_broken_file_is_refused(spark, tmp_path, content, complaint):
         read_csv(spark, str(tmp_path / "plan.csv"), "headcount_plan").collect()
 
 
-def test_an_export_replaces_the_earlier_one(spark, odd_dir, tmp_path):
+def test_an_export_replaces_the_earlier_one_but_never_its_own_input(spark, odd_dir, tmp_path):
     plan = read_export(spark, odd_dir, "headcount_plan")
     assert export_csv(spark, {"headcount_plan": plan}, str(tmp_path)) == {"headcount_plan": 60}
     assert export_csv(spark, {"headcount_plan": plan.limit(2)}, str(tmp_path)) == {"headcount_plan": 2}
-    assert read_export(spark, str(tmp_path), "headcount_plan").count() == 2
+    exported = read_export(spark, str(tmp_path), "headcount_plan")
+    with pytest.raises(ValueError, match="would overwrite"):
+        export_csv(spark, {"headcount_plan": exported}, str(tmp_path))
+    assert exported.count() == 2
 
 
 def test_lookups_come_from_the_folder_or_else_the_built_in_vocabulary(spark, tmp_path):
     (tmp_path / "salary_bands.csv").write_text("country,job_level,currency,band_min,band_max\nPeru,ic1,USD,10,20\n")
     lookups = Lookups(spark, str(tmp_path))
-    assert rows_of(lookups.salary_bands) == [("Peru", "ic1", "USD", 10, 20)]
     assert ("Technology", "Engineering", "Engineering & Product") in rows_of(lookups.departments)
+    warehouse = Warehouse(spark, tmp_path / "ware house")
+    warehouse.store_lookups(lookups)
+    warehouse.store_lookups(warehouse.lookups())
+    assert rows_of(warehouse.lookups().salary_bands) == [("Peru", "ic1", "USD", 10, 20)]
 
 
 def test_reload_keeps_the_declared_schema_and_load_if_empty_keeps_rows(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    rows = table_of(spark, "extra int, source_category string, source_name string, source_key int", [(0, "Paid", "Ads", 1)])
+    rows = table_of(
+        spark, "extra int, source_category string, source_name string, source_key int", [(0, "Paid", "Ads", 1)]
+    )
     with pytest.raises(FileNotFoundError):
         warehouse.read("gold", "dim_source")
     for offered in (rows.limit(0), rows, rows.union(rows)):

@@ -111,7 +111,9 @@ def test_a_late_event_revises_its_neighbour_and_leaves_other_buckets_alone(spark
 
     table = stage_durations.duration_table(spark, str(tmp_path), buckets=16)
     others = [(f"other{n}", f"APP-{n}0000", "2024-01-01") for n in range(2, 9)]
-    merge(1, ("a", "APP-10001", "2024-01-01"), ("c", "APP-10001", "2024-01-11"), ("x", "APP-10002", "2024-01-02"), *others)
+    merge(
+        1, ("a", "APP-10001", "2024-01-01"), ("c", "APP-10001", "2024-01-11"), ("x", "APP-10002", "2024-01-02"), *others
+    )
     before = _data_files(tmp_path)
     merge(2, ("b", "APP-10001", "4/1/2024"))
     assert len(before - _data_files(tmp_path)) == 1 < len(before)

@@ -120,7 +120,9 @@ def test_a_cleaning_step_that_loses_rows_fails_the_load(spark, odd_dir, tmp_path
 
 def test_a_published_table_comes_with_its_checks(spark, tables, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    layers.publish_table(tables(applications=records("source", ["INDEED "], ["li"], [None])), "silver_applications", warehouse)
+    layers.publish_table(
+        tables(applications=records("source", ["INDEED "], ["li"], [None])), "silver_applications", warehouse
+    )
     assert rows_of(warehouse.read("checks", "silver_applications_sources")) == [(1, 3)]
 
 
