@@ -69,6 +69,7 @@ def _with_employees(hires: DataFrame, employees: DataFrame, reviews: DataFrame |
 def build_application_facts(
     applications: DataFrame,
     employees: DataFrame,
+    *,
     reviews: DataFrame | None = None,
     offers: DataFrame | None = None,
     jobs: DataFrame | None = None,

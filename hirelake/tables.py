@@ -161,11 +161,11 @@ class Tables:
         return facts.build_application_facts(
             self.silver_applications,
             self.employees(),
-            self.silver_performance,
-            self.silver_offers,
-            self.dim_job,
-            self.dim_source,
-            self.settings,
+            reviews=self.silver_performance,
+            offers=self.silver_offers,
+            jobs=self.dim_job,
+            sources=self.dim_source,
+            settings=self.settings,
         )
 
     @_table
