@@ -77,7 +77,8 @@ def _stream(spark: SparkSession, args: Arguments, settings: Settings) -> None:
         stream = status.start_status_upsert(inbox, status.status_table(spark, path, args.buckets), lookups, progress)
     else:
         context = Tables.open(spark, args.warehouse, settings).application_context()
-        stream = weekly_flow.start_weekly_flow(inbox, warehouse, context, lookups, progress)
+        departments = weekly_flow.application_departments(context)
+        stream = weekly_flow.start_weekly_flow(inbox, warehouse, departments, lookups, progress)
     stream.awaitTermination()
 
 

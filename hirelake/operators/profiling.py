@@ -24,16 +24,16 @@ def census(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Mapping[str, Column | None]) -> DataFrame:
     """``row_count`` per ``column_name`` and ``value`` as text. Each column may name a condition on the rows counted."""
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).cast("string").alias("value"),
-            (F.lit(True) if condition is None else condition).alias("counted"),
-        )
-        for name, condition in columns.items()
-    ]
-    counted = rows.select(F.inline(F.array(*cells))).filter("counted")
-    return counted.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    cells = {}
+    for name, condition in columns.items():
+        cells[name] = F.col(name) if condition is None else F.when(condition, F.col(name))
+        cells[f"counts_{name}"] = F.lit(True) if condition is None else condition
+    # Combinations are counted first, so it is those few that get unpivoted and not the table's rows.
+    combinations = rows.withColumns(cells).groupBy(*cells).count()
+    entries = (f"'{name}', string(`{name}`), `counts_{name}`" for name in columns)
+    stacked = f"stack({len(columns)}, {', '.join(entries)}) AS (column_name, value, counted)"
+    values = combinations.selectExpr(stacked, "count").filter("counted")
+    return values.groupBy("column_name", "value").agg(F.sum("count").alias("row_count"))
 
 
 def grain_violations(rows: DataFrame, key: str) -> DataFrame:

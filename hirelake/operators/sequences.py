@@ -30,13 +30,16 @@ def _settle_hot_events(events: DataFrame, hot: HotKeys) -> DataFrame:
     return events.filter(~hot.is_hot()).withColumn(SALT, F.lit(0)).unionByName(crowded)
 
 
-def with_days_to_next(events: DataFrame, applications: DataFrame | None = None) -> DataFrame:
+def with_days_to_next(
+    events: DataFrame, applications: DataFrame | None = None, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``days_to_next``, the days until the same application's next event by date and then event id.
 
     It is null for the last event and for an undated one. Events without an application form one sequence. The
-    columns of ``applications``, if given, are joined on without shuffling the events again.
+    columns of ``applications``, if given, are joined on without shuffling the events again. ``keys_like`` is as for
+    ``lookup_join``.
     """
-    hot = HotKeys.find(events, _APPLICATION)
+    hot = HotKeys.find(events if keys_like is None else keys_like, _APPLICATION)
     partition = hot.salted([_APPLICATION])
     next_date = _next_date(partition)
     if hot:

@@ -10,6 +10,7 @@ Nothing here forces a broadcast. Spark broadcasts a side when its own size check
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,16 @@ class SessionSetting:
 HOT_KEY_ROWS = SessionSetting("spark.hirelake.skew.hotKeyRows", 50_000)
 MIN_INPUT_BYTES = SessionSetting("spark.hirelake.skew.minInputBytes", 4 << 20)
 
-# Only the largest keys are split. Any other then holds less than a 500th of the rows.
-_MAX_HOT_KEYS = 500
+# Only the largest keys are split. Any other then holds less than a 2000th of the rows.
+_MAX_HOT_KEYS = 2000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# The sample never exceeds this much input. On huge tables that raises the bar for a hot key to about a task's worth.
+_MAX_SAMPLED_BYTES = 1 << 30
+
+# What Spark reports as the size of an input that has no statistics.
+_UNKNOWN_SIZE = 2**63 - 1
+
 # Lanes are hashed to partitions, and it takes many small ones for the partitions to come out even.
 _MIN_LANES = 64
 _LANES_PER_PARTITION = 8
@@ -74,7 +81,9 @@ class HotKeys:
         """The keys that hold too many rows for one task. Inputs that fit in one task are not searched."""
         if _is_small(rows):
             return cls(column)
-        return cls.above(rows, column, HOT_KEY_ROWS.of(rows))
+        size = _input_bytes(rows)
+        affordable = size * _SAMPLED_ROWS_PER_HOT_KEY // _MAX_SAMPLED_BYTES if size < _UNKNOWN_SIZE else 0
+        return cls.above(rows, column, max(HOT_KEY_ROWS.of(rows), affordable))
 
     @classmethod
     def above(cls, rows: DataFrame, column: str, min_rows: int) -> "HotKeys":
@@ -90,6 +99,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
+    @cached_property
     def lane_count(self) -> Column:
         """The number of lanes of the row's key, 0 if it is not hot."""
         key = F.col(self.column).cast("string")
@@ -102,11 +112,11 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether the row's key is hot; never null."""
-        return self.lane_count() > 0
+        return self.lane_count > 0
 
     def salt(self, spread: Column) -> Column:
         """The row's lane, chosen by the hash value ``spread``."""
-        return F.when(self.is_hot(), F.pmod(spread, self.lane_count()).cast("int") + 1).otherwise(0)
+        return F.when(self.is_hot(), F.pmod(spread, self.lane_count).cast("int") + 1).otherwise(0)
 
     def spread(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Salt the rows evenly."""
@@ -114,7 +124,7 @@ class HotKeys:
 
     def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Copy each row of a hot key into all its lanes."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.lane_count()))) if self else rows
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.lane_count))) if self else rows
 
     def salted(self, keys: Sequence[str], salt: str = SALT) -> list[str]:
         """The columns on which spread rows meet replicated ones."""

@@ -54,8 +54,10 @@ def load_summary(table: str, rows: DataFrame) -> DataFrame:
             measures |= {f"parsed {name}": F.count(name), f"null {name}": F.count("*") - F.count(name)}
         elif column_type == "boolean":
             measures[f"true {name}"] = F.count_if(name)
-    measures |= {f"distinct {name}": F.count_distinct(name) for name in _DISTINCT_VALUES.get(table, ())}
     parts = [profiling.totals(rows, measures).withColumn("value", F.lit(None).cast("string"))]
+    if columns := _DISTINCT_VALUES.get(table):
+        distinct_counts = {f"distinct {name}": F.count_distinct(name) for name in columns}
+        parts.append(profiling.totals(rows.select(*columns).distinct(), distinct_counts))
     if table in COUNTED_VALUES:
         parts.append(_value_counts(table, rows).withColumn("measure", F.concat(F.lit("rows per "), "column_name")))
     return union_all(parts).select("measure", "value", "row_count")

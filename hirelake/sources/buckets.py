@@ -1,6 +1,6 @@
 """A Parquet table partitioned by key, so that an incremental job reads and rewrites only the part it touches."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +14,11 @@ _BLOCK_CHARACTERS = 4
 
 
 class BucketedTable:
-    """Plain Parquet at ``<path>/rows``, in one folder per bucket of ``key``. It has one writer at a time.
+    """Plain Parquet at ``<path>/rows``, in one folder per bucket of ``key``. The first column identifies a row.
 
     Ids are issued in sequence and new events mostly concern recent ones. Blocks of consecutive ids are therefore
     hashed together, and a batch touches few buckets however large the table has grown. Choose ``buckets`` so that
-    one holds a few gigabytes; it cannot change once the table exists.
+    one holds a few gigabytes; it cannot change once the table exists. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> None:
@@ -37,11 +37,9 @@ class BucketedTable:
     def _scan(self, folder: str) -> DataFrame:
         return self._spark.read.schema(f"{self._schema}, {_BUCKET} int").parquet(folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
         touch(self._spark, self._layout_marker)
-        # Rebalancing gathers each bucket into few files but still splits an oversized one over many tasks.
-        balanced = rows.select(*self.columns, self._bucket()).hint("rebalance", _BUCKET)
-        return marking_writer(balanced).partitionBy(_BUCKET)
+        return rows.select(*self.columns, self._bucket())
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -59,19 +57,21 @@ class BucketedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. If this is interrupted, some of them may have been added."""
-        self._writer(rows).mode("append").parquet(self._rows)
+        # Rebalancing gathers each bucket into few files but still splits an oversized one over many tasks.
+        self._bucketed(rows).hint("rebalance", _BUCKET).write.parquet(self._rows, mode="append", partitionBy=_BUCKET)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace each bucket in which these rows fall by these rows, which may be computed from the table itself.
 
         They are written aside in full first. If the swap is then interrupted, ``recover`` finishes it.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._pending)
+        marking_writer(self._bucketed(rows)).parquet(self._pending, mode="overwrite")
         self.recover()
 
     def recover(self) -> None:
         """Apply a rewrite that was prepared but not completed. A writer calls this before it reads."""
         if is_complete(self._spark, self._pending) and not exists(self._spark, self._applied_marker):
-            writer = self._scan(self._pending).write.partitionBy(_BUCKET).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows)
+            # Ranges of bucket and row id give even tasks and few files, even when one key fills a bucket.
+            writer = self._scan(self._pending).repartitionByRange(_BUCKET, self.columns[0]).write
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows, "overwrite", partitionBy=_BUCKET)
             touch(self._spark, self._applied_marker)

@@ -1,6 +1,6 @@
 """Days in stage, kept current by merging deliveries of events instead of rebuilding the stage fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.gold.facts import is_unflagged
@@ -20,16 +20,20 @@ def duration_table(spark: SparkSession, path: str, buckets: int = 64) -> Buckete
     return BucketedTable(spark, path, _SCHEMA, "application_id", buckets)
 
 
-def _resequenced(events: DataFrame) -> DataFrame:
-    """Work out the days in stage of whole applications, and note those of new events as their first value."""
-    days = F.when(F.col("is_unflagged"), F.col("days_to_next"))
-    on_arrival = F.when(F.col("is_new"), days).otherwise(F.col("days_on_arrival"))
-    return with_days_to_next(events).withColumns({"days_in_stage": days, "days_on_arrival": on_arrival})
+def _sequence() -> Column:
+    """A join key under which the events without an application match each other."""
+    return F.ifnull(F.concat(F.lit("#"), "application_id"), F.lit("")).alias("sequence")
 
 
-def _keyed_by_sequence(events: DataFrame) -> DataFrame:
-    """Add a join key under which the events without an application match each other."""
-    return events.withColumn("sequence", F.ifnull(F.concat(F.lit("#"), "application_id"), F.lit("")))
+def _merged(stored: DataFrame, new: DataFrame, sequences: DataFrame) -> DataFrame:
+    """The stored and new rows, with days in stage worked out again for the listed ``sequences`` only."""
+    keyed = stored.select("*", _sequence())
+    affected, unaffected = (lookup_join(keyed, sequences, "sequence", how) for how in ("left_semi", "left_anti"))
+    journeys = union_all([new.withColumn("is_new", F.lit(True)), affected])
+    days = F.when(F.col("is_unflagged"), F.col("days_to_next"))
+    on_arrival = F.when(F.col("is_new"), days).otherwise(F.col("days_on_arrival"))
+    resequenced = with_days_to_next(journeys, keys_like=union_all([new, stored]))
+    return union_all([unaffected, resequenced.withColumns({"days_in_stage": days, "days_on_arrival": on_arrival})])
 
 
 def merge_delivery(table: BucketedTable, events: DataFrame, delivery: int) -> None:
@@ -46,11 +50,8 @@ def merge_delivery(table: BucketedTable, events: DataFrame, delivery: int) -> No
     with staged(unseen, "new-events") as new:
         if new.isEmpty():
             return
-        stored = _keyed_by_sequence(table.read(near=new))
-        sequences = _keyed_by_sequence(new).select("sequence").distinct()
-        affected, unaffected = (lookup_join(stored, sequences, "sequence", how) for how in ("left_semi", "left_anti"))
-        new = new.withColumns({"delivery": F.lit(delivery), "is_new": F.lit(True)})
-        table.rewrite(union_all([unaffected, _resequenced(union_all([new, affected]))]))
+        with staged(new.select(_sequence()).distinct(), "affected-sequences") as sequences:
+            table.rewrite(_merged(table.read(near=new), new.withColumn("delivery", F.lit(delivery)), sequences))
 
 
 def read_durations(table: BucketedTable) -> DataFrame:

@@ -31,15 +31,19 @@ def weekly_flow(events: DataFrame) -> DataFrame:
     )
 
 
+def application_departments(context: DataFrame) -> DataFrame:
+    """A stored snapshot of each application's department, so that no batch has to derive it again."""
+    return materialize(context.select("application_id", "department"), "application-departments")
+
+
 def start_weekly_flow(
-    inbox: EventInbox, warehouse: Warehouse, context: DataFrame, lookups: Lookups, progress: str
+    inbox: EventInbox, warehouse: Warehouse, departments: DataFrame, lookups: Lookups, progress: str
 ) -> StreamingQuery:
     """Start, or resume from ``progress``, the stream that stores the weekly counts after each batch.
 
-    ``context`` gives each application's department as of this start. The stream's state is the counts themselves,
-    which grow with the calendar and not with the log, so any past week stays open to late events.
+    ``departments`` comes from ``application_departments``. The stream's state is the counts themselves, which grow
+    with the calendar and not with the log, so any past week stays open to late events.
     """
-    departments = materialize(context.select("application_id", "department"), "application-departments")
     events = clean_stage_events(inbox.stream(), lookups)
     events = lookup_join(events, departments, "application_id", keys_like=inbox.backlog())
     return inbox.start(weekly_flow(events), partial(warehouse.replace, LAYER, TABLE), progress, "complete")

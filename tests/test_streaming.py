@@ -71,9 +71,10 @@ def test_statuses_follow_the_latest_event(spark, odd_dir, tmp_path, monkeypatch)
 
 def test_weekly_flow_counts_late_events_in_their_own_week(either_spark, odd_dir, tmp_path, monkeypatch):
     model, warehouse = Tables.from_exports(either_spark, odd_dir), Warehouse(either_spark, tmp_path / "warehouse")
+    departments = weekly_flow.application_departments(model.application_context())
 
     def start(inbox, progress):
-        return weekly_flow.start_weekly_flow(inbox, warehouse, model.application_context(), model.lookups, progress)
+        return weekly_flow.start_weekly_flow(inbox, warehouse, departments, model.lookups, progress)
 
     _replay(either_spark, odd_dir, tmp_path, start, monkeypatch, (warehouse, "replace"))
     _assert_as_defined(warehouse.read(weekly_flow.LAYER, weekly_flow.TABLE), "weekly_stage_flow", odd_dir)
