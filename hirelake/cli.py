@@ -38,7 +38,7 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     lookups = Lookups(spark, args.lookups or args.exports)
-    run = refresh(args.exports, Warehouse(spark, args.warehouse), settings, args.trigger, lookups, dict(args.file))
+    run = refresh(args.exports, Warehouse(spark, args.warehouse), args.as_of, args.trigger, lookups, dict(args.file))
     print(f"run {run.log_id}: {run.rows_silver} silver and {run.rows_gold} gold rows in {run.duration_seconds:.1f} s")
 
 
@@ -63,7 +63,7 @@ def _report(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 
 
 def _forecast(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    projection = run_forecast(Warehouse(spark, args.warehouse), settings)
+    projection = run_forecast(Warehouse(spark, args.warehouse), settings.as_of, settings.forecast)
     projection.show(settings.forecast.months * len(settings.forecast.scenarios))
 
 

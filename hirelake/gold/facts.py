@@ -126,7 +126,7 @@ def build_offer_facts(
     """Every offer with its job context, the signed days to acceptance and whether it was accepted."""
     applications = _keyed(applications).select("application_id", "candidate_key", "job_key")
     facts = lookup_join(offers, applications, "application_id")
-    return lookup_join(facts, _job_context(jobs), "job_key", keys_like=applications).withColumns(
+    return lookup_join(facts, _job_context(jobs), "job_key").withColumns(
         {
             "offer_date_key": _calendar_key("offer_date", settings),
             "accepted_date_key": _calendar_key("accepted_date", settings),

@@ -38,6 +38,7 @@ def predict_probability(
             predictionCol="",
             regParam=prior_strength / total,
             standardization=False,
+            tol=1e-4,
         ).fit(hasher.transform(examples))
     scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(output))

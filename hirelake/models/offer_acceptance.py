@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import folded
+from hirelake.functions.text import compound_key, folded
 from hirelake.models.logistic import predict_probability
 from hirelake.operators.skew import lookup_join
+from hirelake.operators.translation import Translation
 from hirelake.sources.scratch import materialize
 
 _FEATURES = ("pay_position", "wait", "equity", "currency", "source", "department", "level", "country")
@@ -18,32 +19,30 @@ def _clipped(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(F.round(value, 1))
 
 
-def _with_band(offers: DataFrame, salary_bands: DataFrame) -> DataFrame:
-    """Add the band of the job's country and level or, for remote jobs and other countries, the level's mean band."""
-    bands = salary_bands.withColumns({"country": folded("country"), "level": folded("job_level")}).drop("currency")
-    by_level = bands.groupBy("level").agg(F.avg("band_min").alias("level_min"), F.avg("band_max").alias("level_max"))
-    return (
-        offers.join(bands, ["country", "level"], "left")
-        .join(by_level, "level", "left")
-        .withColumns({"band_min": F.ifnull("band_min", "level_min"), "band_max": F.ifnull("band_max", "level_max")})
-    )
-
-
-def offer_features(offers: DataFrame, applications: DataFrame, jobs: DataFrame, salary_bands: DataFrame) -> DataFrame:
-    """One row per offer with its date, its ``accepted`` label (null unless the candidate decided) and the features."""
+def _roles(jobs: DataFrame, salary_bands: DataFrame) -> DataFrame:
+    """Each job with the ``band`` of its country and level or, where there is none, the level's mean band."""
+    ends = F.array(F.avg("band_min"), F.avg("band_max"))
+    by_market = Translation(salary_bands.groupBy(compound_key(folded("country"), folded("job_level"))).agg(ends))
+    by_level = Translation(salary_bands.groupBy(folded("job_level")).agg(ends))
     roles = jobs.select(
         "job_id",
         folded("department").alias("department"),
         folded("job_level").alias("level"),
         folded(F.substring_index("location", ",", -1)).alias("country"),
     )
+    roles = by_market.attach(roles.withColumn("market", compound_key("country", "level")), "market", "market_band")
+    return by_level.attach(roles, "level", "level_band").withColumn("band", F.ifnull("market_band", "level_band"))
+
+
+def offer_features(offers: DataFrame, applications: DataFrame, jobs: DataFrame, salary_bands: DataFrame) -> DataFrame:
+    """One row per offer with its date, its ``accepted`` label (null unless the candidate decided) and the features."""
     applications = applications.select("application_id", "job_id", "source", "application_date")
-    rows = lookup_join(lookup_join(offers, applications, "application_id"), roles, "job_id", keys_like=applications)
+    rows = lookup_join(lookup_join(offers, applications, "application_id"), _roles(jobs, salary_bands), "job_id")
 
-    status, low, high = F.col("offer_status"), F.col("band_min"), F.col("band_max")
+    status, low, high = F.col("offer_status"), F.col("band")[0], F.col("band")[1]
     position = F.try_divide(F.col("offer_amount").cast("double") - (low + high) / 2, high - low)
     wait_months = F.datediff("offer_date", "application_date") / 30
-    return _with_band(rows, salary_bands).select(
+    return rows.select(
         "offer_id",
         "offer_date",
         F.when(status.isin("accepted", "declined", "expired"), status == "accepted").alias("accepted"),

@@ -119,8 +119,9 @@ class HotKeys:
         return F.when(self.is_hot(), F.pmod(spread, self.lane_count).cast("int") + 1).otherwise(0)
 
     def spread(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
-        """Salt the rows evenly."""
-        return rows.withColumn(salt, self.salt(row_hash(rows.columns[0]))) if self else rows
+        """Salt the rows evenly, telling them apart by their first column other than the key."""
+        row_id = next((name for name in rows.columns if name != self.column), self.column)
+        return rows.withColumn(salt, self.salt(row_hash(row_id))) if self else rows
 
     def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Copy each row of a hot key into all its lanes."""

@@ -17,8 +17,7 @@ def publish_corrections(
     The log is a table because it grows with the data. Without a warehouse both go to shared scratch space.
     """
     warehouse = warehouse or Warehouse.in_scratch(rows.sparkSession)
-    warehouse.replace("corrections", name, rows)
-    stored = warehouse.read("corrections", name)
+    stored = warehouse.publish("corrections", name, rows)
     warehouse.replace("corrections", f"{name}_log", stored.filter(changed))
     log.info("changes to %s logged in %s", name, warehouse.path("corrections", f"{name}_log"))
     return stored

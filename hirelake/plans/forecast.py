@@ -1,12 +1,13 @@
 """The headcount forecast as a job over a warehouse."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from hirelake.forecast import company, departments, velocity
 from hirelake.plans.parallel import for_each
-from hirelake.settings import DEFAULTS, Settings
+from hirelake.settings import DEFAULTS, ForecastSettings, Settings
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
@@ -17,16 +18,22 @@ log = logging.getLogger(__name__)
 FORECAST_INPUTS = ("silver_employees", "silver_jobs", "fact_applications")
 
 
-def run_forecast(warehouse: Warehouse, settings: Settings = DEFAULTS, lookups: Lookups | None = None) -> DataFrame:
+def run_forecast(
+    warehouse: Warehouse,
+    as_of: date = DEFAULTS.as_of,
+    forecast: ForecastSettings = DEFAULTS.forecast,
+    lookups: Lookups | None = None,
+) -> DataFrame:
     """Write the forecast's tables, log where each scenario ends, and return the monthly projection.
 
-    ``settings`` gives the as-of date, months, lookback, target and scenarios. The ``forecast`` layer receives the
+    ``forecast`` gives the months, lookback, target and scenarios. The warehouse's ``forecast`` layer receives the
     measured baseline, the scenario comparison, the department forecast and the assumptions.
     """
+    settings = Settings(as_of=as_of, forecast=forecast)
     tables = Tables.from_bronze(warehouse, lookups or warehouse.lookups(), settings).reading(warehouse, FORECAST_INPUTS)
-    facts, forecast = tables.fact_applications, settings.forecast
-    warehouse.replace("forecast", "baseline", velocity.company_baseline(tables.silver_employees, facts, settings))
-    baseline = warehouse.read("forecast", "baseline")
+    facts = tables.fact_applications
+    baseline = velocity.company_baseline(tables.silver_employees, facts, settings)
+    baseline = warehouse.publish("forecast", "baseline", baseline)
     projection = company.project_headcount(baseline, forecast)
     by_department = departments.department_baseline(
         tables.employees_by_hr_department(), facts, tables.silver_jobs, tables.lookups.departments, settings

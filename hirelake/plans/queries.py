@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from hirelake.operators.profiling import census
 from hirelake.plans.bronze import export_csv
@@ -11,9 +10,8 @@ from hirelake.plans.forecast import run_forecast
 from hirelake.plans.layers import load_gold, load_silver, reconcile_silver
 from hirelake.plans.parallel import for_each
 from hirelake.plans.reports import REPORT_INPUTS, run_reports
-from hirelake.schemas import EXPORTS, GOLD, SILVER
+from hirelake.schemas import EXPORTS, GOLD, SILVER, layer_of
 from hirelake.settings import DEFAULTS, Settings
-from hirelake.sources.constants import constant_table
 from hirelake.sources.exports import read_csv
 from hirelake.sources.files import join_path
 from hirelake.sources.scratch import scratch_folder
@@ -53,7 +51,7 @@ def analysis_report_run(spark: SparkSession, data_dir: str, settings: Settings =
     """Store the facts, deliver the fifteen standing reports from them, and list the rows written for each."""
     tables = Tables.open(spark, data_dir, settings)
     delivered = run_reports(_warehouse_with(tables, REPORT_INPUTS), settings=settings, lookups=tables.lookups)
-    return constant_table(spark, delivered.items(), StructType.fromDDL("report_name string, row_count bigint"))
+    return census(delivered).withColumnRenamed("table_name", "report_name")
 
 
 def headcount_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,12 +60,12 @@ def headcount_forecast(spark: SparkSession, data_dir: str, settings: Settings =
     warehouse = Warehouse.in_scratch(spark)
     # The forecast looks only at the hires' dates and departments, so the rest of the fact is not built.
     inputs = {
-        "silver_employees": ("silver", tables.employees()),
-        "silver_jobs": ("silver", tables.silver_jobs),
-        "fact_applications": ("gold", tables.hires(jobs=True)),
+        "silver_employees": tables.employees(),
+        "silver_jobs": tables.silver_jobs,
+        "fact_applications": tables.hires(jobs=True),
     }
-    for_each(spark, inputs, lambda name: warehouse.replace(inputs[name][0], name, inputs[name][1]))
-    return run_forecast(warehouse, settings, tables.lookups)
+    for_each(spark, inputs, lambda name: warehouse.replace(layer_of(name), name, inputs[name]))
+    return run_forecast(warehouse, settings.as_of, settings.forecast, tables.lookups)
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +63,15 @@ def _record(warehouse: Warehouse, run: Run) -> None:
 def refresh(
     export_dir: str,
     warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
+    as_of: date,
     triggered_by: str = "manual",
     lookups: Lookups | None = None,
     file_names: Mapping[str, str] | None = None,
+    settings: Settings = DEFAULTS,
 ) -> Run:
     """Replace bronze, silver and gold, each from the stored layer before it, and append one row to the audit log.
 
-    The as-of date comes from ``settings``. Lookup tables default to those beside the exports, or else the built-in
+    ``as_of`` is the day the exports were taken. Lookup tables default to those beside them, or else the built-in
     ones. A failure is logged and raised. Every table is replaced whole, so a failed run is repaired by running again.
     """
     lookups = lookups or Lookups(warehouse.spark, export_dir)
@@ -78,7 +79,7 @@ def refresh(
     try:
         run.rows_bronze = load_bronze(export_dir, warehouse, skip_missing=False, file_names=file_names)
         warehouse.store_lookups(lookups)
-        tables = Tables.from_bronze(warehouse, lookups, settings)
+        tables = Tables.from_bronze(warehouse, lookups, replace(settings, as_of=as_of))
         run.rows_silver = sum(load_silver(tables, warehouse).values())
         gold_rows = load_gold(tables.reading(warehouse, SILVER), warehouse)
         run.rows_gold = sum(gold_rows[table] for table in _COUNTED_GOLD)

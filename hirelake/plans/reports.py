@@ -42,16 +42,15 @@ def run_reports(
     names: Collection[str] = tuple(REPORTS),
     settings: Settings = DEFAULTS,
     lookups: Lookups | None = None,
-) -> dict[str, int]:
-    """Write all reports, or the named ones, to the warehouse's ``reports`` layer and return their row counts."""
+) -> dict[str, DataFrame]:
+    """Write all reports, or the named ones, to the warehouse's ``reports`` layer and return them as stored."""
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
     tables = Tables.from_bronze(warehouse, lookups or warehouse.lookups(), settings).reading(warehouse, REPORT_INPUTS)
 
-    def deliver(name: str) -> int:
-        warehouse.replace("reports", name, REPORTS[name](tables))
-        rows = warehouse.count("reports", name)
-        log.info("report %s: %d rows", name, rows)
-        return rows
+    def deliver(name: str) -> DataFrame:
+        report = warehouse.publish("reports", name, REPORTS[name](tables))
+        log.info("report written to %s", warehouse.path("reports", name))
+        return report
 
     return for_each(warehouse.spark, names, deliver)

@@ -144,9 +144,16 @@ AUDIT = {
         error_message string, triggered_by string""",
 }
 
+LAYERS = {"bronze": EXPORTS, "silver": SILVER, "gold": GOLD, "audit": AUDIT}
+
 _TYPED = LOOKUPS | SILVER | GOLD | AUDIT
 
 
+def layer_of(table: str) -> str:
+    """The warehouse layer in which a declared table is stored."""
+    return next(layer for layer, tables in LAYERS.items() if table in tables)
+
+
 def text_schema(columns: list[str]) -> StructType:
     """A schema in which every column is nullable text."""
     return StructType([StructField(name, StringType()) for name in columns])

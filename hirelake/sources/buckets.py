@@ -8,6 +8,7 @@ from hirelake.sources.constants import constant_table
 from hirelake.sources.files import exists, is_complete, join_path, marking_writer, touch
 
 _BUCKET = "key_bucket"
+_SLICES_PER_APPEND = 4
 
 # Ids that differ only in this many final characters share a bucket.
 _BLOCK_CHARACTERS = 4
@@ -57,8 +58,10 @@ class BucketedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. If this is interrupted, some of them may have been added."""
-        # Rebalancing gathers each bucket into few files but still splits an oversized one over many tasks.
-        self._bucketed(rows).hint("rebalance", _BUCKET).write.parquet(self._rows, mode="append", partitionBy=_BUCKET)
+        # A batch touches few buckets, so each is written in slices. Rebalancing splits an oversized slice further.
+        sliced = self._bucketed(rows).withColumn("slice", F.pmod(F.hash(self.columns[0]), _SLICES_PER_APPEND))
+        balanced = sliced.hint("rebalance", _BUCKET, "slice").drop("slice")
+        balanced.write.parquet(self._rows, mode="append", partitionBy=_BUCKET)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace each bucket in which these rows fall by these rows, which may be computed from the table itself.

@@ -7,8 +7,6 @@ from hirelake.sources.files import is_complete, join_path, marking_writer, reads
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.scratch import scratch_folder
 
-_LAYER_TABLES = {"bronze": schemas.EXPORTS, "silver": schemas.SILVER, "gold": schemas.GOLD, "audit": schemas.AUDIT}
-
 
 class Warehouse:
     """Reads and writes the tables under one root folder. Layers are created on first write."""
@@ -35,7 +33,7 @@ class Warehouse:
         if not self.exists(layer, table):
             raise FileNotFoundError(f"{self.path(layer, table)} has not been loaded")
         reader = self.spark.read
-        if table in _LAYER_TABLES.get(layer, ()):
+        if table in schemas.LAYERS.get(layer, ()):
             reader = reader.schema(schemas.schema_of(table))
         return reader.parquet(self.path(layer, table))
 
@@ -47,6 +45,11 @@ class Warehouse:
         """Replace a table's schema and rows."""
         marking_writer(rows).parquet(self.path(layer, table), mode="overwrite")
 
+    def publish(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return a scan of what was stored."""
+        self.replace(layer, table, rows)
+        return self.spark.read.schema(rows.schema).parquet(self.path(layer, table))
+
     def reload(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a table's rows but keep its declared schema; rows that do not fit it fail before anything is lost."""
         self.replace(layer, table, schemas.conform(rows, table))
@@ -74,7 +77,7 @@ class Warehouse:
     def register_views(self) -> list[str]:
         """Make every stored table available to ``spark.sql`` under its own name, and return the names."""
         names = []
-        for layer, tables in _LAYER_TABLES.items():
+        for layer, tables in schemas.LAYERS.items():
             for table in tables:
                 if self.exists(layer, table):
                     self.read(layer, table).createOrReplaceTempView(table)

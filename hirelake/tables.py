@@ -10,7 +10,7 @@ from functools import cached_property, partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.gold import dimensions, facts
-from hirelake.schemas import GOLD, SILVER, conform
+from hirelake.schemas import GOLD, SILVER, conform, layer_of
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.silver import finance, people, recruiting
 from hirelake.sources.exports import read_export
@@ -93,7 +93,7 @@ class Tables:
 
     def stored(self, table: str) -> DataFrame:
         """Scan a stored silver or gold table."""
-        return self._stored[table].read("silver" if table in SILVER else "gold", table)
+        return self._stored[table].read(layer_of(table), table)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in SILVER and table not in GOLD:

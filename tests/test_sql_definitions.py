@@ -7,6 +7,7 @@ import pytest
 from hirelake.catalog import QUERIES
 from hirelake.crosscheck import statements
 from hirelake.plans.refresh import refresh
+from hirelake.settings import DEFAULTS
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, run_sql, write_csv_exports
@@ -25,7 +26,8 @@ SITUATIONS = {
 @pytest.fixture(scope="module")
 def odd_warehouse_dir(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
-    refresh(write_csv_exports(tmp_path_factory.mktemp("csv"), odd_dir), warehouse, lookups=Lookups(spark, odd_dir))
+    csv_dir = write_csv_exports(tmp_path_factory.mktemp("csv"), odd_dir)
+    refresh(csv_dir, warehouse, DEFAULTS.as_of, lookups=Lookups(spark, odd_dir))
     return warehouse.root
 
 

@@ -11,6 +11,7 @@ from hirelake.plans.corrections import publish_corrections
 from hirelake.plans.refresh import refresh, run_log
 from hirelake.plans.reports import REPORTS, run_reports
 from hirelake.schemas import GOLD, SILVER
+from hirelake.settings import DEFAULTS
 from hirelake.sources.exports import MissingExportError
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
@@ -36,9 +37,9 @@ def warehouse(spark, csv_dir, tmp_path_factory):
     """A warehouse whose first two refreshes failed and whose third went through."""
     root = tmp_path_factory.mktemp("warehouse")
     with pytest.raises(MissingExportError):
-        refresh(str(tmp_path_factory.mktemp("nothing")), Warehouse(spark, root), triggered_by="scheduled")
+        refresh(str(tmp_path_factory.mktemp("nothing")), Warehouse(spark, root), DEFAULTS.as_of, "scheduled")
     with pytest.raises(Exception, match="executor lost"):
-        refresh(csv_dir, FailingWarehouse(spark, root), triggered_by="scheduled")
+        refresh(csv_dir, FailingWarehouse(spark, root), DEFAULTS.as_of, "scheduled")
     assert not Warehouse(spark, root).exists("gold", "fact_offers")
     cli.main(["refresh", csv_dir, str(root)])
     return Warehouse(spark, root)
@@ -71,7 +72,7 @@ def test_a_restart_leaves_exactly_the_tables_of_one_clean_run(warehouse, odd_dir
 def test_reports_are_delivered_singly_or_together(warehouse, odd_dir):
     with pytest.raises(ValueError, match="no_such_report"):
         run_reports(warehouse, ["no_such_report"])
-    assert run_reports(warehouse, ["funnel_overall"]) == {"funnel_overall": 1}
+    assert run_reports(warehouse, ["funnel_overall"])["funnel_overall"].count() == 1
     assert not warehouse.exists("reports", "stage_velocity")
     cli.main(["report", warehouse.root])
     _assert_stored_as_defined(warehouse, "reports", REPORTS, odd_dir)
