@@ -35,9 +35,9 @@ def yes_no(text: Column | str) -> Column:
     return is_code(text, "true")
 
 
-def blank_to_null(text: Column) -> Column:
-    """Null in place of the empty string."""
-    return F.nullif(text, F.lit(""))
+def folded_or_null(text: Column | str) -> Column:
+    """The folded text, or null if it is blank."""
+    return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
 def joined_name(first: Column | str, last: Column | str) -> Column:
@@ -48,7 +48,8 @@ def joined_name(first: Column | str, last: Column | str) -> Column:
 
 def compound_key(*parts: Column | str) -> Column:
     """One text that is equal exactly when all the parts are, and null if any part is."""
-    return F.concat(*(piece for part in parts for piece in (F.length(part).cast("string"), F.lit(":"), part)))
+    escaped = (F.replace(part, F.lit("|"), F.lit("|.")) for part in parts)
+    return F.concat(*(piece for part in escaped for piece in (part, F.lit("||"))))
 
 
 def flag(condition: Column, code: str) -> Column:

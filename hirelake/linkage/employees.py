@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import blank_to_null, compound_key, folded
+from hirelake.functions.text import compound_key, folded_or_null
 from hirelake.gold.facts import mean_ratings
 from hirelake.operators.nearest import with_nearest_anchors
 from hirelake.operators.relational import first_per_key, union_all
@@ -11,7 +11,7 @@ from hirelake.operators.skew import lookup_join
 
 
 def _name_key() -> Column:
-    return compound_key(blank_to_null(folded("first_name")), blank_to_null(folded("last_name"))).alias("name")
+    return compound_key(folded_or_null("first_name"), folded_or_null("last_name")).alias("name")
 
 
 def _acceptance_days(applications: DataFrame, offers: DataFrame) -> DataFrame:

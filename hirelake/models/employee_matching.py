@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import blank_to_null, compound_key, folded, without_accents
+from hirelake.functions.text import compound_key, folded, folded_or_null, without_accents
 from hirelake.gold.facts import best_offers
 from hirelake.models.logistic import predict_probability
 from hirelake.operators.nearest import with_nearest_anchors
@@ -21,8 +21,8 @@ from hirelake.sources.scratch import materialize
 def _profile(department: str, signed: Column, start: str, pay: str) -> Column:
     """What both systems know about a hire, in one comparable form."""
     return F.struct(
-        blank_to_null(without_accents(folded("first_name"))).alias("first"),
-        blank_to_null(without_accents(folded("last_name"))).alias("last"),
+        without_accents(folded_or_null("first_name")).alias("first"),
+        without_accents(folded_or_null("last_name")).alias("last"),
         folded("job_title").alias("title"),
         folded("job_level").alias("level"),
         folded(department).alias("department"),

@@ -1,10 +1,11 @@
-"""An exact edit-distance self-join within blocks, whose work does not grow with the square of a block.
+"""An exact edit-distance self-join within blocks that does not compare all pairs of a block.
 
 If two texts are at most ``k`` edits apart and the longer is cut into ``k + 1`` segments, one segment appears
 unchanged in the other at nearly the same place (Li et al., "Pass-Join", 2011). Without that segment the two are still
 at most ``k`` edits apart, so the argument can be repeated. Texts start in buckets by block and length, and a crowded
 bucket is split by shared segment again and again until it is small. No similar pair is ever separated, and equal
-texts are handled once however many records hold them.
+texts are handled once however many records hold them. Splitting helps least when the texts of a crowded block have
+most of their characters in common.
 
 Each text enters as an *anchor*, the longer of a pair, and as a *seeker* for every anchor length it could match.
 """
@@ -96,13 +97,12 @@ def _similar_texts(records: DataFrame, min_similarity: int, max_anchors: int) ->
     # An edit spoils at most two bigrams, which rules out most pairs before the costly distance is computed.
     unshared = F.greatest(F.bit_count(bits), F.bit_count(anchor_bits)) - F.bit_count(bits.bitwiseAND(anchor_bits))
     in_order = (F.length(text) < F.length(longer)) | (text < longer)
-    plausible = met.filter((unshared <= F.col("edits") * 2) & in_order)
-    pairs = plausible.select("block", F.col("anchor.block").alias("anchor_block"), text, longer.alias("longer"))
-
-    length = F.length("longer")
-    kept = length - F.levenshtein(text, "longer")
-    similar = pairs.filter((F.col("block") == F.col("anchor_block")) & (kept * 100 >= length * min_similarity))
-    return similar.distinct().select("block", text, "longer", (kept * 100.0 / length).alias("similarity"))
+    # With a threshold the distance is computed in a band, and is -1 beyond it.
+    distance = F.call_function("levenshtein", text, longer, F.col("edits"))
+    same_block = F.col("block") == F.col("anchor.block")
+    similar = met.filter(same_block & (unshared <= F.col("edits") * 2) & in_order & (distance >= 0))
+    similarity = (F.length(longer) - distance) * 100.0 / F.length(longer)
+    return similar.select("block", text, longer.alias("longer"), similarity.alias("similarity")).distinct()
 
 
 def _pair_up(records: DataFrame, matches: DataFrame, hot: HotKeys) -> DataFrame:

@@ -156,13 +156,13 @@ def lookup_join(
     return hot.spread(rows).join(hot.replicate(lookup), hot.salted(keys), how).drop(SALT)
 
 
-def fan_out_join(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
-    """Left join in which a key may be hot on either side."""
-    match_salt = "_match_salt"
+def fan_out_join(rows: DataFrame, matches: DataFrame, on: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """Left join in which a key may be hot on either side. ``keys_like`` is as for ``lookup_join``."""
+    searched, match_salt = rows if keys_like is None else keys_like, "_match_salt"
     matches = matches.filter(F.col(on).isNotNull())
-    if (_is_small(rows) and _is_small(matches)) or _spark_will_broadcast(matches):
+    if (_is_small(searched) and _is_small(matches)) or _spark_will_broadcast(matches):
         return rows.join(matches, on, "left")
-    hot_rows, hot_matches = HotKeys.find(rows, on), HotKeys.find(matches, on)
+    hot_rows, hot_matches = HotKeys.find(searched, on), HotKeys.find(matches, on)
     left = hot_matches.replicate(hot_rows.spread(rows), match_salt)
     right = hot_rows.replicate(hot_matches.spread(matches, match_salt)).withColumn("_matched", F.lit(True))
     joined = left.join(right, hot_matches.salted(hot_rows.salted([on]), match_salt), "left")

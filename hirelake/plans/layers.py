@@ -1,7 +1,7 @@
 """Storing the silver and gold layers, whole or one table at a time."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ class RowCountMismatch(RuntimeError):
     """Cleaning dropped or added rows."""
 
 
-def load_silver(tables: Tables, warehouse: Warehouse, names: Iterable[str] = tuple(SILVER)) -> dict[str, int]:
+def load_silver(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(SILVER)) -> dict[str, int]:
     """Replace silver tables, check that each kept the row count of its export, and return those counts."""
+    tables = tables.deriving(names)
 
     def load(name: str) -> int:
         warehouse.replace("silver", name, tables[name])
@@ -34,11 +35,12 @@ def load_silver(tables: Tables, warehouse: Warehouse, names: Iterable[str] = tup
     return for_each(warehouse.spark, names, load)
 
 
-def load_gold(tables: Tables, warehouse: Warehouse, names: Iterable[str] = tuple(GOLD)) -> dict[str, int]:
+def load_gold(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(GOLD)) -> dict[str, int]:
     """Reload gold tables and return their row counts. The calendar is filled only if it is absent or empty.
 
     Dimension keys follow from the lookup tables alone, so the facts need not wait for the dimensions.
     """
+    tables = tables.deriving(names)
 
     def load(name: str) -> int:
         store = warehouse.load_if_empty if name == "dim_date" else warehouse.reload
@@ -55,10 +57,10 @@ def reconcile_silver(tables: Tables) -> DataFrame:
 
     def counts(name: str) -> DataFrame:
         flags = F.concat(F.lit(""), *(column for column in tables[name].columns if column.endswith("_flag")))
-        received = tables.raw(SILVER_SOURCES[name]).select(F.lit(None).cast("string").alias("flags"))
-        return received.union(tables[name].select(flags)).agg(
-            (F.count("*") - F.count("flags")).alias("bronze_rows"),
-            F.count("flags").alias("silver_rows"),
+        received, cleaned = tables.raw(SILVER_SOURCES[name]).select(), tables[name].select(flags.alias("flags"))
+        return union_labelled({"bronze": received, "silver": cleaned}, "layer").agg(
+            F.count_if(F.col("layer") == "bronze").alias("bronze_rows"),
+            F.count_if(F.col("layer") == "silver").alias("silver_rows"),
             F.count_if(F.col("flags") != "").alias("flagged_rows"),
         )
 
@@ -93,7 +95,7 @@ def publish_table(tables: Tables, name: str, warehouse: Warehouse | None = None)
     """
     warehouse = warehouse or Warehouse.in_scratch(tables.spark)
     load = load_silver if name in SILVER else load_gold
-    load(tables.deriving(name), warehouse, [name])
+    load(tables, warehouse, [name])
     stored = tables.reading(warehouse, [name])
     write_checks(stored, warehouse, [name])
     return stored[name]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,10 +31,11 @@ class EventInbox:
         # By default a file a week older than the newest is ignored, which would lose a delivery that is sent late.
         return nullify(reader.option("maxFileAge", "36500d").parquet(self.path))
 
-    def backlog(self) -> DataFrame:
-        """The events that have arrived so far, as a batch."""
-        reader = self.spark.read.schema(schema_of("stage_events"))
-        return nullify(reader.parquet(self.path, recursiveFileLookup=True))
+    def typical_batch(self) -> DataFrame:
+        """A batch's worth of the files that have arrived, the last by name, in which to look for hot keys."""
+        reader = self.spark.read.schema(schema_of("stage_events")).option("recursiveFileLookup", True)
+        files = sorted(reader.parquet(self.path).inputFiles())[-self.max_files_per_batch :]
+        return nullify(reader.parquet(*map(unquote, files)))
 
     def start(
         self, rows: DataFrame, store: Callable[[DataFrame], None], progress: str, output_mode: str = "append"

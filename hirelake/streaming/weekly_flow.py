@@ -42,8 +42,9 @@ def start_weekly_flow(
     """Start, or resume from ``progress``, the stream that stores the weekly counts after each batch.
 
     ``departments`` comes from ``application_departments``. The stream's state is the counts themselves, which grow
-    with the calendar and not with the log, so any past week stays open to late events.
+    with the calendar and not with the log, so any past week stays open to late events. Hot applications are looked
+    for at each start.
     """
     events = clean_stage_events(inbox.stream(), lookups)
-    events = lookup_join(events, departments, "application_id", keys_like=inbox.backlog())
+    events = lookup_join(events, departments, "application_id", keys_like=inbox.typical_batch())
     return inbox.start(weekly_flow(events), partial(warehouse.replace, LAYER, TABLE), progress, "complete")

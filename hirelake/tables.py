@@ -4,7 +4,7 @@ This is the one place that says which table is built from which. Loaders store t
 them, so a query gives the same answer on a folder of raw exports as on a refreshed warehouse.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,10 +82,10 @@ class Tables:
         """The same model with these tables, too, read from a warehouse."""
         return Tables(self.spark, self.raw, self.lookups, self.settings, self._stored | dict.fromkeys(names, warehouse))
 
-    def deriving(self, table: str) -> "Tables":
-        """The same model with this table built anew from its inputs."""
-        stored = {name: warehouse for name, warehouse in self._stored.items() if name != table}
-        return Tables(self.spark, self.raw, self.lookups, self.settings, stored)
+    def deriving(self, names: Collection[str]) -> "Tables":
+        """The same model with these tables built anew from their inputs, as they must be before being replaced."""
+        stored = {name: warehouse for name, warehouse in self._stored.items() if name not in names}
+        return self if stored == self._stored else Tables(self.spark, self.raw, self.lookups, self.settings, stored)
 
     def is_stored(self, table: str) -> bool:
         """Whether the table is read from the warehouse."""

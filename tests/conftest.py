@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

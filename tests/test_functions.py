@@ -94,7 +94,7 @@ def test_date_parameters():
 
 
 def test_compound_keys_do_not_run_together(spark):
-    parts = table_of(spark, "a string, b string", [("ab", "c"), ("a", "bc"), ("a1:", ""), ("a", "0:"), ("a", None)])
+    parts = table_of(spark, "a string, b string", [("ab", "c"), ("a", "bc"), ("a||", ""), ("a", "||"), ("a", None)])
     keys = [key for (key,) in rows_of(parts.select(text.compound_key("a", "b").alias("key")))]
     assert len(set(keys)) == 5 and keys[-1] is None
 

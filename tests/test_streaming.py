@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirelake import cli
 from hirelake.crosscheck import statements
 from hirelake.gold.facts import build_stage_facts
+from hirelake.plans.layers import load_gold, load_silver
 from hirelake.sources.buckets import BucketedTable
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import Warehouse
@@ -80,12 +81,25 @@ def test_weekly_flow_counts_late_events_in_their_own_week(either_spark, odd_dir,
     _assert_as_defined(warehouse.read(weekly_flow.LAYER, weekly_flow.TABLE), "weekly_stage_flow", odd_dir)
 
 
-def test_the_stream_command_works_off_the_inbox(spark, sample_dir, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    pq.write_table(pq.read_table(f"{sample_dir}/stage_events.parquet"), tmp_path / "inbox" / "all.parquet")
-    cli.main(["stream", str(tmp_path), "statuses", str(tmp_path / "inbox"), "--buckets", "2"])
-    stored = status.status_table(spark, Warehouse(spark, tmp_path).path("live", "statuses"), buckets=2)
-    _assert_as_defined(stored.read(), "application_statuses", sample_dir)
+def test_the_stream_commands_start_on_an_empty_inbox_and_later_work_it_off(spark, sample_dir, tmp_path):
+    inbox, warehouse = tmp_path / "event inbox", Warehouse(spark, tmp_path / "warehouse")
+    model = Tables.from_exports(spark, sample_dir)
+    load_silver(model, warehouse, ["silver_applications"])
+    load_gold(model, warehouse, ["dim_job"])
+
+    def run_all():
+        for job in ("events", "statuses", "weekly"):
+            cli.main(["stream", warehouse.root, job, str(inbox), "--buckets", "2"])
+
+    inbox.mkdir()
+    run_all()
+    pq.write_table(pq.read_table(f"{sample_dir}/stage_events.parquet"), inbox / "all.parquet")
+    run_all()
+    events = ingest.event_table(spark, warehouse.path("live", "events"), buckets=2)
+    statuses = status.status_table(spark, warehouse.path("live", "statuses"), buckets=2)
+    _assert_as_defined(events.read(), "distinct_stage_events", sample_dir)
+    _assert_as_defined(statuses.read(), "application_statuses", sample_dir)
+    _assert_as_defined(warehouse.read(weekly_flow.LAYER, weekly_flow.TABLE), "weekly_stage_flow", sample_dir)
 
 
 def _data_files(folder) -> set[Path]:

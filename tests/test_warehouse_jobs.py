@@ -69,6 +69,11 @@ def test_a_restart_leaves_exactly_the_tables_of_one_clean_run(warehouse, odd_dir
     _assert_stored_as_defined(warehouse, "gold", GOLD, odd_dir)
 
 
+def test_a_stored_table_is_rebuilt_from_its_inputs_and_not_from_itself(spark, warehouse, odd_dir):
+    layers.load_gold(Tables.open(spark, warehouse.root), warehouse, ["dim_job", "fact_offers"])
+    _assert_stored_as_defined(warehouse, "gold", ["dim_job", "fact_offers"], odd_dir)
+
+
 def test_reports_are_delivered_singly_or_together(warehouse, odd_dir):
     with pytest.raises(ValueError, match="no_such_report"):
         run_reports(warehouse, ["no_such_report"])
