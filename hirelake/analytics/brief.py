@@ -1,8 +1,8 @@
 """The headline findings of the HR leadership brief, each found from the data and given with its evidence.
 
 Every finding is one row: who it is about (``subject``), the ``metric`` and its ``value``, what that is compared with
-(``benchmark`` and ``benchmark_value``), the ``sample_size`` behind it, and two sentences ready for the brief. A
-finding for which there is no data has no row.
+(``benchmark`` and ``benchmark_value``), the ``sample_size`` behind it, and the ``headline``, ``evidence`` and
+``recommendation`` as sentences ready for the brief. A finding for which there is no data has no row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,11 @@ from hirelake.vocabulary import ASSESSMENT_STAGE, REFERRAL_SOURCE, UNKNOWN_EXIT_
 MIN_SAMPLE = 30
 
 
-def _finding(summary: DataFrame, metric: str, benchmark: str, headline: str, evidence: Column) -> DataFrame:
+def _finding(
+    summary: DataFrame, *, metric: str, benchmark: str, headline: str, evidence: Column, recommendation: str
+) -> DataFrame:
+    """Word a one-row summary. The two templates may use its subject, value and benchmark value, in that order."""
+    figures = F.col("subject"), F.col("value"), F.col("benchmark_value")
     return summary.filter(F.col("value").isNotNull()).select(
         "subject",
         F.lit(metric).alias("metric"),
@@ -28,8 +32,9 @@ def _finding(summary: DataFrame, metric: str, benchmark: str, headline: str, evi
         F.lit(benchmark).alias("benchmark"),
         "benchmark_value",
         "sample_size",
-        _sentence(headline, F.col("subject"), F.col("value"), F.col("benchmark_value")).alias("headline"),
+        _sentence(headline, *figures).alias("headline"),
         evidence.alias("evidence"),
+        _sentence(recommendation, *figures).alias("recommendation"),
     )
 
 
@@ -67,15 +72,16 @@ def assessment_bottleneck(moves: DataFrame, target_days: int = 7) -> DataFrame:
     overruns, size = F.col("overruns"), F.col("sample_size")
     return _finding(
         _worst_department(departments),
-        "mean days in the technical assessment",
-        "other departments",
-        "%s takes %s days per technical assessment, against %s elsewhere.",
-        _sentence(
+        metric="mean days in the technical assessment",
+        benchmark="other departments",
+        headline="%s takes %s days per technical assessment, against %s elsewhere.",
+        evidence=_sentence(
             f"%s of its %s assessments (%s%%) took over {target_days} days.",
             overruns,
             size,
             rounded_percent(overruns, size),
         ),
+        recommendation=f"Agree a {target_days}-day turnaround for assessments in %s.",
     )
 
 
@@ -105,18 +111,23 @@ def referral_gap(applications: DataFrame) -> DataFrame:
     )
     return _finding(
         summary,
-        "percent of applications hired",
-        "other sources",
-        "%s converts %s%% of applications, against %s%% for other sources.",
-        _sentence(
+        metric="percent of applications hired",
+        benchmark="other sources",
+        headline="%s converts %s%% of applications, against %s%% for other sources.",
+        evidence=_sentence(
             "Referred hires are rated %s against %s; %s uses referrals least, for %s%% of its hires.",
             *map(F.col, ("referral_quality", "other_quality", "weakest.department", "weakest.pct")),
         ),
+        recommendation="Where referrals do better, promote them first in the departments that use them least.",
     )
 
 
-def plan_shortfall(plan_facts: DataFrame) -> DataFrame:
-    """Headcount against plan in the latest quarter with actuals, over the departments that have both figures."""
+def plan_shortfall(plan_facts: DataFrame, outlook: DataFrame) -> DataFrame:
+    """Headcount against plan in the latest quarter with actuals, over the departments that have both figures.
+
+    ``outlook`` is one scenario's row of the forecast's target gap.
+    """
+    ending = _sentence("%s, which is %s%% of the target", F.col("year_end_headcount"), F.col("pct_of_target"))
     variance = F.col("headcount_variance")
     quarters = (
         plan_facts.filter(variance.isNotNull() & F.col("quarter_start_date").isNotNull())
@@ -134,17 +145,19 @@ def plan_shortfall(plan_facts: DataFrame) -> DataFrame:
             "subject": quarter_label("quarter_start_date"),
             "value": rounded_percent(F.col("actual") - F.col("approved"), F.col("approved")),
             "benchmark_value": F.lit(0.0),
+            "ending": outlook.select(ending).scalar(),
         }
     )
     return _finding(
         summary,
-        "percent variance from approved headcount",
-        "on plan",
-        "Headcount in %s differs from plan by %s%%.",
-        _sentence(
-            "%s staff against %s approved; %s of %s department plans were missed.",
-            *map(F.col, ("actual", "approved", "below_plan", "sample_size")),
+        metric="percent variance from approved headcount",
+        benchmark="on plan",
+        headline="Headcount in %s differs from plan by %s%%.",
+        evidence=_sentence(
+            "%s staff against %s approved; %s of %s department plans were missed. The forecast ends at %s.",
+            *map(F.col, ("actual", "approved", "below_plan", "sample_size", "ending")),
         ),
+        recommendation="Restate the coming quarters' plan and the target from the actuals of %s.",
     )
 
 
@@ -159,20 +172,23 @@ def attrition_risk(employees: DataFrame) -> DataFrame:
     )
     return _finding(
         _worst_department(departments),
-        "percent of staff who left",
-        "other departments",
-        "%s has lost %s%% of its staff, against %s%% elsewhere.",
-        _sentence("%s of its %s exits have no recorded reason.", F.col("unexplained"), F.col("exits")),
+        metric="percent of staff who left",
+        benchmark="other departments",
+        headline="%s has lost %s%% of its staff, against %s%% elsewhere.",
+        evidence=_sentence("%s of its %s exits have no recorded reason.", F.col("unexplained"), F.col("exits")),
+        recommendation="Hold stay interviews in %s and record a reason for every exit.",
     )
 
 
-def findings(applications: DataFrame, moves: DataFrame, plan_facts: DataFrame, employees: DataFrame) -> DataFrame:
+def findings(
+    applications: DataFrame, moves: DataFrame, plan_facts: DataFrame, employees: DataFrame, outlook: DataFrame
+) -> DataFrame:
     """All four findings, each named in ``finding``."""
     return union_labelled(
         {
             "assessment_bottleneck": assessment_bottleneck(moves),
             "referral_gap": referral_gap(applications),
-            "plan_shortfall": plan_shortfall(plan_facts),
+            "plan_shortfall": plan_shortfall(plan_facts, outlook),
             "attrition_risk": attrition_risk(employees),
         },
         "finding",

@@ -1,8 +1,11 @@
 """The reports as queries over a folder of exports or a warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.analytics import attrition, brief, funnel, offers, plan_variance, speed, stages
+from hirelake.forecast import company, velocity
 from hirelake.quality import chronology
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.tables import Tables
@@ -169,9 +172,12 @@ def retention_curve(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def executive_brief_findings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The four headline findings for HR leadership, with their evidence."""
     tables = Tables.open(spark, data_dir, settings)
+    baseline = velocity.company_baseline(tables.employees(), tables.hires(), settings)
+    base_case = replace(settings.forecast, scenarios=settings.forecast.scenarios[:1])
     return brief.findings(
         tables.application_facts(jobs=True, sources=True, ratings=True),
         tables.stage_facts(jobs=True),
         tables.plan_facts(),
         tables.employees_by_hr_department(),
+        company.target_gap(baseline, base_case),
     )

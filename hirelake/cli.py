@@ -179,5 +179,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(args.master)
     try:
         args.run(spark, args, settings)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"hirelake {args.command}: {error}") from error
     finally:
         release_scratch(spark)

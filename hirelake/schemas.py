@@ -144,6 +144,9 @@ AUDIT = {
         error_message string, triggered_by string""",
 }
 
+# Most reports and the forecast want only the hires, a small part of the application fact.
+PARTITIONED_BY = {"fact_applications": "hired"}
+
 LAYERS = {"bronze": EXPORTS, "silver": SILVER, "gold": GOLD, "audit": AUDIT}
 
 _TYPED = LOOKUPS | SILVER | GOLD | AUDIT

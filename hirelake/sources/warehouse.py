@@ -1,6 +1,7 @@
 """The warehouse: plain Parquet tables at ``<root>/<layer>/<table>``, written by one job at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.sources.files import is_complete, join_path, marking_writer, reads_from
@@ -32,10 +33,14 @@ class Warehouse:
         """Scan a stored table. One whose last write was interrupted is an error, not an empty table."""
         if not self.exists(layer, table):
             raise FileNotFoundError(f"{self.path(layer, table)} has not been loaded")
-        reader = self.spark.read
         if table in schemas.LAYERS.get(layer, ()):
-            reader = reader.schema(schemas.schema_of(table))
-        return reader.parquet(self.path(layer, table))
+            return self._scan(layer, table, schemas.schema_of(table))
+        return self.spark.read.parquet(self.path(layer, table))
+
+    def _scan(self, layer: str, table: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self.path(layer, table))
+        # Spark moves a partition column to the end.
+        return rows.select(schema.names) if table in schemas.PARTITIONED_BY else rows
 
     def count(self, layer: str, table: str) -> int:
         """The rows that a stored table holds, which Parquet answers without reading any column."""
@@ -43,12 +48,14 @@ class Warehouse:
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a table's schema and rows."""
-        marking_writer(rows).parquet(self.path(layer, table), mode="overwrite")
+        partition = schemas.PARTITIONED_BY.get(table)
+        writer = marking_writer(rows).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(layer, table), mode="overwrite", partitionBy=partition)
 
     def publish(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return a scan of what was stored."""
         self.replace(layer, table, rows)
-        return self.spark.read.schema(rows.schema).parquet(self.path(layer, table))
+        return self._scan(layer, table, rows.schema)
 
     def reload(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a table's rows but keep its declared schema; rows that do not fit it fail before anything is lost."""

@@ -161,7 +161,13 @@ def test_the_brief_finds_what_was_planted(spark, exports):
             25.0,
             "Referred hires are rated 5.0 against 3.0; Product uses referrals least, for 0.0% of its hires.",
         ),
-        "plan_shortfall": ("Q2_2025", -37.5, 0.0, "25 staff against 40 approved; 1 of 1 department plans were missed."),
+        "plan_shortfall": (
+            "Q2_2025",
+            -37.5,
+            0.0,
+            "25 staff against 40 approved; 1 of 1 department plans were missed. "
+            "The forecast ends at 2, which is 0.4% of the target.",
+        ),
         "attrition_risk": ("HR", 50.0, 0.0, "1 of its 1 exits have no recorded reason."),
     }
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.analytics import queries as analytics
-from hirelake.analytics import stages
+from hirelake.analytics import speed, stages
 from hirelake.catalog import QUERIES
 from hirelake.operators.relational import drop_copies
 from hirelake.operators.sequences import with_days_to_next, with_stage_bounds
@@ -77,6 +77,11 @@ def test_report_filters_reach_the_stored_fact(spark, sample_dir):
     assert re.search(r"PushedFilters: .*EqualTo\(to_stage,Technical Assessment\)", _plan(stages.bottleneck(stored)))
 
 
+def test_reports_on_hires_read_only_that_partition_of_the_stored_fact(spark, sample_dir):
+    stored = publish_table(Tables.open(spark, sample_dir), "fact_applications")
+    assert re.search(r"PartitionFilters: .*hired", _plan(speed.time_to_hire(stored)))
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     assert re.search(
         r"WindowGroupLimit\n.*\n.*Partial", _plan(drop_copies(spark.range(9).selectExpr("id % 3 AS k"), "k"))

@@ -117,6 +117,11 @@ def test_commands_that_read(spark, warehouse, tmp_path, capsys):
     assert spark.read.csv(str(tmp_path / "dim_source"), header=True).count() == 11
 
 
+def test_a_wrong_path_ends_the_command_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds no Parquet or CSV export named applications"):
+        cli.main(["query", "funnel_overall", str(tmp_path)])
+
+
 def test_a_cleaning_step_that_loses_rows_fails_the_load(spark, odd_dir, tmp_path):
     model = Tables.from_exports(spark, odd_dir)
     model.silver_offers = model.silver_offers.dropna()
