@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import folded
+from hirelake.functions.text import folded, trimmed_if_like
 
 _YEAR = "((?!0000)[0-9]{4})"
 _MONTH = "(0?[1-9]|1[0-2])"
@@ -15,24 +15,22 @@ _DAY = "(0?[1-9]|[12][0-9]|3[01])"
 
 def iso_date(text: Column | str) -> Column:
     """A trimmed ``yyyy-MM-dd`` that names a real day, else null."""
-    trimmed = F.trim(text)
-    # A cast is much faster than a format parser but also accepts "2024" or a trailing time, hence the guard.
-    return F.when(trimmed.rlike(rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"), trimmed.try_cast("date"))
+    # Without a format Spark parses much faster, but also accepts "2024" or a trailing time, hence the pattern.
+    return F.try_to_date(trimmed_if_like(text, _YEAR + "-[0-9]{2}-[0-9]{2}"))
 
 
 def _slash_date(text: Column | str, pattern: str, as_iso: str) -> Column:
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(pattern), F.regexp_replace(trimmed, pattern, as_iso).try_cast("date"))
+    return F.try_to_date(F.regexp_replace(trimmed_if_like(text, pattern), pattern, as_iso))
 
 
 def day_first_date(text: Column | str) -> Column:
     """A trimmed day/month/year that names a real day, else null."""
-    return _slash_date(text, rf"^{_DAY}/{_MONTH}/{_YEAR}\z", "$3-$2-$1")
+    return _slash_date(text, f"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1")
 
 
 def month_first_date(text: Column | str) -> Column:
     """A trimmed month/day/year that names a real day, else null."""
-    return _slash_date(text, rf"^{_MONTH}/{_DAY}/{_YEAR}\z", "$3-$1-$2")
+    return _slash_date(text, f"{_MONTH}/{_DAY}/{_YEAR}", "$3-$1-$2")
 
 
 def mixed_date(text: Column | str) -> Column:

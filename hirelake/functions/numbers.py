@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import trimmed_if_like
+
 MONEY = "decimal(12,2)"
 
 # What people type around an amount: spaces, thousands commas, currency signs and currency codes.
@@ -11,14 +13,12 @@ _AMOUNT_NOISE = "(?i)[ ,€£$]|EUR|GBP|USD|PLN"
 
 def whole_number(text: Column | str) -> Column:
     """A trimmed 32-bit integer with an optional sign; ``4.0`` is not one."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("int"))
+    return trimmed_if_like(text, "[+-]?[0-9]+").try_cast("int")
 
 
 def plain_decimal(text: Column | str, decimal_type: str) -> Column:
     """A trimmed number with an optional sign and fraction, rounded half away from zero to the type."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), trimmed.try_cast(decimal_type))
+    return trimmed_if_like(text, r"[+-]?[0-9]+(\.[0-9]+)?").try_cast(decimal_type)
 
 
 def money(text: Column | str) -> Column:

@@ -18,6 +18,12 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def trimmed_if_like(text: Column | str, pattern: str) -> Column:
+    """The text without outer spaces if all of it then matches the regular expression, else null."""
+    trimmed = F.trim(text)
+    return F.when(F.rlike(trimmed, F.lit(rf"^{pattern}\z")), trimmed)
+
+
 def without_accents(text: Column | str) -> Column:
     """Latin letters without their accents, so that ``é`` becomes ``e``."""
     letters = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x250))}
@@ -27,7 +33,7 @@ def without_accents(text: Column | str) -> Column:
 
 def is_code(text: Column | str, code: str) -> Column:
     """Whether the folded text is ``code``; false for null."""
-    return folded(text).eqNullSafe(code)
+    return F.equal_null(folded(text), F.lit(code))
 
 
 def yes_no(text: Column | str) -> Column:

@@ -27,16 +27,18 @@ class Translation:
             return None
         return constant_map(dict(entries), value_type=self._pairs.dtypes[1][1])
 
-    def attach(self, rows: DataFrame, text: str, into: str) -> DataFrame:
-        """Add the column ``into`` with the value for the folded ``text`` column, null where there is none."""
+    def attach(self, rows: DataFrame, text: str, into: str, unknown: Column | None = None) -> DataFrame:
+        """Set the column ``into`` to the value for the folded ``text`` column, or else to ``unknown`` or null."""
+
+        def or_unknown(value: Column) -> Column:
+            return value if unknown is None else F.ifnull(value, unknown)
+
         if self._constant is not None:
-            return rows.withColumn(into, self._constant[folded(text)])
-        keyed = rows.withColumn("_spelling", folded(text))
-        joined = lookup_join(keyed, self._pairs.toDF("_spelling", into), "_spelling")
-        return joined.select(*rows.columns, into)
+            return rows.withColumn(into, or_unknown(self._constant[folded(text)]))
+        pairs = self._pairs.toDF("_spelling", "_value")
+        joined = lookup_join(rows.withColumn("_spelling", folded(text)), pairs, "_spelling")
+        return joined.select(*rows.columns, "_value").withColumn(into, or_unknown(F.col("_value"))).drop("_value")
 
     def translate(self, rows: DataFrame, text: str, into: str | None = None, default: str | None = None) -> DataFrame:
         """Translate ``text`` in place or ``into`` another column. Unknown text is trimmed, or becomes ``default``."""
-        unknown = F.trim(text) if default is None else F.lit(default)
-        translated = self.attach(rows, text, "_value")
-        return translated.withColumn(into or text, F.ifnull("_value", unknown)).drop("_value")
+        return self.attach(rows, text, into or text, F.trim(text) if default is None else F.lit(default))
