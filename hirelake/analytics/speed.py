@@ -7,6 +7,7 @@ from hirelake.analytics.funnel import is_valid_hire
 from hirelake.functions.measures import percent, rounded_mean, rounded_percent, rounded_stdev
 from hirelake.operators.durations import DayHistogram
 from hirelake.operators.relational import grand_total
+from hirelake.sources.scratch import materialize
 
 
 def time_to_hire(facts: DataFrame, target_days: int = 60) -> DataFrame:
@@ -43,6 +44,8 @@ def recruiter_scorecard(facts: DataFrame, min_hires: int = 5) -> DataFrame:
         )
         .filter(F.col("total_hires") >= min_hires)
     )
+    # Stored, so that the total does not repeat the work that lies behind the facts.
+    recruiters = materialize(recruiters, "recruiters")
     share = rounded_percent(F.col("total_hires"), grand_total(recruiters, "total_hires"))
     return recruiters.withColumn("pct_of_total_hires", share).orderBy("avg_days_to_hire")
 

@@ -1,8 +1,10 @@
 """Held-out accuracy of the models, and that no outcome leaks into a prediction. All people here are made up."""
 
 import math
+import random
 import shutil
 from collections import defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,19 @@ def test_odd_rows_still_get_a_probability(spark, odd_dir, model):
     assert probabilities and all(0 < probability < 1 for probability in probabilities)
 
 
+def test_offer_acceptance_learns_a_planted_effect_of_pay(spark, exports):
+    history = [(str(pay), "accepted" if pay > 30_000 else "declined") for pay in range(24_000, 36_000, 100)]
+    offers = [("001", "2024-05-01", *offer) for offer in history]
+    offers += [("001", "2025-05-01", pay, None) for pay in ("25k", "to be agreed", "EUR 35.000")]
+    folder = exports(
+        offers=records("application_id offer_date offer_amount offer_status", *offers),
+        applications=[{"job_id": "001"}],
+        job_requisitions=records("job_level location", ("IC1", "Vilnius, Lithuania")),
+    )
+    chances = by_key(queries.offer_acceptance_model(spark, folder), "accept_probability")
+    assert chances["121"] < 0.3 < chances["122"] < 0.7 < chances["123"]
+
+
 def test_one_sided_history_gives_a_smoothed_base_rate(spark, exports):
     offers = records(
         "offer_date offer_status", ("2024-05-01", "accepted"), ("2024-06-01", "accepted"), ("1/1/2025", None)
@@ -120,3 +135,34 @@ def test_learned_linkage_recovers_held_out_links_without_seeing_them(spark, data
     blinded = _with_cells_changed(source, tmp_path, "employees", links, ats_candidate_id=None)
     predictions = by_key(queries.learned_employee_linkage(spark, blinded), "candidate_id")
     assert predictions == {employee: found for employee, (_, found, _) in links.items()}
+
+
+def test_learned_linkage_sees_through_changed_names_and_tells_namesakes_apart(either_spark, exports):
+    rng = random.Random(9)
+    changes = [
+        lambda first, last: (first, last),
+        lambda first, last: (f" {first.upper()} ", last),
+        lambda first, last: (first[:3], last),
+        lambda first, last: (f"{first[0]}.", last),
+        lambda first, last: (first.replace("É", "E"), f"{last}-Mock"),
+        lambda first, last: (first, None),
+        lambda first, last: (None, last),
+    ]
+    candidates, applications, offers, employees = [], [], [], []
+    for n in range(240):
+        name = ("Émmon", "Namesake") if n % 3 == 0 else ["É" + "".join(rng.sample("abcdefghik", 6)) for _ in "fl"]
+        signed, start = (str(date(2024, 1, 1) + timedelta(days=2 * n + notice)) for notice in (0, 30))
+        candidates.append((f"C{n}", *name))
+        applications.append((f"A{n}", f"C{n}", f"J{n % 5}", "true", start))
+        offers.append((f"A{n}", "accepted", signed))
+        employees.append((f"C{n}", *rng.choice(changes)(*name), f"Role {n % 5}", signed if n % 20 else "TBD", start))
+    employees.append((None, "Émmon", "Namesake", "Founder", "2017-01-01", "2017-02-01"))
+    folder = exports(
+        job_requisitions=records("job_id job_title", *((f"J{n}", f"Role {n}") for n in range(5))),
+        candidates=records("candidate_id first_name last_name", *candidates),
+        applications=records("application_id candidate_id job_id hired current_stage_date", *applications),
+        offers=records("application_id offer_status accepted_date", *offers),
+        employees=records("ats_candidate_id first_name last_name job_title hire_date start_date", *employees),
+    )
+    links = rows_of(queries.learned_employee_linkage(either_spark, folder), "known_candidate_id", "candidate_id")
+    assert len(links) == 73 and [link for link in links if link[0] != link[1]] == []

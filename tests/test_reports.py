@@ -1,8 +1,10 @@
 """Report order, hand-worked report figures, the estimates' accuracy and the leadership brief."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -43,6 +45,11 @@ def test_reports_come_in_reading_order(spark, data_root, name):
     assert len(set(keys)) > 2 and keys == sorted(keys)
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(QUERIES)
+
+
 def test_hires_weigh_equally_however_often_they_were_reviewed(spark, exports):
     folder = exports(
         applications=records("candidate_id hired", ("A", "true"), ("B", "true")),

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -114,3 +115,13 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_files_are_removed(sp
     with scratch.staged(spark.range(2), "brief") as rows:
         assert rows.count() == 2
     assert sorted(path.name.split("-")[1] for path in shared.glob("hirelake-*")) == ["of", "steps"]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
+    def session(master):
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.master": master}, sparkContext=context)
+
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.scratch_folder(session("yarn"), "job")
+    assert scratch.scratch_folder(session("local[2]"), "job").startswith("file:")
