@@ -4,8 +4,7 @@ If two texts are at most ``k`` edits apart and the longer is cut into ``k + 1``
 unchanged in the other at nearly the same place (Li et al., "Pass-Join", 2011). Without that segment the two are still
 at most ``k`` edits apart, so the argument can be repeated. Texts start in buckets by block and length, and a crowded
 bucket is split by shared segment again and again until it is small. No similar pair is ever separated, and equal
-texts are handled once however many records hold them. Splitting helps least when the texts of a crowded block have
-most of their characters in common.
+texts are handled once however many records hold them.
 
 Each text enters as an *anchor*, the longer of a pair, and as a *seeker* for every anchor length it could match.
 """
@@ -74,16 +73,44 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
     return split.select(entries.columns)
 
 
+def _common_start(text: Column) -> Column:
+    """Aggregate: the number of leading characters that different texts of one length all share."""
+    agrees = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda lowest, highest: lowest == highest)
+    return F.greatest(F.array_position(agrees, False) - 1, F.lit(0)).cast("int")
+
+
+def _crowded_buckets(entries: DataFrame, max_anchors: int) -> DataFrame:
+    """The buckets worth splitting, with the lengths of the ``head`` and ``tail`` that all their anchors share."""
+    buckets = (
+        entries.filter("is_anchor")
+        .groupBy("bucket", "length", "edits")
+        .agg(
+            F.count("*").alias("anchors"),
+            _common_start(F.col("rest")).alias("head"),
+            _common_start(F.reverse("rest")).alias("tail"),
+        )
+    )
+    # Anchors that differ in no more places than edits are allowed all match, and no split would part them.
+    can_differ = F.col("length") - F.col("head") - F.col("tail") > F.col("edits")
+    return buckets.filter((F.col("anchors") > max_anchors) & can_differ).select("bucket", "head", "tail")
+
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off what tells no anchors apart. Cutting equally much from two texts never increases their distance."""
+    cut = F.col("head") + F.col("tail")
+    middle = F.substring("rest", F.col("head") + 1, F.length("rest") - cut)
+    return entries.withColumns({"rest": middle, "length": F.col("length") - cut})
+
+
 def _small_buckets(entries: DataFrame, max_anchors: int) -> DataFrame:
-    """Split until each bucket has at most ``max_anchors`` anchors, or so little text left that they all match."""
-    finished = []
+    """Split until each bucket has at most ``max_anchors`` anchors, or only anchors that all match."""
+    finished, columns = [], entries.columns
     while True:
-        splittable = entries.filter(F.col("is_anchor") & (F.col("length") > F.col("edits")))
-        crowded = materialize(splittable.groupBy("bucket").count().filter(F.col("count") > max_anchors), "crowded")
+        crowded = materialize(_crowded_buckets(entries, max_anchors), "crowded")
         if crowded.isEmpty():
             return union_all([*finished, entries])
-        finished.append(lookup_join(entries, crowded, "bucket", "left_anti").select(entries.columns))
-        entries = _split_buckets(lookup_join(entries, crowded, "bucket", "left_semi").select(entries.columns))
+        finished.append(lookup_join(entries, crowded, "bucket", "left_anti").select(columns))
+        entries = _split_buckets(_without_common_ends(lookup_join(entries, crowded, "bucket", "inner")).select(columns))
 
 
 def _similar_texts(records: DataFrame, min_similarity: int, max_anchors: int) -> DataFrame:

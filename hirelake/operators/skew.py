@@ -150,7 +150,7 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     searched = rows if keys_like is None else keys_like
-    if _is_small(searched) or _spark_will_broadcast(lookup):
+    if searched.isStreaming or _is_small(searched) or _spark_will_broadcast(lookup):
         return rows.join(lookup, keys, how)
     hot = HotKeys.find(searched, keys[0])
     return hot.spread(rows).join(hot.replicate(lookup), hot.salted(keys), how).drop(SALT)

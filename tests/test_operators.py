@@ -26,6 +26,12 @@ def test_hot_keys_are_found_and_include_null(salting_spark):
     assert set(HotKeys.find(table_of(salting_spark, "key string", zip(keys)), "key").lanes) == {"hot", None}
 
 
+def test_a_rerun_task_salts_its_rows_alike_in_whatever_order_they_come(spark):
+    rows = spark.range(500, numPartitions=4).selectExpr("id div 2 AS id", "'hot' AS key")
+    hot = HotKeys("key", {"hot": 64})
+    assert_same_rows(rows_of(hot.spread(rows)), rows_of(hot.spread(rows.sortWithinPartitions(F.desc("id")))))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(salting_spark, how):
     keys = ["hot"] * 30 + ["hot and unknown"] * 30 + [None] * 30 + ["cold", "cold and unknown"]
@@ -50,6 +56,15 @@ def test_translation(spark, max_inline):
     assert by_key(translated, "text") == {0: "LinkedIn", 1: "Quoted", 2: "Fair", 3: None}
 
 
+def test_a_large_translation_also_applies_to_a_stream(salting_spark, tmp_path):
+    table_of(salting_spark, "text string", [[" A"], ["c"]]).write.parquet(str(tmp_path / "in"))
+    pairs = table_of(salting_spark, "spelling string, value string", [("a", "first"), ("b", "second")])
+    stream = salting_spark.readStream.schema("text string").parquet(str(tmp_path / "in"))
+    writer = Translation(pairs, max_inline=1).translate(stream, "text").writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(rows_of(salting_spark.read.parquet(str(tmp_path / "out"))), [("first",), ("c",)])
+
+
 def test_days_to_next_event(either_spark):
     rng = random.Random(1)
     events = [(f"E{n:03d}", rng.choice(["hot", "hot", None, f"A{n % 40}"]), rng.choice(DAYS)) for n in range(300)]
@@ -135,6 +150,17 @@ def _mistyped(rng: random.Random, text: str) -> str:
     return text or "a"
 
 
+def _assert_finds_all_similar_pairs(spark, records, min_similarity, max_anchors):
+    expected = []
+    for (low, block, one), (high, other_block, other) in itertools.combinations(records, 2):
+        longest = max(len(one), len(other))
+        if block == other_block and (kept := longest - _edit_distance(one, other)) * 100 >= longest * min_similarity:
+            expected.append((low, high, block, 100 * kept / longest))
+    found = similar_pairs(table_of(spark, "id string, block string, text string", records), min_similarity, max_anchors)
+    assert len(expected) > 50
+    assert_same_rows(rows_of(found), expected)
+
+
 @pytest.mark.parametrize(("min_similarity", "max_anchors"), [(60, 256), (85, 256), (100, 256), (85, 9), (100, 1)])
 def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, min_similarity, max_anchors):
     rng = random.Random(min_similarity)
@@ -146,13 +172,15 @@ def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, m
         ("R902", "edge", "a" * 17),
         ("R903", "edge", "a" * 16),
     ]
-    expected = []
-    for (low, block, one), (high, other_block, other) in itertools.combinations(records, 2):
-        longest = max(len(one), len(other))
-        if block == other_block and (kept := longest - _edit_distance(one, other)) * 100 >= longest * min_similarity:
-            expected.append((low, high, block, 100 * kept / longest))
-    found = similar_pairs(table_of(spark, "id string, block string, text string", records), min_similarity, max_anchors)
-    assert_same_rows(rows_of(found), expected)
+    _assert_finds_all_similar_pairs(spark, records, min_similarity, max_anchors)
+
+
+def test_similar_pairs_among_texts_that_share_long_ends(either_spark):
+    rng = random.Random(10)
+    texts = [f"ž🙂 the same start {''.join(rng.choices('abcd', k=9))} and end 🙂" for _ in range(150)]
+    texts += [text[1:] for text in texts[:10]] + [text[:-2] for text in texts[:10]]
+    records = [(f"R{n:03d}", "inbox", text) for n, text in enumerate(texts)]
+    _assert_finds_all_similar_pairs(either_spark, records, min_similarity=90, max_anchors=15)
 
 
 def test_similar_pairs_spreads_a_text_that_very_many_records_share(spark):

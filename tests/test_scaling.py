@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.analytics import queries as analytics
 from hirelake.analytics import speed, stages
 from hirelake.catalog import QUERIES
 from hirelake.operators.relational import drop_copies
@@ -62,9 +61,9 @@ def test_only_fixed_vocabularies_are_windowed_in_one_task(plans):
     assert {name for name, plan in plans.items() if re.search(unpartitioned, plan)} == FIXED_SIZE_WINDOWS
 
 
-def test_reports_do_not_read_the_free_text_of_the_log(plans):
-    reports = [plan for name, plan in plans.items() if hasattr(analytics, name)]
-    assert not any(re.search(r"ReadSchema: .*notes", plan) for plan in reports)
+def test_the_free_text_of_the_log_is_read_only_where_it_is_output(plans):
+    readers = {name for name, plan in plans.items() if re.search(r"ReadSchema: .*event_.*notes", plan)}
+    assert readers == {"silver_stage_events", "silver_column_profile"}
 
 
 def test_cleaning_the_log_needs_no_shuffle_and_its_fact_shuffles_it_once(plans):
