@@ -47,16 +47,19 @@ def _identity_views(profile: str) -> Column:
     """Generator: one ``identity`` key and ``day`` per view of the person."""
     first, last, title, signed, start = (F.col(profile)[n] for n in ("first", "last", "title", "signed", "start"))
     birth_name = F.substring_index(last, "-", 1)
-    views = {
-        "name": ([first, last], F.coalesce(signed, start)),
-        "name and role": ([first, last, title], F.coalesce(start, signed)),
-        "other first name": ([F.left(first, F.lit(1)), birth_name], F.coalesce(signed, start)),
-        "no first name": ([birth_name, title], F.coalesce(start, signed)),
-        "other last name": ([first, title], F.coalesce(start, signed)),
-    }
+    views = [
+        ([first, last], F.coalesce(signed, start)),
+        # Namesakes hired around the same day.
+        ([first, last, title], F.coalesce(start, signed)),
+        # A shortened or respelled first name, or a second last name.
+        ([F.left(first, F.lit(1)), birth_name], F.coalesce(signed, start)),
+        # A first name, or a last name, that is missing or quite different.
+        ([birth_name, title], F.coalesce(start, signed)),
+        ([first, title], F.coalesce(start, signed)),
+    ]
     rows = (
         F.struct(compound_key(F.lit(str(view)), *parts).alias("identity"), day.alias("day"))
-        for view, (parts, day) in enumerate(views.values())
+        for view, (parts, day) in enumerate(views)
     )
     return F.inline(F.array(*rows))
 
@@ -68,7 +71,7 @@ def _nominees(staff: DataFrame, hires: DataFrame) -> DataFrame:
     nearest = with_nearest_anchors(sought, anchors, "identity", "day", "application_id")
     found = F.array(F.coalesce("before.anchor", "after.anchor", "lowest_anchor"), "after.anchor")
     pairs = nearest.select("employee_id", F.explode(found).alias("application_id")).dropna().distinct()
-    return pairs.join(staff, "employee_id").join(hires, "application_id")
+    return lookup_join(materialize(pairs, "nominees"), hires, "application_id").join(staff, "employee_id")
 
 
 def _name_agreement(ours: Column, theirs: Column) -> Column:
@@ -122,7 +125,7 @@ def match_employees(
     staff = materialize(staff, "staff-profiles")
     hires = materialize(_hires(candidates, applications, offers, jobs), "hire-profiles")
     evidence = _evidence()
-    pairs = materialize(_nominees(staff, hires).withColumns(evidence).drop("person", "hire"), "nominees")
+    pairs = _nominees(staff, hires).withColumns(evidence).drop("person", "hire")
 
     training = pairs.filter("is_example").withColumn("is_match", F.col("candidate_id") == F.col("known_candidate_id"))
     unseen = pairs.filter(~F.col("is_example"))

@@ -21,11 +21,11 @@ def _is_flagged(flag: str) -> Column:
 
 
 def _was_changed(column: str) -> Column:
-    return ~F.col(column).eqNullSafe(F.col(f"raw.{column}"))
+    return ~F.col(column).eqNullSafe(F.col(f"raw_{column}"))
 
 
 def _was_missing(column: str) -> Column:
-    return F.col(f"raw.{column}").isNull()
+    return F.col(f"raw_{column}").isNull()
 
 
 def _count(rows: DataFrame, issues: Mapping[str, Column]) -> DataFrame:
@@ -37,19 +37,20 @@ def _count(rows: DataFrame, issues: Mapping[str, Column]) -> DataFrame:
 def issue_counts(raw: Callable[[str], DataFrame], lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
     """Affected and total rows per issue code; ``raw`` gives an export by name.
 
-    Each export is cleaned with a copy of its raw cells carried along, so before and after are compared within the
-    row and not by a join.
+    Each export is cleaned with copies of the raw cells that matter carried along, so before and after are compared
+    within the row and not by a join.
     """
 
-    def traced(table: str) -> DataFrame:
-        return raw(table).withColumn("raw", F.struct("*"))
+    def traced(table: str, *columns: str) -> DataFrame:
+        return raw(table).withColumns({f"raw_{column}": F.col(column) for column in columns})
 
-    applications = recruiting.clean_applications(traced("applications"), lookups)
-    events = with_sequence_bounds(recruiting.clean_stage_events(traced("stage_events"), lookups), applications)
+    applications = recruiting.clean_applications(traced("applications", "source", "application_date"), lookups)
+    events = recruiting.clean_stage_events(traced("stage_events", "from_stage", "to_stage"), lookups)
+    employees = traced("employees", "ats_candidate_id", "termination_reason", "location_city", "location_country")
     is_renamed = ~F.col("department_canonical").eqNullSafe(F.col("department"))
     counts = [
         _count(
-            events,
+            with_sequence_bounds(events, applications),
             {
                 "ATS-01": _was_changed("from_stage") | _was_changed("to_stage"),
                 "ATS-06": is_out_of_sequence(),
@@ -60,7 +61,7 @@ def issue_counts(raw: Callable[[str], DataFrame], lookups: Lookups, settings: Se
         _count(
             applications,
             {
-                "ATS-02": iso_date("raw.application_date").isNull() & F.col("application_date").isNotNull(),
+                "ATS-02": iso_date("raw_application_date").isNull() & F.col("application_date").isNotNull(),
                 "ATS-05": _was_changed("source"),
             },
         ),
@@ -68,7 +69,7 @@ def issue_counts(raw: Callable[[str], DataFrame], lookups: Lookups, settings: Se
         _count(recruiting.clean_candidates(raw("candidates")), {"ATS-04": _is_flagged("dq_duplicate_flag")}),
         _count(recruiting.clean_jobs(raw("job_requisitions"), settings), {"ATS-07": _is_flagged("dq_unclosed_flag")}),
         _count(
-            people.clean_employees(traced("employees"), lookups, settings),
+            people.clean_employees(employees, lookups, settings),
             {
                 "HRIS-01": _is_flagged("salary_dq_flag"),
                 "HRIS-02": is_renamed,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.sources.constants import constant_table
-from hirelake.sources.files import exists, is_complete, join_path, marking_writer, touch
+from hirelake.sources.files import exists, join_path, read_note, touch, write_note
 
 _BUCKET = "key_bucket"
 _SLICES_PER_APPEND = 4
@@ -25,7 +25,7 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> None:
         self._spark, self._schema, self._key, self._buckets = spark, schema, key, buckets
         self._rows, self._pending = join_path(path, "rows"), join_path(path, "pending")
-        self._applied_marker = join_path(self._pending, "_APPLIED")
+        self._rewrite_state = join_path(path, "_REWRITE")
         self._layout_marker = join_path(path, f"_{buckets}_BUCKETS")
         self.columns = StructType.fromDDL(schema).names
         if exists(spark, self._rows) and not exists(spark, self._layout_marker):
@@ -68,13 +68,14 @@ class BucketedTable:
 
         They are written aside in full first. If the swap is then interrupted, ``recover`` finishes it.
         """
-        marking_writer(self._bucketed(rows)).parquet(self._pending, mode="overwrite")
+        self._bucketed(rows).write.parquet(self._pending, mode="overwrite")
+        write_note(self._spark, self._rewrite_state, "prepared")
         self.recover()
 
     def recover(self) -> None:
         """Apply a rewrite that was prepared but not completed. A writer calls this before it reads."""
-        if is_complete(self._spark, self._pending) and not exists(self._spark, self._applied_marker):
+        if read_note(self._spark, self._rewrite_state) == "prepared":
             # Ranges of bucket and row id give even tasks and few files, even when one key fills a bucket.
             writer = self._scan(self._pending).repartitionByRange(_BUCKET, self.columns[0]).write
             writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows, "overwrite", partitionBy=_BUCKET)
-            touch(self._spark, self._applied_marker)
+            write_note(self._spark, self._rewrite_state, "applied")

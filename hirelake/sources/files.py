@@ -1,5 +1,6 @@
 """File metadata through Hadoop's file system API, so that any URI Spark can read works as a path."""
 
+from contextlib import closing
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -44,3 +45,19 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder, unless it is there already."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file, empty if there is none."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
