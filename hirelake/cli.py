@@ -16,11 +16,12 @@ from hirelake.plans.reports import REPORTS, run_reports
 from hirelake.schemas import EXPORTS, GOLD, SILVER
 from hirelake.session import build_session
 from hirelake.settings import DEFAULTS, Settings
-from hirelake.sources.exports import write_csv
+from hirelake.silver.recruiting import clean_stage_events
+from hirelake.sources.exports import read_export, write_csv
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.scratch import release_scratch
 from hirelake.sources.warehouse import Warehouse
-from hirelake.streaming import ingest, status, weekly_flow
+from hirelake.streaming import ingest, stage_durations, status, weekly_flow
 from hirelake.streaming.inbox import EventInbox
 from hirelake.tables import Tables
 
@@ -37,14 +38,14 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 
 def _refresh(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    lookups = Lookups(spark, args.lookups or args.exports)
-    run = refresh(args.exports, Warehouse(spark, args.warehouse), args.as_of, args.trigger, lookups, dict(args.file))
+    warehouse, lookups = Warehouse(spark, args.warehouse), Lookups(spark, args.lookups or args.exports)
+    run = refresh(args.exports, warehouse, args.as_of, args.trigger, lookups, dict(args.file), not args.single_line)
     print(f"run {run.log_id}: {run.rows_silver} silver and {run.rows_gold} gold rows in {run.duration_seconds:.1f} s")
 
 
 def _bronze(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    bronze.load_bronze(args.exports, warehouse, file_names=dict(args.file))
+    bronze.load_bronze(args.exports, warehouse, dict(args.file), multiline=not args.single_line)
     warehouse.store_lookups(Lookups(spark, args.lookups or args.exports))
 
 
@@ -82,6 +83,13 @@ def _stream(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     stream.awaitTermination()
 
 
+def _merge(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    table = stage_durations.duration_table(spark, warehouse.path("live", "durations"), args.buckets)
+    events = clean_stage_events(read_export(spark, args.folder, "stage_events"), warehouse.lookups())
+    stage_durations.merge_delivery(table, events, args.delivery)
+
+
 def _export(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     tables = Tables.open(spark, args.data, settings)
     chosen = {name: tables.raw(name) if name in EXPORTS else tables[name] for name in args.table or EXPORTS}
@@ -109,7 +117,8 @@ def _file_name(text: str) -> tuple[str, str]:
 
 
 def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
-    shared = {name: argparse.ArgumentParser(add_help=False) for name in ("all", "exports", "warehouse", "result")}
+    groups = ("all", "exports", "warehouse", "live", "result")
+    shared = {name: argparse.ArgumentParser(add_help=False) for name in groups}
     forecast = DEFAULTS.forecast
     add = shared["all"].add_argument
     add("--master", help="Spark master; by default that of spark-submit, or else this machine")
@@ -122,7 +131,9 @@ def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
     add("exports", help="folder of CSV exports")
     add("--lookups", help="folder of lookup tables, if they are not beside the exports")
     add("--file", type=_file_name, action="append", default=[], metavar="TABLE=NAME", help="an export's file name")
+    add("--single-line", action="store_true", help="no cell holds a line break, so large files may be split")
     shared["warehouse"].add_argument("warehouse", help="root folder of the warehouse")
+    shared["live"].add_argument("--buckets", type=int, default=64, help="partitions of the table; fixed once it exists")
     add = shared["result"].add_argument
     add("--output", help="write the result to this new folder instead of showing it")
     add("--format", choices=("parquet", "csv"), default="parquet")
@@ -148,11 +159,13 @@ def _parser() -> argparse.ArgumentParser:
     add = command("report", _report, "write the standing reports", "warehouse")
     add("--name", action="append", choices=REPORTS, help="only this report; may be repeated")
     command("forecast", _forecast, "write the headcount forecast", "warehouse")
-    add = command("stream", _stream, "keep a live table current from arriving stage events", "warehouse")
+    add = command("stream", _stream, "keep a live table current from arriving stage events", "warehouse", "live")
     add("job", choices=("events", "statuses", "weekly"))
     add("inbox", help="folder in which Parquet files of stage events arrive")
     add("--every", help="keep running and poll at this interval, such as '1 minute'")
-    add("--buckets", type=int, default=64, help="partitions of the live table; fixed once it exists")
+    add = command("merge", _merge, "merge a delivery of events into the live stage durations", "warehouse", "live")
+    add("folder", help="folder that holds the delivery as a stage_events export")
+    add("delivery", type=int, help="the delivery's number")
     add = command("export", _export, "write tables as CSV")
     add("data", help="folder of exports, or a warehouse")
     add("folder", help="where the CSV datasets go")

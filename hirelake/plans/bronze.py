@@ -19,14 +19,15 @@ log = logging.getLogger(__name__)
 def load_bronze(
     export_dir: str,
     warehouse: Warehouse,
-    skip_missing: bool = True,
     file_names: Mapping[str, str] | None = None,
     multiline: bool = True,
+    skip_missing: bool = True,
 ) -> dict[str, int | None]:
     """Replace the bronze tables from the CSV exports and return the rows loaded per table.
 
     An export is looked up under its table's name, unless ``file_names`` gives another. A missing one is reported as
     None and its stored table is left alone; without ``skip_missing`` it fails the load before anything is written.
+    Turn ``multiline`` off only if no cell holds a line break; a large file is then read by many tasks.
     """
     spark, file_names = warehouse.spark, file_names or {}
     paths = {table: find_csv(spark, export_dir, file_names.get(table, table)) for table in EXPORTS}

@@ -67,6 +67,7 @@ def refresh(
     triggered_by: str = "manual",
     lookups: Lookups | None = None,
     file_names: Mapping[str, str] | None = None,
+    multiline: bool = True,
     settings: Settings = DEFAULTS,
 ) -> Run:
     """Replace bronze, silver and gold, each from the stored layer before it, and append one row to the audit log.
@@ -77,7 +78,7 @@ def refresh(
     lookups = lookups or Lookups(warehouse.spark, export_dir)
     run = Run(_next_log_id(warehouse), triggered_by, run_start=datetime.now(UTC))
     try:
-        run.rows_bronze = load_bronze(export_dir, warehouse, skip_missing=False, file_names=file_names)
+        run.rows_bronze = load_bronze(export_dir, warehouse, file_names, multiline, skip_missing=False)
         warehouse.store_lookups(lookups)
         tables = Tables.from_bronze(warehouse, lookups, replace(settings, as_of=as_of))
         run.rows_silver = sum(load_silver(tables, warehouse).values())

@@ -62,6 +62,18 @@ def test_a_missing_export_is_skipped_or_stops_the_load_before_it_writes(spark, t
     assert rows_of(warehouse.read("bronze", "employees"), "employee_id", "quota_carrying") == [("P1", None)]
 
 
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+def test_a_single_line_file_is_read_by_many_tasks(spark, tmp_path, line_ending):
+    rows = [(f"L{n}", "HR, Legal", None, "1", "2", 'say "hi"') for n in range(300)]
+    with open(tmp_path / "plan.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_ending).writerows([PLAN, *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    plan = read_csv(session, str(tmp_path / "plan.csv"), "headcount_plan", multiline=False)
+    assert plan.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(rows_of(plan), rows)
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [("", "no header"), ("plan_id,team\n1,a\n", "declares"), (f"{','.join(PLAN)}\n1,2,3,4,5,6,7\n", "MALFORMED")],

@@ -119,6 +119,12 @@ def test_merged_deliveries_equal_a_rebuild_and_a_repeat_writes_nothing(either_sp
     assert by_key(merged, "days_in_stage") == by_key(rebuilt, "days_in_stage")
 
 
+def test_the_merge_command_stores_every_event_once(spark, odd_dir, tmp_path):
+    cli.main(["merge", str(tmp_path), odd_dir, "1", "--buckets", "2"])
+    table = stage_durations.duration_table(spark, Warehouse(spark, tmp_path).path("live", "durations"), buckets=2)
+    assert len(by_key(table.read(), "delivery")) == 1200
+
+
 def test_a_late_event_revises_its_neighbour_and_leaves_other_buckets_alone(spark, tables, tmp_path):
     def merge(delivery, *rows):
         events = tables(stage_events=records("event_id application_id event_date", *rows)).silver_stage_events
