@@ -31,10 +31,9 @@ Source = str | None
 # Every source has its own weight, so they are a matter of configuration. A column with more values is a mistake.
 MAX_SOURCES = 100_000
 
-_PLAN = StructType.fromDDL(
-    "source string, number int, source_size long, target double, quota long, repeats int, first_word long, "
-    "first_block long"
-)
+_PLAN = """
+    source string, number int, source_size long, target double, quota long, repeats int, first_word long,
+    first_block long"""
 
 
 def repeating_weights(*weights: float) -> Callable[[Sequence[Source]], Mapping[Source, float]]:
@@ -192,7 +191,7 @@ def mix_sources(
         repeats = -(-quota // size) if size else 0
         plan.append((source, number, size, float(targets[source]), quota, repeats, first_word, first_block))
         first_word += repeats * size
-    plan = F.broadcast(constant_table(docs.sparkSession, plan, _PLAN))
+    plan = F.broadcast(constant_table(docs.sparkSession, plan, StructType.fromDDL(_PLAN)))
     sized = sizes.join(plan, F.col("key.source").eqNullSafe(F.col("source")))
 
     with working_steps(docs.sparkSession, "mix") as save:
