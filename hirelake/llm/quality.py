@@ -101,8 +101,12 @@ def _text_model(rows: DataFrame, max_training_rows: int) -> tuple[Column, float]
     prior = math.log((good.sum() + 1) / ((1 - good).sum() + 1))
     if len(np.unique(good)) < 2:
         return F.lit(prior), prior
-    intercept, weights = _fit_logistic(np.stack(sample["features"].to_numpy()), good)
-    return sum((F.col("features")[place] * weight for place, weight in enumerate(weights)), F.lit(intercept)), prior
+    features = np.stack(sample["features"].to_numpy())
+    intercept, weights = _fit_logistic(features, good)
+    # Each feature is held within the range that was seen, so that one extreme value cannot outvote all the others.
+    ranges = enumerate(zip(features.min(axis=0).tolist(), features.max(axis=0).tolist()))
+    held = (F.least(F.greatest(F.col("features")[place], F.lit(low)), F.lit(high)) for place, (low, high) in ranges)
+    return sum((feature * weight for feature, weight in zip(held, weights)), F.lit(intercept)), prior
 
 
 def _probability(log_odds: Column) -> Column:

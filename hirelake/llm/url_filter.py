@@ -1,9 +1,9 @@
 """Judging URLs by explicit rules and, where no rule fits, by a tree of path templates learned from labelled URLs.
 
 Each host has its own tree. Numbers and hashes in a path are replaced by placeholders first. The tree then grows one
-segment at a time: a branch whose share of bad URLs differs significantly from its siblings' keeps its name, and all
-the others merge into ``*``, which pools their evidence for the levels below. A template's purity is its share of bad
-URLs, smoothed toward that of its parent, and URLs whose template is too impure are blocked.
+segment at a time: a branch whose share of bad URLs differs significantly from the bulk of its siblings keeps its name,
+and all the others merge into ``*``, which pools their evidence for the levels below. A template's share of bad URLs is
+smoothed toward its host's, and the host's toward that of all URLs. URLs whose template is too impure are blocked.
 """
 
 from collections.abc import Sequence
@@ -42,8 +42,8 @@ class TreeSettings:
 
     ``depth`` is the number of leading segments that can have their own branch, and deeper ones are summed up as
     ``**``. A branch stays apart when its likelihood-ratio statistic against its siblings exceeds ``split_evidence``,
-    which by default chance does once in a thousand. A parent's purity counts as ``smoothing`` labelled URLs, and a
-    template is rejected when its smoothed share of bad URLs exceeds ``max_bad_share``.
+    which by default chance does once in a thousand. The share that is smoothed toward counts as ``smoothing``
+    labelled URLs, and a template is rejected when its smoothed share of bad URLs exceeds ``max_bad_share``.
     """
 
     depth: int = 6
@@ -74,28 +74,49 @@ def _log_likelihood(bad: Column, labelled: Column) -> Column:
     return sum(terms, F.lit(0.0))
 
 
-def _with_purity(shapes: DataFrame, smoothing: float, save: Save) -> DataFrame:
-    """Give each shape its ``template``'s label totals, and move its ``bad_share`` from the parent's toward them."""
-    shapes = save(shapes.select("shape", "labelled", "bad", "template", "bad_share"))
-    totals = shapes.groupBy("template").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
-    return lookup_join(shapes, totals, "template", "inner").withColumn(
-        "smoothed", (F.col("all_bad") + smoothing * F.col("bad_share")) / (F.col("all_labelled") + smoothing)
-    )
+def _evidence_of_difference(bad: Column, labelled: Column, other_bad: Column, other_labelled: Column) -> Column:
+    """The likelihood-ratio statistic of two sets of labels having different shares of bad ones."""
+    apart = _log_likelihood(bad, labelled) + _log_likelihood(other_bad, other_labelled)
+    return 2 * (apart - _log_likelihood(bad + other_bad, labelled + other_labelled))
+
+
+def _label_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+
+
+def _with_template_totals(shapes: DataFrame, save: Save) -> DataFrame:
+    """Add ``all_labelled`` and ``all_bad``, the totals over the shapes with the same ``template``."""
+    shapes = save(shapes)
+    totals = _label_totals(shapes, "template").toDF("template", "all_labelled", "all_bad")
+    return lookup_join(shapes, totals, "template", "inner")
 
 
-def _grow(shapes: DataFrame, level: int, split_evidence: float) -> DataFrame:
+def _distinct_branches(shapes: DataFrame, split_evidence: float, save: Save) -> DataFrame:
+    """The branches that differ from the bulk of their siblings.
+
+    One very bad branch makes all others look better than their siblings. So branches are first sorted into worse,
+    better and neither, and the side with the most labels is the bulk.
+    """
+    bad, labelled, side, bulk = map(F.col, ("bad", "labelled", "side", "bulk"))
+    all_bad, all_labelled = F.col("all_bad"), F.col("all_labelled")
+    stands_out = _evidence_of_difference(bad, labelled, all_bad - bad, all_labelled - labelled) > split_evidence
+    branches = _label_totals(shapes.filter(labelled > 0), "branch", "template", "all_labelled", "all_bad")
+    leaning = F.when(stands_out, F.signum(bad / labelled - all_bad / all_labelled)).otherwise(0)
+    branches = save(branches.withColumn("side", leaning))
+    sides = _label_totals(branches, "template", "side").groupBy("template")
+    compared = lookup_join(branches, sides.agg(F.max(F.struct(labelled, bad, side)).alias("bulk")), "template")
+    rest = (bulk[count] - F.when(side == bulk["side"], F.col(count)).otherwise(0) for count in ("bad", "labelled"))
+    return compared.filter(_evidence_of_difference(bad, labelled, *rest) > split_evidence).select("branch")
+
+
+def _grow(shapes: DataFrame, level: int, split_evidence: float, save: Save) -> DataFrame:
     """Extend each template by the segment at ``level``, or by ``*`` if that branch is like its siblings."""
-    bad, labelled, all_bad, all_labelled = map(F.col, ("bad", "labelled", "all_bad", "all_labelled"))
     segment = F.get(F.split("shape", "/"), level)
     shapes = shapes.withColumn("branch", F.concat_ws("/", "template", segment))
-    branches = shapes.groupBy("branch", "all_labelled", "all_bad").agg(
-        F.sum(labelled).alias("labelled"), F.sum(bad).alias("bad")
-    )
-    apart = _log_likelihood(bad, labelled) + _log_likelihood(all_bad - bad, all_labelled - labelled)
-    distinct = branches.filter(2 * (apart - _log_likelihood(all_bad, all_labelled)) > split_evidence)
-    shapes = lookup_join(shapes, distinct.select("branch", F.lit(True).alias("distinct")), "branch")
-    named = F.col("distinct") | segment.isNull() | (segment == "**")
-    return shapes.withColumn("template", F.when(named, F.col("branch")).otherwise(F.concat("template", F.lit("/*"))))
+    distinct = _distinct_branches(shapes, split_evidence, save).withColumn("is_distinct", F.lit(True))
+    keeps_name = F.col("is_distinct") | segment.isNull() | (segment == "**")
+    template = F.when(keeps_name, F.col("branch")).otherwise(F.concat("template", F.lit("/*"))).alias("template")
+    return lookup_join(shapes, distinct, "branch").select("shape", "labelled", "bad", "host_share", template)
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -103,17 +124,21 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     URLs are counted per shape first, so a host with a third of all URLs is no larger a task than any other.
     """
+
+    def smoothed_toward(share: Column | float) -> Column:
+        return (F.col("all_bad") + settings.smoothing * share) / (F.col("all_labelled") + settings.smoothing)
+
     counts = urls.groupBy(_shape(text_or_empty("url"), settings.depth).alias("shape"))
     with working_steps(urls.sparkSession, "url-tree") as save:
         shapes = save(counts.agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")))
         totals = F.sum("bad"), F.sum("labelled"), F.max(F.regexp_count("shape", F.lit("/")))
         bad, labelled, levels = shapes.agg(*map(F.zeroifnull, totals)).first()
-        hosts = {"template": F.substring_index("shape", "/", 1), "bad_share": F.lit(bad / (labelled + 1))}
-        shapes = _with_purity(shapes.withColumns(hosts), settings.smoothing, save)
-        shapes = shapes.withColumn("bad_share", F.col("smoothed"))
+        shapes = _with_template_totals(shapes.withColumn("template", F.substring_index("shape", "/", 1)), save)
+        shapes = shapes.withColumn("host_share", smoothed_toward(bad / (labelled + 1)))
         for level in range(1, levels + 1):
-            shapes = _with_purity(_grow(shapes, level, settings.split_evidence), settings.smoothing, save)
-        return store(shapes.select("shape", "template", F.col("smoothed").alias("bad_share")), "url-templates")
+            shapes = _with_template_totals(_grow(shapes, level, settings.split_evidence, save), save)
+        bad_share = smoothed_toward(F.col("host_share")).alias("bad_share")
+        return store(shapes.select("shape", "template", bad_share), "url-templates")
 
 
 def _fitting_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
