@@ -1,21 +1,14 @@
-"""Byte-pair encoding by speculation and verification, and decoding.
+"""Encoding texts as byte-pair tokens, and decoding them.
 
-Merging pairs in rank order is exact but slow. Taking the longest known token again and again is fast and often gives
-the same tokens. A sequence of tokens is the exact encoding if and only if every two neighbours are *compatible*,
-that is, encoding their joined text gives those two (Berglund and van der Merwe, "Formalizing BPE Tokenization",
-2023). So the greedy tokens of many words are checked together in array operations, and only the words with an
-incompatible pair are merged exactly.
+A task cuts its texts into chunks at spaces, encodes the words of the distinct chunks by speculation and verification
+(see ``merges``), and gathers each text's tokens from those of its chunks.
 
 Tokenizer files are in the JSON format of the ``tokenizers`` library, whose normaliser and word splitter are used so
 that Unicode is read as the file means it. Its encoder and decoder are not used.
 """
 
-import heapq
 import json
 import re
-from collections.abc import Sequence
-from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +20,13 @@ from tokenizers import Tokenizer
 
 from hirelake.llm.batches import map_values, raw_bytes
 from hirelake.llm.columns import text_or_empty
+from hirelake.llm.merges import MergeTable
 
-_NEVER = 2**31 - 1
+# Each distinct word is encoded once per this much text.
+_SLICE_BYTES = 3 << 20
 
-# What a task may spend on remembering the tokens of text it has seen, and the rough cost of an entry apart from data.
-_CACHE_BYTES, _CACHE_ENTRY_BYTES = 64 << 20, 130
+# A space and lower-case Latin letters. Most chunks are like that, and can do without normalising and splitting.
+_PLAIN_WORD, _PLAIN_EXAMPLE = "^ [a-zß-öø-ÿ]+$", " straßencafé"
 
 
 def _byte_alphabet() -> list[str]:
@@ -40,110 +35,6 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)) for byte in range(256)]
 
 
-class MergeTable:
-    """A vocabulary and its ranked merges, which encode single words."""
-
-    def __init__(self, ids: dict[str, int], merges: Sequence[Sequence[str]], word_end: str) -> None:
-        self._ids, self._word_end = ids, word_end
-        self._lefts, self._rights, self._results = (
-            np.array([(ids[left], ids[right], ids[left + right]) for left, right in merges], np.int64).reshape(-1, 3).T
-        )
-        ranks = np.arange(len(merges))
-        self._made_at = np.full(max(ids.values()) + 1, -1)
-        self._made_at[self._results] = ranks
-        parts_made_at = np.maximum(self._made_at[self._lefts], self._made_at[self._rights])
-        if (self._made_at[self._results] != ranks).any() or (parts_made_at >= ranks).any():
-            raise ValueError("each token must come from one merge, which is ranked after those of its parts")
-        pairs = np.append(self._lefts << 32 | self._rights, np.iinfo(np.int64).max)
-        self._sorted_pairs, self._sorted_ranks = np.sort(pairs), np.argsort(pairs)
-        self._reachable = self._find_reachable()
-
-    def _merges_across(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """For each two tokens, whether encoding their joined text merges across the seam at a rank below ``before``.
-
-        The merges that built the two are undone, latest first. Each pair of parts that faces each other on the way
-        must not have a merge of its own that would have come before either part was used up.
-        """
-        crosses, open_pairs = np.zeros(len(left), bool), np.arange(len(left))
-        left_until = right_until = before
-        while len(open_pairs):
-            pairs = left << 32 | right
-            places = np.searchsorted(self._sorted_pairs, pairs)
-            rank = np.where(self._sorted_pairs[places] == pairs, self._sorted_ranks[places], _NEVER)
-            # Of two merges with one rank the left one comes first, hence the different comparisons.
-            crosses[open_pairs] = (rank < left_until) & (rank <= right_until)
-            left_made, right_made = self._made_at[left], self._made_at[right]
-            undo_left = left_made > right_made
-            state = (
-                open_pairs,
-                np.where(undo_left, self._rights[left_made], left),
-                np.where(undo_left, right, self._lefts[right_made]),
-                np.where(undo_left, left_made, left_until),
-                np.where(undo_left, right_until, right_made),
-            )
-            undecided = ~crosses[open_pairs] & (np.maximum(left_made, right_made) >= 0)
-            open_pairs, left, right, left_until, right_until = (values[undecided] for values in state)
-        return crosses
-
-    def _find_reachable(self) -> np.ndarray:
-        """Whether each token is the encoding of its own text. Others never occur, and must not be proposed."""
-        reachable = np.ones(len(self._made_at), bool)
-        sound = ~self._merges_across(self._lefts, self._rights, np.arange(len(self._results)))
-        while (reachable[self._results] != (built := sound & reachable[self._lefts] & reachable[self._rights])).any():
-            reachable[self._results] = built
-        return reachable
-
-    @cached_property
-    def _proposals(self) -> tuple[dict[str, int], int]:
-        reachable = self._reachable.tolist()
-        tokens = {text: token for text, token in self._ids.items() if reachable[token]}
-        return tokens, max(map(len, tokens))
-
-    @cached_property
-    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
-        return dict(zip(zip(self._lefts.tolist(), self._rights.tolist()), enumerate(self._results.tolist())))
-
-    def propose(self, word: str) -> list[int]:
-        """The tokens that greedy longest match gives."""
-        (known, longest), tokens, start = self._proposals, [], 0
-        while len(word) - start > longest or word[start:] + self._word_end not in known:
-            end = min(start + longest, len(word) - 1)
-            while word[start:end] not in known:
-                end -= 1
-            tokens.append(known[word[start:end]])
-            start = end
-        return [*tokens, known[word[start:] + self._word_end]]
-
-    def merge_exactly(self, word: str) -> list[int]:
-        """The tokens that merging in rank order gives. A heap and a linked list keep very long words affordable."""
-        merges = self._merges
-        tokens = [*map(self._ids.get, word[:-1]), self._ids[word[-1] + self._word_end], None]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        queue = [(merges[pair], place) for place, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]
-        heapq.heapify(queue)
-        while queue:
-            merge, place = heapq.heappop(queue)
-            gone = after[place]
-            if merges.get((tokens[place], tokens[gone])) is merge:
-                tokens[place], tokens[gone] = merge[1], None
-                after[place], before[after[gone]] = after[gone], place
-                for left, right in (before[place], place), (place, after[place]):
-                    if following := merges.get((tokens[left], tokens[right])):
-                        heapq.heappush(queue, (following, left))
-        return [token for token in tokens if token is not None]
-
-    def encode_words(self, words: Sequence[str]) -> list[list[int]]:
-        """The exact tokens of each word: proposed, checked all at once, and merged only where the check fails."""
-        encoded = list(map(self.propose, words))
-        tokens = np.fromiter(chain.from_iterable(encoded), np.int64)
-        owners = np.repeat(np.arange(len(words)), np.fromiter(map(len, encoded), np.intp))
-        seams = np.flatnonzero(owners[1:] == owners[:-1])
-        failed = self._merges_across(tokens[seams], tokens[seams + 1], np.full(len(seams), _NEVER))
-        for word in np.unique(owners[seams[failed]]).tolist():
-            encoded[word] = self.merge_exactly(words[word])
-        return encoded
-
-
 def _steps(component: dict | None) -> list[dict]:
     """The single steps of a tokenizer file's normaliser or pre-tokenizer."""
     if component and component["type"] == "Sequence":
@@ -185,59 +76,87 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return chunks.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
+def _spellings(spec: dict) -> pa.Array:
+    """The bytes that each id decodes to."""
+    byte_of = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
+    vocabulary = spec["model"]["vocab"].items()
+    spelled = {token: bytes(map(byte_of.get, text)) if spec["decoder"] else text.encode() for text, token in vocabulary}
+    spelled |= {added["id"]: added["content"].encode() for added in spec["added_tokens"]}
+    return pa.array([spelled.get(token) for token in range(max(spelled) + 1)], pa.binary())
+
+
 class BpeTokenizer:
-    """A byte-level BPE tokenizer whose words never run on past a space. It works on Arrow arrays of whole texts."""
+    """A byte-level BPE tokenizer whose words never run on past a space. It works on Arrow arrays of whole texts.
+
+    Words are spelled in the byte alphabet. An added token is a word of one letter, from beyond that alphabet.
+    """
 
     def __init__(self, path: str | Path) -> None:
         source = Path(path).read_text(encoding="utf-8")
         spec = json.loads(source)
         _check_supported(spec)
-        model, front_end = spec["model"], Tokenizer.from_str(source)
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self.table = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._normalizer, self._splitter = front_end.normalizer, front_end.pre_tokenizer
-        self._added = {added["content"]: added["id"] for added in spec["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._spellings, self._separator = _spellings(spec), b"" if spec["decoder"] else b" "
+
+        ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
+        self._table = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs], len(self._spellings))
+
+        added = dict(enumerate(spec["added_tokens"], 512))
+        self._added_letters = {token["content"]: chr(code) for code, token in added.items()}
+        longest_first = "|".join(map(re.escape, sorted(self._added_letters, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
-        spellings = {token: text.encode() for text, token in model["vocab"].items()}
-        self._separator = b"" if spec["decoder"] else b" "
-        if spec["decoder"]:
-            byte_of = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
-            spellings = {token: bytes(map(byte_of.get, text)) for text, token in model["vocab"].items()}
-        spellings |= {token: text.encode() for text, token in self._added.items()}
-        self._spellings = pa.array([spellings.get(token) for token in range(max(spellings) + 1)], pa.binary())
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
-
-    def _pieces(self, chunk: str) -> list[str | int]:
-        """The chunk's words, with the ids of any added tokens between them."""
-        pieces = []
+        self._letter_ids = np.zeros((512 + len(added), 2), np.int64)
+        for letter in _byte_alphabet():
+            self._letter_ids[ord(letter)] = ids[letter], ids[letter + word_end]
+        for code, token in added.items():
+            self._letter_ids[code] = token["id"]
+
+        front_end = Tokenizer.from_str(source)
+        self._normalizer, self._splitter = front_end.normalizer, front_end.pre_tokenizer
+        example = "".join(_byte_alphabet()[byte] for byte in _PLAIN_EXAMPLE.encode())
+        self._plain_start = {(example,): 0, (example[1:],): 1}.get(tuple(self._words(_PLAIN_EXAMPLE)))
+
+    def _words(self, chunk: str) -> list[str]:
+        words = []
         for place, part in enumerate(self._added_pattern.split(chunk)):
             if place % 2:
-                pieces.append(self._added[part])
+                words.append(self._added_letters[part])
             elif part:
-                part = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-                pieces += [word for word, _ in self._splitter.pre_tokenize_str(part)]
-        return pieces
-
-    def _packed_ids(self, chunks: list[str]) -> pa.Array:
-        """The ids of each of some distinct chunks, as 32-bit numbers end to end."""
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        unseen = {chunk: self._pieces(chunk) for chunk in chunks if chunk not in self._cache}
-        words = list(set(chain.from_iterable(unseen.values())) - set(self._added.values()))
-        encoded = chain(zip(words, self.table.encode_words(words)), ((token, [token]) for token in self._added.values()))
-        packed = {piece: np.array(tokens, np.int32).tobytes() for piece, tokens in encoded}
-        for chunk, pieces in unseen.items():
-            ids = self._cache[chunk] = b"".join(map(packed.get, pieces))
-            self._cache_bytes += _CACHE_ENTRY_BYTES + len(chunk) + len(ids)
-        return pa.array(list(map(self._cache.get, chunks)), pa.large_binary())
+                part = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                words += [word for word, _ in self._splitter.pre_tokenize_str(part)]
+        return words
+
+    def _token_lists(self, codes: np.ndarray, lengths: np.ndarray, words_per_list: np.ndarray) -> pa.Array:
+        """Encode words that are given end to end by the code points of their letters."""
+        letters, ends = self._letter_ids[codes, 0], np.cumsum(lengths)
+        letters[ends - 1] = self._letter_ids[codes[ends - 1], 1]
+        encoding = self._table.encode(letters, lengths)
+        first_letters = np.append(0, ends)[np.append(0, np.cumsum(words_per_list))]
+        offsets = np.searchsorted(np.flatnonzero(encoding >= 0), first_letters)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), encoding[encoding >= 0].astype(np.int32))
+
+    def _encode_plain(self, chunks: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(pc.utf8_slice_codeunits(chunks, self._plain_start or 0))
+        codes = np.array(list(map(ord, _byte_alphabet())))[data]
+        return self._token_lists(codes, np.diff(offsets), np.ones(len(chunks), int))
+
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        words, counts = [], np.zeros(len(chunks), int)
+        for place, chunk in enumerate(chunks.to_numpy(False)):
+            words += (own := self._words(chunk))
+            counts[place] = len(own)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        return self._token_lists(codes, np.fromiter(map(len, words), int), counts)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
         chunks, first_chunks = _chunks(texts)
-        data, offsets = raw_bytes(self._packed_ids(chunks.dictionary.to_numpy(False).tolist()).take(chunks.indices))
-        return pa.ListArray.from_arrays((offsets[first_chunks] // 4).astype(np.int32), data.view(np.int32))
+        distinct = chunks.dictionary
+        plain = np.array(pc.match_substring_regex(distinct, _PLAIN_WORD)) & (self._plain_start is not None)
+        encoded = pa.concat_arrays([self._encode_plain(distinct.filter(plain)), self._encode_any(distinct.filter(~plain))])
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        tokens = encoded.take(places[chunks.indices])
+        return pa.ListArray.from_arrays(tokens.offsets.take(first_chunks), tokens.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Without a decoder in the file, that is the tokens joined by spaces."""
@@ -271,7 +190,7 @@ def encode_texts(
         return [ids, tokenizer.decode(ids)] if round_trip else [ids]
 
     columns = "token_ids array<int>, decoded string" if round_trip else "token_ids array<int>"
-    return map_values(docs, [id_column], text_or_empty(text_column), encode, columns)
+    return map_values(docs, [id_column], text_or_empty(text_column), encode, columns, _SLICE_BYTES)
 
 
 def decode_tokens(

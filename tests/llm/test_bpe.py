@@ -6,13 +6,15 @@ import random
 from itertools import pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hirelake.llm.bpe import BpeTokenizer, MergeTable, decode_tokens, encode_texts
+from hirelake.llm.bpe import BpeTokenizer, decode_tokens, encode_texts
+from hirelake.llm.merges import MergeTable
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, by_key, rows_of
 
@@ -59,13 +61,19 @@ def test_only_the_words_that_greedy_matching_gets_wrong_are_merged(seed, monkeyp
         if left + right not in tokens and len(left + right) <= 5:
             tokens.append(left + right)
             merges.append((left, right))
-    table = MergeTable({token: number for number, token in enumerate(tokens)}, merges, "")
+    table = MergeTable([tuple(map(tokens.index, (left, right, left + right))) for left, right in merges], len(tokens))
     words = ["".join(letters) for length in range(1, 10) for letters in product("ab", repeat=length)]
-    exact = [list(map(tokens.index, _merge_pair_by_pair(word, merges))) for word in words]
-    merged, merge_exactly = [], table.merge_exactly
-    monkeypatch.setattr(table, "merge_exactly", lambda word: merged.append(word) or merge_exactly(word))
-    assert table.encode_words(words) == exact
-    assert merged == [word for word, ids in zip(words, exact) if table.propose(word) != ids]
+    words += ["".join(rng.choices("ab", k=length)) for length in (200, 201, 300)]
+    letters, lengths = np.array(list(map(tokens.index, "".join(words)))), np.array(list(map(len, words)))
+
+    def per_word(encoding: np.ndarray, lengths: np.ndarray) -> list[list[str]]:
+        return [[tokens[token] for token in own if token >= 0] for own in np.split(encoding, np.cumsum(lengths))[:-1]]
+
+    exact, merged, merge = [_merge_pair_by_pair(word, merges) for word in words], [], table.merge_exactly
+    monkeypatch.setattr(table, "merge_exactly", lambda *given: merged.extend(per_word(*given)) or merge(*given))
+    assert per_word(table.encode(letters, lengths), lengths) == exact
+    proposed = per_word(table.propose(letters, lengths), lengths)
+    assert merged == [list(word) for word, guess, truth in zip(words, proposed, exact) if guess != truth]
 
 
 def test_odd_rows(spark, both):
