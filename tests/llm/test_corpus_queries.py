@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -82,11 +83,13 @@ def test_token_digests_are_those_of_the_library(results, sample_dir, library):
     assert_same_rows(results[queries.bpe_round_trip], expected)
 
 
-def test_secret_counts_and_digests_describe_the_listed_spans(results):
-    assert any(row.spans for row in results[queries.secret_scan])
-    for row in results[queries.secret_scan]:
-        known = [span for span in row.spans.split(",") if not span.startswith("random")]
-        assert row[1:5] == (*(row.spans.count(kind) for kind in ("assign", "access", "hex")), _sha256(",".join(known)))
+def test_secrets_are_counted_and_listed_by_start(spark, sample_dir, tmp_path):
+    # These three keys are made up for the test.
+    text = f'é token = "{"0123456789abcdef" * 2}" AKIAMADEUP000000 or 9fK2xQ7Lw0Zr4TbV8mYc1HdP6sJe'
+    pq.write_table(pa.Table.from_pylist([{"doc_id": -1, "text": text}, *_table(sample_dir, "documents")]), tmp_path / "documents.parquet")
+    known = "assign:2:43,hex:11:43,access:45:61"
+    found = queries.secret_scan(spark, str(tmp_path)).filter("doc_id < 0").first()
+    assert found[1:7] == (1, 1, 1, _sha256(known), f"{known},random:65:93", 1)
 
 
 def test_quality_verdicts_agree_with_the_labels(results, sample_dir):
