@@ -99,7 +99,8 @@ class BpeTokenizer:
 
         ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self._table = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs], len(self._spellings))
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._table = MergeTable(merges, len(self._spellings))
 
         added = dict(enumerate(spec["added_tokens"], 512))
         self._added_letters = {token["content"]: chr(code) for code, token in added.items()}
@@ -153,9 +154,9 @@ class BpeTokenizer:
         chunks, first_chunks = _chunks(texts)
         distinct = chunks.dictionary
         plain = np.array(pc.match_substring_regex(distinct, _PLAIN_WORD)) & (self._plain_start is not None)
-        encoded = pa.concat_arrays([self._encode_plain(distinct.filter(plain)), self._encode_any(distinct.filter(~plain))])
+        encoded = self._encode_plain(distinct.filter(plain)), self._encode_any(distinct.filter(~plain))
         places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        tokens = encoded.take(places[chunks.indices])
+        tokens = pa.concat_arrays(encoded).take(places[chunks.indices])
         return pa.ListArray.from_arrays(tokens.offsets.take(first_chunks), tokens.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:

@@ -120,8 +120,8 @@ def _components(points: DataFrame, settings: PassSettings, save: Save) -> DataFr
     stretches = F.sequence(F.floor(offset / length), F.floor((offset + settings.window) / length))
     links = []
     for numbers in batched(range(passes), _PASSES_AT_ONCE):
-        placed = ranked.withColumn("offset", F.explode(F.slice("offsets", numbers[0] + 1, len(numbers)))).drop("offsets")
-        placed = placed.withColumn("group", F.explode(stretches))
+        placed = ranked.withColumn("offset", F.explode(F.slice("offsets", numbers[0] + 1, len(numbers))))
+        placed = placed.drop("offsets").withColumn("group", F.explode(stretches))
         tiles = placed.withColumns(dict.fromkeys(("low", "high", "block"), F.lit(0)))
         links.append(save(map_tiles(tiles, partial(_link_windows, settings), ("one", "other"))))
     components = connected_components(union_all(links).distinct()).toDF("id", "group")
@@ -153,9 +153,9 @@ def _summarise(members: DataFrame, settings: PassSettings, save: Save) -> DataFr
     centres = members.filter(F.col("id") == F.col("group")).select("group", F.col("vector").alias("centre"))
     half_angle = math.sqrt((1 + settings.min_cosine) / 2) + 1e-9
     near_centre = _cosine("vector", "centre").between(half_angle, 2).eqNullSafe(True)
-    members = lookup_join(members, centres, "group").withColumns({"settled": near_centre, "bytes": F.size("vector") * 8})
-    members = save(members.drop("centre"))
-    tiles = deal_into_tiles(members.select("id", "group", "vector", "copies", "settled", "bytes"), settings.window, save)
+    members = save(lookup_join(members, centres, "group").withColumn("settled", near_centre).drop("centre"))
+    sized = members.select("id", "group", "vector", copies, settled, (F.size("vector") * 8).alias("bytes"))
+    tiles = deal_into_tiles(sized, settings.window, save)
     counted = map_tiles(tiles, partial(_count_links, settings.min_cosine), ("id", "rows"))
     groups = members.groupBy("group").agg(
         F.min("first_id").alias("component_id"), F.sum(F.when(settled, copies)).alias("settled_rows")

@@ -106,7 +106,7 @@ class ShingleSimilarity:
 
 
 def _named_classes(texts: DataFrame, similarity: ShingleSimilarity, block_rows: int) -> DataFrame:
-    """For each row's ``name`` and ``text``, its ``n_shingles`` and, unless it comes first in its class, the ``first``."""
+    """For each row's ``name`` and ``text``, its ``n_shingles`` and any earlier ``first`` name of its class."""
 
     def describe(values: pa.Array) -> tuple:
         sets = similarity.shingle_sets(values)

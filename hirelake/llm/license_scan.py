@@ -126,7 +126,8 @@ def _sweep(detections: Column, backward: bool) -> Column:
 
 def _survivors(detections: Column) -> Column:
     """The labelled detections that no other suppresses."""
-    flags = F.zip_with(_sweep(detections, backward=False), _sweep(detections, backward=True), lambda a, b: F.concat(a, b))
+    sweeps = _sweep(detections, backward=False), _sweep(detections, backward=True)
+    flags = F.zip_with(*sweeps, lambda forward, backward: F.concat(forward, backward))
     kept = F.zip_with(detections, flags, lambda detection, both: F.when(both == "11", detection))
     return F.filter(kept, lambda detection: detection["label"].isNotNull())
 

@@ -144,7 +144,8 @@ def drop_repeated_lines(
         repeats = later_members(
             save(items), lambda wanted: matching(lines, wanted, "name").drop("name"), similarity, save, block_rows
         )
-        removal = F.struct("name.line", F.col("first.doc.id").alias("first_id"), F.col("first.line").alias("first_line"))
+        first = F.col("first")
+        removal = F.struct("name.line", first["doc"]["id"].alias("first_id"), first["line"].alias("first_line"))
         removals = repeats.groupBy(F.col("name.doc").alias("doc"))
         removals = store(removals.agg(F.sort_array(F.collect_list(removal)).alias("removed")), "removed-lines")
 

@@ -143,7 +143,8 @@ def later_members(
     names, copies = items.select("id", "name"), _copies(items, save)
     groups = _groups(excluding(items.select("id", "signatures"), copies, "id"), save)
     fetched = contents(save(names.join(groups, "id", "left_semi")))
-    classes = _classes(groups, save(fetched.withColumn("bytes", F.octet_length("content"))), similarity, block_rows, save)
+    fetched = save(fetched.withColumn("bytes", F.octet_length("content")))
+    classes = _classes(groups, fetched, similarity, block_rows, save)
 
     of_copies = lookup_join(copies, classes.withColumnRenamed("id", "original"), "original")
     followers = classes.union(of_copies.select("id", F.coalesce("class", "original")))

@@ -113,9 +113,9 @@ def _pieces(sized: DataFrame, recipe: Recipe, save: Save) -> DataFrame:
     laid_out = with_offset(shuffled, ["number", "repeat", "draw", "key"], size, save)
     laid_out = laid_out.withColumn("start", F.col("offset") - F.col("first_word")).filter(start < F.col("quota"))
     end, width = F.least(start + size, "quota"), F.lit(recipe.block_words)
-    cut = laid_out.withColumn("block", F.explode(F.sequence(whole_quotient(start, width), whole_quotient(end - 1, width))))
+    blocks = F.sequence(whole_quotient(start, width), whole_quotient(end - 1, width))
     first, last = F.greatest(start, block * width), F.least(end, (block + 1) * width)
-    return cut.select(
+    return laid_out.withColumn("block", F.explode(blocks)).select(
         (block + F.col("first_block")).alias("block"),
         (first - block * width).alias("place"),
         "key",
@@ -136,7 +136,7 @@ class Mix:
     _pieces: DataFrame
 
     def schedule(self) -> DataFrame:
-        """The mix itself: which ``words`` of which document, from ``first_word``, stand at a ``place`` in a ``slot``."""
+        """Which ``words`` of which document, from ``first_word``, stand at a ``place`` in a ``slot``."""
         document = F.col("key.id").alias(self._id_column)
         return self._pieces.select("slot", "place", "key.source", document, "repeat", "first_word", "words")
 

@@ -144,17 +144,17 @@ def _with_site_shares(rows: DataFrame, save: Save) -> DataFrame:
     return placed.withColumn("path_share", path_share)
 
 
-def _scores(docs: DataFrame, labels: DataFrame, settings: QualitySettings, id_column: str, text_column: str) -> DataFrame:
-    host = fingerprint(settings.host_column)
+def _scores(
+    docs: DataFrame, labels: DataFrame, settings: QualitySettings, id_column: str, text_column: str
+) -> DataFrame:
+    host, text = fingerprint(settings.host_column), text_or_empty(text_column)
     keep = [
         document_name(id_column, text_column).alias("name"),
         host.alias("host"),
         fingerprint(host, settings.path_column).alias("path"),
-        text_or_empty(text_column).rlike(r"\S").alias("has_words"),
+        text.rlike(r"\S").alias("has_words"),
     ]
-    rows = map_values(
-        docs, keep, text_or_empty(text_column), lambda texts: [list_array(text_features(texts))], "features array<double>"
-    )
+    rows = map_values(docs, keep, text, lambda texts: [list_array(text_features(texts))], "features array<double>")
     known = labels.groupBy(F.col(id_column).alias("id")).agg(F.avg((F.col("quality") > 0).cast("int")).alias("label"))
     with working_steps(docs.sparkSession, "quality") as save:
         rows = save(rows.join(known, F.col("name.id") == F.col("id"), "left").drop("id"))

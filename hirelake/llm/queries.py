@@ -95,12 +95,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and whether to keep it. Its source stands for the host, its language for the path."""
+    """Each document's quality score and whether to keep it. Its source is the host and its language the path."""
     return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def _span_list(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ def deal_into_tiles(members: DataFrame, block_rows: int, save: Save) -> DataFram
         blocks_needed(block_rows, settled).alias("settled_blocks"),
     )
     dealt = lookup_join(members, save(counts.filter(unsettled_blocks > 0)), "group", "inner")
-    spread = F.xxhash64("id")
-    own = F.when(settled, unsettled_blocks + F.pmod(spread, "settled_blocks")).otherwise(F.pmod(spread, unsettled_blocks))
+    own = F.when(settled, unsettled_blocks + F.pmod(F.xxhash64("id"), "settled_blocks"))
+    own = own.otherwise(F.pmod(F.xxhash64("id"), unsettled_blocks))
     partners = F.when(settled, unsettled_blocks).otherwise(unsettled_blocks + F.col("settled_blocks"))
     dealt = dealt.withColumn("block", own).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")

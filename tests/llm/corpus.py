@@ -1,7 +1,7 @@
 """Building small corpora, and the brute-force answers that the operators are held against."""
 
 import random
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -43,7 +43,7 @@ def edited(rng: random.Random, parts: Sequence[str], edits: int, spare: Sequence
     return parts
 
 
-def lowest_linked[Key: Hashable, Item](items: Mapping[Key, Item], linked: Callable[[Item, Item], bool]) -> dict[Key, Key]:
+def lowest_linked(items: Mapping, linked: Callable[..., bool]) -> dict:
     """For each key the lowest that links lead to, found by testing every pair."""
     lowest = {key: key for key in items}
     for one, other in combinations(items, 2):

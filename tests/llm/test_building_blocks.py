@@ -25,7 +25,9 @@ def test_a_screen_never_changes_a_join(spark, monkeypatch, screen_words):
     monkeypatch.setattr(relational, "_MAX_SCREEN_WORDS", screen_words)
     rows, keys = spark.range(1000), spark.range(0, 1000, 10)
     assert sorted(row.id for row in relational.matching(rows, keys, "id").collect()) == list(range(0, 1000, 10))
-    assert sorted(row.id for row in relational.excluding(rows, keys, "id").collect()) == [n for n in range(1000) if n % 10]
+    assert sorted(row.id for row in relational.excluding(rows, keys, "id").collect()) == [
+        n for n in range(1000) if n % 10
+    ]
 
 
 def test_offsets_run_on_across_partitions(spark, save):
@@ -36,7 +38,9 @@ def test_offsets_run_on_across_partitions(spark, save):
 
 
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
-    one, other = (set(rows_of(relational.bounded_sample(spark.range(0, 5000, 1, parts), 200, "id"))) for parts in (1, 7))
+    one, other = (
+        set(rows_of(relational.bounded_sample(spark.range(0, 5000, 1, parts), 200, "id"))) for parts in (1, 7)
+    )
     assert one == other and 150 < len(one) <= 200
     assert relational.bounded_sample(spark.range(200), 200, "id").count() == 200
 

@@ -86,7 +86,10 @@ def test_token_digests_are_those_of_the_library(results, sample_dir, library):
 def test_secrets_are_counted_and_listed_by_start(spark, sample_dir, tmp_path):
     # These three keys are made up for the test.
     text = f'é token = "{"0123456789abcdef" * 2}" AKIAMADEUP000000 or 9fK2xQ7Lw0Zr4TbV8mYc1HdP6sJe'
-    pq.write_table(pa.Table.from_pylist([{"doc_id": -1, "text": text}, *_table(sample_dir, "documents")]), tmp_path / "documents.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([{"doc_id": -1, "text": text}, *_table(sample_dir, "documents")]),
+        tmp_path / "documents.parquet",
+    )
     known = "assign:2:43,hex:11:43,access:45:61"
     found = queries.secret_scan(spark, str(tmp_path)).filter("doc_id < 0").first()
     assert found[1:7] == (1, 1, 1, _sha256(known), f"{known},random:65:93", 1)

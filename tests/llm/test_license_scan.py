@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, by_key, rows_of, table_of
 STATEMENTS = {
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["gpl-3.0"],
-    "under the GNU Lesser General Public License as published by the Free Software Foundation; version 2.1": ["lgpl-2.1"],
+    "GNU Lesser General Public License as published by the Free Software Foundation; version 2.1": ["lgpl-2.1"],
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
     "Licensed under CC BY-NC-SA 4.0, or CC BY on request": ["cc-by-nc-sa", "cc-by"],
     "a Creative Commons Attribution-NonCommercial 4.0 License": ["cc-by-nc"],
@@ -59,8 +59,11 @@ def test_well_known_statements_get_their_most_specific_label(spark):
 
 def test_gating_and_sweeps_give_what_searching_and_comparing_everything_gives(spark):
     rng = random.Random(5)
-    parts = [*STATEMENTS, *BASE_PHRASES, *"cc by nc sa nd gnu GPL v3 version 2 0 bsd 3 clause license not under".split()]
-    texts = ["".join(part + rng.choice(" -\n") for part in rng.choices(parts, k=rng.randint(0, 14))) for _ in range(400)]
+    words = "cc by nc sa nd gnu GPL v3 version 2 0 bsd 3 clause license not under".split()
+    parts = [*STATEMENTS, *BASE_PHRASES, *words]
+    texts = [
+        "".join(part + rng.choice(" -\n") for part in rng.choices(parts, k=rng.randint(0, 14))) for _ in range(400)
+    ]
     base = [LicenseRule(label, (), phrase, 1) for phrase, label in BASE_PHRASES.items()]
     rules, expected = [*base, *default_rules()], {}
     for number, text in enumerate(texts):

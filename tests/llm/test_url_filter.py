@@ -51,7 +51,8 @@ def held_out(salting_spark):
 
 
 def test_similar_branches_merge_and_a_bad_one_stays_apart(held_out):
-    assert held_out["news.test/en/tag/77777.html"] == held_out["news.test/pt/tag/1.html"] == ("block", "news.test/*/tag/*")
+    assert held_out["news.test/en/tag/77777.html"] == ("block", "news.test/*/tag/*")
+    assert held_out["news.test/pt/tag/1.html"] == ("block", "news.test/*/tag/*")
     assert held_out["news.test/pt/story/1.html"] == ("allow", "news.test/*/*/*")
 
 
