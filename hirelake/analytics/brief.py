@@ -3,6 +3,8 @@
 Every finding is one row: who it is about (``subject``), the ``metric`` and its ``value``, what that is compared with
 (``benchmark`` and ``benchmark_value``), the ``sample_size`` behind it, and the ``headline``, ``evidence`` and
 ``recommendation`` as sentences ready for the brief. A finding for which there is no data has no row.
+
+Departments are ranked on the measure alone, whatever their size. A finding that rests on few records is marked.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +18,6 @@ from hirelake.functions.text import is_code
 from hirelake.operators.relational import union_labelled
 from hirelake.vocabulary import ASSESSMENT_STAGE, REFERRAL_SOURCE, UNKNOWN_EXIT_REASON
 
-# A department with fewer records than this is named only if no department has that many.
-MIN_SAMPLE = 30
-
 
 def _finding(
     summary: DataFrame, *, metric: str, benchmark: str, headline: str, evidence: Column, recommendation: str
@@ -45,7 +44,7 @@ def _sentence(template: str, *figures: Column) -> Column:
 def _worst_department(departments: DataFrame) -> DataFrame:
     """The department with the highest ``total / sample_size``, beside that mean over all the others."""
     size, total = F.col("sample_size"), F.col("total")
-    ranked = F.struct(size >= MIN_SAMPLE, total / size, *departments.columns)
+    ranked = F.struct(total / size, *departments.columns)
     worst = F.max(F.when(F.col("department").isNotNull(), ranked))
     summary = departments.agg(worst.alias("worst"), F.sum(size).alias("all_sizes"), F.sum(total).alias("all_totals"))
     return summary.select("worst.*", "all_sizes", "all_totals").withColumns(
@@ -99,7 +98,9 @@ def referral_gap(applications: DataFrame) -> DataFrame:
     departments = applications.groupBy("department").agg(*measures)
 
     hires = F.col("referral_hires") + F.col("other_hires")
-    reliance = F.struct(hires < MIN_SAMPLE, rounded_percent(F.col("referral_hires"), hires).alias("pct"), "department")
+    referred_hires = F.col("referral_hires")
+    share = rounded_percent(referred_hires, hires).alias("pct")
+    reliance = F.struct(ratio(referred_hires, hires), "department", share, hires.alias("hires"))
     summary = departments.agg(
         F.lit(REFERRAL_SOURCE).alias("subject"),
         rounded_percent(F.sum("referral_hires"), F.sum("referral_applications")).alias("value"),
@@ -115,8 +116,8 @@ def referral_gap(applications: DataFrame) -> DataFrame:
         benchmark="other sources",
         headline="%s converts %s%% of applications, against %s%% for other sources.",
         evidence=_sentence(
-            "Referred hires are rated %s against %s; %s uses referrals least, for %s%% of its hires.",
-            *map(F.col, ("referral_quality", "other_quality", "weakest.department", "weakest.pct")),
+            "Referred hires are rated %s against %s; %s uses referrals least, for %s%% of its %s hires.",
+            *map(F.col, ("referral_quality", "other_quality", "weakest.department", "weakest.pct", "weakest.hires")),
         ),
         recommendation="Where referrals do better, promote them first in the departments that use them least.",
     )
@@ -181,10 +182,18 @@ def attrition_risk(employees: DataFrame) -> DataFrame:
 
 
 def findings(
-    applications: DataFrame, moves: DataFrame, plan_facts: DataFrame, employees: DataFrame, outlook: DataFrame
+    applications: DataFrame,
+    moves: DataFrame,
+    plan_facts: DataFrame,
+    employees: DataFrame,
+    outlook: DataFrame,
+    min_sample: int = 30,
 ) -> DataFrame:
-    """All four findings, each named in ``finding``."""
-    return union_labelled(
+    """All four findings, each named in ``finding``, with ``is_small_sample`` below ``min_sample`` records.
+
+    The plan shortfall is a total and not an estimate, so it is never marked.
+    """
+    rows = union_labelled(
         {
             "assessment_bottleneck": assessment_bottleneck(moves),
             "referral_gap": referral_gap(applications),
@@ -193,3 +202,5 @@ def findings(
         },
         "finding",
     )
+    is_small = (F.col("sample_size") < min_sample) & (F.col("finding") != "plan_shortfall")
+    return rows.withColumn("is_small_sample", is_small)

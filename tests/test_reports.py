@@ -166,7 +166,7 @@ def test_the_brief_finds_what_was_planted(spark, exports):
             "Employee Referral",
             50.0,
             25.0,
-            "Referred hires are rated 5.0 against 3.0; Product uses referrals least, for 0.0% of its hires.",
+            "Referred hires are rated 5.0 against 3.0; Product uses referrals least, for 0.0% of its 1 hires.",
         ),
         "plan_shortfall": (
             "Q2_2025",
