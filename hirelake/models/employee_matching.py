@@ -1,15 +1,20 @@
 """Matching employees to candidate records despite changed names, with weights learned from the known links.
 
 Employees are not compared with all their namesakes. Several views of a person's identity, each tolerant of another
-kind of change, nominate the hires nearest in time that agree on that view. A model then weighs the nominees.
+kind of change, nominate the hires nearest in time that agree on that view. Every view is also narrowed by each
+combination of department, level and pay. So a namesake can stand in for a hire only by being at least as near and
+agreeing with the employee in all that the hire does. A model then weighs the nominees.
 """
 
 from datetime import date
+from functools import reduce
+from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import compound_key, folded, folded_or_null, without_accents
+from hirelake.functions.text import folded, folded_or_null, without_accents
 from hirelake.gold.facts import best_offers
 from hirelake.models.logistic import predict_probability
 from hirelake.operators.nearest import with_nearest_anchors
@@ -43,8 +48,13 @@ def _hires(candidates: DataFrame, applications: DataFrame, offers: DataFrame, jo
     return hires.select("application_id", "candidate_id", profile.alias("hire"))
 
 
+def _key(kind: int, *parts: Column) -> Column:
+    """A hash of the parts, null if any is unknown."""
+    return F.when(reduce(and_, (part.isNotNull() for part in parts)), F.xxhash64(F.lit(kind), *parts))
+
+
 def _identity_views(profile: str) -> Column:
-    """Generator: one ``identity`` key and ``day`` per view of the person."""
+    """Generator: one ``view`` key and ``day`` per view of the person."""
     first, last, title, signed, start = (F.col(profile)[n] for n in ("first", "last", "title", "signed", "start"))
     birth_name = F.substring_index(last, "-", 1)
     views = [
@@ -57,17 +67,22 @@ def _identity_views(profile: str) -> Column:
         ([birth_name, title], F.coalesce(start, signed)),
         ([first, title], F.coalesce(start, signed)),
     ]
-    rows = (
-        F.struct(compound_key(F.lit(str(view)), *parts).alias("identity"), day.alias("day"))
-        for view, (parts, day) in enumerate(views)
-    )
+    rows = (F.struct(_key(view, *parts).alias("view"), day.alias("day")) for view, (parts, day) in enumerate(views))
     return F.inline(F.array(*rows))
 
 
+def _identities(people: DataFrame, person_id: str, profile: str) -> DataFrame:
+    """One ``identity`` key and ``day`` per view of each person and combination of their terms of employment."""
+    terms = F.col(profile)["department"], F.col(profile)["level"], F.round(F.col(profile)["pay"], -2)
+    subsets = (subset for size in range(len(terms) + 1) for subset in combinations(terms, size))
+    identity = F.explode(F.array(*(_key(number, F.col("view"), *subset) for number, subset in enumerate(subsets))))
+    views = people.select(person_id, profile, _identity_views(profile))
+    return views.select(person_id, "day", identity.alias("identity")).dropna(subset="identity")
+
+
 def _nominees(staff: DataFrame, hires: DataFrame) -> DataFrame:
     """Pairs of an employee and a hire that is, under some view, the nearest before or after them."""
-    sought = staff.select("employee_id", _identity_views("person")).filter(F.col("identity").isNotNull())
-    anchors = hires.select("application_id", _identity_views("hire"))
+    sought, anchors = _identities(staff, "employee_id", "person"), _identities(hires, "application_id", "hire")
     nearest = with_nearest_anchors(sought, anchors, "identity", "day", "application_id")
     found = F.array(F.coalesce("before.anchor", "after.anchor", "lowest_anchor"), "after.anchor")
     pairs = nearest.select("employee_id", F.explode(found).alias("application_id")).dropna().distinct()

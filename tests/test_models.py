@@ -166,3 +166,36 @@ def test_learned_linkage_sees_through_changed_names_and_tells_namesakes_apart(ei
     )
     links = rows_of(queries.learned_employee_linkage(either_spark, folder), "known_candidate_id", "candidate_id")
     assert len(links) == 73 and [link for link in links if link[0] != link[1]] == []
+
+
+def test_learned_linkage_tells_same_day_namesakes_apart_by_their_terms(spark, exports):
+    roles = [
+        ("Finance", "ic1", "30000"),
+        ("Product", "ic1", "30000"),
+        ("Product", "ic3", "30000"),
+        ("Product", "ic3", "60000"),
+    ]
+    hires = [
+        (f"{group}-{number}", f"First{group}", f"Last{group}", f"{2024 + group // 30}-03-01", number, *role)
+        for group in range(33)
+        for number, role in enumerate(roles)
+    ]
+    folder = exports(
+        job_requisitions=records(
+            "job_id department job_level", *((f"J{n}", *role[:2]) for n, role in enumerate(roles))
+        ),
+        candidates=records("candidate_id first_name last_name", *(hire[:3] for hire in hires)),
+        applications=records(
+            "application_id candidate_id job_id", *((hire[0], hire[0], f"J{hire[4]}") for hire in hires)
+        ),
+        offers=records(
+            "application_id offer_status accepted_date offer_amount",
+            *((hire[0], "accepted", hire[3], hire[-1]) for hire in hires),
+        ),
+        employees=records(
+            "ats_candidate_id first_name last_name hire_date start_date department job_level salary_amount",
+            *((*hire[:4], hire[3], *hire[5:]) for hire in hires),
+        ),
+    )
+    links = rows_of(queries.learned_employee_linkage(spark, folder), "known_candidate_id", "candidate_id")
+    assert len(links) == 12 and [link for link in links if link[0] != link[1]] == []
