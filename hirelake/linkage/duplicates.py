@@ -6,19 +6,28 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import folded, joined_name
 from hirelake.operators.graph import connected_components
 from hirelake.operators.relational import drop_unshared, union_all
-from hirelake.operators.similarity import similar_pairs
+from hirelake.operators.similarity import lowest_partners, similar_pairs
 from hirelake.operators.skew import lookup_join
 from hirelake.sources.scratch import materialize
 
 
-def near_duplicate_pairs(candidates: DataFrame, min_similarity: int = 85) -> DataFrame:
-    """Every pair of records with one email whose names are at least ``min_similarity`` percent alike."""
+def _names_by_inbox(candidates: DataFrame) -> DataFrame:
     name = F.trim(joined_name(folded("first_name"), folded("last_name")))
     records = candidates.select(F.col("candidate_id").alias("id"), F.col("email").alias("block"), name.alias("text"))
-    pairs = similar_pairs(records.filter((F.col("block") != "") & (F.col("text") != "")), min_similarity)
+    return records.filter((F.col("block") != "") & (F.col("text") != ""))
+
+
+def near_duplicate_pairs(candidates: DataFrame, min_similarity: int = 85) -> DataFrame:
+    """Every pair of records with one email whose names are at least ``min_similarity`` percent alike."""
+    pairs = similar_pairs(_names_by_inbox(candidates), min_similarity)
     return pairs.withColumnsRenamed({"low_id": "candidate_id", "high_id": "match_candidate_id", "block": "email"})
 
 
+def lowest_duplicates(candidates: DataFrame, min_similarity: int = 85) -> DataFrame:
+    """Each record of such a pair with ``related_id``, the lowest that it pairs with, without listing the pairs."""
+    return lowest_partners(_names_by_inbox(candidates), min_similarity).toDF("candidate_id", "related_id")
+
+
 def _contact_links(candidates: DataFrame, min_phone_digits: int) -> DataFrame:
     """An edge from each record to the lowest record with the same email, phone or profile.
 

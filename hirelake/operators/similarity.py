@@ -3,8 +3,9 @@
 If two texts are at most ``k`` edits apart and the longer is cut into ``k + 1`` segments, one segment appears
 unchanged in the other at nearly the same place (Li et al., "Pass-Join", 2011). Without that segment the two are still
 at most ``k`` edits apart, so the argument can be repeated. Texts start in buckets by block and length, and a crowded
-bucket is split by shared segment again and again until it is small. No similar pair is ever separated, and equal
-texts are handled once however many records hold them.
+bucket is split by shared segment for as long as that at least halves its work. One that will not split, because its
+texts follow a template, is compared in tiles that are spread over the tasks. No similar pair is ever separated, and
+equal texts are handled once however many records hold them.
 
 Each text enters as an *anchor*, the longer of a pair, and as a *seeker* for every anchor length it could match.
 """
@@ -21,15 +22,25 @@ from hirelake.sources.scratch import materialize
 # Records with one text all pair with each other, so far fewer rows than usual make that text hot.
 _HOT_TEXT_RECORDS = 1000
 
+# Storing and shuffling an entry takes about as long as this many comparisons.
+_ENTRY_COST = 10
 
-def _bigram_bits(text: str) -> Column:
-    """The text's pairs of adjacent characters, hashed to the bits of one number."""
+_TALLIES = 4
 
-    def with_bigram(bits: Column, position: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(F.substring(text, position, F.lit(2)))))
 
-    one = F.lit(1).cast("long")
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), one - 1, with_bigram)
+def _tallies(text: str) -> Column:
+    """The text's characters counted in 32 classes, as four numbers in which each class fills up to eight bits."""
+    one, codes = F.lit(1).cast("long"), F.transform(F.split(text, ""), lambda letter: F.ascii(letter) % (8 * _TALLIES))
+
+    def tally(number: int) -> Column:
+        def count(bits: Column, code: Column) -> Column:
+            lowest, field = (F.call_function("shiftleft", one * width, code % 8 * 8) for width in (1, 255))
+            raised = F.shiftleft(bits, 1).bitwiseOR(lowest).bitwiseAND(field)
+            return F.when(F.shiftright(code, 3) == number, bits.bitwiseOR(raised)).otherwise(bits)
+
+        return F.aggregate(codes, one - 1, count)
+
+    return F.array(*map(tally, range(_TALLIES)))
 
 
 def _first_buckets(records: DataFrame, min_similarity: int) -> DataFrame:
@@ -38,8 +49,8 @@ def _first_buckets(records: DataFrame, min_similarity: int) -> DataFrame:
     lengths = records.groupBy("block").agg(F.collect_set(own_length).alias("lengths"))
     texts = lookup_join(records.select("text", "block").distinct(), lengths, "block", keys_like=records)
     sought = F.filter("lengths", lambda n: (n >= own_length) & (n * min_similarity <= own_length * 100))
-    entries = texts.withColumn("bits", _bigram_bits("text")).select(
-        "text", "block", "bits", F.posexplode(F.concat(F.array(own_length), sought)).alias("role", "length")
+    entries = texts.withColumn("tallies", _tallies("text")).select(
+        "text", "block", "tallies", F.posexplode(F.concat(F.array(own_length), sought)).alias("role", "length")
     )
     return entries.withColumns(
         {
@@ -79,20 +90,20 @@ def _common_start(text: Column) -> Column:
     return F.greatest(F.array_position(agrees, False) - 1, F.lit(0)).cast("int")
 
 
+def _bucket_sizes() -> list[Column]:
+    return [F.count_if("is_anchor").alias("anchors"), F.count_if(~F.col("is_anchor")).alias("seekers")]
+
+
 def _crowded_buckets(entries: DataFrame, max_anchors: int) -> DataFrame:
-    """The buckets worth splitting, with the lengths of the ``head`` and ``tail`` that all their anchors share."""
-    buckets = (
-        entries.filter("is_anchor")
-        .groupBy("bucket", "length", "edits")
-        .agg(
-            F.count("*").alias("anchors"),
-            _common_start(F.col("rest")).alias("head"),
-            _common_start(F.reverse("rest")).alias("tail"),
-        )
-    )
-    # Anchors that differ in no more places than edits are allowed all match, and no split would part them.
-    can_differ = F.col("length") - F.col("head") - F.col("tail") > F.col("edits")
-    return buckets.filter((F.col("anchors") > max_anchors) & can_differ).select("bucket", "head", "tail")
+    """The buckets with too many anchors, and the lengths of the ``head`` and ``tail`` that all of those share."""
+    anchor = F.when(F.col("is_anchor"), F.col("rest"))
+    ends = _common_start(anchor).alias("head"), _common_start(F.reverse(anchor)).alias("tail")
+    sizes = entries.groupBy("bucket").agg(*_bucket_sizes()).filter(F.col("anchors") > max_anchors)
+    crowded = materialize(sizes.filter(F.col("seekers") > 0), "crowded")
+    if crowded.isEmpty():
+        return crowded
+    members = lookup_join(entries, crowded, "bucket", "inner")
+    return materialize(members.groupBy(*crowded.columns).agg(*ends), "crowded")
 
 
 def _without_common_ends(entries: DataFrame) -> DataFrame:
@@ -102,42 +113,89 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
     return entries.withColumns({"rest": middle, "length": F.col("length") - cut})
 
 
-def _small_buckets(entries: DataFrame, max_anchors: int) -> DataFrame:
-    """Split until each bucket has at most ``max_anchors`` anchors, or only anchors that all match."""
-    finished, columns = [], entries.columns
-    while True:
-        crowded = materialize(_crowded_buckets(entries, max_anchors), "crowded")
-        if crowded.isEmpty():
-            return union_all([*finished, entries])
-        finished.append(lookup_join(entries, crowded, "bucket", "left_anti").select(columns))
-        entries = _split_buckets(_without_common_ends(lookup_join(entries, crowded, "bucket", "inner")).select(columns))
+def _worth_splitting(children: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded bucket, as ``parent``, whose children together are at most half its work."""
+    anchors, seekers = F.col("anchors").cast("double"), F.col("seekers")
+    work = F.sum(anchors * seekers + _ENTRY_COST * (anchors + seekers)).alias("work")
+    after = children.groupBy("parent", "bucket").agg(*_bucket_sizes()).groupBy("parent").agg(work)
+    compared = after.join(crowded.withColumnRenamed("bucket", "parent"), "parent")
+    return materialize(compared.filter(F.col("work") * 2 <= anchors * seekers).select("parent"), "split")
+
+
+def _in_tiles(members: DataFrame, side: int) -> DataFrame:
+    """Copy the entries of buckets with known sizes into smaller ones, in which each anchor meets each seeker once."""
+    is_anchor, own, other = F.col("is_anchor"), F.col("own"), F.col("other")
+    rows, columns = (F.ceil(F.col(role) / side) for role in ("anchors", "seekers"))
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("text"), F.when(is_anchor, rows).otherwise(columns)))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_anchor, columns).otherwise(rows) - 1)))
+    tile = F.when(is_anchor, F.xxhash64("bucket", own, other)).otherwise(F.xxhash64("bucket", other, own))
+    return dealt.withColumn("bucket", tile)
+
+
+def _small_buckets(entries: DataFrame, max_anchors: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The entries in buckets of at most ``max_anchors`` anchors, and those in tiles of the other buckets."""
+    small, tiled, columns = [], [], entries.columns
+    while not (crowded := _crowded_buckets(entries, max_anchors)).isEmpty():
+        small.append(lookup_join(entries, crowded, "bucket", "left_anti").select(columns))
+        members = lookup_join(entries, crowded, "bucket", "inner").withColumn("parent", F.col("bucket"))
+        members = materialize(members, "crowds")
+        # Anchors that differ in no more places than edits are allowed all match, and no split would part them.
+        can_differ = _without_common_ends(members).filter(F.col("length") > F.col("edits"))
+        children = materialize(_split_buckets(can_differ.select(*columns, "parent")), "children")
+        split = _worth_splitting(children, crowded)
+        unsplit = lookup_join(members, split, "parent", "left_anti")
+        tiled.append(_in_tiles(unsplit, max_anchors // 4 + 1).select(columns))
+        entries = materialize(lookup_join(children, split, "parent", "left_semi").select(columns), "texts")
+    return [*small, entries], tiled
+
+
+def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    anchors = entries.filter("is_anchor").select("bucket", F.struct("text", "block", "tallies").alias("anchor"))
+    return entries.filter(~F.col("is_anchor")), anchors
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """One side of a join whose work is far greater than its input, which Spark must neither shrink nor broadcast."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).hint("merge")
 
 
 def _similar_texts(records: DataFrame, min_similarity: int, max_anchors: int) -> DataFrame:
     """Each pair of different texts in a block that are similar enough."""
-    entries = _small_buckets(materialize(_first_buckets(records, min_similarity), "texts"), max_anchors)
-    anchors = entries.filter("is_anchor").select("bucket", F.struct("text", "block", "bits").alias("anchor"))
-    # Spark's size estimate does not see how splitting multiplies rows, so it must not choose to broadcast.
-    met = lookup_join(entries.filter(~F.col("is_anchor")), anchors.hint("merge"), "bucket", "inner")
-
-    text, longer, bits, anchor_bits = map(F.col, ("text", "anchor.text", "bits", "anchor.bits"))
-    # An edit spoils at most two bigrams, which rules out most pairs before the costly distance is computed.
-    unshared = F.greatest(F.bit_count(bits), F.bit_count(anchor_bits)) - F.bit_count(bits.bitwiseAND(anchor_bits))
-    in_order = (F.length(text) < F.length(longer)) | (text < longer)
+    small, tiled = _small_buckets(materialize(_first_buckets(records, min_similarity), "texts"), max_anchors)
+    seekers, anchors = _sides(union_all(small))
+    met = lookup_join(seekers, anchors.hint("merge"), "bucket", "inner")
+    if tiled:
+        seekers, anchors = (_spread(side, "bucket") for side in _sides(union_all(tiled)))
+        met = met.unionByName(seekers.join(anchors, "bucket"))
+
+    text, longer, tallies, longer_tallies = map(F.col, ("text", "anchor.text", "tallies", "anchor.tallies"))
+    # Each character of the longer text that the other lacks takes an edit, which rules out most pairs cheaply.
+    lacking = (F.bit_count(longer_tallies[n].bitwiseAND(F.bitwise_not(tallies[n]))) for n in range(_TALLIES))
+    may_match = sum(lacking, F.lit(0)) <= F.col("edits")
+    in_order = (text < longer) | (F.length(text) < F.length(longer))
     # With a threshold the distance is computed in a band, and is -1 beyond it.
     distance = F.call_function("levenshtein", text, longer, F.col("edits"))
-    same_block = F.col("block") == F.col("anchor.block")
-    similar = met.filter(same_block & (unshared <= F.col("edits") * 2) & in_order & (distance >= 0))
+    similar = met.filter(may_match & in_order & (F.col("block") == F.col("anchor.block")) & (distance >= 0))
     similarity = (F.length(longer) - distance) * 100.0 / F.length(longer)
     return similar.select("block", text, longer.alias("longer"), similarity.alias("similarity")).distinct()
 
 
+def _variants(records: DataFrame, min_similarity: int, max_anchors: int) -> tuple[DataFrame, DataFrame]:
+    """The records that share a block with their ``variant``, the block and text, and the pairs of similar variants."""
+    if not 0 < min_similarity <= 100:
+        raise ValueError("min_similarity is a percentage above 0")
+    variant = compound_key("block", "text").alias("variant")
+    shared = materialize(drop_unshared(records, "block").select("*", variant), "shared-blocks")
+    # Stored, or else the optimizer pushes null checks for later joins into the comparison of every pair.
+    near = materialize(_similar_texts(shared, min_similarity, max_anchors), "similar-texts")
+    return shared, near.select(variant, compound_key("block", "longer").alias("other"), "block", "similarity")
+
+
 def _pair_up(records: DataFrame, matches: DataFrame, hot: HotKeys) -> DataFrame:
-    """Many-to-many join on ``variant``. The partition count is pinned because input size understates the output."""
+    """Many-to-many join on ``variant``."""
     keys = hot.salted(["variant"])
-    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(partitions, *keys) for side in (hot.spread(records), hot.replicate(matches)))
-    return left.join(right.hint("merge"), keys).drop(SALT, "variant")
+    left, right = (_spread(side, *keys) for side in (hot.spread(records), hot.replicate(matches)))
+    return left.join(right, keys).drop(SALT, "variant")
 
 
 def similar_pairs(records: DataFrame, min_similarity: int, max_anchors: int = 1000) -> DataFrame:
@@ -147,14 +205,7 @@ def similar_pairs(records: DataFrame, min_similarity: int, max_anchors: int = 10
     ``high_id``, ``block`` and ``similarity``, which is ``100 * (1 - edit distance / longer length)``.
     ``max_anchors`` trades splitting against comparing and has no effect on the result.
     """
-    if not 0 < min_similarity <= 100:
-        raise ValueError("min_similarity is a percentage above 0")
-    variant = compound_key("block", "text").alias("variant")
-    shared = materialize(drop_unshared(records, "block").select("*", variant), "shared-blocks")
-
-    # Stored, or else the optimizer pushes null checks for the joins below into the comparison of every pair.
-    near = materialize(_similar_texts(shared, min_similarity, max_anchors), "similar-texts")
-    near = near.select(variant, compound_key("block", "longer").alias("other"), "block", "similarity")
+    shared, near = _variants(records, min_similarity, max_anchors)
     repeated = shared.groupBy("variant", "block").count().filter(F.col("count") > 1)
     matches = near.union(repeated.select("variant", "variant", "block", F.lit(100.0)))
 
@@ -164,3 +215,19 @@ def similar_pairs(records: DataFrame, min_similarity: int, max_anchors: int = 10
     return pairs.filter((F.col("similarity") < 100) | (F.col("id") < F.col("other_id"))).select(
         F.least("id", "other_id").alias("low_id"), F.greatest("id", "other_id").alias("high_id"), "block", "similarity"
     )
+
+
+def lowest_partners(records: DataFrame, min_similarity: int, max_anchors: int = 1000) -> DataFrame:
+    """Each ``id`` that ``similar_pairs`` would list, with its lowest ``partner``. No pairs of records are formed."""
+    shared, near = _variants(records, min_similarity, max_anchors)
+    record, lowest = F.col("id"), F.col("lowest")
+    firsts = materialize(shared.groupBy("variant").agg(F.min(record).alias("lowest")), "lowest-ids")
+    members = lookup_join(shared.select("id", "variant"), firsts, "variant")
+    neighbours = near.select("variant", "other").union(near.select("other", "variant"))
+    neighbours = lookup_join(neighbours, firsts.toDF("other", "similar"), "other")
+    partners = union_all([members.filter(record != lowest), neighbours]).groupBy("variant")
+    partners = partners.agg(
+        F.min(lowest).alias("lowest"), F.min(record).alias("second"), F.min("similar").alias("similar")
+    )
+    partner = F.least(F.when(record == lowest, F.col("second")).otherwise(lowest), "similar")
+    return lookup_join(shared, partners, "variant", "inner").select(record, partner.alias("partner"))

@@ -9,9 +9,11 @@ Nothing here forces a broadcast. Spark broadcasts a side when its own size check
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,15 @@ class SessionSetting:
 HOT_KEY_ROWS = SessionSetting("spark.hirelake.skew.hotKeyRows", 50_000)
 MIN_INPUT_BYTES = SessionSetting("spark.hirelake.skew.minInputBytes", 4 << 20)
 
+# Sampling rows still reads all of them, so an input with far more files than this is searched in only about so many.
+SEARCHED_FILES = SessionSetting("spark.hirelake.skew.searchedFiles", 10_000)
+
 # Only the largest keys are split. Any other then holds less than a 2000th of the rows.
 _MAX_HOT_KEYS = 2000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# The sample never exceeds this much input. On huge tables that raises the bar for a hot key to about a task's worth.
+# The rows that are counted stand for at most this much input. On huge tables that raises the bar for a hot key to
+# about a task's worth.
 _MAX_SAMPLED_BYTES = 1 << 30
 
 # What Spark reports as the size of an input that has no statistics.
@@ -60,6 +66,15 @@ def _is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) < MIN_INPUT_BYTES.of(rows)
 
 
+def _some_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of every n-th input file by hash, and that n. It is 1 unless they are a scan of very many files."""
+    if (every := len(rows._jdf.inputFiles()) // SEARCHED_FILES.of(rows)) > 1:
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")["file_path"]
+            return rows.filter(F.pmod(F.xxhash64(file), every) == 0), every
+    return rows, 1
+
+
 def _spark_will_broadcast(rows: DataFrame) -> bool:
     """Whether both the input and the optimizer's estimate, which alone can be far too low, are within the limit."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -88,9 +103,10 @@ class HotKeys:
     @classmethod
     def above(cls, rows: DataFrame, column: str, min_rows: int) -> "HotKeys":
         """The keys with roughly ``min_rows`` rows or more, from one pass over that column."""
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-        threshold = min_rows * fraction
-        counts = rows.select(column).sample(fraction, seed=0).groupBy(F.col(column).cast("string")).count()
+        searched, every = _some_files(rows)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY * every / min_rows)
+        threshold = min_rows * fraction / every
+        counts = searched.select(column).sample(fraction, seed=0).groupBy(F.col(column).cast("string")).count()
         largest = counts.filter(F.col("count") >= threshold).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
         most_lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         lane_size = threshold / _MIN_LANES

@@ -4,17 +4,21 @@ import itertools
 import random
 from collections import Counter
 from datetime import date, timedelta
+from string import ascii_lowercase
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators import similarity, skew
 from hirelake.operators.graph import connected_components, roll_up_forest
 from hirelake.operators.markov import goal_probabilities
 from hirelake.operators.nearest import with_nearest_anchors
+from hirelake.operators.ordering import with_neighbours
 from hirelake.operators.sequences import with_days_to_next
-from hirelake.operators.similarity import similar_pairs
-from hirelake.operators.skew import HotKeys, fan_out_join, lookup_join
+from hirelake.operators.similarity import lowest_partners, similar_pairs
+from hirelake.operators.skew import SEARCHED_FILES, HotKeys, fan_out_join, lookup_join
 from hirelake.operators.translation import Translation
 from tests.support import assert_same_rows, by_key, rows_of, table_of
 
@@ -183,6 +187,60 @@ def test_similar_pairs_among_texts_that_share_long_ends(either_spark):
     _assert_finds_all_similar_pairs(either_spark, records, min_similarity=90, max_anchors=15)
 
 
+def _pairs_by_comparing_all(records) -> list[tuple]:
+    ids, _, texts = map(list, zip(*records))
+    statement = """
+        WITH names AS (SELECT unnest($1) AS id, unnest($2) AS text)
+        SELECT a.id, b.id FROM names a, names b
+        WHERE a.id < b.id AND 100 * levenshtein(a.text, b.text) <= 15 * greatest(length(a.text), length(b.text))"""
+    return duckdb.execute(statement, [ids, texts]).fetchall()
+
+
+@pytest.mark.parametrize(("middle", "splits"), [(" of the same long made up name", 0), ("", 1)])
+def test_a_crowded_bucket_is_split_only_if_that_saves_work(spark, monkeypatch, middle, splits):
+    rng, accepted, decide = random.Random(17), [], similarity._worth_splitting
+    texts = [middle.join("".join(rng.choices(ascii_lowercase, k=5)) for _ in range(2)) for _ in range(1100)]
+    texts += [f"{text[:-1]}!" for text in texts[:60]]
+    records = [(f"R{n:04d}", "inbox", text) for n, text in enumerate(texts)]
+    monkeypatch.setattr(similarity, "_worth_splitting", lambda *args: accepted.append(decide(*args)) or accepted[-1])
+    found = similar_pairs(table_of(spark, "id string, block string, text string", records), 85)
+    assert [buckets.count() for buckets in accepted] == [splits]
+    assert_same_rows(rows_of(found, "low_id", "high_id"), _pairs_by_comparing_all(records))
+
+
+def test_lowest_partners_needs_no_pairs_of_a_huge_group(spark):
+    records = spark.range(200_000).selectExpr(
+        "id", "'inbox' AS block", "IF(id = 5, 'same long names', 'same long name') AS text"
+    )
+    partners = lowest_partners(records.union(spark.sql("SELECT -1, 'inbox', 'someone else'")), 85)
+    assert by_key(partners.groupBy("partner").count(), "count") == {0: 199_999, 1: 1}
+
+
+def test_neighbours_are_joined_up_across_the_ranges_of_a_hot_key(either_spark):
+    rows = either_spark.range(600).selectExpr("id", "IF(id % 3 = 0, -1 - id % 2, id div 6) AS key")
+    expected, by_group = {}, {}
+    for row, key in rows_of(rows):
+        by_group.setdefault(key, []).append((row,))
+    for group in by_group.values():
+        for number, (before, (row,), after) in enumerate(zip([None, *group], group, [*group[1:], None]), 1):
+            expected[row] = (number, group[0], before, after)
+    assert by_key(with_neighbours(rows, "key", ["id"]), "number", "first", "previous", "next") == expected
+
+
+def test_hot_keys_of_very_many_files_are_sought_in_some_of_them(spark, tmp_path):
+    spark.range(40_000, numPartitions=40).selectExpr("IF(id % 3 = 0, -1, id) AS key").write.parquet(
+        str(tmp_path / "keys")
+    )
+    session = spark.newSession()
+    session.conf.set(SEARCHED_FILES.name, "13")
+    keys = session.read.parquet(str(tmp_path / "keys")).selectExpr("string(key) AS key")
+    searched, every = skew._some_files(keys)
+    assert every == 3 and 0 < searched.count() < 30_000
+    assert list(HotKeys.above(keys, "key", 500).lanes) == list(
+        HotKeys.above(keys.union(keys), "key", 500).lanes
+    ) == ["-1"]
+
+
 def test_similar_pairs_spreads_a_text_that_very_many_records_share(spark):
     records = [(f"R{n:04d}", "inbox", "same long name" if n else "same long names") for n in range(1500)]
     pairs = similar_pairs(table_of(spark, "id string, block string, text string", records), 85)
