@@ -37,7 +37,8 @@ def _roles(jobs: DataFrame, salary_bands: DataFrame) -> DataFrame:
 def offer_features(offers: DataFrame, applications: DataFrame, jobs: DataFrame, salary_bands: DataFrame) -> DataFrame:
     """One row per offer with its date, its ``accepted`` label (null unless the candidate decided) and the features."""
     applications = applications.select("application_id", "job_id", "source", "application_date")
-    rows = lookup_join(lookup_join(offers, applications, "application_id"), _roles(jobs, salary_bands), "job_id")
+    rows = lookup_join(offers, applications, "application_id")
+    rows = lookup_join(rows, _roles(jobs, salary_bands), "job_id", keys_like=applications)
 
     status, low, high = F.col("offer_status"), F.col("band")[0], F.col("band")[1]
     position = F.try_divide(F.col("offer_amount").cast("double") - (low + high) / 2, high - low)

@@ -10,7 +10,7 @@ from hirelake.analytics import speed, stages
 from hirelake.catalog import QUERIES
 from hirelake.operators.relational import drop_copies
 from hirelake.operators.sequences import with_days_to_next, with_stage_bounds
-from hirelake.operators.skew import HOT_KEY_ROWS, MIN_INPUT_BYTES, fan_out_join, lookup_join
+from hirelake.operators.skew import HOT_KEY_ROWS, MIN_INPUT_BYTES, HotKeys, fan_out_join, lookup_join
 from hirelake.plans import queries as trial_runs
 from hirelake.plans.layers import publish_table
 from hirelake.schemas import GOLD, SILVER
@@ -81,6 +81,14 @@ def test_reports_on_hires_read_only_that_partition_of_the_stored_fact(spark, sam
     assert re.search(r"PartitionFilters: .*hired", _plan(speed.time_to_hire(stored)))
 
 
+@pytest.mark.parametrize("name", ["fact_offers", "offer_acceptance_model"])
+def test_the_search_for_hot_keys_runs_no_join(salting_spark, sample_dir, monkeypatch, name):
+    searched, search = [], HotKeys.above
+    monkeypatch.setattr(HotKeys, "above", lambda rows, *args: searched.append(_plan(rows)) or search(rows, *args))
+    QUERIES[name](salting_spark, sample_dir)
+    assert searched and not any(re.search(r"Join.*application_id", plan, re.DOTALL) for plan in searched)
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     assert re.search(
         r"WindowGroupLimit\n.*\n.*Partial", _plan(drop_copies(spark.range(9).selectExpr("id % 3 AS k"), "k"))
