@@ -1,5 +1,6 @@
 """File metadata through Hadoop's file system API, so that any URI Spark can read works as a path."""
 
+import re
 from contextlib import closing
 from urllib.parse import urlparse
 
@@ -23,6 +24,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under the folder that match a glob pattern, which should match few."""
+    file_system, location = locate(spark, join_path(escape_glob(folder), pattern))
+    return [status.getPath().toString() for status in file_system.globStatus(location)]
+
+
+def first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> str:
+    """A text file, which may be compressed, up to and including its first line feed."""
+    file_system, location = locate(spark, path)
+    codec = spark._jvm.org.apache.spark.io.HadoopCodecStreams.getDecompressionCodec(file_system.getConf(), location)
+    stored = file_system.open(location)
+    with closing(codec.get().createInputStream(stored) if codec.isDefined() else stored) as stream:
+        line, ending, _ = stream.readNBytes(max_bytes).partition(b"\n")
+    return (line + ending).decode("utf-8-sig", errors="replace")
+
+
 def reads_from(rows: DataFrame, path: str) -> bool:
     """Whether any file behind the rows lies at or under the path."""
     file_system, location = locate(rows.sparkSession, path)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,30 +16,24 @@ class EventInbox:
 
     With ``poll_interval``, such as ``"1 minute"``, a job runs until it is stopped. Without it, the job works off
     what has arrived and ends. Either way it resumes from the progress that it saved.
+
+    Spark remembers the names of the files within ``max_file_age`` of the newest, and ignores older ones. The default
+    never loses a delivery that is sent late. Shorten it if files are dated by their arrival and there are millions.
     """
 
     spark: SparkSession
     path: str
     max_files_per_batch: int = 1000
     poll_interval: str | None = None
+    max_file_age: str = "36500d"
+
+    def start(self, store: Callable[[DataFrame, int], None], progress: str) -> StreamingQuery:
+        """Pass each batch of events, with null tokens turned into nulls, and its number from 0 to ``store``.
 
-    def stream(self) -> DataFrame:
-        """The events as they arrive, with null tokens turned into nulls."""
-        reader = self.spark.readStream.schema(schema_of("stage_events"))
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch)
-        # By default a file a week older than the newest is ignored, which would lose a delivery that is sent late.
-        return nullify(reader.option("maxFileAge", "36500d").parquet(self.path))
-
-    def typical_batch(self) -> DataFrame:
-        """A batch's worth of the files that have arrived, the last by name, in which to look for hot keys."""
-        reader = self.spark.read.schema(schema_of("stage_events")).option("recursiveFileLookup", True)
-        files = sorted(reader.parquet(self.path).inputFiles())[-self.max_files_per_batch :]
-        return nullify(reader.parquet(*map(unquote, files)))
-
-    def start(
-        self, rows: DataFrame, store: Callable[[DataFrame], None], progress: str, output_mode: str = "append"
-    ) -> StreamingQuery:
-        """Pass each batch of a stream to ``store``. After a failure a batch comes again, so that must be harmless."""
+        After a failure a batch comes again under the same number, so that must be harmless.
+        """
+        options = {"maxFilesPerTrigger": self.max_files_per_batch, "maxFileAge": self.max_file_age}
+        reader = self.spark.readStream.schema(schema_of("stage_events")).options(recursiveFileLookup=True, **options)
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress).trigger(**trigger)
-        return writer.foreachBatch(lambda batch, _: store(batch)).start()
+        writer = nullify(reader.parquet(self.path)).writeStream.option("checkpointLocation", progress)
+        return writer.trigger(**trigger).foreachBatch(store).start()

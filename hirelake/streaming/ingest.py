@@ -1,13 +1,11 @@
 """A silver table that holds every stage event exactly once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.relational import drop_copies
 from hirelake.silver.recruiting import clean_stage_events
-from hirelake.sources.buckets import BucketedTable
+from hirelake.sources.live_table import LiveTable
 from hirelake.sources.lookups import Lookups
 from hirelake.streaming.inbox import EventInbox
 
@@ -16,22 +14,22 @@ _SCHEMA = """
     rejection_reason string, interviewer_id string, notes string, dq_stage_skip_flag string"""
 
 
-def event_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
+def event_table(spark: SparkSession, path: str) -> LiveTable:
     """The stored table of distinct, cleaned events."""
-    return BucketedTable(spark, path, _SCHEMA, "event_id", buckets)
+    return LiveTable(spark, path, _SCHEMA, "event_id")
 
 
-def add_new_events(table: BucketedTable, lookups: Lookups, raw_events: DataFrame) -> None:
+def add_new_events(table: LiveTable, lookups: Lookups, raw_events: DataFrame) -> None:
     """Clean and append the events whose id is not stored yet.
 
     The table is its own record of what has been seen. So a copy is recognised however late it comes, and a batch
-    that is repeated after a failure adds only what the first attempt did not.
+    that is repeated after a failure adds nothing twice.
     """
     stored_ids = table.read(near=raw_events).select("event_id")
     new = drop_copies(raw_events, "event_id").join(stored_ids, "event_id", "left_anti")
-    table.append(clean_stage_events(new, lookups))
+    table.write(clean_stage_events(new, lookups))
 
 
-def start_event_ingest(inbox: EventInbox, table: BucketedTable, lookups: Lookups, progress: str) -> StreamingQuery:
+def start_event_ingest(inbox: EventInbox, table: LiveTable, lookups: Lookups, progress: str) -> StreamingQuery:
     """Start, or resume from ``progress``, the stream that fills an ``event_table``."""
-    return inbox.start(inbox.stream(), partial(add_new_events, table, lookups), progress)
+    return inbox.start(lambda raw_events, _: add_new_events(table, lookups, raw_events), progress)

@@ -1,4 +1,9 @@
-"""Days in stage, kept current by merging deliveries of events instead of rebuilding the stage fact."""
+"""Days in stage, kept current by merging deliveries of events instead of rebuilding the stage fact.
+
+Only the last event of an application's day can have its wait changed by a later delivery, or decide a new event's
+wait. Such events are filed under their application. The others are filed under their own id, where they serve only to
+recognise copies. So even an application with a huge log costs a merge about as many rows as it has days.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,55 +11,59 @@ from pyspark.sql import functions as F
 from hirelake.gold.facts import is_unflagged
 from hirelake.operators.relational import drop_copies, union_all
 from hirelake.operators.sequences import with_days_to_next
-from hirelake.operators.skew import lookup_join
-from hirelake.sources.buckets import BucketedTable
+from hirelake.sources.live_table import LiveTable
 from hirelake.sources.scratch import staged
 
 _SCHEMA = """
     event_id string, application_id string, to_stage string, event_date date, is_unflagged boolean, delivery int,
-    days_in_stage int, days_on_arrival int"""
+    days_in_stage int, days_on_arrival int, filed_under string"""
+
 
+def duration_table(spark: SparkSession, path: str) -> LiveTable:
+    """The stored table with one row per event."""
+    return LiveTable(spark, path, _SCHEMA, "filed_under", identity=["event_id"])
 
-def duration_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
-    """The stored table with one row per event, in which an application's events share a bucket."""
-    return BucketedTable(spark, path, _SCHEMA, "application_id", buckets)
 
+def _application_file() -> Column:
+    """The events without an application share one."""
+    return F.concat_ws(" ", F.lit("application"), "application_id")
 
-def _sequence() -> Column:
-    """A join key under which the events without an application match each other."""
-    return F.ifnull(F.concat(F.lit("#"), "application_id"), F.lit("")).alias("sequence")
 
+def _event_file() -> Column:
+    return F.concat_ws(" ", F.lit("event"), "event_id")
 
-def _merged(stored: DataFrame, new: DataFrame, sequences: DataFrame) -> DataFrame:
-    """The stored and new rows, with days in stage worked out again for the listed ``sequences`` only."""
-    keyed = stored.select("*", _sequence())
-    affected, unaffected = (lookup_join(keyed, sequences, "sequence", how) for how in ("left_semi", "left_anti"))
-    journeys = union_all([new.withColumn("is_new", F.lit(True)), affected])
-    days = F.when(F.col("is_unflagged"), F.col("days_to_next"))
-    on_arrival = F.when(F.col("is_new"), days).otherwise(F.col("days_on_arrival"))
-    resequenced = with_days_to_next(journeys, keys_like=union_all([new, stored]))
-    return union_all([unaffected, resequenced.withColumns({"days_in_stage": days, "days_on_arrival": on_arrival})])
+
+def _changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The new rows with their days in stage, and the stored rows whose days they change."""
+    affected = new.select(_application_file().alias("filed_under")).distinct()
+    journeys = with_days_to_next(union_all([new, stored.join(affected, "filed_under", "left_semi")]), keys_like=new)
+    is_new, days = F.col("filed_under").isNull(), F.when(F.col("is_unflagged"), F.col("days_to_next"))
+    is_final = F.col("event_date").isNull() | (F.col("days_to_next") == 0)
+    return journeys.filter(is_new | ~days.eqNullSafe(F.col("days_in_stage"))).withColumns(
+        {
+            "days_in_stage": days,
+            "days_on_arrival": F.when(is_new, days).otherwise(F.col("days_on_arrival")),
+            "filed_under": F.coalesce("filed_under", F.when(is_final, _event_file()), _application_file()),
+        }
+    )
 
 
-def merge_delivery(table: BucketedTable, events: DataFrame, delivery: int) -> None:
-    """Insert the cleaned events that are new, and revise the earlier rows of the applications they belong to.
+def merge_delivery(table: LiveTable, events: DataFrame, delivery: int) -> None:
+    """Insert the cleaned events that are new, and revise the earlier events whose wait they cut short.
 
-    Other applications are not recomputed, and buckets without a new event are not rewritten. A delivery that brings
-    nothing new, such as a repeated one, writes nothing.
+    No other row is written. A delivery that brings nothing new, such as a repeated one, writes nothing.
     """
-    table.recover()
     arrivals = events.select(
         "event_id", "application_id", "to_stage", "event_date", is_unflagged().alias("is_unflagged")
     )
-    unseen = drop_copies(arrivals, "event_id").join(table.read(near=arrivals), "event_id", "left_anti")
-    with staged(unseen, "new-events") as new:
-        if new.isEmpty():
-            return
-        with staged(new.select(_sequence()).distinct(), "affected-sequences") as sequences:
-            table.rewrite(_merged(table.read(near=new), new.withColumn("delivery", F.lit(delivery)), sequences))
+    files = F.explode(F.array(_application_file(), _event_file())).alias("filed_under")
+    stored = table.read(near=arrivals.select(files))
+    with staged(drop_copies(arrivals, "event_id").join(stored, "event_id", "left_anti"), "new-events") as new:
+        if not new.isEmpty():
+            table.write(_changes(stored, new.withColumn("delivery", F.lit(delivery))))
 
 
-def read_durations(table: BucketedTable) -> DataFrame:
+def read_durations(table: LiveTable) -> DataFrame:
     """Each event's current days in stage, and whether a later delivery ``revised`` them."""
     revised = ~F.col("days_in_stage").eqNullSafe(F.col("days_on_arrival"))
     return table.read().select(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.text import folded, stage_order
 from hirelake.silver.recruiting import clean_stage_events
-from hirelake.sources.buckets import BucketedTable
+from hirelake.sources.live_table import LiveTable
 from hirelake.sources.lookups import Lookups
 from hirelake.streaming.inbox import EventInbox
 
@@ -15,9 +15,9 @@ _SCHEMA = """
     first_event_date date, furthest_stage int"""
 
 
-def status_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
+def status_table(spark: SparkSession, path: str) -> LiveTable:
     """The stored table with one row per application seen in the log."""
-    return BucketedTable(spark, path, _SCHEMA, "application_id", buckets)
+    return LiveTable(spark, path, _SCHEMA, "application_id", identity=["application_id"])
 
 
 def _as_statuses(events: DataFrame) -> DataFrame:
@@ -42,13 +42,13 @@ def _combine(statuses: DataFrame) -> DataFrame:
     return combined.select("application_id", "latest.*", "first_event_date", "furthest_stage")
 
 
-def upsert_statuses(table: BucketedTable, events: DataFrame) -> None:
-    """Fold cleaned events into the stored statuses. A late event never displaces a later-dated one."""
-    table.recover()
+def upsert_statuses(table: LiveTable, events: DataFrame) -> None:
+    """Fold cleaned events into the statuses of their applications. A late event never displaces a later-dated one."""
     updates = _as_statuses(events)
-    table.rewrite(_combine(updates.unionByName(table.read(near=updates))))
+    stored = table.read(near=updates).join(updates.select("application_id").distinct(), "application_id", "left_semi")
+    table.write(_combine(updates.unionByName(stored)))
 
 
-def start_status_upsert(inbox: EventInbox, table: BucketedTable, lookups: Lookups, progress: str) -> StreamingQuery:
+def start_status_upsert(inbox: EventInbox, table: LiveTable, lookups: Lookups, progress: str) -> StreamingQuery:
     """Start, or resume from ``progress``, the stream that keeps a ``status_table`` current."""
-    return inbox.start(inbox.stream(), lambda raw: upsert_statuses(table, clean_stage_events(raw, lookups)), progress)
+    return inbox.start(lambda raw, _: upsert_statuses(table, clean_stage_events(raw, lookups)), progress)

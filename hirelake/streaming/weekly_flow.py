@@ -1,50 +1,70 @@
 """Running weekly counts of stage moves, rejections and withdrawals per department."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import week_start
 from hirelake.functions.text import is_code
-from hirelake.operators.skew import lookup_join
+from hirelake.operators.relational import union_all
 from hirelake.silver.recruiting import clean_stage_events
+from hirelake.sources.live_table import LiveTable
 from hirelake.sources.lookups import Lookups
-from hirelake.sources.scratch import materialize
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.scratch import scratch_folder
 from hirelake.streaming.inbox import EventInbox
 
-LAYER, TABLE = "live", "weekly_stage_flow"
+_SCHEMA = "week_start date, department string, stage string, moves bigint, rejections bigint, withdrawals bigint"
+_GROUP, _COUNTS = ("week_start", "department", "stage"), ("moves", "rejections", "withdrawals")
+
+
+def weekly_table(spark: SparkSession, path: str) -> LiveTable:
+    """The stored counts. They grow with the calendar and not with the log, so any week stays open to late events."""
+    return LiveTable(spark, path, _SCHEMA, "stage", identity=_GROUP)
+
+
+def application_departments(context: DataFrame) -> LiveTable:
+    """A snapshot of each application's department in scratch space, in which a batch can look up just its own."""
+    spark, schema = context.sparkSession, "application_id string, department string"
+    departments = LiveTable(spark, scratch_folder(spark, "application-departments"), schema, "application_id")
+    departments.write(context)
+    return departments
 
 
-def weekly_flow(events: DataFrame) -> DataFrame:
-    """Moves, rejections and withdrawals per week, department and stage, for a batch or a stream of events."""
-    return (
+def counts_by_application(events: DataFrame, departments: LiveTable) -> DataFrame:
+    """Cleaned events counted per application, week and stage, with the application's department.
+
+    Counting comes before the join, so an application with a huge log is no larger there than its weeks and stages.
+    """
+    counts = (
         events.filter(F.col("event_date").isNotNull())
-        .groupBy(week_start("event_date").alias("week_start"), "department", F.col("to_stage").alias("stage"))
+        .groupBy("application_id", week_start("event_date").alias("week_start"), F.col("to_stage").alias("stage"))
         .agg(
             F.count("*").alias("moves"),
             F.count_if(is_code("event_type", "rejected")).alias("rejections"),
             F.count_if(is_code("event_type", "withdrawn")).alias("withdrawals"),
         )
     )
+    return counts.join(departments.read(near=events), "application_id", "left")
 
 
-def application_departments(context: DataFrame) -> DataFrame:
-    """A stored snapshot of each application's department, so that no batch has to derive it again."""
-    return materialize(context.select("application_id", "department"), "application-departments")
+def add_to_weekly_flow(table: LiveTable, departments: LiveTable, events: DataFrame, batch: int) -> None:
+    """Add the cleaned events of the batch with this number, from 0, to the counts, unless they are in already."""
+    counted_batches = table.writes()
+    if counted_batches == batch + 1:
+        return
+    if counted_batches != batch:
+        raise ValueError(f"batch {batch} does not follow the {counted_batches} that this table has counted")
+    counts = union_all([table.read(), counts_by_application(events, departments).withColumn("changed", F.lit(True))])
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
+    table.write(counts.groupBy(*_GROUP).agg(*totals, F.max("changed").alias("changed")).filter("changed"))
 
 
 def start_weekly_flow(
-    inbox: EventInbox, warehouse: Warehouse, departments: DataFrame, lookups: Lookups, progress: str
+    inbox: EventInbox, table: LiveTable, departments: LiveTable, lookups: Lookups, progress: str
 ) -> StreamingQuery:
-    """Start, or resume from ``progress``, the stream that stores the weekly counts after each batch.
+    """Start, or resume from ``progress``, the stream that updates a ``weekly_table`` after each batch."""
 
-    ``departments`` comes from ``application_departments``. The stream's state is the counts themselves, which grow
-    with the calendar and not with the log, so any past week stays open to late events. Hot applications are looked
-    for at each start.
-    """
-    events = clean_stage_events(inbox.stream(), lookups)
-    events = lookup_join(events, departments, "application_id", keys_like=inbox.typical_batch())
-    return inbox.start(weekly_flow(events), partial(warehouse.replace, LAYER, TABLE), progress, "complete")
+    def add(raw_events: DataFrame, batch: int) -> None:
+        add_to_weekly_flow(table, departments, clean_stage_events(raw_events, lookups), batch)
+
+    return inbox.start(add, progress)

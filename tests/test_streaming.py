@@ -12,7 +12,9 @@ from hirelake import cli
 from hirelake.crosscheck import statements
 from hirelake.gold.facts import build_stage_facts
 from hirelake.plans.layers import load_gold, load_silver
-from hirelake.sources.buckets import BucketedTable
+from hirelake.silver.recruiting import clean_stage_events
+from hirelake.sources import live_table
+from hirelake.sources.live_table import LiveTable
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import ingest, stage_durations, status, weekly_flow
@@ -21,27 +23,27 @@ from hirelake.tables import Tables
 from tests.support import assert_same_rows, by_key, records, rows_of, run_sql, table_of
 
 
-def _replay(spark, data_dir, folder, start, monkeypatch, store: tuple[object, str]):
+def _replay(spark, data_dir, folder, start, monkeypatch, table: LiveTable):
     """Deliver the log shuffled in four files. The second batch fails after it was stored and so comes again."""
     events = pq.read_table(f"{data_dir}/stage_events.parquet")
     order = random.Random(8).sample(range(events.num_rows), events.num_rows)
     inbox, progress = EventInbox(spark, str(folder / "inbox"), max_files_per_batch=1), str(folder / "progress")
     Path(inbox.path).mkdir()
-    write, batches = getattr(*store), []
+    write, batches = table.write, []
 
     def write_and_crash_once(*arguments):
         write(*arguments)
         batches.append(arguments)
         assert len(batches) != 2, "crashed before the batch was marked done"
 
-    monkeypatch.setattr(*store, write_and_crash_once)
+    monkeypatch.setattr(table, "write", write_and_crash_once)
     for part in range(3):
         pq.write_table(events.take(order[part::4]), f"{inbox.path}/{part}.parquet")
     with pytest.raises(StreamingQueryException, match="crashed before"):
         start(inbox, progress).awaitTermination()
     pq.write_table(events.take(order[3::4]), f"{inbox.path}/3.parquet")
     start(inbox, progress).awaitTermination()
-    assert len(batches) == 5
+    return len(batches)
 
 
 def _assert_as_defined(table, name, data_dir):
@@ -51,34 +53,36 @@ def _assert_as_defined(table, name, data_dir):
 
 
 def test_ingest_keeps_each_event_once(spark, odd_dir, tmp_path, monkeypatch):
-    table = ingest.event_table(spark, str(tmp_path / "table"), buckets=4)
+    table = ingest.event_table(spark, str(tmp_path / "table"))
 
     def start(inbox, progress):
         return ingest.start_event_ingest(inbox, table, Lookups(spark), progress)
 
-    _replay(spark, odd_dir, tmp_path, start, monkeypatch, (table, "append"))
+    assert _replay(spark, odd_dir, tmp_path, start, monkeypatch, table) == 5
     _assert_as_defined(table.read(), "distinct_stage_events", odd_dir)
 
 
 def test_statuses_follow_the_latest_event(spark, odd_dir, tmp_path, monkeypatch):
-    table = status.status_table(spark, str(tmp_path / "table"), buckets=4)
+    table = status.status_table(spark, str(tmp_path / "table"))
 
     def start(inbox, progress):
         return status.start_status_upsert(inbox, table, Lookups(spark), progress)
 
-    _replay(spark, odd_dir, tmp_path, start, monkeypatch, (table, "rewrite"))
+    assert _replay(spark, odd_dir, tmp_path, start, monkeypatch, table) == 5
     _assert_as_defined(table.read(), "application_statuses", odd_dir)
 
 
 def test_weekly_flow_counts_late_events_in_their_own_week(either_spark, odd_dir, tmp_path, monkeypatch):
-    model, warehouse = Tables.from_exports(either_spark, odd_dir), Warehouse(either_spark, tmp_path / "warehouse")
+    model, table = Tables.from_exports(either_spark, odd_dir), weekly_flow.weekly_table(
+        either_spark, tmp_path / "table"
+    )
     departments = weekly_flow.application_departments(model.application_context())
 
     def start(inbox, progress):
-        return weekly_flow.start_weekly_flow(inbox, warehouse, departments, model.lookups, progress)
+        return weekly_flow.start_weekly_flow(inbox, table, departments, model.lookups, progress)
 
-    _replay(either_spark, odd_dir, tmp_path, start, monkeypatch, (warehouse, "replace"))
-    _assert_as_defined(warehouse.read(weekly_flow.LAYER, weekly_flow.TABLE), "weekly_stage_flow", odd_dir)
+    assert _replay(either_spark, odd_dir, tmp_path, start, monkeypatch, table) == 4, "the repeat must be skipped"
+    _assert_as_defined(table.read(), "weekly_stage_flow", odd_dir)
 
 
 def test_the_stream_commands_start_on_an_empty_inbox_and_later_work_it_off(spark, sample_dir, tmp_path):
@@ -89,26 +93,27 @@ def test_the_stream_commands_start_on_an_empty_inbox_and_later_work_it_off(spark
 
     def run_all():
         for job in ("events", "statuses", "weekly"):
-            cli.main(["stream", warehouse.root, job, str(inbox), "--buckets", "2"])
+            cli.main(["stream", warehouse.root, job, str(inbox)])
 
     inbox.mkdir()
     run_all()
     pq.write_table(pq.read_table(f"{sample_dir}/stage_events.parquet"), inbox / "all.parquet")
     run_all()
-    events = ingest.event_table(spark, warehouse.path("live", "events"), buckets=2)
-    statuses = status.status_table(spark, warehouse.path("live", "statuses"), buckets=2)
+    events = ingest.event_table(spark, warehouse.path("live", "events"))
+    statuses = status.status_table(spark, warehouse.path("live", "statuses"))
     _assert_as_defined(events.read(), "distinct_stage_events", sample_dir)
     _assert_as_defined(statuses.read(), "application_statuses", sample_dir)
-    _assert_as_defined(warehouse.read(weekly_flow.LAYER, weekly_flow.TABLE), "weekly_stage_flow", sample_dir)
+    cli.main(["live", warehouse.root, "weekly", "--output", str(tmp_path / "weekly")])
+    _assert_as_defined(spark.read.parquet(str(tmp_path / "weekly")), "weekly_stage_flow", sample_dir)
 
 
 def _data_files(folder) -> set[Path]:
-    return set(Path(folder, "rows").rglob("*.parquet"))
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def test_merged_deliveries_equal_a_rebuild_and_a_repeat_writes_nothing(either_spark, odd_dir, tmp_path):
     events = Tables.from_exports(either_spark, odd_dir).silver_stage_events
-    table = stage_durations.duration_table(either_spark, str(tmp_path), buckets=4)
+    table = stage_durations.duration_table(either_spark, str(tmp_path))
     part = F.pmod(F.hash("event_id"), 4)
     for delivery in range(3):
         stage_durations.merge_delivery(table, events.filter(part.isin(delivery, 3)), delivery)
@@ -120,37 +125,115 @@ def test_merged_deliveries_equal_a_rebuild_and_a_repeat_writes_nothing(either_sp
 
 
 def test_the_merge_command_stores_every_event_once(spark, odd_dir, tmp_path):
-    cli.main(["merge", str(tmp_path), odd_dir, "1", "--buckets", "2"])
-    table = stage_durations.duration_table(spark, Warehouse(spark, tmp_path).path("live", "durations"), buckets=2)
+    cli.main(["merge", str(tmp_path), odd_dir, "1"])
+    table = stage_durations.duration_table(spark, Warehouse(spark, tmp_path).path("live", "durations"))
     assert len(by_key(table.read(), "delivery")) == 1200
 
 
-def test_a_late_event_revises_its_neighbour_and_leaves_other_buckets_alone(spark, tables, tmp_path):
+def _rows_in(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_a_late_event_revises_its_neighbour_and_writes_no_other_row(spark, tables, tmp_path):
     def merge(delivery, *rows):
         events = tables(stage_events=records("event_id application_id event_date", *rows)).silver_stage_events
         stage_durations.merge_delivery(table, events, delivery)
 
-    table = stage_durations.duration_table(spark, str(tmp_path), buckets=16)
-    others = [(f"other{n}", f"APP-{n}0000", "2024-01-01") for n in range(2, 9)]
-    merge(
-        1, ("a", "APP-10001", "2024-01-01"), ("c", "APP-10001", "2024-01-11"), ("x", "APP-10002", "2024-01-02"), *others
-    )
+    table = stage_durations.duration_table(spark, str(tmp_path))
+    merge(1, ("a", "APP-10001", "2024-01-01"), ("c", "APP-10001", "2024-01-11"), ("x", "APP-10002", "2024-01-02"))
     before = _data_files(tmp_path)
     merge(2, ("b", "APP-10001", "4/1/2024"))
-    assert len(before - _data_files(tmp_path)) == 1 < len(before)
+    assert before <= _data_files(tmp_path) and _rows_in(_data_files(tmp_path) - before) == 2
     durations = by_key(stage_durations.read_durations(table), "days_in_stage", "delivery", "revised")
     assert [durations[event] for event in "abcx"] == [(3, 1, True), (7, 2, False), (None, 1, False), (None, 1, False)]
 
 
-def test_an_interrupted_rewrite_is_finished_by_the_next_writer(spark, tmp_path, monkeypatch):
-    def opened(buckets=2):
-        return BucketedTable(spark, str(tmp_path), "id string, version int", "id", buckets)
+def _log(spark, first: int, last: int):
+    """Raw events, three to an application, except for a third of them that all belong to one."""
+    return spark.range(first, last, numPartitions=4).selectExpr(
+        "format_string('EVT-%09d', id) AS event_id",
+        "format_string('APP-%09d', IF(id % 3 = 0, 0, id div 3)) AS application_id",
+        "string(DATE '2024-01-01' + int(id div 5000)) AS event_date",
+        *(
+            f"'Offer' AS {name}"
+            for name in "from_stage to_stage event_type rejection_reason interviewer_id notes".split()
+        ),
+    )
+
+
+def _rows_scanned(rows) -> int:
+    """The rows that come out of the files, after Parquet has skipped what it can."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
 
-    opened().rewrite(table_of(spark, "id string, version int", [("a", 1)]))
-    crashing = opened()
-    monkeypatch.setattr(crashing, "recover", lambda: [file.unlink() for file in _data_files(tmp_path)])
-    crashing.rewrite(crashing.read().withColumn("version", F.lit(2)))
-    opened().recover()
-    assert rows_of(opened().read()) == [("a", 2)]
-    with pytest.raises(ValueError, match="3 buckets"):
-        opened(buckets=3)
+JOBS = {
+    "ingest": (ingest.event_table, lambda table, raw, lookups: ingest.add_new_events(table, lookups, raw)),
+    "upsert": (
+        status.status_table, lambda table, raw, lookups: status.upsert_statuses(table, clean_stage_events(raw, lookups))
+    ),
+    "merge": (
+        stage_durations.duration_table,
+        lambda table, raw, lookups: stage_durations.merge_delivery(table, clean_stage_events(raw, lookups), 1),
+    ),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_small_delivery_costs_the_same_after_ten_times_the_history(spark, tmp_path, monkeypatch, job):
+    (open_table, deliver), lookups = JOBS[job], Lookups(spark)
+
+    def cost_after(history: int) -> tuple[int, int]:
+        table, reads = open_table(spark, tmp_path / str(history)), []
+        deliver(table, _log(spark, 300_000 - history, 300_001), lookups)
+        before, read = _data_files(tmp_path), table.read
+        monkeypatch.setattr(table, "read", lambda near: reads.append(read(near)) or reads[-1])
+        deliver(table, _log(spark, 299_900, 300_200), lookups)
+        return sum(map(_rows_scanned, reads)), _rows_in(_data_files(tmp_path) - before)
+
+    (read, written), (read_later, written_later) = cost_after(30_000), cost_after(300_000)
+    assert 0 < written == written_later < 300
+    assert 0 < read < 12_000 and 0 < read_later < 12_000
+
+
+def test_a_hot_application_is_counted_before_it_is_joined(spark):
+    departments = weekly_flow.application_departments(
+        table_of(spark, "application_id string, department string", [("APP-000000000", "People")])
+    )
+    counts = weekly_flow.counts_by_application(clean_stage_events(_log(spark, 3, 90_003), Lookups(spark)), departments)
+    assert [moves for (moves,) in rows_of(counts.dropna().orderBy("week_start"), "moves")] == [9999, 11_667, 8334]
+
+
+def test_weekly_counts_refuse_the_progress_of_another_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="does not follow"):
+        weekly_flow.add_to_weekly_flow(weekly_flow.weekly_table(spark, tmp_path), None, None, batch=5)
+
+
+def test_readers_see_the_last_commit_through_interrupted_writes_and_compactions(spark, tmp_path, monkeypatch):
+    schema, expected, rng = "id string, version int", {}, random.Random(16)
+    table, commit = LiveTable(spark, tmp_path / "live table", schema, "id", identity=["id"]), live_table.touch
+
+    def read_and_crash(*_):
+        assert by_key(table.read(), "version") == expected
+        raise OSError("crashed before the commit")
+
+    for version in range(9):
+        changes = dict.fromkeys(rng.sample([None, *"abcdefghijklmnopqrstuvwxyz"], 4), version)
+        if version % 3 == 0:
+            monkeypatch.setattr(live_table, "touch", read_and_crash)
+            with pytest.raises(OSError, match="crashed"):
+                table.write(table_of(spark, schema, [("a", -1), ("never committed", -1)]))
+        monkeypatch.setattr(live_table, "touch", commit)
+        table.write(table_of(spark, schema, changes.items()))
+        expected |= changes
+    assert by_key(table.read(), "version") == expected
+    assert table.writes() == 9 and len(list((tmp_path / "live table").iterdir())) <= 5
+
+
+def test_a_lookup_finds_keys_that_are_scattered_all_over_the_table(spark, tmp_path):
+    table = LiveTable(spark, tmp_path, "id string", "id")
+    ids = spark.range(5000).selectExpr("IF(id = 7, NULL, md5(string(id))) AS id")
+    table.write(ids)
+    wanted = ids.filter("id IS NULL OR id LIKE '%0'")
+    assert set(rows_of(wanted)) <= set(rows_of(table.read(near=wanted)))
