@@ -95,6 +95,13 @@ def terminal_outcomes(spark: SparkSession, data_dir: str, settings: Settings = D
     return stages.terminal_outcomes(tables.applications(), tables.silver_offers, tables.silver_jobs, tables.lookups)
 
 
+def stalled_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Undecided applications that have waited too long, with the recruiter and hiring manager to chase."""
+    tables = Tables.open(spark, data_dir, settings)
+    applications, offered = tables.applications(), tables.silver_offers
+    return stages.stalled(applications, offered, tables.silver_jobs, tables.lookups, settings.as_of)
+
+
 def stage_hire_probability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance that an application at a stage ends in a hire, per department."""
     tables = Tables.open(spark, data_dir, settings)

@@ -1,10 +1,13 @@
 """Where applications spend time and where they leave the hiring process."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.dates import working_days
 from hirelake.functions.measures import percent, ratio, rounded_percent
-from hirelake.functions.text import folded, is_code, stage_order
+from hirelake.functions.text import constant_map, folded, is_code, stage_order
 from hirelake.gold.facts import is_unflagged
 from hirelake.operators.durations import DayHistogram
 from hirelake.operators.markov import goal_probabilities
@@ -12,7 +15,13 @@ from hirelake.operators.sequences import has_stage, stage_set
 from hirelake.operators.skew import lookup_join
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.scratch import materialize
-from hirelake.vocabulary import ASSESSMENT_STAGE, STAGES, UNRECORDED_REJECTION_REASON
+from hirelake.vocabulary import (
+    ALLOWED_STAGE_DAYS,
+    ASSESSMENT_STAGE,
+    STAGES,
+    UNRECORDED_REJECTION_REASON,
+    WORKING_DAY_STAGES,
+)
 
 # Stages that mark a moment and are not a step that the hiring team works through.
 _MILESTONE_STAGES = ("Applied", "Offer Accepted", "Hired")
@@ -139,33 +148,51 @@ def milestone_dates(applications: DataFrame, events: DataFrame) -> DataFrame:
     return hires.join(reached, "application_id", "left")
 
 
-def terminal_outcomes(applications: DataFrame, offers: DataFrame, jobs: DataFrame, lookups: Lookups) -> DataFrame:
-    """How each application ended and, for a rejection, at which stage."""
+def _with_outcome(applications: DataFrame, offers: DataFrame, jobs: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the ``outcome``, null while undecided, the cleaned ``stage``, and the columns of ``jobs``."""
     status = F.col("offer_status")
     answers = offers.filter(status.isin("accepted", "declined"))
     declined = answers.groupBy("application_id").agg(F.bool_and(status == "declined").alias("declined"))
-    cancelled = jobs.filter(F.col("status") == "cancelled").select("job_id", F.lit(True).alias("cancelled"))
-    ended = lookup_join(applications, cancelled, "job_id").join(declined, "application_id", "left")
-
+    ended = lookup_join(applications, jobs, "job_id").join(declined, "application_id", "left")
     outcome = (
         F.when(F.col("hired"), "Hired")
         .when(F.col("declined"), "Offer Declined")
         .when(F.col("withdrawn"), "Withdrawn")
         .when(F.col("rejected"), "Rejected")
-        .when(F.col("cancelled"), "Role Cancelled")
+        .when(F.col("status") == "cancelled", "Role Cancelled")
     )
+    return lookups.stages.attach(ended, "current_stage", "stage").withColumn("outcome", outcome)
+
+
+def terminal_outcomes(applications: DataFrame, offers: DataFrame, jobs: DataFrame, lookups: Lookups) -> DataFrame:
+    """How each application ended and, for a rejection, at which stage."""
+    cancelled = jobs.filter(F.col("status") == "cancelled").select("job_id", "status")
     stage = F.col("stage")
     in_selection = stage.isin(*STAGES[STAGES.index("Resume Screen") : STAGES.index("Offer")])
     short_name = F.when(stage == "Final Panel Interview", "Final Panel").otherwise(stage)
     rejected_at = F.when((F.col("outcome") == "Rejected") & in_selection, F.concat(F.lit("Rejected — "), short_name))
-    labelled = lookups.stages.attach(ended, "current_stage", "stage").withColumn("outcome", outcome)
-    return labelled.select(
+    return _with_outcome(applications, offers, cancelled, lookups).select(
         "application_id",
         F.ifnull("outcome", F.lit("In Progress")).alias("outcome"),
         F.coalesce(rejected_at, "outcome").alias("terminal_stage"),
     )
 
 
+def stalled(applications: DataFrame, offers: DataFrame, jobs: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
+    """The undecided applications that have waited longer than their stage allows, and whom to chase about them."""
+    unflagged = applications.filter(~(F.col("hired") | F.col("rejected") | F.col("withdrawn")))
+    owners = jobs.select("job_id", "status", "recruiter_id", "hiring_manager_id")
+    stage, since, today = F.col("stage"), F.col("current_stage_date"), F.lit(as_of)
+    waited = F.when(stage.isin(*WORKING_DAY_STAGES), working_days(since, today)).otherwise(F.datediff(today, since))
+    return (
+        _with_outcome(unflagged, offers, owners, lookups)
+        .filter(F.col("outcome").isNull())
+        .select("application_id", "job_id", "recruiter_id", "hiring_manager_id", stage, since)
+        .withColumns({"waited_days": waited, "allowed_days": constant_map(ALLOWED_STAGE_DAYS, "int")[stage]})
+        .filter(F.col("waited_days") > F.col("allowed_days"))
+    )
+
+
 def hire_probability(events: DataFrame, context: DataFrame) -> DataFrame:
     """Per department and stage, the chance of ending in a hire if each next move is drawn from the observed ones."""
     hired = STAGES.index("Hired")

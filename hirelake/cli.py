@@ -13,7 +13,8 @@ from hirelake.plans import bronze, layers
 from hirelake.plans.forecast import run_forecast
 from hirelake.plans.refresh import refresh, run_log
 from hirelake.plans.reports import REPORTS, run_reports
-from hirelake.schemas import EXPORTS, GOLD, SILVER
+from hirelake.plans.review import validate_exports, write_review_queue
+from hirelake.schemas import EXPORTS, GOLD, LOOKUPS, SILVER
 from hirelake.session import build_session
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.silver.recruiting import clean_stage_events
@@ -27,6 +28,13 @@ from hirelake.tables import Tables
 
 Arguments = argparse.Namespace
 
+_LIVE_TABLES = {
+    "events": ingest.event_table,
+    "statuses": status.status_table,
+    "weekly": weekly_flow.weekly_table,
+    "durations": stage_durations.duration_table,
+}
+
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output is None:
@@ -37,16 +45,25 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.write.parquet(args.output)
 
 
+def _lookups(spark: SparkSession, args: Arguments) -> Lookups | None:
+    """The lookup tables that the command names, checked before anything is written."""
+    lookups = None if args.lookups is None else Lookups(spark, args.lookups)
+    if lookups and not lookups.supplied():
+        raise FileNotFoundError(f"{args.lookups} holds none of the lookup tables {', '.join(LOOKUPS)}")
+    return lookups
+
+
 def _refresh(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    warehouse, lookups = Warehouse(spark, args.warehouse), Lookups(spark, args.lookups or args.exports)
-    run = refresh(args.exports, warehouse, args.as_of, args.trigger, lookups, dict(args.file), not args.single_line)
+    warehouse, lookups = Warehouse(spark, args.warehouse), _lookups(spark, args)
+    run = refresh(args.exports, warehouse, settings.as_of, args.trigger, lookups, dict(args.file), not args.single_line)
     print(f"run {run.log_id}: {run.rows_silver} silver and {run.rows_gold} gold rows in {run.duration_seconds:.1f} s")
 
 
 def _bronze(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, lookups = Warehouse(spark, args.warehouse), _lookups(spark, args) or Lookups(spark, args.exports)
     bronze.load_bronze(args.exports, warehouse, dict(args.file), multiline=not args.single_line)
-    warehouse.store_lookups(Lookups(spark, args.lookups or args.exports))
+    warehouse.store_as_of(settings.as_of)
+    warehouse.store_lookups(lookups)
 
 
 def _layer(spark: SparkSession, args: Arguments, settings: Settings) -> None:
@@ -68,28 +85,41 @@ def _forecast(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     projection.show(settings.forecast.months * len(settings.forecast.scenarios))
 
 
+def _review(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    write_review_queue(Tables.open(spark, args.warehouse, settings), Warehouse(spark, args.warehouse))
+
+
+def _validate(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    validate_exports(Tables.from_bronze(warehouse, warehouse.lookups(), settings), warehouse)
+
+
 def _stream(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     warehouse, inbox = Warehouse(spark, args.warehouse), EventInbox(spark, args.inbox, poll_interval=args.every)
-    path, progress = warehouse.path("live", args.job), warehouse.path("progress", args.job)
-    lookups = warehouse.lookups()
+    table, lookups = _LIVE_TABLES[args.job](spark, warehouse.path("live", args.job)), warehouse.lookups()
+    progress = warehouse.path("progress", args.job)
     if args.job == "events":
-        stream = ingest.start_event_ingest(inbox, ingest.event_table(spark, path, args.buckets), lookups, progress)
+        stream = ingest.start_event_ingest(inbox, table, lookups, progress)
     elif args.job == "statuses":
-        stream = status.start_status_upsert(inbox, status.status_table(spark, path, args.buckets), lookups, progress)
+        stream = status.start_status_upsert(inbox, table, lookups, progress)
     else:
-        context = Tables.open(spark, args.warehouse, settings).application_context()
-        departments = weekly_flow.application_departments(context)
-        stream = weekly_flow.start_weekly_flow(inbox, warehouse, departments, lookups, progress)
+        departments = weekly_flow.application_departments(Tables.open(spark, args.warehouse).application_context())
+        stream = weekly_flow.start_weekly_flow(inbox, table, departments, lookups, progress)
     stream.awaitTermination()
 
 
 def _merge(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    table = stage_durations.duration_table(spark, warehouse.path("live", "durations"), args.buckets)
+    table = stage_durations.duration_table(spark, warehouse.path("live", "durations"))
     events = clean_stage_events(read_export(spark, args.folder, "stage_events"), warehouse.lookups())
     stage_durations.merge_delivery(table, events, args.delivery)
 
 
+def _live(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    table = _LIVE_TABLES[args.table](spark, Warehouse(spark, args.warehouse).path("live", args.table))
+    _deliver(stage_durations.read_durations(table) if args.table == "durations" else table.read(), args)
+
+
 def _export(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     tables = Tables.open(spark, args.data, settings)
     chosen = {name: tables.raw(name) if name in EXPORTS else tables[name] for name in args.table or EXPORTS}
@@ -117,13 +147,13 @@ def _file_name(text: str) -> tuple[str, str]:
 
 
 def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
-    groups = ("all", "exports", "warehouse", "live", "result")
+    groups = ("all", "exports", "warehouse", "result")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in groups}
     forecast = DEFAULTS.forecast
     add = shared["all"].add_argument
     add("--master", help="Spark master; by default that of spark-submit, or else this machine")
-    add("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="the day the exports were taken")
-    add("--first-month", type=date.fromisoformat, default=forecast.first_month, help="day the forecast starts")
+    add("--as-of", type=date.fromisoformat, help="the day the exports were taken; by default the warehouse's")
+    add("--first-month", type=date.fromisoformat, help="day the forecast starts; by default it follows --as-of")
     add("--months", type=int, default=forecast.months, help="months to forecast")
     add("--lookback", type=int, default=forecast.lookback_months, help="months of history behind the forecast")
     add("--target", type=int, default=forecast.target, help="headcount target of the forecast")
@@ -133,7 +163,6 @@ def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
     add("--file", type=_file_name, action="append", default=[], metavar="TABLE=NAME", help="an export's file name")
     add("--single-line", action="store_true", help="no cell holds a line break, so large files may be split")
     shared["warehouse"].add_argument("warehouse", help="root folder of the warehouse")
-    shared["live"].add_argument("--buckets", type=int, default=64, help="partitions of the table; fixed once it exists")
     add = shared["result"].add_argument
     add("--output", help="write the result to this new folder instead of showing it")
     add("--format", choices=("parquet", "csv"), default="parquet")
@@ -159,13 +188,16 @@ def _parser() -> argparse.ArgumentParser:
     add = command("report", _report, "write the standing reports", "warehouse")
     add("--name", action="append", choices=REPORTS, help="only this report; may be repeated")
     command("forecast", _forecast, "write the headcount forecast", "warehouse")
-    add = command("stream", _stream, "keep a live table current from arriving stage events", "warehouse", "live")
+    command("validate", _validate, "list the bronze cells that break the data dictionary", "warehouse")
+    command("review", _review, "write the worklist of records that need a person", "warehouse")
+    add = command("stream", _stream, "keep a live table current from arriving stage events", "warehouse")
     add("job", choices=("events", "statuses", "weekly"))
     add("inbox", help="folder in which Parquet files of stage events arrive")
     add("--every", help="keep running and poll at this interval, such as '1 minute'")
-    add = command("merge", _merge, "merge a delivery of events into the live stage durations", "warehouse", "live")
+    add = command("merge", _merge, "merge a delivery of events into the live stage durations", "warehouse")
     add("folder", help="folder that holds the delivery as a stage_events export")
     add("delivery", type=int, help="the delivery's number")
+    command("live", _live, "show or copy a live table", "warehouse", "result")("table", choices=_LIVE_TABLES)
     add = command("export", _export, "write tables as CSV")
     add("data", help="folder of exports, or a warehouse")
     add("folder", help="where the CSV datasets go")
@@ -179,6 +211,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(spark: SparkSession, args: Arguments) -> Settings:
+    """The settings that the options give. The as-of date defaults to the one that a warehouse was loaded with."""
+    stored = Warehouse(spark, args.warehouse if "warehouse" in args else args.data)
+    settings = DEFAULTS.at(args.as_of) if args.as_of else stored.settings()
+    horizon = {"first_month": args.first_month or settings.forecast.first_month, "months": args.months}
+    forecast = replace(settings.forecast, target=args.target, lookback_months=args.lookback, **horizon)
+    return replace(settings, forecast=forecast)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
@@ -187,11 +228,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hirelake").setLevel(logging.INFO)
-    horizon = {"first_month": args.first_month, "months": args.months, "lookback_months": args.lookback}
-    settings = replace(DEFAULTS, as_of=args.as_of, forecast=replace(DEFAULTS.forecast, target=args.target, **horizon))
     spark = build_session(args.master)
     try:
-        args.run(spark, args, settings)
+        args.run(spark, args, _settings(spark, args))
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"hirelake {args.command}: {error}") from error
     finally:

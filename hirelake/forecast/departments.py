@@ -82,9 +82,11 @@ def coming_quarter_ends(settings: Settings) -> list[date]:
 
 
 def coming_plan(plan_facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The plan rows of the quarters that the forecast covers, submitted or not."""
+    """The plan rows of the quarters that the forecast covers, submitted or not, by department and quarter."""
     coming = plan_facts.filter(quarter_end("quarter_start_date").isin(coming_quarter_ends(settings)))
-    return coming.select("plan_id", "finance_department", "quarter", "headcount_total_approved", "dq_plan_flag")
+    return coming.orderBy("finance_department", "quarter_start_date").select(
+        F.col("finance_department").alias("department"), "quarter", "headcount_total_approved", "headcount_actual"
+    )
 
 
 def compare_with_plan(

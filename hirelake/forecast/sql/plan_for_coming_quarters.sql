@@ -1,3 +1,3 @@
-SELECT plan_id, finance_department, quarter, headcount_total_approved, dq_plan_flag
+SELECT finance_department AS department, quarter, headcount_total_approved, headcount_actual
 FROM fact_headcount
 WHERE {fold: quarter} IN ('q3_2025', 'q4_2025')

@@ -81,6 +81,16 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.dayofweek(day) - 1)
 
 
+def working_days(start: Column | str, end: Column | str) -> Column:
+    """The Mondays to Fridays after the start, up to and including the end."""
+
+    def count_up_to(day: Column | str) -> Column:
+        since_a_monday = F.datediff(day, F.lit(date(2024, 1, 1)))
+        return F.floor(since_a_monday / 7) * 5 + F.least(F.pmod(since_a_monday, 7) + 1, F.lit(5))
+
+    return (count_up_to(end) - count_up_to(start)).cast("int")
+
+
 def week_number(day: Column | str) -> Column:
     """The week of the year, where weeks start on Sunday and 1 January lies in week 1 (not the ISO week)."""
     return (F.floor(F.datediff(day, week_start(F.trunc(day, "year"))) / 7) + 1).cast("int")

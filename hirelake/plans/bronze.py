@@ -9,7 +9,7 @@ from hirelake.operators.profiling import text_profile
 from hirelake.operators.relational import union_labelled
 from hirelake.plans.parallel import for_each
 from hirelake.schemas import EXPORTS
-from hirelake.sources.exports import MissingExportError, find_csv, nullify, read_csv, write_csv
+from hirelake.sources.exports import MissingExportError, count_written_csv, find_csv, nullify, read_csv, write_csv
 from hirelake.sources.files import join_path, reads_from
 from hirelake.sources.warehouse import Warehouse
 
@@ -54,13 +54,16 @@ def profile_bronze(warehouse: Warehouse) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
-    """Write each table as a headed CSV dataset under its name, replacing an earlier export; return the row counts."""
+    """Write each table as a headed CSV dataset under its name, replacing an earlier export.
+
+    Each is computed once. The row counts that are returned come from reading the written files.
+    """
     if any(reads_from(rows, join_path(folder, table)) for table, rows in tables.items()):
         raise ValueError(f"exporting to {folder} would overwrite the files that are being exported")
 
     def export(table: str) -> int:
         write_csv(tables[table], join_path(folder, table))
-        rows = tables[table].count()
+        rows = count_written_csv(spark, join_path(folder, table), tables[table].columns)
         log.info("exported %s: %d rows", table, rows)
         return rows
 

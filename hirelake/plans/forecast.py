@@ -1,13 +1,14 @@
 """The headcount forecast as a job over a warehouse."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from hirelake.forecast import company, departments, velocity
 from hirelake.plans.parallel import for_each
-from hirelake.settings import DEFAULTS, ForecastSettings, Settings
+from hirelake.settings import DEFAULTS, ForecastSettings
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
@@ -20,16 +21,19 @@ FORECAST_INPUTS = ("silver_employees", "silver_jobs", "fact_applications")
 
 def run_forecast(
     warehouse: Warehouse,
-    as_of: date = DEFAULTS.as_of,
-    forecast: ForecastSettings = DEFAULTS.forecast,
+    as_of: date | None = None,
+    forecast: ForecastSettings | None = None,
     lookups: Lookups | None = None,
 ) -> DataFrame:
     """Write the forecast's tables, log where each scenario ends, and return the monthly projection.
 
-    ``forecast`` gives the months, lookback, target and scenarios. The warehouse's ``forecast`` layer receives the
-    measured baseline, the scenario comparison, the department forecast and the assumptions.
+    ``as_of`` defaults to that of the last refresh, and ``forecast`` gives the months, lookback, target and scenarios.
+    The warehouse's ``forecast`` layer receives the measured baseline, the scenario comparison, the department forecast
+    and the assumptions.
     """
-    settings = Settings(as_of=as_of, forecast=forecast)
+    settings = DEFAULTS.at(as_of) if as_of else warehouse.settings()
+    forecast = forecast or settings.forecast
+    settings = replace(settings, forecast=forecast)
     tables = Tables.from_bronze(warehouse, lookups or warehouse.lookups(), settings).reading(warehouse, FORECAST_INPUTS)
     facts = tables.fact_applications
     baseline = velocity.company_baseline(tables.silver_employees, facts, settings)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.profiling import census
 from hirelake.plans.bronze import export_csv
-from hirelake.plans.forecast import run_forecast
+from hirelake.plans.forecast import FORECAST_INPUTS, run_forecast
 from hirelake.plans.layers import load_gold, load_silver, reconcile_silver
 from hirelake.plans.parallel import for_each
 from hirelake.plans.reports import REPORT_INPUTS, run_reports
-from hirelake.schemas import EXPORTS, GOLD, SILVER, layer_of
+from hirelake.schemas import EXPORTS, GOLD, SILVER
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources.exports import read_csv
 from hirelake.sources.files import join_path
@@ -57,15 +57,7 @@ def analysis_report_run(spark: SparkSession, data_dir: str, settings: Settings =
 def headcount_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the forecast's inputs, write its output tables, and give the monthly projection per scenario."""
     tables = Tables.open(spark, data_dir, settings)
-    warehouse = Warehouse.in_scratch(spark)
-    # The forecast looks only at the hires' dates and departments, so the rest of the fact is not built.
-    inputs = {
-        "silver_employees": tables.employees(),
-        "silver_jobs": tables.silver_jobs,
-        "fact_applications": tables.hires(jobs=True),
-    }
-    for_each(spark, inputs, lambda name: warehouse.replace(layer_of(name), name, inputs[name]))
-    return run_forecast(warehouse, settings.as_of, settings.forecast, tables.lookups)
+    return run_forecast(_warehouse_with(tables, FORECAST_INPUTS), settings.as_of, settings.forecast, tables.lookups)
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -44,8 +44,10 @@ class Run:
 
 
 def run_log(warehouse: Warehouse) -> DataFrame:
-    """Every refresh of the warehouse, oldest first."""
-    return warehouse.read("audit", "run_log").orderBy("log_id")
+    """Every refresh of the warehouse, oldest first, with ``duration_seconds``, the second boundaries it crossed."""
+    runs, times = warehouse.read("audit", "run_log"), ("log_id", "run_start", "run_end")
+    duration = (F.unix_seconds("run_end") - F.unix_seconds("run_start")).alias("duration_seconds")
+    return runs.select(*times, duration, *runs.drop(*times).columns).orderBy("log_id")
 
 
 def _next_log_id(warehouse: Warehouse) -> int:
@@ -72,15 +74,16 @@ def refresh(
 ) -> Run:
     """Replace bronze, silver and gold, each from the stored layer before it, and append one row to the audit log.
 
-    ``as_of`` is the day the exports were taken. Lookup tables default to those beside them, or else the built-in
-    ones. A failure is logged and raised. Every table is replaced whole, so a failed run is repaired by running again.
+    ``as_of`` is the day the exports were taken, and later jobs on the warehouse default to it. Lookup tables default
+    to those beside the exports, then to those already in the warehouse, and only then to the built-in ones. A failure
+    is logged and raised. Every table is replaced whole, so a failed run is repaired by running again.
     """
-    lookups = lookups or Lookups(warehouse.spark, export_dir)
     run = Run(_next_log_id(warehouse), triggered_by, run_start=datetime.now(UTC))
     try:
         run.rows_bronze = load_bronze(export_dir, warehouse, file_names, multiline, skip_missing=False)
-        warehouse.store_lookups(lookups)
-        tables = Tables.from_bronze(warehouse, lookups, replace(settings, as_of=as_of))
+        warehouse.store_as_of(as_of)
+        warehouse.store_lookups(lookups or Lookups(warehouse.spark, export_dir))
+        tables = Tables.from_bronze(warehouse, warehouse.lookups(), replace(settings, as_of=as_of))
         run.rows_silver = sum(load_silver(tables, warehouse).values())
         gold_rows = load_gold(tables.reading(warehouse, SILVER), warehouse)
         run.rows_gold = sum(gold_rows[table] for table in _COUNTED_GOLD)

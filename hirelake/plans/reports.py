@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from hirelake.analytics import attrition, funnel, offers, plan_variance, speed, stages
 from hirelake.plans.parallel import for_each
 from hirelake.schemas import FACTS
-from hirelake.settings import DEFAULTS, Settings
+from hirelake.settings import Settings
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
@@ -40,12 +40,16 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 def run_reports(
     warehouse: Warehouse,
     names: Collection[str] = tuple(REPORTS),
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     lookups: Lookups | None = None,
 ) -> dict[str, DataFrame]:
-    """Write all reports, or the named ones, to the warehouse's ``reports`` layer and return them as stored."""
+    """Write all reports, or the named ones, to the warehouse's ``reports`` layer and return them as stored.
+
+    Without ``settings`` they are as of the day of the last refresh.
+    """
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
+    settings = settings or warehouse.settings()
     tables = Tables.from_bronze(warehouse, lookups or warehouse.lookups(), settings).reading(warehouse, REPORT_INPUTS)
 
     def deliver(name: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.functions.dates import quarter_start
 from hirelake.functions.measures import ratio
 from hirelake.functions.text import folded, is_code
 from hirelake.operators import profiling
@@ -71,12 +72,16 @@ def source_conformance(raw_applications: DataFrame, lookups: Lookups) -> DataFra
 
 
 def plans_for_review(plan: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The unsubmitted plans and all plans of departments with emergency approvals, with the ``review_reason``."""
+    """Two listings in quarter order: the plans of departments with emergency approvals, and those never submitted."""
     adjusted = [folded(F.lit(approval.department)) for approval in settings.emergency_approvals]
-    reason = F.when(F.col("dq_plan_flag") != "", "not submitted").when(
-        folded("department").isin(adjusted), "department has emergency approvals"
-    )
-    return plan.select(
+    listings = {
+        "adjusted_department": plan.filter(folded("department").isin(adjusted)),
+        "not_submitted": plan.filter(F.col("dq_plan_flag") != ""),
+    }
+    by_quarter = Window.partitionBy("listing").orderBy(quarter_start("quarter"), "plan_id")
+    listed = union_labelled(listings, "listing").select(
+        "listing",
+        F.row_number().over(by_quarter).alias("position"),
         "plan_id",
         "department",
         "quarter",
@@ -84,8 +89,9 @@ def plans_for_review(plan: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         "headcount_emergency_approved",
         "headcount_total_approved",
         "headcount_actual",
-        reason.alias("review_reason"),
-    ).dropna(subset="review_reason")
+        "dq_plan_flag",
+    )
+    return listed.orderBy("listing", "position")
 
 
 def repeated_ids(facts: Mapping[str, DataFrame]) -> DataFrame:

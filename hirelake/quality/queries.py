@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from hirelake.operators.profiling import column_profiles
 from hirelake.operators.relational import union_labelled
 from hirelake.plans.corrections import publish_corrections
+from hirelake.plans.review import validate_exports, write_review_queue
 from hirelake.quality import chronology, issues, load_checks, raw_checks, repairs
 from hirelake.schemas import SILVER
 from hirelake.settings import DEFAULTS, Settings
+from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
 
 
@@ -37,7 +39,7 @@ def silver_load_summary(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def plan_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The plan rows that Finance should look at: unsubmitted ones and those beside an emergency approval."""
+    """The plan rows that Finance should look at: those beside an emergency approval, and unsubmitted ones."""
     return load_checks.plans_for_review(Tables.open(spark, data_dir, settings).plan(), settings)
 
 
@@ -114,3 +116,13 @@ def salary_band_check(spark: SparkSession, data_dir: str, settings: Settings = D
     tables = Tables.open(spark, data_dir, settings)
     salaries = repairs.check_salary_bands(tables.raw("employees"), tables.lookups)
     return publish_corrections(salaries, "salaries", changed=F.col("annual_amount") != F.col("entered_amount"))
+
+
+def dictionary_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every cell of the exports that is unreadable or not among its column's valid values."""
+    return validate_exports(Tables.open(spark, data_dir, settings), Warehouse.in_scratch(spark))
+
+
+def manual_review_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """One worklist of the records, from all three systems, that the cleaning rules cannot settle."""
+    return write_review_queue(Tables.open(spark, data_dir, settings), Warehouse.in_scratch(spark))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.measures import ratio
 from hirelake.functions.text import folded, is_code, yes_no
 from hirelake.operators.relational import union_all
+from hirelake.operators.translation import Translation
 from hirelake.schemas import EXPORTS
 from hirelake.sources.lookups import Lookups
 
@@ -68,6 +69,15 @@ def unmapped_values(events: DataFrame, applications: DataFrame, lookups: Lookups
     )
 
 
+def with_unmapped(rows: DataFrame, aliases: Translation, *columns: str) -> DataFrame:
+    """The rows in which one of the columns holds a spelling that no alias covers. Null is not such a spelling."""
+    tested, is_unmapped = rows, F.lit(False)
+    for column in columns:
+        tested = aliases.attach(tested, column, f"_{column}")
+        is_unmapped |= F.col(column).isNotNull() & F.col(f"_{column}").isNull()
+    return tested.filter(is_unmapped).select(rows.columns)
+
+
 def _rates(rows: DataFrame, metrics: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """For each metric's (condition, population), the rows in the population and those of them that meet it."""
     counts = (

@@ -1,4 +1,7 @@
-SELECT plan_id, department, quarter, headcount_approved, headcount_emergency_approved, headcount_total_approved,
-       headcount_actual, if(dq_plan_flag = '', 'department has emergency approvals', 'not submitted') AS review_reason
-FROM silver_headcount_plan
-WHERE dq_plan_flag <> '' OR {fold: department} = 'engineering & product'
+SELECT listing,
+       row_number() OVER (PARTITION BY listing ORDER BY quarter_start_date NULLS FIRST, plan_id)::INT AS position,
+       plan_id, finance_department AS department, quarter, headcount_approved, headcount_emergency_approved,
+       headcount_total_approved, headcount_actual, dq_plan_flag
+FROM (SELECT 'adjusted_department' AS listing, * FROM fact_headcount
+      WHERE {fold: finance_department} = 'engineering & product'
+      UNION ALL SELECT 'not_submitted', * FROM fact_headcount WHERE dq_plan_flag = 'PLAN_NOT_SUBMITTED')

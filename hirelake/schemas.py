@@ -168,10 +168,13 @@ def schema_of(table: str) -> StructType:
     return text_schema(EXPORTS[table]) if table in EXPORTS else StructType.fromDDL(_TYPED[table])
 
 
+def require_columns(rows: DataFrame, table: str) -> None:
+    """Refuse rows that lack a declared column, which Spark would otherwise fill with nulls."""
+    if missing := sorted(set(schema_of(table).names) - set(rows.columns)):
+        raise ValueError(f"rows for {table} lack the columns {missing}")
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select, order and type the columns as the table declares them."""
-    schema = schema_of(table)
-    # ``DataFrame.to`` would fill a missing column with nulls.
-    if missing := sorted(set(schema.names) - set(rows.columns)):
-        raise ValueError(f"rows for {table} lack the columns {missing}")
-    return rows.to(schema)
+    require_columns(rows, table)
+    return rows.to(schema_of(table))

@@ -1,7 +1,7 @@
 """Business parameters. No job reads the clock for a business date, so every run can be reproduced."""
 
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -63,5 +63,10 @@ class Settings:
     emergency_approvals: tuple[EmergencyApproval, ...] = (EmergencyApproval("Engineering & Product", "Q2_2024", 7),)
     forecast: ForecastSettings = ForecastSettings()
 
+    def at(self, as_of: date) -> "Settings":
+        """These settings for exports taken on another day. The forecast starts with the month of the day before."""
+        first_month = (as_of - timedelta(days=1)).replace(day=1)
+        return replace(self, as_of=as_of, forecast=replace(self.forecast, first_month=first_month))
+
 
 DEFAULTS = Settings()

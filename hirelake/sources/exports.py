@@ -1,13 +1,17 @@
 """The nine raw exports as Parquet or headed CSV. Every column is text and only null tokens are changed."""
 
 import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import NULL_TOKENS
 from hirelake.schemas import OPTIONAL_COLUMNS, schema_of, text_schema
-from hirelake.sources.files import exists, join_path
+from hirelake.sources.files import escape_glob, exists, first_line, join_path
 
 # RFC 4180: quotes are doubled, while backslashes and outer spaces are data.
 _CSV_DIALECT = {
@@ -19,6 +23,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HEADERS_READ_AT_ONCE = 32
+
 
 class MissingExportError(FileNotFoundError):
     """A required export is not in its folder."""
@@ -36,28 +42,38 @@ def find_csv(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in paths if exists(spark, path)), None)
 
 
-def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV file or folder as text, with the table's declared columns.
-
-    The header must hold the declared columns in any order; optional ones that it lacks become null. A malformed row
-    or a file with another header fails the read instead of shifting cells. Quoted line breaks make a file
-    unsplittable, so pass ``multiline=False`` for a very large single file that has none.
-    """
-    declared = schema_of(table).names
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header line")
-    header = next(csv.reader([first_line.value]))
+def _read_alike(spark: SparkSession, paths: list[str], table: str, header_line: str, multiline: bool) -> DataFrame:
+    """Read files that all start with this header line."""
+    declared, header = schema_of(table).names, next(csv.reader([header_line]))
     absent = [name for name in OPTIONAL_COLUMNS.get(table, ()) if name not in header]
     if sorted(header + absent) != sorted(declared):
-        raise ValueError(f"{path} has the columns {header}, but {table} declares {declared}")
+        raise ValueError(f"{paths[0]} has the columns {header}, but {table} declares {declared}")
     # Left to detect the line ending itself, the parser rewrites the line breaks inside quoted cells.
-    line_ending = "\r\n" if first_line.value.endswith("\r") else "\n"
+    line_ending = "\r\n" if header_line.endswith("\r\n") else "\n"
     options = {**_CSV_DIALECT, "multiLine": multiline, "lineSep": line_ending, "enforceSchema": False}
-    cells = spark.read.options(**options).csv(path, schema=text_schema(header), mode="FAILFAST")
+    cells = spark.read.options(**options).csv(paths, schema=text_schema(header), mode="FAILFAST")
     return cells.withColumns({name: F.lit(None).cast("string") for name in absent}).select(declared)
 
 
+def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+    """Read a headed CSV file or folder as text, with the table's declared columns.
+
+    Each file's header must hold the declared columns; optional ones that it lacks become null. The files of a folder
+    may differ in column order and line ending. A malformed row fails the read instead of shifting cells. Quoted line
+    breaks make a file unsplittable, so pass ``multiline=False`` for a very large single file that has none.
+    """
+    files, alike = list(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_READ_AT_ONCE) as pool:
+        for file, header_line in zip(files, pool.map(partial(first_line, spark), files)):
+            if header_line:
+                alike[header_line].append(escape_glob(file))
+    if not alike:
+        raise ValueError(f"{path} has no header line")
+    kinds = alike if len(alike) > 1 else dict.fromkeys(alike, [path])
+    parts = (_read_alike(spark, paths, table, header_line, multiline) for header_line, paths in kinds.items())
+    return reduce(lambda rows, more: rows.union(more), parts)
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 2_000_000) -> None:
     """Write a folder of headed CSV files in which nulls are empty fields.
 
@@ -67,6 +83,11 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file
     writer.csv(path, mode=mode)
 
 
+def count_written_csv(spark: SparkSession, path: str, columns: list[str]) -> int:
+    """The rows that a reader finds in a folder made by ``write_csv``."""
+    return spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep="\n").csv(path, text_schema(columns)).count()
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<table>.parquet`` from the folder, or else its CSV form, with the declared schema."""
     schema, parquet = schema_of(table), join_path(folder, f"{table}.parquet")

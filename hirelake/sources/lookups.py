@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hirelake import vocabulary
 from hirelake.functions.text import folded
 from hirelake.operators.translation import Translation
-from hirelake.schemas import schema_of
+from hirelake.schemas import LOOKUPS, schema_of
 from hirelake.sources.constants import constant_table
 from hirelake.sources.exports import MissingExportError, read_table
+from hirelake.sources.files import exists
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +30,31 @@ def default_aliases() -> Iterable[tuple[str, str, str]]:
 
 
 class Lookups:
-    """Lookup tables from a folder, each read on first use. The built-in vocabulary stands in for an absent one."""
+    """Lookup tables from a folder, each read on first use. The built-in vocabulary stands in for an absent one.
+
+    A folder that does not exist is an error, since a mistyped path would otherwise change answers without a word.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        if folder is not None and not exists(spark, str(folder)):
+            raise FileNotFoundError(f"the folder {folder} does not exist")
         self._spark = spark
         self._folder = folder
 
+    def _find(self, table: str) -> DataFrame | None:
+        try:
+            return None if self._folder is None else read_table(self._spark, self._folder, table)
+        except MissingExportError:
+            return None
+
+    def supplied(self) -> dict[str, DataFrame]:
+        """The tables that the folder holds."""
+        return {table: rows for table in LOOKUPS if (rows := self._find(table)) is not None}
+
     def _read(self, table: str, default_rows: Iterable[Sequence]) -> DataFrame:
-        if self._folder is not None:
-            try:
-                return read_table(self._spark, self._folder, table)
-            except MissingExportError:
-                log.info("no %s table in %s, using the built-in one", table, self._folder)
+        if (rows := self._find(table)) is not None:
+            return rows
+        log.warning("no %s table was supplied, using the built-in one", table)
         return constant_table(self._spark, default_rows, schema_of(table))
 
     @cached_property

@@ -1,10 +1,13 @@
 """The warehouse: plain Parquet tables at ``<root>/<layer>/<table>``, written by one job at a time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirelake import schemas
-from hirelake.sources.files import is_complete, join_path, marking_writer, reads_from
+from hirelake.settings import DEFAULTS, Settings
+from hirelake.sources.files import exists, is_complete, join_path, marking_writer, read_note, reads_from, write_note
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.scratch import scratch_folder
 
@@ -47,7 +50,9 @@ class Warehouse:
         return self.read(layer, table).count()
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Replace a table's schema and rows."""
+        """Replace a table's schema and rows. A declared table must get all its columns, as it is read with them."""
+        if table in schemas.LAYERS.get(layer, ()):
+            schemas.require_columns(rows, table)
         partition = schemas.PARTITIONED_BY.get(table)
         writer = marking_writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(layer, table), mode="overwrite", partitionBy=partition)
@@ -71,15 +76,27 @@ class Warehouse:
         marking_writer(schemas.conform(rows, table)).parquet(self.path(layer, table), mode="append")
 
     def store_lookups(self, lookups: Lookups) -> None:
-        """Keep the lookup tables that the layers were built with, for the queries that read them later."""
-        for table in schemas.LOOKUPS:
-            rows, name = getattr(lookups, table), f"{table}.parquet"
-            if not reads_from(rows, self.path("lookups", name)):
-                self.replace("lookups", name, rows)
+        """Keep the lookup tables that were supplied. For the others, what was stored before stays in force."""
+        for table, rows in lookups.supplied().items():
+            if not reads_from(rows, self.path("lookups", f"{table}.parquet")):
+                self.replace("lookups", f"{table}.parquet", rows)
 
     def lookups(self) -> Lookups:
-        """The stored lookup tables, or the built-in ones if none were stored."""
-        return Lookups(self.spark, join_path(self.root, "lookups"))
+        """The stored lookup tables, with the built-in ones for any that never were. A half-written one is an error."""
+        for name in (f"{table}.parquet" for table in schemas.LOOKUPS):
+            if exists(self.spark, self.path("lookups", name)) and not self.exists("lookups", name):
+                raise FileNotFoundError(f"{self.path('lookups', name)} is incomplete; supply that lookup table again")
+        folder = join_path(self.root, "lookups")
+        return Lookups(self.spark, folder if exists(self.spark, folder) else None)
+
+    def store_as_of(self, as_of: date) -> None:
+        """Keep the day on which the loaded exports were taken."""
+        write_note(self.spark, self.path("audit", "as_of"), as_of.isoformat())
+
+    def settings(self) -> Settings:
+        """The default settings, as of the stored day if there is one."""
+        as_of = read_note(self.spark, self.path("audit", "as_of"))
+        return DEFAULTS.at(date.fromisoformat(as_of)) if as_of else DEFAULTS
 
     def register_views(self) -> list[str]:
         """Make every stored table available to ``spark.sql`` under its own name, and return the names."""

@@ -16,12 +16,40 @@ STAGES = (
 )
 ASSESSMENT_STAGE = "Technical Assessment"
 
+# The days that an application may wait at each stage. For the stages named below, only Monday to Friday count.
+ALLOWED_STAGE_DAYS = {
+    "Applied": 0,
+    "Resume Screen": 5,
+    "Recruiter Screen": 7,
+    "Hiring Manager Screen": 7,
+    "Technical Assessment": 14,
+    "Technical Interview": 7,
+    "Final Panel Interview": 7,
+    "Reference Check": 5,
+    "Offer": 2,
+    "Offer Accepted": 3,
+}
+WORKING_DAY_STAGES = ("Resume Screen",)
+
 # Job levels from junior to senior.
 JOB_LEVELS = ("ic1", "ic2", "ic3", "manager", "senior_manager", "director", "vp")
 
 # Termination reasons by who ended the employment. Retirement and end of contract count as neither.
 VOLUNTARY_REASONS = ("voluntary_resignation",)
 INVOLUNTARY_REASONS = ("involuntary_performance", "involuntary_restructuring")
+EXIT_REASONS = (*VOLUNTARY_REASONS, *INVOLUNTARY_REASONS, "end_of_contract", "retirement")
+
+# The valid values of the exports' other coded columns, folded.
+EMPLOYMENT_TYPES = ("full_time", "contractor", "part_time")
+JOB_STATUSES = ("open", "filled", "cancelled", "on_hold")
+EVENT_TYPES = ("advanced", "rejected", "withdrawn")
+OFFER_STATUSES = ("extended", "accepted", "declined", "rescinded", "expired")
+DECLINE_REASONS = ("compensation", "competing_offer", "location", "role_fit", "personal_reasons", "no_response")
+EMPLOYEE_STATUSES = ("active", "terminated", "on_leave", "on_notice")
+SALARY_TYPES = ("annual", "monthly")
+CURRENCIES = ("eur", "gbp", "usd", "pln")
+GENDERS = ("m", "f", "non_binary", "prefer_not_to_say")
+PAY_CHANGE_REASONS = ("promotion", "merit_increase", "market_adjustment", "role_change")
 
 # What the HR system's city field says for remote staff, folded.
 REMOTE_CITIES = ("remote", "remote - europe", "remote-europe")

@@ -6,7 +6,7 @@ from hirelake.functions.dates import quarter_ends
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.tables import Tables
 from hirelake.vocabulary import REFERRAL_SOURCE
-from hirelake.workforce import cohorts, headcount, planning
+from hirelake.workforce import careers, cohorts, headcount, planning
 
 
 def daily_headcount(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,6 +52,23 @@ def org_hierarchy_rollup(spark: SparkSession, data_dir: str, settings: Settings
     return cohorts.reporting_lines(Tables.open(spark, data_dir, settings).raw("employees"))
 
 
+def manager_team_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each manager's span and team rating beside those of their department."""
+    tables = Tables.open(spark, data_dir, settings)
+    return careers.team_profiles(tables.employees(departments=True), tables.silver_performance)
+
+
+def pay_progression(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each employee's pay history: when each salary held, how pay grew, and where the changes do not connect."""
+    return careers.pay_history(Tables.open(spark, data_dir, settings).silver_compensation)
+
+
+def exits_after_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether low ratings are followed by an exit within ninety days, and of what kind."""
+    tables = Tables.open(spark, data_dir, settings)
+    return careers.exits_after_review(tables.silver_performance, tables.employees(departments=True), settings.as_of)
+
+
 def allocate_plan_to_departments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Combined finance departments' approved heads, split among departments by their staff."""
     tables = Tables.open(spark, data_dir, settings)

@@ -1,6 +1,7 @@
 """CSV in and out, lookups, the warehouse and scratch space."""
 
 import csv
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from hirelake.plans.bronze import export_csv, load_bronze
+from hirelake.plans.bronze import export_csv, load_bronze, profile_bronze
 from hirelake.schemas import EXPORTS, OPTIONAL_COLUMNS
 from hirelake.sources import scratch
 from hirelake.sources.exports import MissingExportError, read_csv, read_export, write_csv
@@ -94,6 +96,29 @@ def test_an_export_replaces_the_earlier_one_but_never_its_own_input(spark, odd_d
     assert exported.count() == 2
 
 
+def test_an_export_computes_its_table_once_and_counts_what_was_written(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    note = F.udf(lambda number: computed.add(1) or f'line\nbreak, "{number}"')
+    assert export_csv(spark, {"notes": spark.range(7).select("id", note("id"))}, str(tmp_path)) == {"notes": 7}
+    assert export_csv(spark, {"notes": spark.range(7).filter(note("id") > "")}, str(tmp_path)) == {"notes": 7}
+    assert computed.value == 14
+
+
+def test_the_files_of_a_folder_may_differ_in_line_ending_order_and_compression(spark, tmp_path):
+    header, folder = ",".join(PLAN), tmp_path / "headcount_plan"
+    folder.mkdir()
+    (folder / "unix [1].csv").write_bytes(f'{header}\n1,HR,,,,"a\r\nb"\n'.encode())
+    (folder / "windows 100%.csv").write_bytes(f'{header}\r\n2,nan,,,,"c\nd"\r\n3,,,,,e\r\n'.encode())
+    (folder / "backwards.csv.gz").write_bytes(gzip.compress(f"{','.join(reversed(PLAN))}\nf,,,,,4\n".encode()))
+    (folder / "empty.csv").touch()
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    load_bronze(str(tmp_path), warehouse)
+    notes = rows_of(warehouse.read("bronze", "headcount_plan"), "plan_id", "notes")
+    assert sorted(notes) == [("1", "a\r\nb"), ("2", "c\nd"), ("3", "e"), ("4", "f")]
+    profile = {column: figures for _, column, *figures in rows_of(profile_bronze(warehouse))}
+    assert (list(profile), profile["department"], profile["notes"]) == (PLAN, [4, 3, 2], [4, 0, 9])
+
+
 def test_lookups_come_from_the_folder_or_else_the_built_in_vocabulary(spark, tmp_path):
     (tmp_path / "salary_bands.csv").write_text("country,job_level,currency,band_min,band_max\nPeru,ic1,USD,10,20\n")
     lookups = Lookups(spark, str(tmp_path))
@@ -115,6 +140,8 @@ def test_reload_keeps_the_declared_schema_and_load_if_empty_keeps_rows(spark, tm
         warehouse.load_if_empty("gold", "dim_source", offered)
     with pytest.raises(ValueError, match="source_name"):
         warehouse.reload("gold", "dim_source", rows.drop("source_name"))
+    with pytest.raises(ValueError, match="source_name"):
+        warehouse.replace("gold", "dim_source", rows.drop("source_name"))
     assert rows_of(warehouse.read("gold", "dim_source")) == [(1, "Ads", "Paid")]
 
 

@@ -6,16 +6,17 @@ import pytest
 
 from hirelake import cli
 from hirelake.crosscheck import statements
-from hirelake.plans import layers
+from hirelake.plans import layers, queries
 from hirelake.plans.corrections import publish_corrections
+from hirelake.plans.forecast import FORECAST_INPUTS
 from hirelake.plans.refresh import refresh, run_log
 from hirelake.plans.reports import REPORTS, run_reports
-from hirelake.schemas import GOLD, SILVER
+from hirelake.schemas import GOLD, SILVER, layer_of
 from hirelake.settings import DEFAULTS
 from hirelake.sources.exports import MissingExportError
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
-from tests.support import assert_same_rows, records, rows_of, run_sql, write_csv_exports
+from tests.support import SALARY_BANDS, assert_same_rows, by_key, records, rows_of, run_sql, write_csv_exports
 
 
 class FailingWarehouse(Warehouse):
@@ -62,6 +63,8 @@ def test_every_run_is_logged(warehouse):
     assert "executor lost" in interrupted.error_message and interrupted.rows_gold is None
     assert interrupted.rows_silver == complete.rows_silver == sum(warehouse.count("silver", name) for name in SILVER)
     assert complete.error_message is None and interrupted.run_end <= complete.run_start < complete.run_end
+    for run in (missing, interrupted, complete):
+        assert run.duration_seconds == int(run.run_end.timestamp()) - int(run.run_start.timestamp())
 
 
 def test_a_restart_leaves_exactly_the_tables_of_one_clean_run(warehouse, odd_dir):
@@ -90,6 +93,43 @@ def test_the_forecast_writes_its_tables_and_logs_the_gap(warehouse, odd_dir, cap
     assert caplog.text.count("required_monthly_hires") == 3
 
 
+def test_a_trial_forecast_stores_its_inputs_whole(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "in_scratch", lambda spark: Warehouse(spark, tmp_path))
+    queries.headcount_forecast(spark, odd_dir)
+    for name in FORECAST_INPUTS:
+        _assert_stored_as_defined(Warehouse(spark, tmp_path), layer_of(name), [name], odd_dir)
+
+
+def test_the_review_commands_store_their_lists(warehouse, odd_dir):
+    for command in ("validate", "review"):
+        cli.main([command, warehouse.root])
+    _, expected = run_sql(statements(["dictionary_validation"])["dictionary_validation"], odd_dir)
+    assert_same_rows(rows_of(warehouse.read("review", "invalid_cells")), expected)
+    assert warehouse.read("review", "worklist").select("flag").distinct().count() == 9
+
+
+@pytest.mark.parametrize(("folder", "complaint"), [("mistyped", "does not exist"), (".", "holds none")])
+def test_a_wrong_lookup_folder_fails_before_anything_is_written(spark, csv_dir, tmp_path, folder, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(["refresh", csv_dir, str(tmp_path / "warehouse"), "--lookups", str(tmp_path / folder)])
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_warehouse_remembers_its_lookups_and_its_as_of_date(spark, csv_dir, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    cli.main(["bronze", csv_dir, warehouse.root, "--lookups", odd_dir])
+    cli.main(["refresh", csv_dir, warehouse.root, "--as-of", "2026-01-01"])
+    assert_same_rows(rows_of(warehouse.lookups().salary_bands), SALARY_BANDS)
+
+    cli.main(["forecast", warehouse.root])
+    assert "2026-01-01" in by_key(warehouse.read("forecast", "forecast_assumptions"), "value").values()
+    reports = []
+    for option in ([], ["--as-of", "2026-01-01"], ["--as-of", "2025-07-01"]):
+        cli.main(["report", warehouse.root, "--name", "attrition_by_department", *option])
+        reports.append(set(rows_of(warehouse.read("reports", "attrition_by_department"))))
+    assert reports[0] == reports[1] != reports[2]
+
+
 def test_layers_can_be_loaded_one_by_one_and_the_calendar_is_filled_once(spark, csv_dir, odd_dir, tmp_path):
     root = str(tmp_path)
     for command in (["bronze", csv_dir, root], ["silver", root], ["gold", root]):
@@ -108,7 +148,7 @@ def test_commands_that_read(spark, warehouse, tmp_path, capsys):
     cli.main(["log", warehouse.root])
     cli.main(["sql", warehouse.root, "SELECT concat(count(*), ' days') FROM dim_date"])
     printed = capsys.readouterr().out
-    assert all(expected in printed for expected in ("source_effectiveness", "SUCCESS", "1461 days"))
+    assert all(expected in printed for expected in ("source_effectiveness", "SUCCESS", "duration_seconds", "1461 days"))
 
     output = str(tmp_path / "assumptions")
     cli.main(["query", "forecast_assumptions", warehouse.root, "--target", "42", "--output", output])
