@@ -45,6 +45,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
