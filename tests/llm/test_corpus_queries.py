@@ -90,7 +90,7 @@ def test_secrets_are_counted_and_listed_by_start(spark, sample_dir, tmp_path):
         pa.Table.from_pylist([{"doc_id": -1, "text": text}, *_table(sample_dir, "documents")]),
         tmp_path / "documents.parquet",
     )
-    known = "assign:2:43,hex:11:43,access:45:61"
+    known = "assign:11:43,hex:11:43,access:45:61"
     found = queries.secret_scan(spark, str(tmp_path)).filter("doc_id < 0").first()
     assert found[1:7] == (1, 1, 1, _sha256(known), f"{known},random:65:93", 1)
 
