@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def text_or_empty(column: str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(F.col(column), F.lit(""))
+    """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def fingerprint(*columns: Column | str) -> Column:

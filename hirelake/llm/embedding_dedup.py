@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import list_array, map_values
 from hirelake.llm.columns import fingerprint
-from hirelake.llm.relational import with_offset
+from hirelake.llm.relational import with_offsets
 from hirelake.llm.steps import Save, store, working_steps
 from hirelake.llm.tiles import deal_into_tiles, map_tiles
 from hirelake.operators.graph import connected_components
@@ -112,7 +112,7 @@ def _components(points: DataFrame, settings: PassSettings, save: Save) -> DataFr
     keys = partial(_sort_keys, passes, settings.seed)
     keys = save(map_values(points, ["id", "space"], F.col("vector"), keys, "keys array<long>", slice_size=1 << 17))
     keys = keys.select("id", "space", F.posexplode("keys").alias("pass", "key"))
-    ranks = with_offset(keys, ["pass", "space", "key", "id"], F.lit(1), save)
+    ranks = with_offsets(keys, ["pass", "space", "key", "id"], save, offset=1)
     ranks = ranks.groupBy("id").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
     ranked = save(points.select("id", "space", "vector").join(ranks, "id"))
 
@@ -155,12 +155,12 @@ def _summarise(members: DataFrame, settings: PassSettings, save: Save) -> DataFr
     near_centre = _cosine("vector", "centre").between(half_angle, 2).eqNullSafe(True)
     members = save(lookup_join(members, centres, "group").withColumn("settled", near_centre).drop("centre"))
     sized = members.select("id", "group", "vector", copies, settled, (F.size("vector") * 8).alias("bytes"))
-    tiles = deal_into_tiles(sized, settings.window, save)
+    tiles = deal_into_tiles(sized, settings.window)
     counted = map_tiles(tiles, partial(_count_links, settings.min_cosine), ("id", "rows"))
     groups = members.groupBy("group").agg(
         F.min("first_id").alias("component_id"), F.sum(F.when(settled, copies)).alias("settled_rows")
     )
-    summary = lookup_join(members.drop("vector"), save(groups), "group")
+    summary = lookup_join(members.drop("vector"), groups, "group")
     summary = summary.join(counted.groupBy("id").agg(F.sum("rows").alias("rows")), "id", "left")
     other_rows = F.zeroifnull("rows") + F.when(settled, F.col("settled_rows") - copies).otherwise(0)
     return summary.select("fingerprint", "component_id", other_rows.alias("other_rows"))
@@ -191,7 +191,7 @@ def embedding_classes(
         prints = save(rows.select("row_id", "fingerprint"))
         distinct = prints.dropna().groupBy("fingerprint")
         distinct = save(distinct.agg(F.min(row_id).alias("first_id"), F.count("*").alias("copies")))
-        numbered = with_offset(distinct, ["first_id", "fingerprint"], F.lit(1), save).withColumnRenamed("offset", "id")
+        numbered = with_offsets(distinct, ["first_id", "fingerprint"], save, id=1)
         points = first_per_key(rows.dropna(subset="fingerprint"), "fingerprint", ["row_id"])
         points = points.select("fingerprint", "vector", fingerprint(label, F.size(vector)).alias("space"))
         points = save(numbered.join(points, "fingerprint"))

@@ -8,66 +8,83 @@ which makes the points a lattice and gives every source exactly its share.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hirelake.functions.measures import whole_quotient
+from hirelake.functions.text import constant_map
 from hirelake.llm.columns import text_or_empty
-from hirelake.llm.relational import with_offset
+from hirelake.llm.relational import with_offsets
 from hirelake.llm.steps import Save, store, working_steps
 from hirelake.operators.skew import lookup_join
-from hirelake.sources.constants import constant_table
 
-Source = str | None
+# From a source and its number, counted from 0 by code point with null last, to its weight.
+Weigh = Callable[[Column, Column], Column]
 
-# Every source has its own weight, so they are a matter of configuration. A column with more values is a mistake.
-MAX_SOURCES = 100_000
 
-_PLAN = """
-    source string, number int, source_size long, target double, quota long, repeats int, first_word long,
-    first_block long"""
+def named_weights(weights: Mapping[str, float]) -> Weigh:
+    """Weigh the sources by name. Any other source is not used."""
+    return lambda source, _: constant_map(weights, "double")[source]
 
 
-def repeating_weights(*weights: float) -> Callable[[Sequence[Source]], Mapping[Source, float]]:
+def repeating_weights(*weights: float) -> Weigh:
     """Weigh the sources, in their order, by the given weights over and over."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return lambda _, number: F.lit(list(weights))[number % len(weights)]
 
 
 @dataclass(frozen=True)
 class Recipe:
     """What to mix.
 
-    ``weigh`` gets the sources by code point, null last, and returns their weights. A source that it leaves out is not
-    used. The sources share ``volume`` times the corpus's words by weight. None gives more than ``max_repeats`` times
-    its own words, and what it cannot give is shared among the others.
+    The sources share ``volume`` times the corpus's words by weight, and one without a positive weight is not used.
+    None gives more than ``max_repeats`` times its own words, and what it cannot give is shared among the others.
     """
 
-    weigh: Callable[[Sequence[Source]], Mapping[Source, float]] = repeating_weights(1)
+    weigh: Weigh = repeating_weights(1)
     volume: float = 1.0
     max_repeats: int = 1
     block_words: int = 2048
     seed: int = 0
 
-    def targets(self, sizes: Mapping[Source, int]) -> dict[Source, Fraction]:
-        """The words that each source should give."""
-        given = self.weigh(list(sizes))
-        if any(weight < 0 for weight in given.values()):
-            raise ValueError("weights must not be negative")
-        weights = {source: Fraction(given[source]) for source in sizes if given.get(source)}
-        words_left, weight_left = Fraction(self.volume) * sum(sizes.values()), sum(weights.values())
-        targets = dict.fromkeys(sizes, Fraction(0))
-        for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-            targets[source] = min(words_left * weights[source] / weight_left, self.max_repeats * sizes[source])
-            words_left, weight_left = words_left - targets[source], weight_left - weights[source]
-        return targets
+    def __post_init__(self) -> None:
+        if min(self.volume, self.max_repeats, self.block_words) <= 0:
+            raise ValueError("volume, max_repeats and block_words must be positive")
+
+
+def _target(sources: DataFrame, recipe: Recipe) -> Column:
+    """The words that a source should give. Each pass shares what is left among the sources that are not yet full."""
+    weight, size = F.col("weight"), F.col("source_size")
+    most = F.when(weight > 0, size * recipe.max_repeats).otherwise(0).cast("double")
+    is_full, full_before = most == 0, None
+    while True:
+        words_left = F.sum(size) * recipe.volume - F.sum(F.when(is_full, most).otherwise(0))
+        words, weights, full = sources.agg(words_left, F.sum(F.when(~is_full, weight)), F.count_if(is_full)).first()
+        share = words * weight / weights if weights else most
+        if full == full_before:
+            return F.when(is_full, most).otherwise(share)
+        is_full, full_before = is_full | (share >= most), full
+
+
+def _rounded_up(amount: Column, unit: Column | int) -> Column:
+    return F.zeroifnull(whole_quotient(amount + unit - 1, F.lit(unit)))
+
+
+def _plan(sizes: DataFrame, recipe: Recipe, save: Save) -> DataFrame:
+    """One row per source, with its ``quota`` of words and where its words and blocks start among those of all."""
+    size, quota = F.col("source_size"), F.col("quota")
+    sources = sizes.groupBy("source_key", "key.source").agg(F.sum("size").alias("source_size"))
+    sources = with_offsets(sources, ["source_key"], save, number=1)
+    sources = save(sources.withColumn("weight", recipe.weigh(F.col("source"), F.col("number")).cast("double")))
+    sources = (
+        sources.withColumn("target", _target(sources, recipe))
+        .withColumn("quota", F.round("target").cast("long"))
+        .withColumn("repeats", _rounded_up(quota, size))
+    )
+    amounts = {"first_word": F.col("repeats") * size, "first_block": _rounded_up(quota, recipe.block_words)}
+    return with_offsets(sources, ["number"], save, **amounts)
 
 
 def golden_stride(slots: int) -> int:
@@ -84,17 +101,17 @@ def golden_stride(slots: int) -> int:
     return min(steps, key=lambda step: (terms(slots, step), abs(step - golden)))
 
 
-def _slots(like: DataFrame, block_ends: Sequence[int], save: Save) -> DataFrame:
-    """Each ``slot`` with its ``block``. Blocks are numbered through all sources, whose shares end at ``block_ends``."""
-    ends, total = np.array(block_ends), max(block_ends, default=0)
-
-    @F.arrow_udf("long")
-    def source_at(points: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(ends, points, side="right"))
+def _slots(pieces: DataFrame, save: Save) -> DataFrame:
+    """Each ``slot`` with the ``block`` that it receives.
 
+    Blocks are numbered through all sources, so they are the cumulative weights in whole units: a point falls to the
+    source of the block with its number.
+    """
+    shares = pieces.filter(F.col("place") == 0).select(F.col("block").alias("point"), "number")
+    total = shares.count()
     point = F.pmod(F.col("slot").cast("decimal(19, 0)") * golden_stride(max(total, 1)), F.lit(total)).cast("long")
-    slots = like.sparkSession.range(total).toDF("slot").withColumn("number", source_at(point))
-    return with_offset(slots, ["number", "slot"], F.lit(1), save).select("slot", F.col("offset").alias("block"))
+    slots = pieces.sparkSession.range(total).toDF("slot").withColumn("point", point).join(shares, "point")
+    return with_offsets(slots, ["number", "slot"], save, block=1).select("slot", "block")
 
 
 def _pieces(sized: DataFrame, recipe: Recipe, save: Save) -> DataFrame:
@@ -110,7 +127,7 @@ def _pieces(sized: DataFrame, recipe: Recipe, save: Save) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("repeat"),
     )
     shuffled = copies.withColumn("draw", F.xxhash64("key.id", "repeat", F.lit(recipe.seed)))
-    laid_out = with_offset(shuffled, ["number", "repeat", "draw", "key"], size, save)
+    laid_out = with_offsets(shuffled, ["number", "repeat", "draw", "key"], save, offset=size)
     laid_out = laid_out.withColumn("start", F.col("offset") - F.col("first_word")).filter(start < F.col("quota"))
     end, width = F.least(start + size, "quota"), F.lit(recipe.block_words)
     blocks = F.sequence(whole_quotient(start, width), whole_quotient(end - 1, width))
@@ -118,6 +135,7 @@ def _pieces(sized: DataFrame, recipe: Recipe, save: Save) -> DataFrame:
     return laid_out.withColumn("block", F.explode(blocks)).select(
         (block + F.col("first_block")).alias("block"),
         (first - block * width).alias("place"),
+        "number",
         "key",
         "repeat",
         (first - start).alias("first_word"),
@@ -173,27 +191,15 @@ def mix_sources(
     A document's size is its number of words between ASCII white space. Null and blank texts have size 0 and are never
     taken. Texts may be of any length, and one longer than a block runs on in its source's next slot. Null is a source
     like any other. Rows with the same id, null included, and the same source are one document: their sizes add up and
-    they are taken together. Other columns play no part. More than ``MAX_SOURCES`` sources raise an error.
+    they are taken together. Other columns play no part.
     """
     key = F.struct(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source")).alias("key")
     words = F.regexp_count(text_or_empty(text_column), F.lit(r"[^\x20\x09-\x0D]+"))
-    sizes = store(docs.groupBy(key).agg(F.sum(words).alias("size")), "document-sizes")
-    totals = sizes.groupBy("key.source").sum("size").orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"{source_column} has more than {MAX_SOURCES} values")
-
-    source_sizes = dict(totals)
-    targets = recipe.targets(source_sizes)
-    quotas = [round(target) for target in targets.values()]
-    block_ends = list(accumulate(-(-quota // recipe.block_words) for quota in quotas))
-    plan, first_word = [], 0
-    for number, ((source, size), quota, first_block) in enumerate(zip(totals, quotas, [0, *block_ends])):
-        repeats = -(-quota // size) if size else 0
-        plan.append((source, number, size, float(targets[source]), quota, repeats, first_word, first_block))
-        first_word += repeats * size
-    plan = F.broadcast(constant_table(docs.sparkSession, plan, StructType.fromDDL(_PLAN)))
-    sized = sizes.join(plan, F.col("key.source").eqNullSafe(F.col("source")))
-
+    # Never null, and sorts as the sources do with null last.
+    source_key = F.coalesce(F.concat(F.lit("named "), "key.source"), F.lit("unnamed"))
+    sizes = docs.groupBy(key).agg(F.sum(words).alias("size")).withColumn("source_key", source_key)
+    sizes = store(sizes, "document-sizes")
     with working_steps(docs.sparkSession, "mix") as save:
-        pieces = store(_pieces(sized, recipe, save).join(_slots(docs, block_ends, save), "block"), "mix-schedule")
-    return Mix(docs, key, id_column, sized, pieces)
+        sized = lookup_join(sizes, store(_plan(sizes, recipe, save), "mix-plan"), "source_key", "inner")
+        pieces = save(_pieces(sized, recipe, save))
+        return Mix(docs, key, id_column, sized, store(pieces.join(_slots(pieces, save), "block"), "mix-schedule"))

@@ -1,13 +1,12 @@
 """Joins, running totals and samples for tables whose rows are too many or too wide to move without need."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
+from operator import add
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hirelake.llm.steps import Save
 from hirelake.sources.constants import constant_table
@@ -34,7 +33,10 @@ def _screen(rows: DataFrame, stored: DataFrame, on: str) -> tuple[DataFrame, Dat
 
 
 def matching(rows: DataFrame, stored: DataFrame, on: str) -> DataFrame:
-    """Inner join to a stored table that matches few of the rows. Most others are discarded before the shuffle."""
+    """Inner join to a stored table that matches few of the rows. Most others are discarded before the shuffle.
+
+    Both sides come straight from their shuffles, which is the form in which adaptive execution splits a hot key.
+    """
     return _screen(rows, stored, on)[0].join(stored, on)
 
 
@@ -49,28 +51,24 @@ def without_named(docs: DataFrame, name: Column, stored: DataFrame) -> DataFrame
     return excluding(docs.select(name.alias("name"), F.struct("*").alias("row")), stored, "name").select("row.*")
 
 
-def with_offset(rows: DataFrame, order: Sequence[str], amount: Column, save: Save) -> DataFrame:
-    """Add ``offset``, the sum of ``amount`` over all rows that come earlier in the order.
+def with_offsets(rows: DataFrame, order: Sequence[str], save: Save, **amounts: Column | int) -> DataFrame:
+    """Add a column for each named amount, with its sum over all rows that come earlier in the order.
 
     Ranges of the order are summed in parallel, so a value that fills a third of the first column is no bottleneck.
-    Only one total per partition is collected.
+    Only one row of totals per range is collected.
     """
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            amounts = batch["_amount"].to_numpy()
-            yield batch.append_column("offset", pa.array(total + amounts.cumsum() - amounts))
-            total += amounts.sum()
-
-    ranges = rows.withColumn("_amount", amount.cast("long")).repartitionByRange(*order).sortWithinPartitions(*order)
-    summed = ranges.mapInArrow(sum_up, StructType([*ranges.schema, StructField("offset", LongType())]))
-    summed = save(summed.withColumn("_range", F.spark_partition_id()))
-    totals = dict(sorted(summed.groupBy("_range").sum("_amount").collect()))
-    starts = zip(totals, accumulate(totals.values(), initial=0))
-    starts = constant_table(rows.sparkSession, starts, StructType.fromDDL("_range int, _start long"))
-    placed = summed.join(F.broadcast(starts), "_range")
-    return placed.select(*rows.columns, (F.col("offset") + F.col("_start")).alias("offset"))
+    ranges = save(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = {name: F.sum(F.lit(amount)) for name, amount in amounts.items()}
+    starts, so_far = [], [0] * len(sums)
+    for number, *totals in sorted(ranges.groupBy("_range").agg(*sums.values()).collect()):
+        starts.append((number, *so_far))
+        so_far = list(map(add, so_far, totals))
+
+    schema = StructType.fromDDL(", ".join(["_range int", *(f"{name} long" for name in sums)]))
+    placed = ranges.join(F.broadcast(constant_table(rows.sparkSession, starts, schema)), "_range")
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ((F.col(name) + F.zeroifnull(total.over(earlier))).alias(name) for name, total in sums.items())
+    return placed.repartitionById(len(starts) or 1, "_range").select(*rows.columns, *offsets)
 
 
 def bounded_sample(rows: DataFrame, limit: int, *keys: Column | str) -> DataFrame:

@@ -33,8 +33,8 @@ def test_a_screen_never_changes_a_join(spark, monkeypatch, screen_words):
 def test_offsets_run_on_across_partitions(spark, save):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 7) AS kind")
     order = sorted(range(30_000), key=lambda n: (n % 7 if n % 3 else 0, n))
-    offsets = by_key(relational.with_offset(rows, ["kind", "id"], F.col("id"), save), "offset")
-    assert offsets == dict(zip(order, accumulate(order, initial=0)))
+    offsets = by_key(relational.with_offsets(rows, ["kind", "id"], save, rank=1, total=F.col("id")), "rank", "total")
+    assert offsets == dict(zip(order, enumerate(accumulate(order, initial=0))))
 
 
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
@@ -45,10 +45,10 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     assert relational.bounded_sample(spark.range(200), 200, "id").count() == 200
 
 
-def test_tiles_are_small_and_bring_together_each_pair_that_is_not_settled(spark, save):
+def test_tiles_are_small_and_bring_together_each_pair_that_is_not_settled(spark):
     members = spark.range(330).selectExpr("id", "id div 300 AS group", "id % 10 > 0 AS settled", "100 AS bytes")
     tiles = defaultdict(list)
-    for member in deal_into_tiles(members, 12, save).collect():
+    for member in deal_into_tiles(members, 12).collect():
         tiles[member.group, member.low, member.high].append(member)
     met = Counter(
         (one.id, other.id)

@@ -3,11 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import cycle
 
 import pytest
 
-from hirelake.llm import mixing
-from hirelake.llm.mixing import Recipe, golden_stride, mix_sources, repeating_weights
+from hirelake.llm.mixing import Recipe, golden_stride, mix_sources, named_weights, repeating_weights
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, rows_of
 
@@ -15,12 +15,26 @@ SOURCED = "doc_id long, text string, source string"
 RECIPE = Recipe(repeating_weights(3, 1, 2), volume=1.5, max_repeats=2, block_words=16)
 
 
-def test_what_a_capped_source_cannot_give_is_shared_by_weight():
-    # Of 1500 words, a and then c reach twice their size. b and d share the other 1080 as 1 to 3.
-    assert RECIPE.targets({"a": 10, "b": 290, "c": 200, "d": 500}) == {"a": 20, "b": 270, "c": 400, "d": 810}
-    assert Recipe(lambda _: {"a": 1}, volume=5).targets({"a": 10, "b": 10}) == {"a": 10, "b": 0}
-    with pytest.raises(ValueError, match="negative"):
-        Recipe(repeating_weights(-1)).targets({"a": 1})
+def _targets(sizes: dict) -> dict:
+    """The recipe's targets, by handing the excess on until none is left."""
+    weights, targets, excess = dict(zip(sizes, cycle([3, 1, 2]))), dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values())
+    while excess > 1e-9:
+        open_weights = {source: weights[source] for source in sizes if targets[source] < 2 * sizes[source]}
+        for source, weight in open_weights.items():
+            targets[source] = min(targets[source] + excess * weight / sum(open_weights.values()), 2 * sizes[source])
+        excess = 1.5 * sum(sizes.values()) - sum(targets.values())
+    return targets
+
+
+@pytest.mark.parametrize(
+    ("recipe", "targets"),
+    [(RECIPE, [20, 270, 400, 810]), (Recipe(named_weights({"a": 1, "b": 0.5, "c": -1})), [10, 290, 0, 0])],
+    ids=["a and then c are full, b and d share 1080", "all that are used are full"],
+)
+def test_what_a_full_source_cannot_give_is_shared_by_weight(spark, recipe, targets):
+    rows = [(doc, "w " * size, source) for doc, (source, size) in enumerate(zip("abcd", (10, 290, 200, 500)))]
+    usage = mix_sources(documents(spark, rows, SOURCED), recipe).usage()
+    assert rows_of(usage.orderBy("source"), "target", "taken") == list(zip(targets, targets))
 
 
 @pytest.mark.parametrize("slots", [1, 2, 3, 144, 1000, 30_030])
@@ -47,10 +61,10 @@ def test_every_source_gives_its_target_and_no_document_too_much(mix):
     for row in usage:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
-    targets = RECIPE.targets({source: sizes[source] for source in ["B", "a", "é", "🙂", None]})
-    assert len(usage) == 400 and taken == {source: round(target) for source, target in targets.items()}
+    targets = _targets({source: sizes[source] for source in ["B", "a", "é", "🙂", None]})
+    assert len(usage) == 400 and taken == pytest.approx(targets, abs=0.5)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], float(targets[row.source]))
+        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert row.target // row.source_size * row.size <= row.taken <= 2 * row.size
 
 
@@ -87,9 +101,14 @@ def test_odd_rows(spark):
     assert Counter(row.doc_id for row in mix.documents().collect()) == {3: 4, None: 2, 4: 2}
 
 
-def test_an_empty_table_and_too_many_sources(spark, docs, monkeypatch):
+def test_every_document_may_be_a_source_of_its_own(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'a b c d' AS text", "format_string('%06d', id) AS source")
+    usage = mix_sources(docs, RECIPE).usage().selectExpr("doc_id % 3", "taken")
+    assert sorted(rows_of(usage.distinct())) == [(0, 8), (1, 3), (2, 7)]
+
+
+def test_an_empty_table_and_bad_settings(spark):
     empty = mix_sources(documents(spark, [], SOURCED), RECIPE)
     assert empty.usage().collect() == empty.schedule().collect() == empty.documents().collect() == []
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 4)
-    with pytest.raises(ValueError, match="more than 4"):
-        mix_sources(docs, RECIPE)
+    with pytest.raises(ValueError, match="positive"):
+        Recipe(volume=0)
