@@ -98,6 +98,11 @@ class ShingleSimilarity:
         """The most shingles in which the packed set can differ from one that it links with."""
         return self._differences(len(content) // 8)
 
+    def pieces(self, content: bytes) -> tuple[np.ndarray, int]:
+        """The shingles of a packed set, and the most of them that a set that it links with can lack."""
+        shingles = self.features(content)
+        return shingles, len(shingles) * (100 - self.percent) // 100
+
     def linked(self, one: bytes, other: bytes) -> bool:
         """The exact test, on two packed sets."""
         both = np.sort(self.features(one + other), kind="stable")
@@ -137,7 +142,7 @@ def jaccard_classes(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_rows: int = 1024,
+    block_rows: int = 512,
 ) -> DataFrame:
     """For each row its id, ``n_shingles`` and ``component_id``, the lowest id that links lead to, its own included.
 
@@ -156,7 +161,7 @@ def drop_near_copies(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_rows: int = 1024,
+    block_rows: int = 512,
 ) -> DataFrame:
     """The document with the lowest id of each class of ``jaccard_classes``, with all its columns.
 

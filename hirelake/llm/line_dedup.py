@@ -20,6 +20,8 @@ from hirelake.llm.linking import later_members
 from hirelake.llm.relational import matching
 from hirelake.llm.steps import store, working_steps
 
+_PIECE_CHARACTERS = 5
+
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of characters turn one text into the other.
@@ -49,6 +51,14 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return True
 
 
+def _substring_hashes(text: str, size: int) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(max(len(codes) - size + 1, 0), np.uint64)
+    for place in range(size):
+        hashes = hashes * np.uint64(0x110001) + codes[place : place + len(hashes)]
+    return scramble(hashes)
+
+
 @dataclass(frozen=True)
 class EditSimilarity:
     """Two lines link within one edit per ``chars_per_edit`` characters of the shorter, and ``max_edits`` at most."""
@@ -69,13 +79,17 @@ class EditSimilarity:
 
     def features(self, content: str) -> np.ndarray:
         """The line's pairs of adjacent characters."""
-        codes = np.frombuffer(content.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        return scramble(codes[:-1] << 32 | codes[1:])
+        return _substring_hashes(content, 2)
 
     def tolerance(self, content: str) -> int:
         """An edit removes two such pairs at most and adds two."""
         return 4 * self._edits(len(content))
 
+    def pieces(self, content: str) -> tuple[np.ndarray, int]:
+        """The line's short substrings, none longer than a segment, and the most of them that its edits can spoil."""
+        size = min(_PIECE_CHARACTERS, self.chars_per_edit // 2)
+        return np.unique(_substring_hashes(content, size)), size * self._edits(len(content))
+
     def _probes(self, line: Column, length: Column, band: Column, edits: int) -> Column:
         """Index keys in a band that allows ``edits``. Those without a shift in a line's own band are its segments.
 
@@ -111,7 +125,7 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     lines = docs.select(document_name(id_column, text_column).alias("_doc"), text_column).select("_doc", split)
     name = F.struct(F.col("_doc").alias("doc"), "line").alias("name")
     return lines.filter(F.col("content").rlike("[^ \t\r]")).select(
-        name, F.btrim("content", F.lit(" \t\r")).alias("content")
+        name, F.btrim(F.make_valid_utf8("content"), F.lit(" \t\r")).alias("content")
     )
 
 
@@ -121,7 +135,7 @@ def drop_repeated_lines(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_rows: int = 1024,
+    block_rows: int = 512,
 ) -> DataFrame:
     """The documents with only the first line of each class of equal or similar lines left in their texts.
 

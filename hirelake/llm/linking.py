@@ -6,8 +6,9 @@ Signatures are such that two items that link share one. The items with one signa
 2. A bucket's lowest item is its *pivot*, and all buckets with one pivot merge into one group. Near copies that share
    hundreds of signatures thus meet in a few groups, and only items in some group have their content fetched.
 3. Tasks compare the members of a group and report just enough links to connect them. A crowded group is cut into
-   blocks that each get the pivot.
-4. In a crowded group, the members still outside its largest class then meet everyone else, in tiles.
+   small blocks that each get the pivot, which is all that a crowd of near copies needs.
+4. Other crowds share only a template or a passage. Their members are grouped anew by their rarest pieces, which
+   parts them. In what remains, the members outside a group's largest class meet everyone else, in tiles.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,9 +18,10 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.llm.batches import list_array, map_values
 from hirelake.llm.relational import excluding, matching
 from hirelake.llm.steps import Save
 from hirelake.llm.tiles import blocks_needed, deal_into_tiles, map_tiles
@@ -29,6 +31,9 @@ from hirelake.operators.skew import lookup_join
 # Up to this many members, testing each pair is cheaper than sketching them.
 _FEW_MEMBERS = 4
 
+# Blocks that only serve to meet the pivot are this many times smaller than others, which makes them cheaper.
+_PIVOT_BLOCKS_PER_BLOCK = 8
+
 
 class Similarity(Protocol):
     """How the contents of two items are compared."""
@@ -42,6 +47,9 @@ class Similarity(Protocol):
     def tolerance(self, content) -> int:
         """The most features in which the content can differ from one that it links with."""
 
+    def pieces(self, content) -> tuple[np.ndarray, int]:
+        """Distinct hashes of which any content that it links with shares some, and the most that such a one lacks."""
+
 
 def _parity_sketches(contents: list, similarity: Similarity, tolerance: int) -> np.ndarray:
     """A row of bits per content. Two rows differ in no more bits than their contents differ in features."""
@@ -80,9 +88,8 @@ def _copies(items: DataFrame, save: Save) -> DataFrame:
     return save(copies.filter(F.col("id") != F.col("original")).select("id", "original"))
 
 
-def _groups(originals: DataFrame, save: Save) -> DataFrame:
-    """Each item's ``id`` with every ``group`` that it belongs to, named by its pivot."""
-    entries = originals.select("id", F.explode("signatures").alias("bucket"))
+def _groups(entries: DataFrame, save: Save) -> DataFrame:
+    """From each item's ``id`` with every ``bucket`` of it, that id with every ``group`` of it, named by the pivot."""
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("entries"))
     shared = save(buckets.filter(F.col("entries") > 1).drop("entries"))
     return save(matching(entries, shared, "bucket").select("id", "group").distinct())
@@ -94,36 +101,64 @@ def _link(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> Data
     return map_tiles(filled, partial(_connect, similarity), ("one", "other"))
 
 
-def _blocks_with_pivot(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One tile for each block of a group, with the pivot in all of them."""
-    member, blocks = F.col("id"), F.col("blocks")
+def _blocks_with_pivot(members: DataFrame) -> DataFrame:
+    """One tile for each small block of a crowded group, with the pivot in all of them, and one for any other group."""
+    member, blocks = F.col("id"), F.when(F.col("blocks") > 1, F.col("blocks") * _PIVOT_BLOCKS_PER_BLOCK).otherwise(1)
     own = F.array(F.pmod(F.xxhash64(member, "group"), blocks))
     block = F.explode(F.when(member == F.col("group"), F.sequence(F.lit(0), blocks - 1)).otherwise(own))
-    dealt = lookup_join(members, sizes, "group", "inner").select("id", "group", block.alias("block"))
+    dealt = members.select("id", "group", block.alias("block"))
     return dealt.withColumns({"class": member, "low": F.col("block"), "high": F.col("block")})
 
 
-def _settle_largest_classes(members: DataFrame, classes: DataFrame, save: Save) -> DataFrame:
-    """The members with their ``class`` so far, ``settled`` if that is the largest in their group."""
-    known = save(members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")))
-    largest = known.groupBy("group", "class").count().groupBy("group").agg(F.max_by("class", "count").alias("largest"))
-    marked = lookup_join(known, save(largest), "group")
-    return save(marked.withColumn("settled", F.col("class") == F.col("largest")).drop("largest"))
+def _with_class(members: DataFrame, classes: DataFrame) -> DataFrame:
+    return members.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+
+
+def _in_mixed_crowds(members: DataFrame, classes: DataFrame, save: Save) -> DataFrame:
+    """The ``id`` of each member of a crowded group that is not yet known to be one class."""
+    crowds = save(_with_class(members.filter(F.col("blocks") > 1), classes))
+    mixed = crowds.groupBy("group").agg((F.min("class") < F.max("class")).alias("is_mixed")).filter("is_mixed")
+    return save(lookup_join(crowds, mixed, "group", "left_semi").select("id").distinct())
+
+
+def _rarest_pieces(contents: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """Each ``id`` with a ``bucket`` for each of its rarest pieces, one more of them than a partner can lack.
+
+    The rarest piece that two linked items share is thus a bucket of both (Chaudhuri, Ganti and Kaushik, 2006).
+    """
+
+    def cut(values: pa.Array) -> tuple:
+        pieces, lacking = zip(*map(similarity.pieces, values.to_pylist()))
+        return list_array([hashes.view(np.int64) for hashes in pieces]), lacking
+
+    cuts = save(map_values(contents, ["id"], F.col("content"), cut, "pieces array<long>, lacking long"))
+    pieces = cuts.select("id", "lacking", F.explode("pieces").alias("bucket"))
+    counted = lookup_join(pieces, pieces.groupBy("bucket").count(), "bucket", "inner")
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "bucket"))
+    rarest = counted.withColumn("rarity", rarity).filter(F.col("rarity") <= F.col("lacking") + 1)
+    return save(rarest.filter(F.col("count") > 1).select("id", "bucket"))
+
+
+def _settle_largest_classes(members: DataFrame, save: Save) -> DataFrame:
+    """Mark the stored members as ``settled`` if their ``class`` is the largest in their group."""
+    sizes = members.groupBy("group", "class").count().groupBy("group")
+    marked = lookup_join(members, sizes.agg(F.max(F.struct("count", "class")).alias("largest")), "group")
+    return save(marked.withColumn("settled", F.col("class") == F.col("largest.class")).drop("largest"))
 
 
 def _classes(groups: DataFrame, contents: DataFrame, similarity: Similarity, block_rows: int, save: Save) -> DataFrame:
-    """Each linked ``id`` with the lowest id of its ``class``, which is itself not listed."""
-    members = save(groups.join(contents.select("id", "bytes"), "id"))
-    sizes = save(members.groupBy("group").agg(blocks_needed(block_rows).alias("blocks")))
-    classes = connected_components(save(_link(_blocks_with_pivot(members, sizes), contents, similarity)))
-    crowded = sizes.filter(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        crowds = lookup_join(members, crowded, "group", "left_semi")
-        tiles = deal_into_tiles(_settle_largest_classes(crowds, classes.toDF("id", "class"), save), block_rows, save)
-        further_links = save(_link(tiles, contents, similarity))
-        if not further_links.isEmpty():
-            classes = connected_components(further_links.union(classes))
-    return classes.toDF("id", "class")
+    """Each linked id with the lowest id of its class, which is itself not listed."""
+    sizes = contents.select("id", "bytes")
+    blocks = save(groups.join(sizes, "id").groupBy("group").agg(blocks_needed(block_rows).alias("blocks")))
+    members = lookup_join(groups, blocks, "group", "inner")
+    classes = connected_components(_link(_blocks_with_pivot(members), contents, similarity))
+    if blocks.filter(F.col("blocks") > 1).isEmpty() or (doubtful := _in_mixed_crowds(members, classes, save)).isEmpty():
+        return classes
+
+    groups = _groups(_rarest_pieces(matching(contents, doubtful, "id"), similarity, save), save)
+    members = _settle_largest_classes(save(_with_class(groups.join(sizes, "id"), classes)), save)
+    further_links = save(_link(deal_into_tiles(members, block_rows), contents, similarity))
+    return classes if further_links.isEmpty() else connected_components(further_links.union(classes))
 
 
 def later_members(
@@ -141,15 +176,16 @@ def later_members(
     what a task holds at once and has no effect on the result.
     """
     names, copies = items.select("id", "name"), _copies(items, save)
-    groups = _groups(excluding(items.select("id", "signatures"), copies, "id"), save)
+    originals = excluding(items.select("id", "signatures"), copies, "id")
+    groups = _groups(originals.select("id", F.explode("signatures").alias("bucket")), save)
     fetched = contents(save(names.join(groups, "id", "left_semi")))
     fetched = save(fetched.withColumn("bytes", F.octet_length("content")))
-    classes = _classes(groups, fetched, similarity, block_rows, save)
+    classes = _classes(groups, fetched, similarity, block_rows, save).toDF("id", "class")
 
     of_copies = lookup_join(copies, classes.withColumnRenamed("id", "original"), "original")
     followers = classes.union(of_copies.select("id", F.coalesce("class", "original")))
     everyone = followers.union(followers.select("class").distinct().select("class", "class"))
     named = save(names.join(everyone, "id"))
-    firsts = save(named.groupBy("class").agg(F.min("name").alias("first")))
+    firsts = named.groupBy("class").agg(F.min("name").alias("first"))
     later = lookup_join(named, firsts, "class", "inner").filter(F.col("name") != F.col("first"))
     return later.select("name", "first").distinct()

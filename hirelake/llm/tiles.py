@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.steps import Save, shuffle_partitions
+from hirelake.llm.steps import shuffle_partitions
 from hirelake.operators.skew import lookup_join
 
 TILE = ("group", "low", "high")
@@ -27,7 +27,7 @@ def blocks_needed(block_rows: int, counted: Column | None = None) -> Column:
     return F.ceil(F.greatest(F.count(size) / block_rows, F.sum(size) / _BLOCK_BYTES))
 
 
-def deal_into_tiles(members: DataFrame, block_rows: int, save: Save) -> DataFrame:
+def deal_into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Copy stored members into tiles, so that two of a ``group`` meet exactly once unless both are ``settled``.
 
     Members also have an ``id`` and a size in ``bytes``. Each gets its own ``block``, and ``low`` and ``high``, the
@@ -38,7 +38,7 @@ def deal_into_tiles(members: DataFrame, block_rows: int, save: Save) -> DataFram
         blocks_needed(block_rows, ~settled).alias("unsettled_blocks"),
         blocks_needed(block_rows, settled).alias("settled_blocks"),
     )
-    dealt = lookup_join(members, save(counts.filter(unsettled_blocks > 0)), "group", "inner")
+    dealt = lookup_join(members, counts.filter(unsettled_blocks > 0), "group", "inner")
     own = F.when(settled, unsettled_blocks + F.pmod(F.xxhash64("id"), "settled_blocks"))
     own = own.otherwise(F.pmod(F.xxhash64("id"), unsettled_blocks))
     partners = F.when(settled, unsettled_blocks).otherwise(unsettled_blocks + F.col("settled_blocks"))

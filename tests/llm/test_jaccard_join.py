@@ -48,6 +48,15 @@ def test_classes_equal_those_of_comparing_all_pairs(request, session, words, per
     assert len(seeds) < len(set(lowest.values())) < len(set(texts.values()))
 
 
+def test_a_crowd_that_shares_only_a_passage_is_parted_and_not_compared(spark, tiled_members):
+    passage = " ".join(f"shared{number}" for number in range(75))
+    texts = [" ".join([passage, *(f"own{doc}-{number}" for number in range(25))]) for doc in range(3000)]
+    texts += [f"{text} more" for text in texts[:50]]
+    classes = by_key(jaccard_classes(documents(spark, enumerate(texts))), "component_id")
+    assert classes == {doc: doc % 3000 for doc in range(3050)}
+    assert tiled_members == [0]
+
+
 def test_odd_rows(spark):
     words = [f"w{number}" for number in range(60_000)]
     cases = [

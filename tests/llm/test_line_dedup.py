@@ -61,6 +61,13 @@ def test_only_the_first_line_of_each_class_stays(either_spark):
     assert len(cleaned) == 60 and 20 < len(set(first.values())) < len(set(lines.values()))
 
 
+def test_a_crowd_that_shares_only_a_template_is_parted_and_not_compared(spark, tiled_members):
+    line = "concat('This line follows a template, ', md5(string(id % 5000)), IF(id < 5000, '', '!'))"
+    cleaned = drop_repeated_lines(spark.range(5050).selectExpr("id AS doc_id", f"{line} AS text")).filter("text = ''")
+    assert by_key(cleaned, "removed_lines") == {doc + 5000: [(0, doc, 0)] for doc in range(50)}
+    assert tiled_members == [0]
+
+
 def test_odd_rows(spark):
     long_line = " ".join(map(str, range(40_000)))
     cases = [
