@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
+import hirelake
 from hirelake.schemas import EXPORTS
 from hirelake.vocabulary import STAGES
 
@@ -71,7 +72,7 @@ def _with_inputs(name: str, definitions: dict[str, str]) -> list[str]:
 
 def statements(names: Iterable[str], extra_folder: Path | None = None) -> dict[str, str]:
     """One self-contained statement over the exports and lookups for each of the names that has a definition."""
-    definitions = _definitions([Path(__file__).parent, *([extra_folder] if extra_folder else [])])
+    definitions = _definitions([Path(hirelake.__file__).parent, *([extra_folder] if extra_folder else [])])
 
     def statement(name: str) -> str:
         tables = (f"{table} AS MATERIALIZED (\n{definitions[table]})" for table in _with_inputs(name, definitions))

@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from hirelake.catalog import QUERIES
-from hirelake.crosscheck import statements
 from hirelake.plans.refresh import refresh
 from hirelake.settings import DEFAULTS
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import Warehouse
+from tests.definitions import statements
 from tests.support import assert_same_rows, run_sql, write_csv_exports
 
 DEFINITIONS = statements(QUERIES)

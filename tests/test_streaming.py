@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hirelake import cli
-from hirelake.crosscheck import statements
 from hirelake.gold.facts import build_stage_facts
 from hirelake.plans.layers import load_gold, load_silver
 from hirelake.silver.recruiting import clean_stage_events
@@ -20,6 +19,7 @@ from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import ingest, stage_durations, status, weekly_flow
 from hirelake.streaming.inbox import EventInbox
 from hirelake.tables import Tables
+from tests.definitions import statements
 from tests.support import assert_same_rows, by_key, records, rows_of, run_sql, table_of
 
 

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from hirelake import cli
-from hirelake.crosscheck import statements
 from hirelake.plans import layers, queries
 from hirelake.plans.corrections import publish_corrections
 from hirelake.plans.forecast import FORECAST_INPUTS
@@ -16,6 +15,7 @@ from hirelake.settings import DEFAULTS
 from hirelake.sources.exports import MissingExportError
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
+from tests.definitions import statements
 from tests.support import SALARY_BANDS, assert_same_rows, by_key, records, rows_of, run_sql, write_csv_exports
 
 
