@@ -7,8 +7,8 @@ Signatures are such that two items that link share one. The items with one signa
    hundreds of signatures thus meet in a few groups, and only items in some group have their content fetched.
 3. Tasks compare the members of a group and report just enough links to connect them. A crowded group is cut into
    small blocks that each get the pivot, which is all that a crowd of near copies needs.
-4. Other crowds share only a template or a passage. Their members are grouped anew by their rarest pieces, which
-   parts them. In what remains, the members outside a group's largest class meet everyone else, in tiles.
+4. The members that are still outside a crowd's largest class then meet everyone else, in tiles. If they are very
+   many, the crowd shares only a template or a passage, and is first parted by its members' rarest pieces.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,6 +34,9 @@ _FEW_MEMBERS = 4
 # Blocks that only serve to meet the pivot are this many times smaller than others, which makes them cheaper.
 _PIVOT_BLOCKS_PER_BLOCK = 8
 
+# Tiles copy a crowd once per block of its unsettled members. Parting it costs about as much as this many copies.
+_MAX_UNSETTLED_BLOCKS = 8
+
 
 class Similarity(Protocol):
     """How the contents of two items are compared."""
@@ -110,15 +113,12 @@ def _blocks_with_pivot(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"class": member, "low": F.col("block"), "high": F.col("block")})
 
 
-def _with_class(members: DataFrame, classes: DataFrame) -> DataFrame:
-    return members.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
-
-
-def _in_mixed_crowds(members: DataFrame, classes: DataFrame, save: Save) -> DataFrame:
-    """The ``id`` of each member of a crowded group that is not yet known to be one class."""
-    crowds = save(_with_class(members.filter(F.col("blocks") > 1), classes))
-    mixed = crowds.groupBy("group").agg((F.min("class") < F.max("class")).alias("is_mixed")).filter("is_mixed")
-    return save(lookup_join(crowds, mixed, "group", "left_semi").select("id").distinct())
+def _settle_largest_classes(members: DataFrame, classes: DataFrame, save: Save) -> DataFrame:
+    """The members with their ``class`` so far, ``settled`` if that is the largest in their group."""
+    known = save(members.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id")))
+    sizes = known.groupBy("group", "class").count().groupBy("group")
+    marked = lookup_join(known, save(sizes.agg(F.max_by("class", "count").alias("largest"))), "group")
+    return save(marked.select("id", "group", "bytes", "class", (F.col("class") == F.col("largest")).alias("settled")))
 
 
 def _rarest_pieces(contents: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
@@ -139,25 +139,27 @@ def _rarest_pieces(contents: DataFrame, similarity: Similarity, save: Save) -> D
     return save(rarest.filter(F.col("count") > 1).select("id", "bucket"))
 
 
-def _settle_largest_classes(members: DataFrame, save: Save) -> DataFrame:
-    """Mark the stored members as ``settled`` if their ``class`` is the largest in their group."""
-    sizes = members.groupBy("group", "class").count().groupBy("group")
-    marked = lookup_join(members, sizes.agg(F.max(F.struct("count", "class")).alias("largest")), "group")
-    return save(marked.withColumn("settled", F.col("class") == F.col("largest.class")).drop("largest"))
-
-
 def _classes(groups: DataFrame, contents: DataFrame, similarity: Similarity, block_rows: int, save: Save) -> DataFrame:
     """Each linked id with the lowest id of its class, which is itself not listed."""
-    sizes = contents.select("id", "bytes")
+    sizes, is_crowded = contents.select("id", "bytes"), F.col("blocks") > 1
     blocks = save(groups.join(sizes, "id").groupBy("group").agg(blocks_needed(block_rows).alias("blocks")))
     members = lookup_join(groups, blocks, "group", "inner")
     classes = connected_components(_link(_blocks_with_pivot(members), contents, similarity))
-    if blocks.filter(F.col("blocks") > 1).isEmpty() or (doubtful := _in_mixed_crowds(members, classes, save)).isEmpty():
+    if blocks.filter(is_crowded).isEmpty():
         return classes
 
-    groups = _groups(_rarest_pieces(matching(contents, doubtful, "id"), similarity, save), save)
-    members = _settle_largest_classes(save(_with_class(groups.join(sizes, "id"), classes)), save)
-    further_links = save(_link(deal_into_tiles(members, block_rows), contents, similarity))
+    crowds = _settle_largest_classes(members.filter(is_crowded).join(sizes, "id"), classes, save)
+    unsettled = crowds.filter(~F.col("settled"))
+    if unsettled.isEmpty():
+        return classes
+    mixed = unsettled.groupBy("group").agg(blocks_needed(block_rows).alias("blocks"))
+    if not (mixed := mixed.filter(F.col("blocks") > _MAX_UNSETTLED_BLOCKS)).isEmpty():
+        parted = save(lookup_join(crowds, mixed, "group", "left_semi").select("id").distinct())
+        parts = _groups(_rarest_pieces(matching(contents, parted, "id"), similarity, save), save)
+        # Negative names keep these groups apart from the crowds that have the same pivots.
+        parts = _settle_largest_classes(parts.withColumn("group", -1 - F.col("group")).join(sizes, "id"), classes, save)
+        crowds = lookup_join(crowds, mixed, "group", "left_anti").unionByName(parts)
+    further_links = save(_link(deal_into_tiles(crowds, block_rows, save), contents, similarity))
     return classes if further_links.isEmpty() else connected_components(further_links.union(classes))
 
 
@@ -186,6 +188,6 @@ def later_members(
     followers = classes.union(of_copies.select("id", F.coalesce("class", "original")))
     everyone = followers.union(followers.select("class").distinct().select("class", "class"))
     named = save(names.join(everyone, "id"))
-    firsts = named.groupBy("class").agg(F.min("name").alias("first"))
+    firsts = save(named.groupBy("class").agg(F.min("name").alias("first")))
     later = lookup_join(named, firsts, "class", "inner").filter(F.col("name") != F.col("first"))
     return later.select("name", "first").distinct()

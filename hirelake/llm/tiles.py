@@ -13,32 +13,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.steps import shuffle_partitions
+from hirelake.llm.steps import Save, shuffle_partitions
 from hirelake.operators.skew import lookup_join
 
 TILE = ("group", "low", "high")
 
 _BLOCK_BYTES = 8 << 20
+_SMALL_BLOCK_ROWS = 64
 
 
-def blocks_needed(block_rows: int, counted: Column | None = None) -> Column:
+def blocks_needed(block_rows: Column | int, counted: Column | None = None) -> Column:
     """Aggregate: the blocks that the ``counted`` members fill, by their number or by their ``bytes``."""
     size = F.col("bytes") if counted is None else F.when(counted, F.col("bytes"))
     return F.ceil(F.greatest(F.count(size) / block_rows, F.sum(size) / _BLOCK_BYTES))
 
 
-def deal_into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+def deal_into_tiles(members: DataFrame, block_rows: int, save: Save) -> DataFrame:
     """Copy stored members into tiles, so that two of a ``group`` meet exactly once unless both are ``settled``.
 
     Members also have an ``id`` and a size in ``bytes``. Each gets its own ``block``, and ``low`` and ``high``, the
     blocks of the tile. In a tile of two different blocks, only members of different blocks are meant to meet.
     """
     settled, block, unsettled_blocks = F.col("settled"), F.col("block"), F.col("unsettled_blocks")
+    # A few unsettled members are cheap to copy, so the blocks that they meet can be small and spread widely.
+    settled_rows = F.least(F.greatest(F.count_if(~settled), F.lit(_SMALL_BLOCK_ROWS)), F.lit(block_rows))
     counts = members.groupBy("group").agg(
         blocks_needed(block_rows, ~settled).alias("unsettled_blocks"),
-        blocks_needed(block_rows, settled).alias("settled_blocks"),
+        blocks_needed(settled_rows, settled).alias("settled_blocks"),
     )
-    dealt = lookup_join(members, counts.filter(unsettled_blocks > 0), "group", "inner")
+    dealt = lookup_join(members, save(counts.filter(unsettled_blocks > 0)), "group", "inner")
     own = F.when(settled, unsettled_blocks + F.pmod(F.xxhash64("id"), "settled_blocks"))
     own = own.otherwise(F.pmod(F.xxhash64("id"), unsettled_blocks))
     partners = F.when(settled, unsettled_blocks).otherwise(unsettled_blocks + F.col("settled_blocks"))

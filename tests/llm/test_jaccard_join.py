@@ -52,9 +52,9 @@ def test_a_crowd_that_shares_only_a_passage_is_parted_and_not_compared(spark, ti
     passage = " ".join(f"shared{number}" for number in range(75))
     texts = [" ".join([passage, *(f"own{doc}-{number}" for number in range(25))]) for doc in range(3000)]
     texts += [f"{text} more" for text in texts[:50]]
-    classes = by_key(jaccard_classes(documents(spark, enumerate(texts))), "component_id")
+    classes = by_key(jaccard_classes(documents(spark, enumerate(texts)), block_rows=16), "component_id")
     assert classes == {doc: doc % 3000 for doc in range(3050)}
-    assert tiled_members == [0]
+    assert len(tiled_members) == 1 and tiled_members[0] < 10 * len(texts)
 
 
 def test_odd_rows(spark):
