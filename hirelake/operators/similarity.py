@@ -141,11 +141,13 @@ def _small_buckets(entries: DataFrame, max_anchors: int) -> tuple[list[DataFrame
         members = materialize(members, "crowds")
         # Anchors that differ in no more places than edits are allowed all match, and no split would part them.
         can_differ = _without_common_ends(members).filter(F.col("length") > F.col("edits"))
-        children = materialize(_split_buckets(can_differ.select(*columns, "parent")), "children")
+        # A seeker is copied about half the square of its segments times, which for long texts can never pay.
+        may_pay = can_differ.filter((F.col("edits") + 1) ** 2 * _ENTRY_COST <= F.col("anchors"))
+        children = _split_buckets(may_pay.select(*columns, "parent"))
         split = _worth_splitting(children, crowded)
         unsplit = lookup_join(members, split, "parent", "left_anti")
         tiled.append(_in_tiles(unsplit, max_anchors // 4 + 1).select(columns))
-        entries = materialize(lookup_join(children, split, "parent", "left_semi").select(columns), "texts")
+        entries = materialize(lookup_join(children, split, "parent", "left_semi", members).select(columns), "texts")
     return [*small, entries], tiled
 
 

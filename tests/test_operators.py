@@ -165,6 +165,13 @@ def _assert_finds_all_similar_pairs(spark, records, min_similarity, max_anchors)
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.fixture
+def free_splits(monkeypatch):
+    """Makes splitting worth its cost even for a few texts."""
+    monkeypatch.setattr(similarity, "_ENTRY_COST", 0)
+
+
+@pytest.mark.usefixtures("free_splits")
 @pytest.mark.parametrize(("min_similarity", "max_anchors"), [(60, 256), (85, 256), (100, 256), (85, 9), (100, 1)])
 def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, min_similarity, max_anchors):
     rng = random.Random(min_similarity)
@@ -179,6 +186,7 @@ def test_similar_pairs_finds_exactly_the_pairs_that_comparing_all_would(spark, m
     _assert_finds_all_similar_pairs(spark, records, min_similarity, max_anchors)
 
 
+@pytest.mark.usefixtures("free_splits")
 def test_similar_pairs_among_texts_that_share_long_ends(either_spark):
     rng = random.Random(10)
     texts = [f"ž🙂 the same start {''.join(rng.choices('abcd', k=9))} and end 🙂" for _ in range(150)]
