@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.batches import list_array, map_values
-from hirelake.llm.relational import excluding, matching
+from hirelake.llm.relational import excluding, matching, screen
 from hirelake.llm.steps import Save
 from hirelake.llm.tiles import blocks_needed, deal_into_tiles, map_tiles
 from hirelake.operators.graph import connected_components
@@ -152,6 +152,7 @@ def _classes(groups: DataFrame, contents: DataFrame, similarity: Similarity, blo
     unsettled = crowds.filter(~F.col("settled"))
     if unsettled.isEmpty():
         return classes
+    contents, _ = screen(contents, crowds, "id")
     mixed = unsettled.groupBy("group").agg(blocks_needed(block_rows).alias("blocks"))
     if not (mixed := mixed.filter(F.col("blocks") > _MAX_UNSETTLED_BLOCKS)).isEmpty():
         parted = save(lookup_join(crowds, mixed, "group", "left_semi").select("id").distinct())

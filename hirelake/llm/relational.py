@@ -17,7 +17,7 @@ _MAX_SCREEN_WORDS = 1 << 20
 _KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 6, 24
 
 
-def _screen(rows: DataFrame, stored: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+def screen(rows: DataFrame, stored: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the stored table, and those whose key certainly is not."""
     keys = stored.count()
     if keys > _MAX_SCREEN_WORDS * _MAX_KEYS_PER_WORD:
@@ -37,12 +37,12 @@ def matching(rows: DataFrame, stored: DataFrame, on: str) -> DataFrame:
 
     Both sides come straight from their shuffles, which is the form in which adaptive execution splits a hot key.
     """
-    return _screen(rows, stored, on)[0].join(stored, on)
+    return screen(rows, stored, on)[0].join(stored, on)
 
 
 def excluding(rows: DataFrame, stored: DataFrame, on: str) -> DataFrame:
     """Anti join to a stored table that matches few of the rows. Most others pass without being shuffled."""
-    doubtful, clear = _screen(rows, stored, on)
+    doubtful, clear = screen(rows, stored, on)
     return clear.unionByName(doubtful.join(stored, on, "left_anti"))
 
 
