@@ -5,7 +5,7 @@ puts close vectors near each other. Each is compared with a window of those befo
 passes are united into components. Windows are laid over ranks, so the work is even however the vectors cluster.
 
 A window can be too short to show a vector all its partners. So the links are then counted exactly within each
-component. Vectors within half the threshold's angle of one vector all link with each other, and need no comparing.
+component. Vectors within half the threshold's angle of its centre all link with each other, and need no comparing.
 """
 
 import math
@@ -147,10 +147,18 @@ def _cosine(one: str, other: str) -> Column:
     return F.try_divide(dot(one, other), F.sqrt(dot(one, one)) * F.sqrt(dot(other, other)))
 
 
+def _centres(members: DataFrame, min_members: int) -> DataFrame:
+    """The mean vector of each group with more members than that."""
+    large = members.groupBy("group").count().filter(F.col("count") > min_members)
+    values = lookup_join(members, large, "group", "left_semi").select("group", F.posexplode("vector"))
+    means = values.groupBy("group", "pos").agg(F.avg("col").alias("mean"))
+    return means.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+
+
 def _summarise(members: DataFrame, settings: PassSettings, save: Save) -> DataFrame:
     """For each member of a component, its ``fingerprint``, ``component_id`` and links to ``other_rows`` than copies."""
     settled, copies = F.col("settled"), F.col("copies")
-    centres = members.filter(F.col("id") == F.col("group")).select("group", F.col("vector").alias("centre"))
+    centres = save(_centres(members, settings.window))
     half_angle = math.sqrt((1 + settings.min_cosine) / 2) + 1e-9
     near_centre = _cosine("vector", "centre").between(half_angle, 2).eqNullSafe(True)
     members = save(lookup_join(members, centres, "group").withColumn("settled", near_centre).drop("centre"))
