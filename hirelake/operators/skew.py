@@ -127,8 +127,10 @@ class HotKeys:
         )
 
     def is_hot(self) -> Column:
-        """Whether the row's key is hot; never null."""
-        return self.lane_count > 0
+        """Whether the row's key is hot; never null. As a filter it lets Parquet skip the pages without such keys."""
+        key = F.col(self.column).cast("string")
+        is_named = key.isin([value for value in self.lanes if value is not None])
+        return key.isNull() | is_named if None in self.lanes else key.isNotNull() & is_named
 
     def salt(self, spread: Column) -> Column:
         """The row's lane, chosen by the hash value ``spread``."""

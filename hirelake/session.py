@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session and changes none of its settings."""
+"""A Spark session for the command line. The warehouse jobs work with any session and change none of its settings."""
 
 from collections.abc import Mapping
 

@@ -89,6 +89,11 @@ def test_the_search_for_hot_keys_runs_no_join(salting_spark, sample_dir, monkeyp
     assert searched and not any(re.search(r"Join.*application_id", plan, re.DOTALL) for plan in searched)
 
 
+def test_the_scan_for_a_hot_applications_events_can_skip_the_others(salting_spark, odd_dir):
+    events = publish_table(Tables.open(salting_spark, odd_dir), "silver_stage_events")
+    assert re.search(r"PushedFilters: .*In\(application_id", _plan(with_days_to_next(events)))
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     assert re.search(
         r"WindowGroupLimit\n.*\n.*Partial", _plan(drop_copies(spark.range(9).selectExpr("id % 3 AS k"), "k"))
