@@ -5,6 +5,18 @@ import pytest
 from hirelake.llm import linking
 
 
+@pytest.fixture(scope="package", autouse=True)
+def few_partitions(spark, salting_spark):
+    """These jobs store many small steps, which take time in proportion to their files."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    for session in (spark, salting_spark):
+        session.conf.set(setting, "3")
+    yield
+    for session in (spark, salting_spark):
+        session.conf.set(setting, usual)
+
+
 @pytest.fixture
 def tiled_members(monkeypatch) -> list[int]:
     """Receives the number of rows of each set of tiles in which the members of crowds are compared."""
