@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows whose last column holds about ``limit`` bytes of text, or as many array elements."""
@@ -32,8 +34,13 @@ def map_values(
     """The ``keep`` columns, followed by the columns that ``compute`` makes of texts or arrays that are never null.
 
     ``computed`` declares the new columns. ``compute`` sees about ``slice_size`` bytes or elements at a time, so its
-    working arrays stay small whatever Spark's batch size is. A longer value is passed whole.
+    working arrays stay small. A longer value is passed whole.
+
+    A task holds several copies of an Arrow batch outside the heap. So if the session has not chosen a batch size, it
+    is given one of 6 MB in place of Spark's 64.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "6m")
     inputs, added = rows.select(*keep, values.alias("_values")), StructType.fromDDL(computed)
     schema, added_types = StructType([*inputs.schema[:-1], *added]), to_arrow_schema(added)
     names = schema.names

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import list_array, map_values, raw_bytes
 from hirelake.llm.columns import text_or_empty
-from hirelake.llm.steps import store
+from hirelake.llm.steps import store, working_steps
 from hirelake.operators.relational import first_per_key
 from hirelake.operators.skew import lookup_join
 
@@ -63,9 +63,9 @@ def _repeated_cells(digests: DataFrame, stripes: int) -> np.ndarray:
     return bits.reshape(-1)
 
 
-def _repeat_test(digests: DataFrame, rows: int, max_filter_bytes: int) -> Callable[[pa.Array], np.ndarray]:
+def _repeat_test(digests: DataFrame, max_filter_bytes: int) -> Callable[[pa.Array], np.ndarray]:
     """The first pass. It gives a function that tells of each digest whether it may occur more than once."""
-    stripes = max(1, min(rows * _CELLS_PER_ROW + _STRIPE_CELLS, max_filter_bytes * 8) // _STRIPE_CELLS)
+    stripes = max(1, min(digests.count() * _CELLS_PER_ROW + _STRIPE_CELLS, max_filter_bytes * 8) // _STRIPE_CELLS)
     repeated = digests.sparkSession.sparkContext.broadcast(_repeated_cells(digests, stripes))
 
     def may_repeat(values: pa.Array) -> np.ndarray:
@@ -91,7 +91,7 @@ def exact_copy_groups(
     The filter takes two bytes per row up to ``max_filter_bytes``. Beyond that it lets more rows into the shuffle.
     """
     digests = store(_with_digest(docs, [F.col(id_column).alias("id")], text_column), "digests")
-    may_repeat = _repeat_test(digests, digests.count(), max_filter_bytes)
+    may_repeat = _repeat_test(digests, max_filter_bytes)
     tested = map_values(digests, ["*"], F.col("digest"), lambda values: [may_repeat(values)], "suspect boolean")
     suspects = store(tested.filter("suspect").drop("suspect"), "suspects")
     groups = suspects.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -110,7 +110,9 @@ def drop_exact_copies(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
     """Exactly one row of each group of ``exact_copy_groups``, one with the highest id, with all its columns."""
-    may_repeat = _repeat_test(_with_digest(docs, [], text_column), docs.count(), max_filter_bytes)
+    # Stored, since two Python steps in one stage would double the Python workers on every executor.
+    with working_steps(docs.sparkSession, "digests") as save:
+        may_repeat = _repeat_test(save(_with_digest(docs, [], text_column)), max_filter_bytes)
 
     @F.arrow_udf("string")
     def suspect_digest(texts: pa.Array) -> pa.Array:
