@@ -26,7 +26,7 @@ from hirelake.operators.skew import lookup_join
 _CHARACTER_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t\r", "\n", ".?", ",;:'\"()-")
 
 # Shares are taken as if each text had this many more characters or words, so that a tiny text shows nothing extreme.
-_EXTRA_CHARACTERS, _EXTRA_WORDS = 20, 4
+_EXTRA_CHARACTERS, _EXTRA_WORDS = 20, 10
 
 _RIDGE, _NEWTON_STEPS = 1.0, 25
 
@@ -41,7 +41,7 @@ class QualitySettings:
     host_column: str = "source"
     path_column: str = "lang"
     min_score: float = 0.5
-    max_training_rows: int = 100_000
+    max_training_rows: int = 20_000
 
 
 def _character_shares(texts: pa.Array) -> np.ndarray:
@@ -95,7 +95,7 @@ def _fit_logistic(features: np.ndarray, good: np.ndarray) -> tuple[float, list[f
 
 def _text_model(rows: DataFrame, max_training_rows: int) -> tuple[Column, float]:
     """The log odds that a row is good, going by its ``features``, and the log odds before seeing them."""
-    labelled = bounded_sample(rows.filter(F.col("label").isNotNull()), max_training_rows, "name")
+    labelled = bounded_sample(rows.filter(F.col("label").isNotNull() & F.col("has_words")), max_training_rows, "name")
     sample = labelled.select("features", "label").toArrow()
     good = sample["label"].to_numpy()
     prior = math.log((good.sum() + 1) / ((1 - good).sum() + 1))
