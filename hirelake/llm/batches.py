@@ -51,6 +51,9 @@ def map_values(
                 *kept, given = part.columns
                 results = pa.RecordBatch.from_arrays(list(compute(given)), schema=added_types)
                 yield pa.RecordBatch.from_arrays([*kept, *results.columns], names)
+        # The worker is kept for later tasks, and would otherwise sit on this memory while it is idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, schema)
 
