@@ -3,6 +3,9 @@
 The first pass counts the texts' digests into a Bloom filter whose cells stop at two. The second looks each digest
 up. If one of its cells was hit only once, the text is unique and the row passes straight through. The other rows are
 grouped by their whole digest, so a false alarm costs a shuffled row and never changes the result.
+
+The counting filter stays spread over the executors. Only its cells that were hit twice are broadcast, folded into a
+byte of bits for each. So the broadcast follows the number of repeated texts, and hardly that of unique ones.
 """
 
 import hashlib
@@ -20,12 +23,12 @@ from hirelake.llm.steps import store, working_steps
 from hirelake.operators.relational import first_per_key
 from hirelake.operators.skew import lookup_join
 
-# With these, about one unique text in 200 is a false alarm.
 _PROBES = 3
-_CELLS_PER_ROW = 16
 
-# The filter is counted up in stripes of this many cells, each by one task.
-_STRIPE_CELLS = 1 << 20
+# A digest's cells lie in one stripe, which one task counts up. Only the cells that were hit are held, so a stripe can
+# have so many that few are hit twice by chance.
+_STRIPE_ROWS = 1 << 16
+_STRIPE_CELLS = 1 << 26
 
 MAX_FILTER_BYTES = 256 << 20
 
@@ -36,41 +39,55 @@ def _digests(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(data[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])])
 
 
-def _cells(digests: pa.Array, size: int) -> np.ndarray:
-    """The cells of each digest in a filter of ``size`` cells. A digest's 64-bit words are independent hashes."""
-    words = np.frombuffer(bytes.fromhex(raw_bytes(digests)[0].tobytes().decode()), np.uint64).reshape(-1, 4)
-    return (words[:, :_PROBES] % np.uint64(size)).astype(np.int64)
+def _cells(digests: pa.Array, stripes: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column of each digest's stripe, and its cells there. A digest's 64-bit words are independent hashes."""
+    words = np.frombuffer(bytes.fromhex(raw_bytes(digests)[0].tobytes().decode()), np.int64).reshape(-1, 4)
+    return words[:, -1:] % stripes, words[:, :_PROBES] % _STRIPE_CELLS
+
 
+def _twice_at_most(hits: np.ndarray) -> np.ndarray:
+    """The hits in order, without those on a cell after its second."""
+    cells, counts = np.unique(hits, return_counts=True)
+    return np.repeat(cells, np.minimum(counts, 2))
 
-def _repeated_cells(digests: DataFrame, stripes: int) -> np.ndarray:
-    """One bit per cell, set if the cell was hit more than once."""
+
+def _repeated_cells(digests: DataFrame, stripes: int, max_stripe_bytes: int) -> list[bytes]:
+    """For each stripe some bits, in which a cell that was hit more than once sets the one it wraps around to."""
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, counts = np.unique(_cells(batch["digest"], stripes * _STRIPE_CELLS), return_counts=True)
-            stripe, cell = np.divmod(np.repeat(cells, np.minimum(counts, 2)), _STRIPE_CELLS)
+            stripe, cell = _cells(batch["digest"], stripes)
+            stripe, cell = np.divmod(_twice_at_most(stripe * _STRIPE_CELLS + cell), _STRIPE_CELLS)
             touched, starts = np.unique(stripe, return_index=True)
             yield pa.record_batch({"stripe": touched, "cells": list_array(np.split(cell.astype(np.int32), starts[1:]))})
 
     def count_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum(np.bincount(batch["cells"].flatten(), minlength=_STRIPE_CELLS) for batch in batches)
-        yield pa.record_batch({"stripe": [key[0]], "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
+        held = np.empty(0, np.int32)
+        for batch in batches:
+            held = _twice_at_most(np.append(held, batch["cells"].flatten()))
+        repeated = held[1:][held[1:] == held[:-1]]
+        bits = np.zeros(8 * min(len(repeated) + 1, max_stripe_bytes), bool)
+        bits[repeated % len(bits)] = True
+        yield pa.record_batch({"stripe": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     striped = digests.select("digest").mapInArrow(hits, "stripe long, cells array<int>").groupBy("stripe")
-    bits = np.zeros((stripes, _STRIPE_CELLS // 8), np.uint8)
-    for stripe, packed in striped.applyInArrow(count_up, "stripe long, bits binary").collect():
-        bits[stripe] = np.frombuffer(packed, np.uint8)
-    return bits.reshape(-1)
+    folded = dict(striped.applyInArrow(count_up, "stripe long, bits binary").collect())
+    return [folded.get(stripe, bytes(1)) for stripe in range(stripes)]
 
 
 def _repeat_test(digests: DataFrame, max_filter_bytes: int) -> Callable[[pa.Array], np.ndarray]:
     """The first pass. It gives a function that tells of each digest whether it may occur more than once."""
-    stripes = max(1, min(digests.count() * _CELLS_PER_ROW + _STRIPE_CELLS, max_filter_bytes * 8) // _STRIPE_CELLS)
-    repeated = digests.sparkSession.sparkContext.broadcast(_repeated_cells(digests, stripes))
+    if max_filter_bytes < 1:
+        raise ValueError("max_filter_bytes must be positive")
+    stripes = min(digests.count() // _STRIPE_ROWS + 1, max_filter_bytes)
+    folded = _repeated_cells(digests, stripes, max_filter_bytes // stripes)
+    packed = np.frombuffer(b"".join(folded), np.uint8), 8 * np.cumsum([0, *map(len, folded)])
+    repeated = digests.sparkSession.sparkContext.broadcast(packed)
 
     def may_repeat(values: pa.Array) -> np.ndarray:
-        cells = _cells(values, stripes * _STRIPE_CELLS)
-        return (repeated.value[cells >> 3] >> (cells & 7) & 1).all(axis=1)
+        (bits, starts), (stripe, cells) = repeated.value, _cells(values, stripes)
+        places = starts[stripe] + cells % (starts[stripe + 1] - starts[stripe])
+        return (bits[places >> 3] >> (places & 7) & 1).all(axis=1)
 
     return may_repeat
 
@@ -88,7 +105,8 @@ def exact_copy_groups(
     null text counts as empty, and texts may be of any length. A null id is kept only in a group without ids.
     Repeated rows each count and each get their result. Other columns are ignored.
 
-    The filter takes two bytes per row up to ``max_filter_bytes``. Beyond that it lets more rows into the shuffle.
+    The filter takes three bytes per group of copies and one per 200 other texts, and about one unique text in 600 is
+    a false alarm. It never exceeds ``max_filter_bytes``, and lets more rows into the shuffle if it would.
     """
     digests = store(_with_digest(docs, [F.col(id_column).alias("id")], text_column), "digests")
     may_repeat = _repeat_test(digests, max_filter_bytes)

@@ -49,7 +49,11 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text", "digest"), expected)
 
 
-@pytest.mark.parametrize(("max_filter_bytes", "false_alarms"), [(1 << 20, range(2000)), (1, range(10_000, 200_000))])
+@pytest.mark.parametrize(
+    ("max_filter_bytes", "false_alarms"),
+    [(1 << 20, range(2000)), (1 << 10, range(2000)), (100, range(10_000, 200_000)), (1, [200_000])],
+    ids=["roomy", "far below a bit per row", "too small", "full"],
+)
 def test_a_filter_that_is_too_small_costs_shuffled_rows_and_nothing_else(
     spark, monkeypatch, max_filter_bytes, false_alarms
 ):
@@ -64,3 +68,8 @@ def test_a_filter_that_is_too_small_costs_shuffled_rows_and_nothing_else(
 
 def test_an_empty_table(spark):
     assert exact_copy_groups(documents(spark, [])).collect() == drop_exact_copies(documents(spark, [])).collect() == []
+
+
+def test_a_filter_without_room_is_refused(spark):
+    with pytest.raises(ValueError, match="max_filter_bytes"):
+        exact_copy_groups(documents(spark, []), max_filter_bytes=0)
