@@ -4,6 +4,7 @@ import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -53,6 +54,25 @@ def library():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)))
 
 
+@pytest.fixture
+def disturbed_jobs(spark):
+    """Once during each job, tells Spark that the machine with all shuffle output is gone. Receives those jobs' ids."""
+    context, jobs, over = spark.sparkContext, set(), Event()
+    scheduler, host = context._jsc.sc().dagScheduler(), context._jsc.env().blockManager().blockManagerId().host()
+
+    def disturb():
+        while not over.wait(0.05):
+            if started := set(context.statusTracker().getActiveJobsIds()) - jobs:
+                jobs.update(started)
+                scheduler.workerRemoved("worker", host, "lost on purpose")
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(disturb)
+        yield jobs
+        over.set()
+        running.result()
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_every_row_of_the_table_gets_one_result(results, sample_dir, query):
     ids = [next(iter(row.values())) for row in _table(sample_dir, QUERIES[query])]
@@ -74,6 +94,15 @@ def test_query_matches_its_definition(results, sample_dir, query, statement):
         assert_same_rows(results[query], connection.execute(statement).fetchall())
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.exact_dedup, queries.source_mix, queries.ngram_jaccard_join, queries.line_dedup, queries.embedding_dedup],
+)
+def test_losing_shuffle_output_changes_no_result(spark, sample_dir, results, disturbed_jobs, query):
+    assert_same_rows(query(spark, sample_dir).collect(), results[query])
+    assert len(disturbed_jobs) > 1
+
+
 def test_token_digests_are_those_of_the_library(results, sample_dir, library):
     expected = []
     for doc in _table(sample_dir, "documents"):
