@@ -8,8 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -21,6 +22,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
 
+# The folders made within the innermost ``scratch_scope`` of the current thread.
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 @cache
 def _single_machine_root() -> str:
@@ -42,6 +46,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that no other job uses."""
     folder = join_path(_shared_root(spark), f"hirelake-{label}-{uuid.uuid4().hex}")
     _own_folders.add(folder)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
@@ -57,6 +62,19 @@ def release_scratch(spark: SparkSession) -> None:
         _remove_own(spark, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the ``with`` block, remove the scratch folders that this thread made within it."""
+    folders: list[str] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in _own_folders.intersection(folders):
+            _remove_own(spark, folder)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -85,16 +103,32 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 class IterationState:
-    """The stored state of an iterative job. Saving a step frees the one before it."""
+    """The stored state of an iterative job. Saving a step frees the one before it, and a ``with`` block the last."""
 
     def __init__(self, label: str) -> None:
         self._label = label
-        self._folder: str | None = None
+        self._stored: tuple[SparkSession, str] | None = None
+
+    def __enter__(self) -> "IterationState":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._free()
+
+    def _free(self) -> None:
+        if self._stored:
+            _remove_own(*self._stored)
+        self._stored = None
+
+    def advance(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """Store the rows that ``step`` gives, and free the scratch that it made along with the step before."""
+        folder = scratch_folder(spark, self._label)
+        with scratch_scope(spark):
+            saved = _write_and_read(step(), folder)
+        self._free()
+        self._stored = spark, folder
+        return saved
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Store the rows, which may be computed from the step before, and return them as a scan."""
-        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, self._label)
-        saved = _write_and_read(rows, self._folder)
-        if previous:
-            _remove_own(rows.sparkSession, previous)
-        return saved
+        return self.advance(rows.sparkSession, lambda: rows)
