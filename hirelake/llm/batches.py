@@ -1,18 +1,17 @@
 """Running NumPy and Arrow code over a table in pieces of bounded size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows whose last column holds about ``limit`` bytes of text, or as many array elements."""
@@ -23,6 +22,25 @@ def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+    slice_size: int = 1 << 20,
+) -> DataFrame:
+    """What ``compute`` makes of runs of rows whose last column holds about ``slice_size`` bytes or elements."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch, slice_size):
+                yield from compute(part)
+        # The worker is kept for later tasks, and would otherwise sit on this memory while it is idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_values(
     rows: DataFrame,
     keep: Sequence[Column | str],
@@ -35,27 +53,17 @@ def map_values(
 
     ``computed`` declares the new columns. ``compute`` sees about ``slice_size`` bytes or elements at a time, so its
     working arrays stay small. A longer value is passed whole.
-
-    A task holds several copies of an Arrow batch outside the heap. So if the session has not chosen a batch size, it
-    is given one of 6 MB in place of Spark's 64.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "6m")
     inputs, added = rows.select(*keep, values.alias("_values")), StructType.fromDDL(computed)
     schema, added_types = StructType([*inputs.schema[:-1], *added]), to_arrow_schema(added)
     names = schema.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, slice_size):
-                *kept, given = part.columns
-                results = pa.RecordBatch.from_arrays(list(compute(given)), schema=added_types)
-                yield pa.RecordBatch.from_arrays([*kept, *results.columns], names)
-        # The worker is kept for later tasks, and would otherwise sit on this memory while it is idle.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+    def add_columns(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        *kept, given = part.columns
+        results = pa.RecordBatch.from_arrays(list(compute(given)), schema=added_types)
+        yield pa.RecordBatch.from_arrays([*kept, *results.columns], names)
 
-    return inputs.mapInArrow(run, schema)
+    return map_slices(inputs, add_columns, schema, slice_size)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +95,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(pc.list_parent_indices(pieces).filter(filled).to_numpy(), words.indices.to_numpy(), words.dictionary)
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each text."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.cast(pa.binary()).to_numpy(False)), np.uint64, len(texts))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one onto numbers that look random (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,8 +1,10 @@
 """Storing the steps of a corpus job in the shared scratch folder, so that a lost executor costs one step at most."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,19 +13,44 @@ from hirelake.sources.scratch import scratch_folder, temporary_folder
 
 Save = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+CORPUS_SETTINGS = {
+    # A task holds several copies of an Arrow batch outside the heap, and Spark's own limit is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    # Nothing reads a stored step's shuffle files again, and they would add up over a job.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
+# For each session and setting that is on loan to it, the number of steps that are using it.
+_loans: Counter[tuple[SparkSession, str]] = Counter()
+_loans_lock = Lock()
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Nothing reads a stored step's shuffle files again, so they are freed at once and do not add up over a job."""
-    spark = rows.sparkSession
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend a session those of the ``CORPUS_SETTINGS`` that it has not chosen itself, until its last step has ended.
+
+    A session that was started with values for them is never touched.
+    """
+    with _loans_lock:
+        lent = [name for name in CORPUS_SETTINGS if _loans[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, CORPUS_SETTINGS[name])
+            _loans[spark, name] += 1
     try:
-        rows.write.parquet(folder)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
-    return spark.read.schema(rows.schema).parquet(folder)
+        with _loans_lock:
+            for name in lent:
+                _loans[spark, name] -= 1
+                if not _loans[spark, name]:
+                    del _loans[spark, name]
+                    spark.conf.unset(name)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    with step_settings(rows.sparkSession):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
