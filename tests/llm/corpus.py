@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import combinations
 from string import ascii_lowercase
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """
     id name row key doc first line content words found base digest suspect label host path rule shape size group offset
-    fingerprint score keep kept spans vector decoded times _values _word _bits _salt _rank _doc""".split()
+    fingerprint score keep kept spans vector decoded times _values _word _bits _salt _rank _doc shard phrase count
+    opened runs collapsed redacted slot position _top""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENTS) -> DataFrame:
@@ -51,3 +53,20 @@ def lowest_linked(items: Mapping, linked: Callable[..., bool]) -> dict:
             low, high = sorted((lowest[one], lowest[other]))
             lowest = {key: low if value == high else value for key, value in lowest.items()}
     return lowest
+
+
+def all_runs(words: Sequence[str], min_words: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, found by trying every period. A stretch counts for its smallest."""
+    periods, codes = {}, np.unique(words, return_inverse=True)[1]
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end + period - start >= max(min_words, min_repeats * period):
+                periods.setdefault((start, end + period - start), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    """The words that no run holds after its first period."""
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
