@@ -49,3 +49,36 @@ WITH RECURSIVE nodes AS (
 SELECT id AS vec_id, (SELECT count(*) FROM links WHERE one = id) AS n_links, component_id, id = component_id AS kept
 FROM components
 """
+
+STRONGEST_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i : i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS words
+          FROM pieces, range(1, 5) lengths(k))
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT * FROM counts WHERE len(words) > 1 AND f >= 30
+), inside AS (
+    SELECT lang, words[i : j] AS words, max(f) AS longer
+    FROM candidates, range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i < j AND j <= len(candidates.words) AND j - i + 1 < len(candidates.words)
+    GROUP BY ALL
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r,
+           (2000000::HUGEINT * c.f // (head.f + rest.f))::BIGINT AS score
+    FROM candidates c
+    JOIN range(1, 4) cuts(k) ON k < len(c.words)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1 :]
+    LEFT JOIN inside ON inside.lang = c.lang AND inside.words = c.words
+    WHERE 100 * coalesce(longer, 0) < 80 * c.f
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.bpe import BpeTokenizer, encode_texts
+from hirelake.llm.collocations import PhraseSettings, frequent_phrases, score_collocations, strongest_collocations
 from hirelake.llm.embedding_dedup import PassSettings, embedding_classes
 from hirelake.llm.exact_dedup import exact_copy_groups
 from hirelake.llm.jaccard_join import ShingleSimilarity, jaccard_classes
 from hirelake.llm.license_scan import scan_licenses
 from hirelake.llm.line_dedup import drop_repeated_lines
 from hirelake.llm.mixing import Recipe, mix_sources, repeating_weights
+from hirelake.llm.pii import PiiModel, find_personal_data
+from hirelake.llm.pii_candidates import STRICT_KINDS
+from hirelake.llm.pii_examples import annotated_examples
 from hirelake.llm.quality import score_quality
 from hirelake.llm.secret_scan import RANDOM, RandomnessModel, labelled_samples, scan_secrets
 from hirelake.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_host, url_path
@@ -53,7 +57,10 @@ def training_tokenizer(tokenizer_dir: str | None = None) -> BpeTokenizer:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line of the corpus within two edits."""
+    """Every document without the lines that repeat an earlier line of the corpus.
+
+    A line may differ by one edit per 20 characters, and by two at most.
+    """
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines")
 
@@ -104,19 +111,19 @@ def _span_list(spans: Column) -> Column:
     return F.array_join(listed, ",")
 
 
+def _span_count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of those of known patterns, and the list of all."""
     docs, spans = read_table(spark, data_dir, "documents"), F.col("spans")
-
-    def count_of(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
     return scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).select(
         "doc_id",
-        *map(count_of, ("assign", "access", "hex")),
+        *map(_span_count, ("assign", "access", "hex")),
         F.sha2(_span_list(F.filter(spans, lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),
         _span_list(spans).alias("spans"),
-        count_of(RANDOM),
+        _span_count(RANDOM),
         F.array_max(spans["evidence"]).alias("max_evidence"),
     )
 
@@ -134,3 +141,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of its exact copies."""
     return exact_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words that occur at least 30 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words of the language.
+    """
+    frequent = frequent_phrases(read_table(spark, data_dir, "documents"), PhraseSettings(min_count=30, max_words=4))
+    ranked = strongest_collocations(score_collocations(frequent, fragment_percent=80), per_language=2000)
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return ranked.withColumnsRenamed(counts).select("lang", "rank", "phrase", *counts.values(), "score")
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of that of the strict kinds, and the list of all."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"), PiiModel.fit(annotated_examples(spark)))
+    strict = F.filter("spans", lambda span: span["kind"].isin(*STRICT_KINDS))
+    return found.select(
+        "doc_id",
+        *map(_span_count, STRICT_KINDS),
+        F.sha2(_span_list(strict), 256).alias("base_sha256"),
+        _span_list(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
