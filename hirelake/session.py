@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,3 +18,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Get or start a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("hirelake").config(map={**SESSION_DEFAULTS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A private copy of a session with some settings changed, for a scan that needs them."""
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        private.conf.set(name, value)
+    return private
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand rows of a private session back to the caller's. A union belongs to the session of its first table."""
+    return spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)

@@ -1,17 +1,15 @@
 """The nine raw exports as Parquet or headed CSV. Every column is text and only null tokens are changed."""
 
 import csv
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import NULL_TOKENS
+from hirelake.operators.relational import union_all
 from hirelake.schemas import OPTIONAL_COLUMNS, schema_of, text_schema
-from hirelake.sources.files import escape_glob, exists, first_line, join_path
+from hirelake.sources.files import exists, join_path
+from hirelake.sources.headers import Layout, find_layouts
 
 # RFC 4180: quotes are doubled, while backslashes and outer spaces are data.
 _CSV_DIALECT = {
@@ -23,8 +21,6 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_HEADERS_READ_AT_ONCE = 32
-
 
 class MissingExportError(FileNotFoundError):
     """A required export is not in its folder."""
@@ -42,16 +38,15 @@ def find_csv(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in paths if exists(spark, path)), None)
 
 
-def _read_alike(spark: SparkSession, paths: list[str], table: str, header_line: str, multiline: bool) -> DataFrame:
-    """Read files that all start with this header line."""
-    declared, header = schema_of(table).names, next(csv.reader([header_line]))
+def _read_alike(spark: SparkSession, path: str, table: str, layout: Layout, multiline: bool) -> DataFrame:
+    """Read the files under the path that have one layout."""
+    declared, header = schema_of(table).names, next(csv.reader([layout.header]))
     absent = [name for name in OPTIONAL_COLUMNS.get(table, ()) if name not in header]
     if sorted(header + absent) != sorted(declared):
-        raise ValueError(f"{paths[0]} has the columns {header}, but {table} declares {declared}")
+        raise ValueError(f"{layout.example} has the columns {header}, but {table} declares {declared}")
     # Left to detect the line ending itself, the parser rewrites the line breaks inside quoted cells.
-    line_ending = "\r\n" if header_line.endswith("\r\n") else "\n"
-    options = {**_CSV_DIALECT, "multiLine": multiline, "lineSep": line_ending, "enforceSchema": False}
-    cells = spark.read.options(**options).csv(paths, schema=text_schema(header), mode="FAILFAST")
+    options = {**_CSV_DIALECT, "multiLine": multiline, "lineSep": layout.line_ending, "enforceSchema": False}
+    cells = spark.read.options(**options).csv(path, schema=text_schema(header), mode="FAILFAST").filter(layout.files)
     return cells.withColumns({name: F.lit(None).cast("string") for name in absent}).select(declared)
 
 
@@ -62,16 +57,8 @@ def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True)
     may differ in column order and line ending. A malformed row fails the read instead of shifting cells. Quoted line
     breaks make a file unsplittable, so pass ``multiline=False`` for a very large single file that has none.
     """
-    files, alike = list(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
-    with ThreadPoolExecutor(_HEADERS_READ_AT_ONCE) as pool:
-        for file, header_line in zip(files, pool.map(partial(first_line, spark), files)):
-            if header_line:
-                alike[header_line].append(escape_glob(file))
-    if not alike:
-        raise ValueError(f"{path} has no header line")
-    kinds = alike if len(alike) > 1 else dict.fromkeys(alike, [path])
-    parts = (_read_alike(spark, paths, table, header_line, multiline) for header_line, paths in kinds.items())
-    return reduce(lambda rows, more: rows.union(more), parts)
+    layouts = find_layouts(spark, path, first_column=schema_of(table).names[0])
+    return union_all(_read_alike(spark, path, table, layout, multiline) for layout in layouts)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 2_000_000) -> None:
