@@ -57,11 +57,10 @@ def _with_best_offer(applications: DataFrame, offers: DataFrame) -> DataFrame:
     return offered.withColumn("days_to_offer", F.datediff("offer_date", "application_date"))
 
 
-def _staff_by_candidate(employees: DataFrame, reviews: DataFrame | None) -> DataFrame:
-    staff = employees.select(
+def _staff_by_candidate(employees: DataFrame) -> DataFrame:
+    return employees.select(
         "employee_id", F.col("ats_candidate_id").alias("candidate_key"), F.col("start_date").alias("hired_date")
     )
-    return staff if reviews is None else staff.join(mean_ratings(reviews), "employee_id", "left")
 
 
 def build_application_facts(
@@ -83,8 +82,9 @@ def build_application_facts(
     applications = _keyed(applications.filter("hired") if hires_only else applications)
     offered = applications if offers is None else _with_best_offer(applications, offers)
     # Only hires can match an employee, so the other applications, most of the table, skip that shuffle.
-    staff = _staff_by_candidate(employees, reviews)
-    facts = fan_out_join(offered.filter("hired"), staff, "candidate_key", keys_like=applications.filter("hired"))
+    staff = _staff_by_candidate(employees)
+    rated = staff if reviews is None else staff.join(mean_ratings(reviews), "employee_id", "left")
+    facts = fan_out_join(offered.filter("hired"), rated, "candidate_key", applications.filter("hired"), staff)
     if not hires_only:
         facts = union_all([offered.filter(~F.col("hired")), facts])
     if jobs is not None:

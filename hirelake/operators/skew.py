@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which rules out joins to
 an aggregate, and it never splits a window. So hot keys are found up front and salted. The search uses a sample, but
-it only decides how rows are distributed: results are the same whichever keys it finds.
+it only decides how rows are distributed: results are the same whichever keys it finds. A stored table brings the
+counts of its frequent keys along, and is not searched again.
 
 Nothing here forces a broadcast. Spark broadcasts a side when its own size check allows and shuffles otherwise.
 """
@@ -56,13 +57,20 @@ _UNKNOWN_SIZE = 2**63 - 1
 _MIN_LANES = 64
 _LANES_PER_PARTITION = 8
 
+# The name under which a column's metadata holds its counts.
+_KEY_COUNTS = "hirelake.keyCounts"
+
+# The bar follows the size of the input, which a table's layout changes. So stored counts may have a somewhat higher one.
+_STORED_BAR_SLACK = 4
+
 
 def _input_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task would handle all the input behind the rows anyway."""
     return _input_bytes(rows) < MIN_INPUT_BYTES.of(rows)
 
 
@@ -81,6 +89,61 @@ def _spark_will_broadcast(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= limit and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    size = _input_bytes(rows)
+    affordable = size * _SAMPLED_ROWS_PER_HOT_KEY // _MAX_SAMPLED_BYTES if size < _UNKNOWN_SIZE else 0
+    return max(HOT_KEY_ROWS.of(rows), affordable)
+
+
+@dataclass(frozen=True)
+class KeyCounts:
+    """The values of a column as text, null included, that have roughly ``min_rows`` rows or more, and those rows."""
+
+    min_rows: int
+    rows: Mapping[str | None, int]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, column: str, min_rows: int | None = None) -> "KeyCounts":
+        """Estimate them in one pass over that column. By default the bar is the one that makes a key hot."""
+        min_rows = min_rows or _hot_key_rows(rows)
+        searched, every = _some_files(rows)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY * every / min_rows)
+        sampled = searched.select(column).sample(fraction, seed=0).groupBy(F.col(column).cast("string"))
+        counts = sampled.agg(F.round(F.count("*") * every / fraction).cast("long").alias("_rows"))
+        largest = counts.filter(F.col("_rows") >= min_rows).orderBy(F.desc("_rows")).take(_MAX_HOT_KEYS)
+        return cls(min_rows, dict(largest))
+
+    @classmethod
+    def attached_to(cls, rows: DataFrame, column: str) -> "KeyCounts | None":
+        """Those from ``with_key_counts``, unless the rows have other input too, which may have made new keys hot."""
+        attached = rows.schema[column].metadata.get(_KEY_COUNTS)
+        return cls.from_json(attached) if attached and attached["input_bytes"] == _input_bytes(rows) else None
+
+    @classmethod
+    def from_json(cls, fields: Mapping) -> "KeyCounts":
+        """The inverse of ``to_json``."""
+        return cls(fields["min_rows"], {**fields["rows"], **({None: fields["nulls"]} if fields["nulls"] else {})})
+
+    def to_json(self) -> dict:
+        """A form that JSON can hold, in which no key is null."""
+        named = {value: rows for value, rows in self.rows.items() if value is not None}
+        return {"min_rows": self.min_rows, "rows": named, "nulls": self.rows.get(None, 0)}
+
+
+def with_key_counts(scan: DataFrame, counts: Mapping[str, KeyCounts]) -> DataFrame:
+    """Attach counts to a table's columns as metadata, which Spark carries through filters, selections and renames."""
+    for column, known in counts.items():
+        scan = scan.withMetadata(column, {_KEY_COUNTS: known.to_json() | {"input_bytes": _input_bytes(scan)}})
+    return scan
+
+
+def without_key_counts(rows: DataFrame) -> DataFrame:
+    """The rows without the counts of the tables that they come from, as they should be stored."""
+    for column in [column.name for column in rows.schema if _KEY_COUNTS in column.metadata]:
+        rows = rows.withMetadata(column, {})
+    return rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a column as text, null included, and the number of lanes that each is spread over.
@@ -93,24 +156,31 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> "HotKeys":
-        """The keys that hold too many rows for one task. Inputs that fit in one task are not searched."""
-        if _is_small(rows):
+        """The keys that hold too many rows for one task. There is no search in small inputs or those with counts."""
+        if is_small(rows):
             return cls(column)
-        size = _input_bytes(rows)
-        affordable = size * _SAMPLED_ROWS_PER_HOT_KEY // _MAX_SAMPLED_BYTES if size < _UNKNOWN_SIZE else 0
-        return cls.above(rows, column, max(HOT_KEY_ROWS.of(rows), affordable))
+        min_rows, known = _hot_key_rows(rows), KeyCounts.attached_to(rows, column)
+        if known is None or known.min_rows > _STORED_BAR_SLACK * min_rows:
+            return cls.above(rows, column, min_rows)
+        return cls.among(rows, column, known)
 
     @classmethod
     def above(cls, rows: DataFrame, column: str, min_rows: int) -> "HotKeys":
         """The keys with roughly ``min_rows`` rows or more, from one pass over that column."""
-        searched, every = _some_files(rows)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY * every / min_rows)
-        threshold = min_rows * fraction / every
-        counts = searched.select(column).sample(fraction, seed=0).groupBy(F.col(column).cast("string")).count()
-        largest = counts.filter(F.col("count") >= threshold).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        return cls.among(rows, column, KeyCounts.measure(rows, column, min_rows))
+
+    @classmethod
+    def among(cls, rows: DataFrame, column: str, counts: KeyCounts) -> "HotKeys":
+        """The counted keys, each with lanes in proportion to its rows."""
         most_lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lane_size = threshold / _MIN_LANES
-        return cls(column, {key: min(most_lanes, math.ceil(count / lane_size)) for key, count in largest})
+        wanted = {key: math.ceil(count * _MIN_LANES / counts.min_rows) for key, count in counts.rows.items()}
+        return cls(column, {key: min(lanes, most_lanes) for key, lanes in wanted.items()})
+
+    def joinable_in(self, rows: DataFrame) -> "HotKeys":
+        """Those of the keys, null aside, that occur in the rows. Stored counts may name some that a filter removed."""
+        named = HotKeys(self.column, {value: lanes for value, lanes in self.lanes.items() if value is not None})
+        present = rows.filter(named.is_hot()).select(F.col(self.column).cast("string")).distinct()
+        return HotKeys(self.column, {value: self.lanes[value] for (value,) in present.collect()}) if named else named
 
     def __bool__(self) -> bool:
         return bool(self.lanes)
@@ -168,19 +238,26 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     searched = rows if keys_like is None else keys_like
-    if searched.isStreaming or _is_small(searched) or _spark_will_broadcast(lookup):
+    if searched.isStreaming or is_small(searched) or _spark_will_broadcast(lookup):
         return rows.join(lookup, keys, how)
     hot = HotKeys.find(searched, keys[0])
     return hot.spread(rows).join(hot.replicate(lookup), hot.salted(keys), how).drop(SALT)
 
 
-def fan_out_join(rows: DataFrame, matches: DataFrame, on: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """Left join in which a key may be hot on either side. ``keys_like`` is as for ``lookup_join``."""
+def fan_out_join(
+    rows: DataFrame,
+    matches: DataFrame,
+    on: str,
+    keys_like: DataFrame | None = None,
+    matches_like: DataFrame | None = None,
+) -> DataFrame:
+    """Left join in which a key may be hot on either side. Each side may have a stand-in, as for ``lookup_join``."""
     searched, match_salt = rows if keys_like is None else keys_like, "_match_salt"
     matches = matches.filter(F.col(on).isNotNull())
-    if (_is_small(searched) and _is_small(matches)) or _spark_will_broadcast(matches):
+    if (is_small(searched) and is_small(matches)) or _spark_will_broadcast(matches):
         return rows.join(matches, on, "left")
-    hot_rows, hot_matches = HotKeys.find(searched, on), HotKeys.find(matches, on)
+    hot_rows = HotKeys.find(searched, on)
+    hot_matches = HotKeys.find(matches if matches_like is None else matches_like, on).joinable_in(matches)
     left = hot_matches.replicate(hot_rows.spread(rows), match_salt)
     right = hot_rows.replicate(hot_matches.spread(matches, match_salt)).withColumn("_matched", F.lit(True))
     joined = left.join(right, hot_matches.salted(hot_rows.salted([on]), match_salt), "left")

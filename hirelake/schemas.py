@@ -147,6 +147,22 @@ AUDIT = {
 # Most reports and the forecast want only the hires, a small part of the application fact.
 PARTITIONED_BY = {"fact_applications": "hired"}
 
+# The facts join these tables by application, so they are stored in buckets of it and sorted in this order.
+BUCKET_KEY = "application_id"
+BUCKETED_BY = {
+    "silver_applications": (BUCKET_KEY,),
+    "silver_stage_events": (BUCKET_KEY, "event_date", "event_id"),
+    "silver_offers": (BUCKET_KEY, "offer_id"),
+}
+
+# The join keys of which one value may hold a large share of a table. Their frequent values are stored with it.
+COUNTED_KEYS = {
+    "silver_applications": ("job_id", "candidate_id", "source"),
+    "silver_stage_events": (BUCKET_KEY,),
+    "silver_offers": (BUCKET_KEY,),
+    "silver_employees": ("ats_candidate_id",),
+}
+
 LAYERS = {"bronze": EXPORTS, "silver": SILVER, "gold": GOLD, "audit": AUDIT}
 
 _TYPED = LOOKUPS | SILVER | GOLD | AUDIT

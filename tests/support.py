@@ -102,3 +102,21 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_cell, got, wanted)), f"{tuple(got)} != {tuple(wanted)}"
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan in Spark's formatted layout."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def executed_nodes(rows: DataFrame, name: str) -> list[dict]:
+    """Compute the rows without adaptive execution, and give the ``text``, ``columns`` and metrics of the named nodes."""
+    rows.collect()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    as_java = rows._sc._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for node in nodes:
+        nodes += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == name:
+            metrics = {metric: counter.value() for metric, counter in as_java(node.metrics()).items()}
+            found.append({"text": node.simpleString(100), "columns": node.schema().catalogString(), **metrics})
+    return found

@@ -15,7 +15,7 @@ from hirelake.plans import queries as trial_runs
 from hirelake.plans.layers import publish_table
 from hirelake.schemas import GOLD, SILVER
 from hirelake.tables import Tables
-from tests.support import by_key
+from tests.support import by_key, plan_text
 
 # Their single-partition windows run over a closed vocabulary of departments, sources or tenure bands.
 FIXED_SIZE_WINDOWS = {
@@ -27,10 +27,6 @@ FIXED_SIZE_WINDOWS = {
 }
 
 
-def _plan(rows) -> str:
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 @pytest.fixture(scope="module")
 def large_spark(spark):
     """A session that never broadcasts and keeps its partitions as they were shuffled."""
@@ -44,7 +40,7 @@ def large_spark(spark):
 def plans(large_spark, sample_dir):
     def plan_of(name):
         is_table = name in SILVER or name in GOLD
-        return _plan(Tables.open(large_spark, sample_dir)[name] if is_table else QUERIES[name](large_spark, sample_dir))
+        return plan_text(Tables.open(large_spark, sample_dir)[name] if is_table else QUERIES[name](large_spark, sample_dir))
 
     names = [name for name in QUERIES if not hasattr(trial_runs, name)]
     with ThreadPoolExecutor(max_workers=6) as pool:
@@ -73,30 +69,30 @@ def test_cleaning_the_log_needs_no_shuffle_and_its_fact_shuffles_it_once(plans):
 
 def test_report_filters_reach_the_stored_fact(spark, sample_dir):
     stored = publish_table(Tables.open(spark, sample_dir), "fact_stage_events")
-    assert re.search(r"PushedFilters: .*EqualTo\(to_stage,Technical Assessment\)", _plan(stages.bottleneck(stored)))
+    assert re.search(r"PushedFilters: .*EqualTo\(to_stage,Technical Assessment\)", plan_text(stages.bottleneck(stored)))
 
 
 def test_reports_on_hires_read_only_that_partition_of_the_stored_fact(spark, sample_dir):
     stored = publish_table(Tables.open(spark, sample_dir), "fact_applications")
-    assert re.search(r"PartitionFilters: .*hired", _plan(speed.time_to_hire(stored)))
+    assert re.search(r"PartitionFilters: .*hired", plan_text(speed.time_to_hire(stored)))
 
 
 @pytest.mark.parametrize("name", ["fact_offers", "offer_acceptance_model"])
 def test_the_search_for_hot_keys_runs_no_join(salting_spark, sample_dir, monkeypatch, name):
     searched, search = [], HotKeys.above
-    monkeypatch.setattr(HotKeys, "above", lambda rows, *args: searched.append(_plan(rows)) or search(rows, *args))
+    monkeypatch.setattr(HotKeys, "above", lambda rows, *args: searched.append(plan_text(rows)) or search(rows, *args))
     QUERIES[name](salting_spark, sample_dir)
     assert searched and not any(re.search(r"Join.*application_id", plan, re.DOTALL) for plan in searched)
 
 
 def test_the_scan_for_a_hot_applications_events_can_skip_the_others(salting_spark, odd_dir):
     events = publish_table(Tables.open(salting_spark, odd_dir), "silver_stage_events")
-    assert re.search(r"PushedFilters: .*In\(application_id", _plan(with_days_to_next(events)))
+    assert re.search(r"PushedFilters: .*In\(application_id", plan_text(with_days_to_next(events)))
 
 
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     assert re.search(
-        r"WindowGroupLimit\n.*\n.*Partial", _plan(drop_copies(spark.range(9).selectExpr("id % 3 AS k"), "k"))
+        r"WindowGroupLimit\n.*\n.*Partial", plan_text(drop_copies(spark.range(9).selectExpr("id % 3 AS k"), "k"))
     )
 
 
