@@ -1,18 +1,32 @@
-"""Volume, conversion, speed and quality of hire over the application fact."""
+"""Volume, conversion, speed and quality of hire over the application fact.
+
+The five funnel reports are made from sums and counts. Each can take those from the fact itself, or from ``SharedTotals``
+that one pass has worked out for all of them.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_label
-from hirelake.functions.measures import percent, truncated_mean
+from hirelake.functions.measures import percent, ratio, truncated_mean, whole_quotient
 from hirelake.functions.text import position_in
 from hirelake.vocabulary import JOB_LEVELS
 
 # The channels that bring enough applications to be compared within departments.
 MAIN_SOURCES = ("Employee Referral", "LinkedIn Recruiter", "LinkedIn Organic", "Recruitment Agency")
 
+# The groupings that the funnel reports need. Totals over everything are added up from those per job level.
+_GROUPINGS = (
+    ("department", "job_title"),
+    ("job_level",),
+    ("source_name", "source_category"),
+    ("department", "source_name"),
+)
+_DIMENSIONS = tuple(dict.fromkeys(name for grouping in _GROUPINGS for name in grouping))
+
 
 def is_valid_hire(max_days: int = 364) -> Column:
     """Whether a fact row is a hire with a believable time to hire. Other spans come from mistyped dates."""
@@ -35,35 +49,76 @@ def _of_hires(measure: str) -> Column:
     return F.when(F.col("hired"), F.col(measure))
 
 
-def _quality_of_hire() -> Column:
-    return F.avg(_of_hires("avg_performance_rating")).alias("avg_quality_of_hire")
+def _totals() -> list[Column]:
+    """Aggregates over the fact that can be added up further."""
+    days, rating = F.when(is_valid_hire(), F.col("days_to_hire")), _of_hires("avg_performance_rating")
+    speed = F.sum(days).alias("days"), F.count(days).alias("timed_hires")
+    return [*_volume(), *_exits(), *speed, F.sum(rating).alias("ratings"), F.count(rating).alias("rated_hires")]
+
+
+def all_totals(facts: DataFrame) -> DataFrame:
+    """The totals under every grouping that a funnel report needs, from one scan of the fact.
+
+    The fact is first summed per combination of all dimensions, so it is those sums that are copied per grouping.
+    """
+    cells = facts.groupBy(*_DIMENSIONS).agg(*_totals())
+    sums = (F.sum(name).alias(name) for name in cells.columns[len(_DIMENSIONS) :])
+    return cells.groupingSets(_GROUPINGS, *_DIMENSIONS).agg(F.grouping_id().alias("grouping"), *sums)
+
+
+@dataclass(frozen=True)
+class SharedTotals:
+    """The stored result of ``all_totals``, to be given to the funnel reports in place of the fact."""
 
+    rows: DataFrame
 
-def _performance() -> list[Column]:
-    speed = truncated_mean(F.when(is_valid_hire(), F.col("days_to_hire"))).alias("avg_days_to_hire")
-    return [_conversion(), speed, _quality_of_hire()]
+    def by(self, keys: Sequence[str]) -> DataFrame:
+        """The totals of the coarsest grouping that has the keys."""
+        grouping = min((grouping for grouping in _GROUPINGS if set(keys) <= set(grouping)), key=len)
+        number = sum(1 << place for place, name in enumerate(reversed(_DIMENSIONS)) if name not in grouping)
+        return self.rows.filter(F.col("grouping") == number)
 
 
-def overall(facts: DataFrame) -> DataFrame:
+Applications = DataFrame | SharedTotals
+
+
+def _funnel(applications: Applications, *keys: str, count_roles: bool = False) -> DataFrame:
+    """Volume, exits, conversion, speed and quality per value of the keys, and optionally the titles applied to."""
+    grouping = (*keys, "job_title") if count_roles else keys
+    is_shared = isinstance(applications, SharedTotals)
+    totals = applications.by(grouping) if is_shared else applications.groupBy(*grouping).agg(*_totals())
+    return totals.groupBy(*keys).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in totals.columns if name.startswith("total_")),
+        percent(F.sum("total_hires"), F.sum("total_applications")).alias("conversion_rate_pct"),
+        whole_quotient(F.sum("days"), F.sum("timed_hires")).cast("int").alias("avg_days_to_hire"),
+        ratio(F.sum("ratings"), F.sum("rated_hires")).alias("avg_quality_of_hire"),
+        *([F.count("job_title").alias("distinct_roles_hired")] if count_roles else []),
+    )
+
+
+def _without_exits(applications: Applications, *keys: str) -> DataFrame:
+    return _funnel(applications, *keys).drop("total_rejected", "total_withdrawn")
+
+
+def overall(applications: Applications) -> DataFrame:
     """The whole funnel in one row."""
-    return facts.agg(*_volume(), *_exits(), *_performance())
+    return _funnel(applications)
 
 
-def by_department(facts: DataFrame) -> DataFrame:
+def by_department(applications: Applications) -> DataFrame:
     """The funnel per department, hardest to hire for first. ``distinct_roles_hired`` counts titles applied to."""
-    roles = F.count_distinct("job_title").alias("distinct_roles_hired")
-    return facts.groupBy("department").agg(*_volume(), *_exits(), *_performance(), roles).orderBy("conversion_rate_pct")
+    return _funnel(applications, "department", count_roles=True).orderBy("conversion_rate_pct")
 
 
-def by_level(facts: DataFrame) -> DataFrame:
+def by_level(applications: Applications) -> DataFrame:
     """The funnel per job level: unknown levels first, then from junior to senior."""
-    levels = facts.filter(F.col("job_level").isNotNull()).groupBy("job_level").agg(*_volume(), *_performance())
+    levels = _without_exits(applications, "job_level").filter(F.col("job_level").isNotNull())
     return levels.orderBy(position_in("job_level", JOB_LEVELS), "job_level")
 
 
-def by_source(facts: DataFrame) -> DataFrame:
+def by_source(applications: Applications) -> DataFrame:
     """Each source's funnel and its shares of all applications and hires, best conversion first."""
-    sources = facts.groupBy("source_name", "source_category").agg(*_volume(), *_performance())
+    sources = _without_exits(applications, "source_name", "source_category")
 
     def share(measure: str) -> Column:
         # Cleaned sources are a closed vocabulary, so this window sees a handful of rows.
@@ -83,16 +138,12 @@ def by_source(facts: DataFrame) -> DataFrame:
 
 
 def by_department_and_source(
-    facts: DataFrame, sources: Sequence[str] = MAIN_SOURCES, min_applications: int = 5
+    applications: Applications, sources: Sequence[str] = MAIN_SOURCES, min_applications: int = 5
 ) -> DataFrame:
     """The funnel of the given sources within each department, where there are enough applications to compare."""
-    return (
-        facts.filter(F.col("source_name").isin(*sources))
-        .groupBy("department", "source_name")
-        .agg(*_volume(), *_performance())
-        .filter(F.col("total_applications") >= min_applications)
-        .orderBy("department", F.desc("conversion_rate_pct"))
-    )
+    is_compared = F.col("source_name").isin(*sources) & (F.col("total_applications") >= min_applications)
+    compared = _without_exits(applications, "department", "source_name").filter(is_compared)
+    return compared.orderBy("department", F.desc("conversion_rate_pct"))
 
 
 def conversion_by_source(facts: DataFrame) -> DataFrame:
@@ -108,7 +159,7 @@ def untrimmed_kpis(facts: DataFrame) -> DataFrame:
         *_exits(),
         truncated_mean(_of_hires("days_to_hire")).alias("avg_days_to_hire"),
         truncated_mean(_of_hires("days_to_offer")).alias("avg_days_to_offer"),
-        _quality_of_hire(),
+        F.avg(_of_hires("avg_performance_rating")).alias("avg_quality_of_hire"),
     )
 
 
