@@ -21,7 +21,7 @@ from hirelake.silver.recruiting import clean_stage_events
 from hirelake.sources.exports import read_export, write_csv
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.scratch import release_scratch
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import MODEL_TABLES, Warehouse
 from hirelake.streaming import ingest, stage_durations, status, weekly_flow
 from hirelake.streaming.inbox import EventInbox
 from hirelake.tables import Tables
@@ -35,6 +35,9 @@ _LIVE_TABLES = {
     "durations": stage_durations.duration_table,
 }
 
+# The tables whose as-of date a command defaults to, where those are not silver and gold.
+_DATED_BY = {"refresh": EXPORTS, "bronze": EXPORTS, "silver": EXPORTS, "validate": EXPORTS, "gold": SILVER}
+
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output is None:
@@ -61,9 +64,9 @@ def _refresh(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 
 def _bronze(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     warehouse, lookups = Warehouse(spark, args.warehouse), _lookups(spark, args) or Lookups(spark, args.exports)
-    bronze.load_bronze(args.exports, warehouse, dict(args.file), multiline=not args.single_line)
-    warehouse.store_as_of(settings.as_of)
-    warehouse.store_lookups(lookups)
+    with warehouse.transaction(settings.as_of) as draft:
+        bronze.load_bronze(args.exports, draft, dict(args.file), multiline=not args.single_line)
+        draft.store_lookups(lookups)
 
 
 def _layer(spark: SparkSession, args: Arguments, settings: Settings) -> None:
@@ -77,7 +80,7 @@ def _layer(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 
 
 def _report(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    run_reports(Warehouse(spark, args.warehouse), args.name or tuple(REPORTS), settings)
+    run_reports(Warehouse(spark, args.warehouse), args.name or REPORTS, settings)
 
 
 def _forecast(spark: SparkSession, args: Arguments, settings: Settings) -> None:
@@ -139,6 +142,11 @@ def _log(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     _deliver(run_log(Warehouse(spark, args.warehouse)), args)
 
 
+def _history(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    for folder, tables in Warehouse(spark, args.warehouse).superseded().items():
+        print(folder, *tables)
+
+
 def _file_name(text: str) -> tuple[str, str]:
     table, _, name = text.partition("=")
     if table not in EXPORTS or not name:
@@ -207,14 +215,15 @@ def _parser() -> argparse.ArgumentParser:
     add("data", help="folder of exports, or a warehouse")
     command("sql", _sql, "run Spark SQL over the warehouse's tables", "warehouse", "result")("statement")
     command("log", _log, "show the audit log", "warehouse", "result")
+    command("history", _history, "list the folders in which replaced tables are kept", "warehouse")
     commands.add_parser("list", help="list the queries")
     return parser
 
 
 def _settings(spark: SparkSession, args: Arguments) -> Settings:
-    """The settings that the options give. The as-of date defaults to the one that a warehouse was loaded with."""
+    """The settings that the options give. The as-of date defaults to that of the tables that the command reads."""
     stored = Warehouse(spark, args.warehouse if "warehouse" in args else args.data)
-    settings = DEFAULTS.at(args.as_of) if args.as_of else stored.settings()
+    settings = DEFAULTS.at(args.as_of) if args.as_of else stored.settings(_DATED_BY.get(args.command, MODEL_TABLES))
     horizon = {"first_month": args.first_month or settings.forecast.first_month, "months": args.months}
     forecast = replace(settings.forecast, target=args.target, lookback_months=args.lookback, **horizon)
     return replace(settings, forecast=forecast)

@@ -23,7 +23,7 @@ def load_bronze(
     multiline: bool = True,
     skip_missing: bool = True,
 ) -> dict[str, int | None]:
-    """Replace the bronze tables from the CSV exports and return the rows loaded per table.
+    """Replace the bronze tables from the CSV exports, all or none, and return the rows loaded per table.
 
     An export is looked up under its table's name, unless ``file_names`` gives another. A missing one is reported as
     None and its stored table is left alone; without ``skip_missing`` it fails the load before anything is written.
@@ -34,17 +34,18 @@ def load_bronze(
     missing = [table for table, path in paths.items() if path is None]
     if missing and not skip_missing:
         raise MissingExportError(f"{export_dir} lacks the exports {', '.join(missing)}")
+    for table in missing:
+        log.warning("bronze %s: skipped, no export in %s", table, export_dir)
 
-    def load(table: str) -> int | None:
-        if table in missing:
-            log.warning("bronze %s: skipped, no export in %s", table, export_dir)
-            return None
-        warehouse.replace("bronze", table, nullify(read_csv(spark, paths[table], table, multiline)))
-        rows = warehouse.count("bronze", table)
-        log.info("bronze %s: %d rows", table, rows)
-        return rows
+    with warehouse.transaction() as draft:
 
-    return for_each(spark, EXPORTS, load)
+        def load(table: str) -> None:
+            draft.replace("bronze", table, nullify(read_csv(spark, paths[table], table, multiline)))
+
+        counts = draft.counts("bronze", for_each(spark, [table for table in EXPORTS if paths[table]], load))
+    for table, rows in counts.items():
+        log.info("bronze %s: %d rows", table, rows)
+    return dict.fromkeys(EXPORTS) | counts
 
 
 def profile_bronze(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ from hirelake.forecast import company, departments, velocity
 from hirelake.plans.parallel import for_each
 from hirelake.settings import DEFAULTS, ForecastSettings
 from hirelake.sources.lookups import Lookups
+from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
 
@@ -27,27 +28,28 @@ def run_forecast(
 ) -> DataFrame:
     """Write the forecast's tables, log where each scenario ends, and return the monthly projection.
 
-    ``as_of`` defaults to that of the last refresh, and ``forecast`` gives the months, lookback, target and scenarios.
+    ``as_of`` defaults to that of the stored tables, and ``forecast`` has the months, lookback, target and scenarios.
     The warehouse's ``forecast`` layer receives the measured baseline, the scenario comparison, the department forecast
     and the assumptions.
     """
-    settings = DEFAULTS.at(as_of) if as_of else warehouse.settings()
+    settings = DEFAULTS.at(as_of) if as_of else warehouse.settings(FORECAST_INPUTS)
     forecast = forecast or settings.forecast
     settings = replace(settings, forecast=forecast)
     tables = Tables.from_bronze(warehouse, lookups or warehouse.lookups(), settings).reading(warehouse, FORECAST_INPUTS)
     facts = tables.fact_applications
-    baseline = velocity.company_baseline(tables.silver_employees, facts, settings)
-    baseline = warehouse.publish("forecast", "baseline", baseline)
+    baseline = materialize(velocity.company_baseline(tables.silver_employees, facts, settings), "baseline")
     projection = company.project_headcount(baseline, forecast)
     by_department = departments.department_baseline(
         tables.employees_by_hr_department(), facts, tables.silver_jobs, tables.lookups.departments, settings
     )
     outputs = {
+        "baseline": baseline,
         "forecast_scenario_comparison": company.compare_scenarios(projection, forecast),
         "forecast_by_department": departments.project_departments(by_department, settings),
         "forecast_assumptions": company.assumptions(baseline, settings),
     }
-    for_each(warehouse.spark, outputs, lambda name: warehouse.replace("forecast", name, outputs[name]))
+    with warehouse.transaction(settings.as_of) as draft:
+        for_each(warehouse.spark, outputs, lambda name: draft.replace("forecast", name, outputs[name]))
     for ending in company.target_gap(baseline, forecast).take(len(forecast.scenarios)):
         log.info("forecast against a target of %d: %s", forecast.target, ending.asDict())
     return projection

@@ -20,36 +20,42 @@ class RowCountMismatch(RuntimeError):
     """Cleaning dropped or added rows."""
 
 
+def _logged(counts: dict[str, int]) -> dict[str, int]:
+    for name, rows in counts.items():
+        log.info("%s: %d rows", name, rows)
+    return counts
+
+
 def load_silver(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(SILVER)) -> dict[str, int]:
-    """Replace silver tables, check that each kept the row count of its export, and return those counts."""
+    """Replace silver tables and return their row counts. None is replaced unless all kept the rows of their exports."""
     tables = tables.deriving(names)
+    with warehouse.transaction(tables.settings.as_of) as draft:
 
-    def load(name: str) -> int:
-        warehouse.replace("silver", name, tables[name])
-        stored, received = warehouse.count("silver", name), tables.raw(SILVER_SOURCES[name]).count()
-        if stored != received:
-            raise RowCountMismatch(f"{name} has {stored} rows, but its export has {received}")
-        log.info("%s: %d rows", name, stored)
-        return stored
+        def load(name: str) -> int:
+            draft.replace("silver", name, tables[name])
+            return tables.raw(SILVER_SOURCES[name]).count()
 
-    return for_each(warehouse.spark, names, load)
+        received, stored = for_each(warehouse.spark, names, load), draft.counts("silver", names)
+        for name in names:
+            if stored[name] != received[name]:
+                raise RowCountMismatch(f"{name} has {stored[name]} rows, but its export has {received[name]}")
+    return _logged(stored)
 
 
 def load_gold(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(GOLD)) -> dict[str, int]:
-    """Reload gold tables and return their row counts. The calendar is filled only if it is absent or empty.
+    """Reload gold tables, all or none, and return their row counts. The calendar is filled only if absent or empty.
 
     Dimension keys follow from the lookup tables alone, so the facts need not wait for the dimensions.
     """
     tables = tables.deriving(names)
+    with warehouse.transaction(tables.silver_as_of()) as draft:
 
-    def load(name: str) -> int:
-        store = warehouse.load_if_empty if name == "dim_date" else warehouse.reload
-        store("gold", name, tables[name])
-        rows = warehouse.count("gold", name)
-        log.info("%s: %d rows", name, rows)
-        return rows
+        def load(name: str) -> None:
+            store = draft.load_if_empty if name == "dim_date" else draft.reload
+            store("gold", name, tables[name])
 
-    return for_each(warehouse.spark, names, load)
+        stored = draft.counts("gold", for_each(warehouse.spark, names, load))
+    return _logged(stored)
 
 
 def reconcile_silver(tables: Tables) -> DataFrame:
@@ -83,7 +89,8 @@ def _checks_of(tables: Tables, name: str) -> dict[str, DataFrame]:
 def write_checks(tables: Tables, warehouse: Warehouse, names: Iterable[str]) -> None:
     """Write the post-load reports of the named tables to the warehouse's ``checks`` layer."""
     checks = {check: rows for name in names for check, rows in _checks_of(tables, name).items()}
-    for_each(warehouse.spark, checks, lambda check: warehouse.replace("checks", check, checks[check]))
+    with warehouse.transaction() as draft:
+        for_each(warehouse.spark, checks, lambda check: draft.replace("checks", check, checks[check]))
     for check in checks:
         log.info("check written to %s", warehouse.path("checks", check))
 

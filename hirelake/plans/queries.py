@@ -4,7 +4,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators.profiling import census
 from hirelake.plans.bronze import export_csv
 from hirelake.plans.forecast import FORECAST_INPUTS, run_forecast
 from hirelake.plans.layers import load_gold, load_silver, reconcile_silver
@@ -44,14 +43,15 @@ def gold_load_all(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     tables = tables.reading(warehouse, inputs)
     load_gold(tables, warehouse)
     load_gold(tables, warehouse)
-    return census({name: warehouse.read("gold", name) for name in GOLD})
+    return warehouse.census("gold", GOLD)
 
 
 def analysis_report_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the facts, deliver the fifteen standing reports from them, and list the rows written for each."""
     tables = Tables.open(spark, data_dir, settings)
-    delivered = run_reports(_warehouse_with(tables, REPORT_INPUTS), settings=settings, lookups=tables.lookups)
-    return census(delivered).withColumnRenamed("table_name", "report_name")
+    warehouse = _warehouse_with(tables, REPORT_INPUTS)
+    delivered = run_reports(warehouse, settings=settings, lookups=tables.lookups)
+    return warehouse.census("reports", delivered).withColumnRenamed("table_name", "report_name")
 
 
 def headcount_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

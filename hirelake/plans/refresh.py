@@ -75,18 +75,18 @@ def refresh(
     """Replace bronze, silver and gold, each from the stored layer before it, and append one row to the audit log.
 
     ``as_of`` is the day the exports were taken, and later jobs on the warehouse default to it. Lookup tables default
-    to those beside the exports, then to those already in the warehouse, and only then to the built-in ones. A failure
-    is logged and raised. Every table is replaced whole, so a failed run is repaired by running again.
+    to those beside the exports, then to those already in the warehouse, and only then to the built-in ones. All tables
+    and their date are committed as one. A failure is logged and raised, and leaves the last complete load in force.
     """
     run = Run(_next_log_id(warehouse), triggered_by, run_start=datetime.now(UTC))
     try:
-        run.rows_bronze = load_bronze(export_dir, warehouse, file_names, multiline, skip_missing=False)
-        warehouse.store_as_of(as_of)
-        warehouse.store_lookups(lookups or Lookups(warehouse.spark, export_dir))
-        tables = Tables.from_bronze(warehouse, warehouse.lookups(), replace(settings, as_of=as_of))
-        run.rows_silver = sum(load_silver(tables, warehouse).values())
-        gold_rows = load_gold(tables.reading(warehouse, SILVER), warehouse)
-        run.rows_gold = sum(gold_rows[table] for table in _COUNTED_GOLD)
+        with warehouse.transaction(as_of) as draft:
+            run.rows_bronze = load_bronze(export_dir, draft, file_names, multiline, skip_missing=False)
+            draft.store_lookups(lookups or Lookups(warehouse.spark, export_dir))
+            tables = Tables.from_bronze(draft, draft.lookups(), replace(settings, as_of=as_of))
+            run.rows_silver = sum(load_silver(tables, draft).values())
+            gold_rows = load_gold(tables.reading(draft, SILVER), draft)
+            run.rows_gold = sum(gold_rows[table] for table in _COUNTED_GOLD)
         run.status = "SUCCESS"
     except BaseException as error:
         run.error_message = f"{type(error).__name__}: {error}"

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hirelake.analytics import attrition, funnel, offers, plan_variance, speed, stages
 from hirelake.plans.parallel import for_each
 from hirelake.schemas import FACTS
 from hirelake.settings import Settings
 from hirelake.sources.lookups import Lookups
+from hirelake.sources.scratch import staged
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
 
@@ -18,12 +20,16 @@ log = logging.getLogger(__name__)
 # The stored tables that the reports read.
 REPORT_INPUTS = (*FACTS, "silver_employees")
 
-REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
-    "funnel_overall": lambda t: funnel.overall(t.fact_applications),
-    "funnel_by_department": lambda t: funnel.by_department(t.fact_applications),
-    "funnel_by_level": lambda t: funnel.by_level(t.fact_applications),
-    "source_effectiveness": lambda t: funnel.by_source(t.fact_applications),
-    "source_by_department": lambda t: funnel.by_department_and_source(t.fact_applications),
+# These share one pass over the application fact.
+_FUNNEL_REPORTS: dict[str, Callable[[funnel.Applications], DataFrame]] = {
+    "funnel_overall": funnel.overall,
+    "funnel_by_department": funnel.by_department,
+    "funnel_by_level": funnel.by_level,
+    "source_effectiveness": funnel.by_source,
+    "source_by_department": funnel.by_department_and_source,
+}
+
+_OTHER_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "stage_velocity": lambda t: stages.velocity(t.fact_stage_events),
     "assessment_bottleneck": lambda t: stages.bottleneck(t.fact_stage_events),
     "time_to_hire_by_department": lambda t: speed.time_to_hire(t.fact_applications),
@@ -36,25 +42,47 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "attrition_by_tenure": lambda t: attrition.by_tenure(t.silver_employees),
 }
 
+REPORTS = (*_FUNNEL_REPORTS, *_OTHER_REPORTS)
+
+
+def _deliver(tables: Tables, names: Collection[str], draft: Warehouse) -> dict[str, StructType]:
+    """Write the reports side by side, and return their schemas."""
+    schemas, funnels = {}, [name for name in names if name in _FUNNEL_REPORTS]
+
+    def write(name: str, report: DataFrame) -> None:
+        draft.replace("reports", name, report)
+        schemas[name] = report.schema
+
+    def deliver(name: str) -> None:
+        if name in _OTHER_REPORTS:
+            write(name, _OTHER_REPORTS[name](tables))
+        elif len(funnels) == 1:
+            write(name, _FUNNEL_REPORTS[name](tables.fact_applications))
+        elif name == funnels[0]:
+            with staged(funnel.all_totals(tables.fact_applications), "funnel-totals") as totals:
+                shared = funnel.SharedTotals(totals)
+                for_each(tables.spark, funnels, lambda report: write(report, _FUNNEL_REPORTS[report](shared)))
+
+    for_each(tables.spark, names, deliver)
+    return schemas
+
 
 def run_reports(
     warehouse: Warehouse,
-    names: Collection[str] = tuple(REPORTS),
+    names: Collection[str] = REPORTS,
     settings: Settings | None = None,
     lookups: Lookups | None = None,
 ) -> dict[str, DataFrame]:
     """Write all reports, or the named ones, to the warehouse's ``reports`` layer and return them as stored.
 
-    Without ``settings`` they are as of the day of the last refresh.
+    They are replaced together. Without ``settings`` they are as of the day that the stored tables reflect.
     """
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
-    settings = settings or warehouse.settings()
+    settings = settings or warehouse.settings(REPORT_INPUTS)
     tables = Tables.from_bronze(warehouse, lookups or warehouse.lookups(), settings).reading(warehouse, REPORT_INPUTS)
-
-    def deliver(name: str) -> DataFrame:
-        report = warehouse.publish("reports", name, REPORTS[name](tables))
+    with warehouse.transaction(settings.as_of) as draft:
+        schemas = _deliver(tables, dict.fromkeys(names), draft)
+    for name in names:
         log.info("report written to %s", warehouse.path("reports", name))
-        return report
-
-    return for_each(warehouse.spark, names, deliver)
+    return {name: warehouse.read("reports", name, schemas[name]) for name in names}

@@ -35,14 +35,18 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location)]
 
 
-def first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> str:
-    """A text file, which may be compressed, up to and including its first line feed."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and absolute."""
     file_system, location = locate(spark, path)
-    codec = spark._jvm.org.apache.spark.io.HadoopCodecStreams.getDecompressionCodec(file_system.getConf(), location)
-    stored = file_system.open(location)
-    with closing(codec.get().createInputStream(stored) if codec.isDefined() else stored) as stream:
-        line, ending, _ = stream.readNBytes(max_bytes).partition(b"\n")
-    return (line + ending).decode("utf-8-sig", errors="replace")
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that must be free. Hadoop would otherwise move it into the folder that is there."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def reads_from(rows: DataFrame, path: str) -> bool:

@@ -1,7 +1,7 @@
 """The lookup tables: department crosswalk, known spellings and salary bands."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,18 @@ class Lookups:
         if folder is not None and not exists(spark, str(folder)):
             raise FileNotFoundError(f"the folder {folder} does not exist")
         self._spark = spark
-        self._folder = folder
+        self._folders = {} if folder is None else dict.fromkeys(LOOKUPS, folder)
+
+    @classmethod
+    def in_folders(cls, spark: SparkSession, folders: Mapping[str, str]) -> "Lookups":
+        """Look for each table in a folder of its own, which need not exist."""
+        lookups = cls(spark)
+        lookups._folders = dict(folders)
+        return lookups
 
     def _find(self, table: str) -> DataFrame | None:
         try:
-            return None if self._folder is None else read_table(self._spark, self._folder, table)
+            return read_table(self._spark, self._folders[table], table) if table in self._folders else None
         except MissingExportError:
             return None
 

@@ -1,16 +1,41 @@
-"""The warehouse: plain Parquet tables at ``<root>/<layer>/<table>``, written by one job at a time."""
+"""The warehouse: plain Parquet tables at ``<root>/<layer>/<table>``, written by one process at a time.
 
+A table is never changed in place. Its new version is written aside and swapped in once it is complete, together with
+the other tables of its transaction, so a failed job leaves the warehouse as it was.
+"""
+
+import posixpath
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from copy import copy
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake import schemas
+from hirelake.operators.profiling import census
+from hirelake.operators.skew import HotKeys, KeyCounts, is_small, with_key_counts, without_key_counts
+from hirelake.session import in_session, session_with
 from hirelake.settings import DEFAULTS, Settings
-from hirelake.sources.files import exists, is_complete, join_path, marking_writer, read_note, reads_from, write_note
+from hirelake.sources import commits
+from hirelake.sources.buckets import read_bucketed, write_bucketed
+from hirelake.sources.files import is_complete, join_path, marking_writer, reads_from
 from hirelake.sources.lookups import Lookups
+from hirelake.sources.manifest import Manifest
 from hirelake.sources.scratch import scratch_folder
 
+# Only the newer of Spark's two Parquet sources can answer an aggregate from the files' footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
+MODEL_TABLES = (*schemas.SILVER, *schemas.GOLD)
+
+
+class MixedLoadsError(ValueError):
+    """Tables that are read together were built from exports of different days."""
+
 
 class Warehouse:
     """Reads and writes the tables under one root folder. Layers are created on first write."""
@@ -18,49 +43,129 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root)
+        self._draft: str | None = None
+        self._as_of: date | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @contextmanager
+    def transaction(self, as_of: date | None = None) -> Iterator["Warehouse"]:
+        """A view of the warehouse whose replaced tables others see all at once when the block ends, or never.
+
+        The view reads its own writes, and those scans last until the block ends. Its tables are recorded as built from
+        the exports of ``as_of``. A transaction within a transaction is part of the outer one.
+        """
+        with nullcontext(self._draft) if self._draft else commits.drafting(self.spark, self.root) as draft:
+            view = copy(self)
+            view._draft, view._as_of = draft, as_of or self._as_of
+            yield view
+
     def path(self, layer: str, table: str) -> str:
         """The folder of a table."""
-        return join_path(self.root, layer, table)
+        return commits.current_folder(self.spark, self.root, f"{layer}/{table}", self._draft)
 
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table has been written completely."""
         return is_complete(self.spark, self.path(layer, table))
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Scan a stored table. One whose last write was interrupted is an error, not an empty table."""
-        if not self.exists(layer, table):
-            raise FileNotFoundError(f"{self.path(layer, table)} has not been loaded")
-        if table in schemas.LAYERS.get(layer, ()):
-            return self._scan(layer, table, schemas.schema_of(table))
-        return self.spark.read.parquet(self.path(layer, table))
-
-    def _scan(self, layer: str, table: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.path(layer, table))
+    def _loaded_path(self, layer: str, table: str) -> str:
+        if not is_complete(self.spark, folder := self.path(layer, table)):
+            raise FileNotFoundError(f"{folder} has not been loaded")
+        return folder
+
+    def manifest(self, layer: str, table: str) -> Manifest:
+        """What was recorded when the table was written."""
+        return Manifest.read(self.spark, self.path(layer, table))
+
+    def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
+        """Scan a stored table. Its stored key counts come with it, and spare joins their search for hot keys."""
+        folder = self._loaded_path(layer, table)
+        if table not in schemas.LAYERS.get(layer, ()):
+            return self.spark.read.load(folder, "parquet", schema)
+        schema = schemas.schema_of(table)
+        rows = self.spark.read.schema(schema).parquet(folder)
+        if table in schemas.COUNTED_KEYS:
+            return with_key_counts(rows, Manifest.read(self.spark, folder).key_counts)
         # Spark moves a partition column to the end.
         return rows.select(schema.names) if table in schemas.PARTITIONED_BY else rows
 
+    def read_by_application(self, layer: str, tables: Iterable[str]) -> list[list[DataFrame]]:
+        """The tables in one or two parts that share no application, for work that is done per application.
+
+        The first part has the ordinary applications, read by bucket so that they meet without a shuffle. If some are
+        hot in any of the tables, a second part has those, read by many tasks.
+        """
+        manifests, key = {table: self.manifest(layer, table) for table in tables}, schemas.BUCKET_KEY
+        counted = (manifest.key_counts[key] for manifest in manifests.values() if key in manifest.key_counts)
+        hot = HotKeys(key, {value: 1 for counts in counted for value in counts.rows})
+
+        def ordinary(table: str, manifest: Manifest) -> DataFrame:
+            if manifest.buckets:
+                layout = schemas.schema_of(table), schemas.BUCKETED_BY[table], manifest.buckets
+                rows = read_bucketed(self.spark, self._loaded_path(layer, table), *layout)
+            else:
+                rows = self.read(layer, table)
+            counts = {**manifest.key_counts, key: KeyCounts(0, {})} if manifest.key_counts else {}
+            return with_key_counts(rows.filter(~hot.is_hot()), counts)
+
+        parts = [[ordinary(*stored) for stored in manifests.items()]]
+        return [*parts, [self.read(layer, table).filter(hot.is_hot()) for table in manifests]] if hot else parts
+
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        return session_with(self.spark, _COUNT_FROM_FOOTERS)
+
+    def census(self, layer: str, tables: Iterable[str]) -> DataFrame:
+        """``table_name`` and ``row_count`` of stored tables. Executors add up the files' footers and read no row."""
+        # A count needs no column, and naming one spares Spark the job of finding the real ones.
+        reader = self._footer_session.read.schema("unread boolean")
+        scans = {table: reader.parquet(self._loaded_path(layer, table)) for table in tables}
+        # A count that is pushed into a scan of no rows comes back as null.
+        return in_session(census(scans), self.spark).withColumn("row_count", F.greatest("row_count", F.lit(0)))
+
+    def counts(self, layer: str, tables: Iterable[str]) -> dict[str, int]:
+        """The ``census`` by table, from one job."""
+        tables = list(tables)
+        found = dict(self.census(layer, tables).collect()) if tables else {}
+        return {table: found[table] for table in tables}
+
     def count(self, layer: str, table: str) -> int:
-        """The rows that a stored table holds, which Parquet answers without reading any column."""
-        return self.read(layer, table).count()
+        """The rows that a stored table holds."""
+        return self.counts(layer, [table])[table]
+
+    def _write(self, folder: str, table: str, rows: DataFrame) -> Manifest:
+        """Store the rows in the table's layout. A table that one task could read gains nothing from buckets."""
+        buckets, counts, keys = None, {}, schemas.COUNTED_KEYS.get(table, ())
+        if table in schemas.BUCKETED_BY and not is_small(rows):
+            key, order = schemas.BUCKET_KEY, schemas.BUCKETED_BY[table]
+            counts[key] = KeyCounts.measure(rows, key) if key in keys else KeyCounts(0, {})
+            buckets = write_bucketed(rows, folder, order, HotKeys.among(rows, key, counts[key]))
+        else:
+            writer = marking_writer(rows).option("partitionOverwriteMode", "static")
+            writer.parquet(folder, mode="overwrite", partitionBy=schemas.PARTITIONED_BY.get(table))
+        if keys and not is_small(stored := self.spark.read.schema(rows.schema).parquet(folder)):
+            counts |= {key: KeyCounts.measure(stored, key) for key in keys if key not in counts}
+        return Manifest(self._as_of, buckets, counts)
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Replace a table's schema and rows. A declared table must get all its columns, as it is read with them."""
-        if table in schemas.LAYERS.get(layer, ()):
+        """Replace a table's schema and rows, which may be computed from the table itself.
+
+        If the write fails, the old table stays. A declared table must get all its columns, as it is read with them.
+        """
+        is_declared = table in schemas.LAYERS.get(layer, ())
+        if is_declared:
             schemas.require_columns(rows, table)
-        partition = schemas.PARTITIONED_BY.get(table)
-        writer = marking_writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(layer, table), mode="overwrite", partitionBy=partition)
+        with self.transaction() as view:
+            folder = join_path(view._draft, layer, table)
+            view._write(folder, table if is_declared else "", without_key_counts(rows)).write(self.spark, folder)
 
     def publish(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return a scan of what was stored."""
         self.replace(layer, table, rows)
-        return self._scan(layer, table, rows.schema)
+        return self.read(layer, table, rows.schema)
 
     def reload(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a table's rows but keep its declared schema; rows that do not fit it fail before anything is lost."""
@@ -72,31 +177,42 @@ class Warehouse:
             self.reload(layer, table, rows)
 
     def append(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Add rows to a declared table."""
+        """Add rows to a declared table. They are there at once, and stay even if a transaction around them fails."""
         marking_writer(schemas.conform(rows, table)).parquet(self.path(layer, table), mode="append")
 
+    def superseded(self) -> Mapping[str, list[str]]:
+        """The folders in which replaced tables are kept, oldest first, with their names. Each opens as a warehouse."""
+        return commits.superseded(self.spark, self.root)
+
     def store_lookups(self, lookups: Lookups) -> None:
         """Keep the lookup tables that were supplied. For the others, what was stored before stays in force."""
-        for table, rows in lookups.supplied().items():
-            if not reads_from(rows, self.path("lookups", f"{table}.parquet")):
-                self.replace("lookups", f"{table}.parquet", rows)
+        with self.transaction() as view:
+            for table, rows in lookups.supplied().items():
+                if not reads_from(rows, view.path("lookups", f"{table}.parquet")):
+                    view.replace("lookups", f"{table}.parquet", rows)
 
     def lookups(self) -> Lookups:
-        """The stored lookup tables, with the built-in ones for any that never were. A half-written one is an error."""
-        for name in (f"{table}.parquet" for table in schemas.LOOKUPS):
-            if exists(self.spark, self.path("lookups", name)) and not self.exists("lookups", name):
-                raise FileNotFoundError(f"{self.path('lookups', name)} is incomplete; supply that lookup table again")
-        folder = join_path(self.root, "lookups")
-        return Lookups(self.spark, folder if exists(self.spark, folder) else None)
-
-    def store_as_of(self, as_of: date) -> None:
-        """Keep the day on which the loaded exports were taken."""
-        write_note(self.spark, self.path("audit", "as_of"), as_of.isoformat())
-
-    def settings(self) -> Settings:
-        """The default settings, as of the stored day if there is one."""
-        as_of = read_note(self.spark, self.path("audit", "as_of"))
-        return DEFAULTS.at(date.fromisoformat(as_of)) if as_of else DEFAULTS
+        """The stored lookup tables, with the built-in ones for any that never were."""
+        folders = {table: posixpath.dirname(self.path("lookups", f"{table}.parquet")) for table in schemas.LOOKUPS}
+        return Lookups.in_folders(self.spark, folders)
+
+    def _load_dates(self, tables: Iterable[str]) -> dict[str, date]:
+        """The day of the exports behind each of the tables that is stored. The calendar outlasts all exports."""
+        days = {table: self.manifest(schemas.layer_of(table), table).as_of for table in tables if table != "dim_date"}
+        return {table: day for table, day in days.items() if day}
+
+    def as_of(self, tables: Iterable[str] = MODEL_TABLES) -> date | None:
+        """The day of the exports behind the tables, or None if none is stored. It is an error if they differ."""
+        days = {day: table for table, day in self._load_dates(tables).items()}
+        if len(days) > 1:
+            examples = " but ".join(f"{table} is as of {day}" for day, table in sorted(days.items()))
+            raise MixedLoadsError(f"{examples}; load the older tables again, or refresh {self.root}")
+        return next(iter(days), None)
+
+    def settings(self, tables: Iterable[str] = MODEL_TABLES) -> Settings:
+        """The default settings, as of the latest exports behind the given tables if any of them is stored."""
+        days = self._load_dates(tables).values()
+        return DEFAULTS.at(max(days)) if days else DEFAULTS
 
     def register_views(self) -> list[str]:
         """Make every stored table available to ``spark.sql`` under its own name, and return the names."""

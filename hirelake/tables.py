@@ -4,19 +4,21 @@ This is the one place that says which table is built from which. Loaders store t
 them, so a query gives the same answer on a folder of raw exports as on a refreshed warehouse.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.gold import dimensions, facts
+from hirelake.operators.relational import union_all
 from hirelake.schemas import GOLD, SILVER, conform, layer_of
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.silver import finance, people, recruiting
 from hirelake.sources.exports import read_export
 from hirelake.sources.files import exists, join_path
 from hirelake.sources.lookups import Lookups
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import MODEL_TABLES, Warehouse
 
 
 def _table(derive: Callable[["Tables"], DataFrame]) -> cached_property:
@@ -73,13 +75,14 @@ class Tables:
     @classmethod
     def open(cls, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> "Tables":
         """Open a warehouse, recognised by its gold layer, or else a folder of exports."""
-        if not exists(spark, join_path(path, "gold")):
-            return cls.from_exports(spark, path, settings)
         warehouse = Warehouse(spark, path)
-        return cls.from_bronze(warehouse, warehouse.lookups(), settings).reading(warehouse, [*SILVER, *GOLD])
+        if not (exists(spark, join_path(path, "gold")) or warehouse.exists("gold", "dim_date")):
+            return cls.from_exports(spark, path, settings)
+        return cls.from_bronze(warehouse, warehouse.lookups(), settings).reading(warehouse, MODEL_TABLES)
 
-    def reading(self, warehouse: Warehouse, names: Iterable[str]) -> "Tables":
-        """The same model with these tables, too, read from a warehouse."""
+    def reading(self, warehouse: Warehouse, names: Collection[str]) -> "Tables":
+        """The same model with these tables, too, read from a warehouse. They must reflect the same day's exports."""
+        warehouse.as_of(names)
         return Tables(self.spark, self.raw, self.lookups, self.settings, self._stored | dict.fromkeys(names, warehouse))
 
     def deriving(self, names: Collection[str]) -> "Tables":
@@ -95,6 +98,18 @@ class Tables:
         """Scan a stored silver or gold table."""
         return self._stored[table].read(layer_of(table), table)
 
+    def silver_as_of(self) -> date:
+        """The day that the silver tables reflect: the recorded one where they are stored, else that of the settings."""
+        recorded = (self._stored[name].as_of([name]) for name in SILVER if self.is_stored(name))
+        return next(filter(None, recorded), self.settings.as_of)
+
+    def _per_application(self, build: Callable[..., DataFrame], **inputs: DataFrame) -> DataFrame:
+        """Build a fact from silver tables that it joins by application, using their buckets if they are stored."""
+        warehouse, *others = {self._stored.get(name) for name in inputs}
+        if warehouse is None or others:
+            return build(*inputs.values())
+        return union_all(build(*part) for part in warehouse.read_by_application("silver", inputs))
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in SILVER and table not in GOLD:
             raise KeyError(f"{table} is not a silver or gold table")
@@ -158,24 +173,34 @@ class Tables:
 
     @_table
     def fact_applications(self) -> DataFrame:
-        return facts.build_application_facts(
-            self.silver_applications,
-            self.employees(),
-            reviews=self.silver_performance,
-            offers=self.silver_offers,
-            jobs=self.dim_job,
-            sources=self.dim_source,
-            settings=self.settings,
-        )
+        def build(applications: DataFrame, offers: DataFrame) -> DataFrame:
+            return facts.build_application_facts(
+                applications,
+                self.employees(),
+                reviews=self.silver_performance,
+                offers=offers,
+                jobs=self.dim_job,
+                sources=self.dim_source,
+                settings=self.settings,
+            )
+
+        applications = self.silver_applications
+        return self._per_application(build, silver_applications=applications, silver_offers=self.silver_offers)
 
     @_table
     def fact_stage_events(self) -> DataFrame:
-        context = facts.application_context(self.applications(), self.dim_job)
-        return facts.build_stage_facts(self.silver_stage_events, context, self.settings)
+        def build(applications: DataFrame, events: DataFrame) -> DataFrame:
+            return facts.build_stage_facts(events, facts.application_context(applications, self.dim_job), self.settings)
+
+        events = self.silver_stage_events
+        return self._per_application(build, silver_applications=self.applications(), silver_stage_events=events)
 
     @_table
     def fact_offers(self) -> DataFrame:
-        return facts.build_offer_facts(self.silver_offers, self.applications(), self.dim_job, self.settings)
+        def build(applications: DataFrame, offers: DataFrame) -> DataFrame:
+            return facts.build_offer_facts(offers, applications, self.dim_job, self.settings)
+
+        return self._per_application(build, silver_applications=self.applications(), silver_offers=self.silver_offers)
 
     @_table
     def fact_headcount(self) -> DataFrame:

@@ -20,7 +20,7 @@ from tests.support import SALARY_BANDS, assert_same_rows, by_key, records, rows_
 
 
 class FailingWarehouse(Warehouse):
-    """Loses a task in the middle of writing one fact, after its earlier rows have been cleared."""
+    """Loses a task in the middle of writing one fact."""
 
     def replace(self, layer, table, rows):
         if table == "fact_offers":
