@@ -3,14 +3,18 @@
 If two texts are at most ``k`` edits apart and the longer is cut into ``k + 1`` segments, one segment appears
 unchanged in the other at nearly the same place (Li et al., "Pass-Join", 2011). Without that segment the two are still
 at most ``k`` edits apart, so the argument can be repeated. Texts start in buckets by block and length, and a crowded
-bucket is split by shared segment for as long as that at least halves its work. One that will not split, because its
-texts follow a template, is compared in tiles that are spread over the tasks. No similar pair is ever separated, and
-equal texts are handled once however many records hold them.
+bucket is split by shared segment for as long as that at least halves its work. What will not split is compared in
+tiles that are spread over the tasks. No similar pair is ever separated, and equal texts are handled once however many
+records hold them.
+
+The texts of a crowded bucket often follow a template. So it is measured how much they vary at each place. Segments are
+cut to hold equal shares of that variety, and the places that vary most give a test of a few bit operations, which
+rules out nearly all pairs before their distance is computed.
 
 Each text enters as an *anchor*, the longer of a pair, and as a *seeker* for every anchor length it could match.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.measures import whole_quotient
@@ -23,10 +27,13 @@ from hirelake.sources.scratch import materialize
 _HOT_TEXT_RECORDS = 1000
 
 # Storing and shuffling an entry takes about as long as this many comparisons.
-_ENTRY_COST = 10
+_ENTRY_COST = 100
 
 _TALLIES = 4
 
+# The letters at the places that vary most fill so many numbers, two places each, for each of so many reaches.
+_PLACE_PAIRS, _REACHES = 6, 4
+
 
 def _tallies(text: str) -> Column:
     """The text's characters counted in 32 classes, as four numbers in which each class fills up to eight bits."""
@@ -58,6 +65,7 @@ def _first_buckets(records: DataFrame, min_similarity: int) -> DataFrame:
             "edits": whole_quotient(F.col("length") * (100 - min_similarity), F.lit(100)).cast("int"),
             "bucket": F.xxhash64("block", "length"),
             "rest": F.col("text"),
+            "letters": F.lit(None).cast("array<long>"),
         }
     ).drop("role")
 
@@ -65,7 +73,7 @@ def _first_buckets(records: DataFrame, min_similarity: int) -> DataFrame:
 def _split_buckets(entries: DataFrame) -> DataFrame:
     """Move each entry to a bucket per segment that it may share, and cut that segment from its ``rest``."""
     length, edits, segment, start, size = map(F.col, ("length", "edits", "segment", "start", "size"))
-    begin, end = (whole_quotient(number * length, edits + 1).cast("int") for number in (segment, segment + 1))
+    begin, end = F.col("cuts")[segment], F.col("cuts")[segment + 1]
     segments = entries.withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
     segments = segments.withColumns({"start": begin, "size": end - begin})
     # Some shared segment has at most as many edits on each side of it as there are segments on that side.
@@ -84,33 +92,76 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
     return split.select(entries.columns)
 
 
-def _common_start(text: Column) -> Column:
-    """Aggregate: the number of leading characters that different texts of one length all share."""
-    agrees = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda lowest, highest: lowest == highest)
-    return F.greatest(F.array_position(agrees, False) - 1, F.lit(0)).cast("int")
-
-
 def _bucket_sizes() -> list[Column]:
     return [F.count_if("is_anchor").alias("anchors"), F.count_if(~F.col("is_anchor")).alias("seekers")]
 
 
+def _layouts(anchors: DataFrame) -> DataFrame:
+    """Per bucket, the ``cuts`` that give its segments equal shares of the variety, and the ``places`` that vary most.
+
+    The variety of a place is the log of how rarely two anchors agree there.
+    """
+    count, variety, edits = F.col("count").cast("double"), F.col("variety"), F.col("edits")
+    letters = anchors.select("bucket", edits, F.posexplode(F.split("rest", "")).alias("place", "letter"))
+    places = letters.groupBy(letters.columns).count().groupBy("bucket", edits, "place")
+    places = places.agg((F.log(F.sum(count) ** 2 / F.sum(count**2)) + 1e-6).alias("variety"))
+    text = Window.partitionBy("bucket")
+    share_before = (F.sum(variety).over(text.orderBy("place")) - variety / 2) / F.sum(variety).over(text)
+    layouts = places.withColumn("segment", F.floor(share_before * (edits + 1))).groupBy("bucket", edits)
+    layouts = layouts.agg(
+        F.collect_list("segment").alias("segments"),
+        F.slice(F.sort_array(F.collect_list(F.struct(-variety, "place")))["place"], 1, 2 * _PLACE_PAIRS).alias("places"),
+    )
+    cuts = F.transform(F.sequence(F.lit(0), edits + 1), lambda n: F.size(F.filter("segments", lambda own: own < n)))
+    return layouts.select("bucket", cuts.alias("cuts"), "places")
+
+
 def _crowded_buckets(entries: DataFrame, max_anchors: int) -> DataFrame:
-    """The buckets with too many anchors, and the lengths of the ``head`` and ``tail`` that all of those share."""
-    anchor = F.when(F.col("is_anchor"), F.col("rest"))
-    ends = _common_start(anchor).alias("head"), _common_start(F.reverse(anchor)).alias("tail")
+    """The buckets with too many anchors, with their sizes and layouts."""
     sizes = entries.groupBy("bucket").agg(*_bucket_sizes()).filter(F.col("anchors") > max_anchors)
     crowded = materialize(sizes.filter(F.col("seekers") > 0), "crowded")
     if crowded.isEmpty():
         return crowded
-    members = lookup_join(entries, crowded, "bucket", "inner")
-    return materialize(members.groupBy(*crowded.columns).agg(*ends), "crowded")
+    anchors = lookup_join(entries.filter("is_anchor"), crowded, "bucket", "left_semi")
+    return materialize(crowded.join(_layouts(anchors), "bucket"), "crowded")
+
+
+def _letters_at_places() -> Column:
+    """An anchor's letter at each of the ``places`` as one of 32 bits, or all of a seeker's that could stand for it.
+
+    How far those lie from the place depends on how many letters are inserted. So a seeker has the bits once for each
+    number of insertions from 0, and the last time for as many as its edits allow.
+    """
+    text, deleted = F.col("text"), F.col("length") - F.length("text")
+    most_inserted, none = F.floor((F.col("edits") - deleted) / 2).cast("int"), F.lit(0).cast("long")
+
+    def within(reach: Column, number: Column) -> Column:
+        def add(bits: Column, at: Column) -> Column:
+            bit = F.ascii(F.substring(text, at + 1, 1)) % 32 + number % 2 * 32
+            return bits.bitwiseOR(F.call_function("shiftleft", none + 1, bit))
+
+        place = F.get("places", number)
+        nearby = F.sequence(F.greatest(place - deleted - reach, F.lit(0)), place + reach)
+        return F.coalesce(F.aggregate(nearby, none, add), none)
+
+    def pair(number: Column) -> Column:
+        inserted, first = F.floor(number / _PLACE_PAIRS).cast("int"), number % _PLACE_PAIRS * 2
+        reach = F.least(F.when(inserted < _REACHES - 1, inserted), most_inserted)
+        return within(reach, first).bitwiseOR(within(reach, first + 1))
+
+    return F.transform(F.sequence(F.lit(0), F.when(F.col("is_anchor"), 1).otherwise(_REACHES) * _PLACE_PAIRS - 1), pair)
+
+
+def _may_agree_at_places() -> Column:
+    """Each insertion takes an edit, and so does each letter of the anchor that the seeker lacks within that reach."""
+    sought, letters = F.col("anchor.letters"), F.col("letters")
 
+    def lacking(reach: int) -> Column:
+        absent = (sought[n].bitwiseAND(F.bitwise_not(letters[reach * _PLACE_PAIRS + n])) for n in range(_PLACE_PAIRS))
+        return sum(map(F.bit_count, absent), F.lit(0))
 
-def _without_common_ends(entries: DataFrame) -> DataFrame:
-    """Cut off what tells no anchors apart. Cutting equally much from two texts never increases their distance."""
-    cut = F.col("head") + F.col("tail")
-    middle = F.substring("rest", F.col("head") + 1, F.length("rest") - cut)
-    return entries.withColumns({"rest": middle, "length": F.col("length") - cut})
+    fewest_edits = F.least(*(lacking(inserted) + inserted for inserted in range(_REACHES)))
+    return letters.isNull() | ((lacking(_REACHES - 1) <= F.col("edits")) & (fewest_edits <= F.col("edits")))
 
 
 def _worth_splitting(children: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -138,12 +189,11 @@ def _small_buckets(entries: DataFrame, max_anchors: int) -> tuple[list[DataFrame
     while not (crowded := _crowded_buckets(entries, max_anchors)).isEmpty():
         small.append(lookup_join(entries, crowded, "bucket", "left_anti").select(columns))
         members = lookup_join(entries, crowded, "bucket", "inner").withColumn("parent", F.col("bucket"))
-        members = materialize(members, "crowds")
-        # Anchors that differ in no more places than edits are allowed all match, and no split would part them.
-        can_differ = _without_common_ends(members).filter(F.col("length") > F.col("edits"))
+        # Letters are taken from the whole text, and so only in its first bucket.
+        members = materialize(members.withColumn("letters", F.coalesce("letters", _letters_at_places())), "crowds")
         # A seeker is copied about half the square of its segments times, which for long texts can never pay.
-        may_pay = can_differ.filter((F.col("edits") + 1) ** 2 * _ENTRY_COST <= F.col("anchors"))
-        children = _split_buckets(may_pay.select(*columns, "parent"))
+        may_pay = members.filter((F.col("edits") + 1) ** 2 * _ENTRY_COST <= F.col("anchors"))
+        children = _split_buckets(may_pay.select(*columns, "parent", "cuts"))
         split = _worth_splitting(children, crowded)
         unsplit = lookup_join(members, split, "parent", "left_anti")
         tiled.append(_in_tiles(unsplit, max_anchors // 4 + 1).select(columns))
@@ -152,8 +202,8 @@ def _small_buckets(entries: DataFrame, max_anchors: int) -> tuple[list[DataFrame
 
 
 def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    anchors = entries.filter("is_anchor").select("bucket", F.struct("text", "block", "tallies").alias("anchor"))
-    return entries.filter(~F.col("is_anchor")), anchors
+    anchor = F.struct("text", "block", "tallies", "letters").alias("anchor")
+    return entries.filter(~F.col("is_anchor")), entries.filter("is_anchor").select("bucket", anchor)
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -177,7 +227,8 @@ def _similar_texts(records: DataFrame, min_similarity: int, max_anchors: int) ->
     in_order = (text < longer) | (F.length(text) < F.length(longer))
     # With a threshold the distance is computed in a band, and is -1 beyond it.
     distance = F.call_function("levenshtein", text, longer, F.col("edits"))
-    similar = met.filter(may_match & in_order & (F.col("block") == F.col("anchor.block")) & (distance >= 0))
+    same_block = F.col("block") == F.col("anchor.block")
+    similar = met.filter(in_order & _may_agree_at_places() & may_match & same_block & (distance >= 0))
     similarity = (F.length(longer) - distance) * 100.0 / F.length(longer)
     return similar.select("block", text, longer.alias("longer"), similarity.alias("similarity")).distinct()
 

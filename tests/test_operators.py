@@ -216,6 +216,30 @@ def test_a_crowded_bucket_is_split_only_if_that_saves_work(spark, monkeypatch, m
     assert_same_rows(rows_of(found, "low_id", "high_id"), _pairs_by_comparing_all(records))
 
 
+def test_segments_and_tested_places_lie_where_the_texts_vary(spark):
+    texts = ("dear {}{} and dear {}{}, see {}{} soon".format(*six) for six in itertools.product("xy", repeat=6))
+    anchors = table_of(spark, "bucket long, edits int, rest string", ((0, 2, text) for text in texts))
+    (layout,) = similarity._layouts(anchors).collect()
+    varying = [5, 6, 17, 18, 25, 26]
+    assert sorted(layout.places[:6]) == varying and (layout.cuts[0], layout.cuts[-1]) == (0, 32)
+    assert [len(set(varying) & set(range(*cut))) for cut in itertools.pairwise(layout.cuts)] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("entry_cost", [0, 10**6], ids=["split", "tiled"])
+def test_a_templated_inbox_loses_no_pair_to_shifted_letters(spark, monkeypatch, entry_cost):
+    monkeypatch.setattr(similarity, "_ENTRY_COST", entry_cost)
+    rng = random.Random(23)
+    texts = [" of the same made up ".join("".join(rng.choices(ascii_lowercase, k=16)) for _ in "ab") for _ in range(99)]
+    for text, added, cut in itertools.product(texts[:12], range(5), range(9)):
+        texts.append(f"{'#' * added}{text[:20]}{text[20 + cut :]}")
+    # DuckDB counts edits in bytes, so the texts that it compares are kept to ASCII.
+    mistyped = (_mistyped(rng, _mistyped(rng, text)).encode("ascii", "replace").decode() for text in texts)
+    texts = sorted({*texts, *mistyped})
+    records = [(f"R{n:04d}", "inbox", text) for n, text in enumerate(texts)]
+    found = similar_pairs(table_of(spark, "id string, block string, text string", records), 85, max_anchors=60)
+    assert_same_rows(rows_of(found, "low_id", "high_id"), _pairs_by_comparing_all(records))
+
+
 def test_lowest_partners_needs_no_pairs_of_a_huge_group(spark):
     records = spark.range(200_000).selectExpr(
         "id", "'inbox' AS block", "IF(id = 5, 'same long names', 'same long name') AS text"
