@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import list_array, map_values, scramble, split_words
+from hirelake.llm.batches import hash_texts, list_array, map_values, scramble, split_words
 from hirelake.llm.columns import document_name, text_or_empty
 from hirelake.llm.linking import later_members
 from hirelake.llm.relational import matching, without_named
@@ -30,6 +30,10 @@ _CELLS = 3
 _SPARE_PARTS = 1.1
 _BAND_GROWTH = 1.5
 
+# A set that is mostly a shared passage has hardly more own shingles than it may differ in. They get so many times the
+# parts, so that few of them meet in one cell.
+_SPARSE_PARTS = 64
+
 
 @dataclass(frozen=True)
 class ShingleSimilarity:
@@ -49,8 +53,7 @@ class ShingleSimilarity:
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted hashes of each text's distinct shingles."""
         owners, codes, spellings = split_words(pc.ascii_lower(texts))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.cast(pa.binary()).to_numpy(False)), np.uint64)
-        hashes = np.append(hashes[codes], np.zeros(self.words, np.uint64))
+        hashes = np.append(hash_texts(spellings)[codes], np.zeros(self.words, np.uint64))
         counts = np.bincount(owners, minlength=len(texts))
         ends = np.cumsum(counts)
         words_left = ends[owners] - np.arange(len(owners))
@@ -70,7 +73,7 @@ class ShingleSimilarity:
     def _band(self, size: int) -> int:
         return math.ceil(math.log(_SPARE_PARTS * (self._differences(size) + 1) / 2, _BAND_GROWTH))
 
-    def _band_signatures(self, shingles: np.ndarray, parts: int) -> np.ndarray:
+    def _band_signatures(self, shingles: np.ndarray, parts: int, differences: int) -> np.ndarray:
         cells = (shingles % np.uint64(parts * _CELLS)).astype(np.intp)
         sizes = np.bincount(cells, minlength=parts * _CELLS).reshape(_CELLS, parts)
         sums = np.zeros((_CELLS, parts), np.uint64)
@@ -80,15 +83,35 @@ class ShingleSimilarity:
         fullness = (sizes.sum(axis=0) - sizes) << 32 | signatures & 0xFFFFFFFF
         # It takes one difference to spoil a part's fullest signature, and a second once its emptiest is emitted too.
         costs = np.sort(np.concatenate([fullness.max(axis=0), fullness.min(axis=0)]))
-        return signatures[fullness >= costs[-self._differences(len(shingles)) - 1]]
+        emitted = fullness >= costs[-differences - 1]
+        is_empty = fullness[emitted] >> 32 == 0
+        # Sets that need an empty signature all meet under one.
+        return np.append(signatures[emitted][~is_empty], parts) if is_empty.any() else signatures[emitted]
+
+    def _signatures(self, shingles: np.ndarray, size: int, more_parts: int) -> np.ndarray:
+        """The signatures of some of the shingles of a set of that size."""
+        if not (differences := self._differences(size)):
+            return np.empty(0, np.int64)
+        bands = range(self._band(size), self._band(size * 100 // self.percent) + 1)
+        parts = (math.ceil(_BAND_GROWTH**band) * more_parts for band in bands)
+        return np.concatenate([self._band_signatures(shingles, number, differences) for number in parts])
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
         """Numbers of which two different sets that link share at least one."""
-        size = len(shingles)
-        if not self._differences(size):
-            return np.empty(0, np.int64)
-        bands = range(self._band(size), self._band(size * 100 // self.percent) + 1)
-        return np.concatenate([self._band_signatures(shingles, math.ceil(_BAND_GROWTH**band)) for band in bands])
+        return self._signatures(shingles, len(shingles), 1)
+
+    def what_varies(self, sample: list[bytes]) -> bytes:
+        """The shingles that many of these packed sets share, after the factor by which the rest needs more parts."""
+        shingles, holders = np.unique(self.features(b"".join(sample)), return_counts=True)
+        is_common = 2 * holders > len(sample)
+        more_parts = _SPARSE_PARTS if holders[is_common].sum() > holders[~is_common].sum() else 1
+        return np.append(np.uint64(more_parts), shingles[is_common]).tobytes()
+
+    def signatures_within(self, content: bytes, varies: bytes, level: int) -> np.ndarray:
+        """Signatures without the common shingles, under a new partition. Leaving those out adds no difference."""
+        shingles, described = self.features(content), self.features(varies)
+        own = scramble(np.setdiff1d(shingles, described[1:], assume_unique=True) + np.uint64(level))
+        return np.unique(self._signatures(own, len(shingles), int(described[0])))
 
     def features(self, content: bytes) -> np.ndarray:
         """The shingles of a packed set."""
@@ -98,11 +121,6 @@ class ShingleSimilarity:
         """The most shingles in which the packed set can differ from one that it links with."""
         return self._differences(len(content) // 8)
 
-    def pieces(self, content: bytes) -> tuple[np.ndarray, int]:
-        """The shingles of a packed set, and the most of them that a set that it links with can lack."""
-        shingles = self.features(content)
-        return shingles, len(shingles) * (100 - self.percent) // 100
-
     def linked(self, one: bytes, other: bytes) -> bool:
         """The exact test, on two packed sets."""
         both = np.sort(self.features(one + other), kind="stable")
@@ -148,7 +166,7 @@ def jaccard_classes(
 
     Null and blank texts link with nothing, and texts may be of any length. A null id sorts last, so it is a
     ``component_id`` only in a class without ids. Repeated rows each get their result. Other columns are ignored.
-    ``block_rows`` bounds the sets compared at once and has no effect on the result.
+    An empty table gives an empty result. ``block_rows`` bounds the sets compared at once and has no effect on results.
     """
     classes = _named_classes(_texts(docs, id_column, text_column), similarity, block_rows)
     component = F.coalesce("first", "name")["id"]
@@ -165,7 +183,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """The document with the lowest id of each class of ``jaccard_classes``, with all its columns.
 
-    Null and blank texts all stay. Rows equal in id and text count as one document, and stay or go together.
+    Null and blank texts all stay. Rows equal in id and text count as one document, and stay or go together. An
+    empty table gives an empty result.
     """
     classes = _named_classes(_texts(docs, id_column, text_column), similarity, block_rows)
     later = classes.filter(F.col("first").isNotNull()).select("name")

@@ -8,9 +8,11 @@ are verified with a banded bit-parallel edit distance.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,6 @@ from hirelake.llm.linking import later_members
 from hirelake.llm.relational import matching
 from hirelake.llm.steps import store, working_steps
 
-_PIECE_CHARACTERS = 5
-
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of characters turn one text into the other.
@@ -85,10 +85,23 @@ class EditSimilarity:
         """An edit removes two such pairs at most and adds two."""
         return 4 * self._edits(len(content))
 
-    def pieces(self, content: str) -> tuple[np.ndarray, int]:
-        """The line's short substrings, none longer than a segment, and the most of them that its edits can spoil."""
-        size = min(_PIECE_CHARACTERS, self.chars_per_edit // 2)
-        return np.unique(_substring_hashes(content, size)), size * self._edits(len(content))
+    def what_varies(self, sample: list[str]) -> bytes:
+        """Where to cut lines like these, so that each segment holds an equal share of what tells them apart."""
+        length = sorted(map(len, sample))[len(sample) // 4]
+        codes = np.array([np.frombuffer(line[:length].ljust(length).encode("utf-32-le"), np.uint32) for line in sample])
+        agreement = sum((codes == line).mean(axis=0) for line in codes) / len(codes)
+        variety = np.cumsum(1e-6 - np.log(agreement))
+        inner = np.searchsorted(variety, np.linspace(0, variety[-1], self.max_edits + 2)[1:-1]) + 1
+        return np.array([0, *inner, length], np.int64).tobytes()
+
+    def signatures_within(self, content: str, varies: bytes, level: int) -> np.ndarray:
+        """The line's segments between those cuts, and its substrings where those of a similar line could stand."""
+        probes = {
+            xxhash.xxh3_64_intdigest(content[start + shift : end + shift].encode(), segment)
+            for segment, (start, end) in enumerate(pairwise(np.frombuffer(varies, np.int64).tolist()))
+            for shift in range(max(-segment, -start), segment + 1)
+        }
+        return np.fromiter(probes, np.uint64).view(np.int64)
 
     def _probes(self, line: Column, length: Column, band: Column, edits: int) -> Column:
         """Index keys in a band that allows ``edits``. Those without a shift in a line's own band are its segments.
@@ -145,7 +158,8 @@ def drop_repeated_lines(
     the one that stays. ``block_rows`` bounds the lines compared at once and has no effect on the result.
 
     Every row is returned. Blank lines stay, a null text stays null, and a text that loses all its lines becomes
-    empty. Lines may be of any length. A null id sorts last, and rows equal in id and text get equal results.
+    empty. Lines may be of any length. A null id sorts last, and rows equal in id and text get equal results. An
+    empty table gives an empty result.
     """
     lines = _lines(docs, id_column, text_column)
     with working_steps(docs.sparkSession, "lines") as save:

@@ -8,12 +8,13 @@ Signatures are such that two items that link share one. The items with one signa
 3. Tasks compare the members of a group and report just enough links to connect them. A crowded group is cut into
    small blocks that each get the pivot, which is all that a crowd of near copies needs.
 4. The members that are still outside a crowd's largest class then meet everyone else, in tiles. If they are very
-   many, the crowd shares only a template or a passage, and is first parted by its members' rarest pieces.
+   many, the crowd shares only a template or a passage. It is then signed again in the same way, but on what its
+   members do not share, and so are its parts for as long as that at least halves their pairs.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, count
 from typing import Protocol
 
 import numpy as np
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import list_array, map_values
+from hirelake.llm.batches import list_array, map_slices
 from hirelake.llm.relational import excluding, matching, screen
-from hirelake.llm.steps import Save
-from hirelake.llm.tiles import blocks_needed, deal_into_tiles, map_tiles
+from hirelake.llm.steps import Save, shuffle_partitions
+from hirelake.llm.tiles import blocks_needed, deal_into_tiles, map_tiles, map_whole_tiles
 from hirelake.operators.graph import connected_components
+from hirelake.operators.relational import union_all
 from hirelake.operators.skew import lookup_join
 
 # Up to this many members, testing each pair is cheaper than sketching them.
@@ -37,6 +39,12 @@ _PIVOT_BLOCKS_PER_BLOCK = 8
 # Tiles copy a crowd once per block of its unsettled members. Parting it costs about as much as this many copies.
 _MAX_UNSETTLED_BLOCKS = 8
 
+# What a crowd shares is learned from so many of its members. That decides how well it parts, and never what links.
+_SAMPLED_MEMBERS = 48
+
+# Of the buckets that a crowd parts into, only those up to this size are merged by their pivot.
+_MERGED_PART_ROWS = 32
+
 
 class Similarity(Protocol):
     """How the contents of two items are compared."""
@@ -50,8 +58,11 @@ class Similarity(Protocol):
     def tolerance(self, content) -> int:
         """The most features in which the content can differ from one that it links with."""
 
-    def pieces(self, content) -> tuple[np.ndarray, int]:
-        """Distinct hashes of which any content that it links with shares some, and the most that such a one lacks."""
+    def what_varies(self, sample: list) -> bytes:
+        """From some contents of a crowd, a description of where its members differ."""
+
+    def signatures_within(self, content, varies: bytes, level: int) -> np.ndarray:
+        """Distinct numbers of which two contents that link share one, whatever the description and the level."""
 
 
 def _parity_sketches(contents: list, similarity: Similarity, tolerance: int) -> np.ndarray:
@@ -62,24 +73,25 @@ def _parity_sketches(contents: list, similarity: Similarity, tolerance: int) ->
 
 
 def _connect(similarity: Similarity, tile: pa.RecordBatch, second_block: int) -> Iterator[tuple[int, int]]:
-    """Links that join whatever is linked within the tile. Members known to share a ``class`` are not compared."""
-    ids, contents = tile["id"].to_pylist(), tile["content"].to_pylist()
-    if len(ids) <= _FEW_MEMBERS:
-        pairs = combinations(range(len(ids)), 2)
-        yield from ((ids[one], ids[other]) for one, other in pairs if similarity.linked(contents[one], contents[other]))
+    """Links between classes that join whatever is linked within the tile. Members of one ``class`` are not compared."""
+    classes, contents = np.array(tile["class"]), tile["content"].to_pylist()
+    if len(contents) <= _FEW_MEMBERS:
+        for one, other in combinations(range(len(contents)), 2):
+            if classes[one] != classes[other] and similarity.linked(contents[one], contents[other]):
+                yield int(classes[one]), int(classes[other])
         return
-    classes = np.array(tile["class"])
     tolerances = np.array([similarity.tolerance(content) for content in contents])
     sketches = _parity_sketches(contents, similarity, int(tolerances.max()))
-    for member in range(second_block, len(ids)):
+    for member in range(second_block, len(contents)):
         others = np.flatnonzero(classes[: second_block or member] != classes[member])
         differences = np.bitwise_count(sketches[others] ^ sketches[member]).sum(axis=1)
         others = others[differences <= np.minimum(tolerances[others], tolerances[member])]
         while len(others):
             other, others = others[0], others[1:]
             if similarity.linked(contents[member], contents[other]):
-                yield ids[member], ids[other]
-                classes[classes == classes[member]] = classes[other]
+                low, high = sorted(classes[[member, other]].tolist())
+                yield high, low
+                classes[classes == high] = low
                 others = others[classes[others] != classes[member]]
 
 
@@ -98,69 +110,108 @@ def _groups(entries: DataFrame, save: Save) -> DataFrame:
     return save(matching(entries, shared, "bucket").select("id", "group").distinct())
 
 
-def _link(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _filled(members: DataFrame, contents: DataFrame) -> DataFrame:
     # Stored contents are compressed and may look small enough to broadcast when they are not.
-    filled = tiles.join(contents.select("id", "content").hint("merge"), "id")
-    return map_tiles(filled, partial(_connect, similarity), ("one", "other"))
+    return members.join(contents.select("id", "content").hint("merge"), "id")
+
 
+def _link(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    return map_tiles(tiles, partial(_connect, similarity), ("one", "other")).distinct()
 
-def _blocks_with_pivot(members: DataFrame) -> DataFrame:
-    """One tile for each small block of a crowded group, with the pivot in all of them, and one for any other group."""
+
+def _blocks_with_pivot(members: DataFrame, crowded: DataFrame, contents: DataFrame) -> DataFrame:
+    """One tile for each small block of a crowded group, with the pivot in all of them, and one for any other group.
+
+    A pivot is copied in two steps with a shuffle between, so that no task writes more than the root of its copies.
+    """
     member, blocks = F.col("id"), F.when(F.col("blocks") > 1, F.col("blocks") * _PIVOT_BLOCKS_PER_BLOCK).otherwise(1)
-    own = F.array(F.pmod(F.xxhash64(member, "group"), blocks))
-    block = F.explode(F.when(member == F.col("group"), F.sequence(F.lit(0), blocks - 1)).otherwise(own))
-    dealt = members.select("id", "group", block.alias("block"))
+    dealt = members.filter((member != F.col("group")) | (blocks == 1))
+    dealt = _filled(dealt.select("id", "group", F.pmod(F.xxhash64(member, "group"), blocks).alias("block")), contents)
+    if not crowded.isEmpty():
+        lanes = F.ceil(F.sqrt(blocks))
+        pivots = matching(contents, crowded.withColumn("id", F.col("group")), "id")
+        pivots = pivots.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        pivots = pivots.repartition(shuffle_partitions(pivots), "group", "lane")
+        dealt = dealt.union(pivots.withColumn("block", F.explode(F.sequence("lane", blocks - 1, lanes)))[dealt.columns])
     return dealt.withColumns({"class": member, "low": F.col("block"), "high": F.col("block")})
 
 
 def _settle_largest_classes(members: DataFrame, classes: DataFrame, save: Save) -> DataFrame:
-    """The members with their ``class`` so far, ``settled`` if that is the largest in their group."""
+    """The members with their ``class`` so far, ``settled`` if that is their group's largest and a fair part of it."""
     known = save(members.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id")))
     sizes = known.groupBy("group", "class").count().groupBy("group")
-    marked = lookup_join(known, save(sizes.agg(F.max_by("class", "count").alias("largest"))), "group")
-    return save(marked.select("id", "group", "bytes", "class", (F.col("class") == F.col("largest")).alias("settled")))
+    # Settled members get blocks of their own, which for a handful would only add to the copies of all others.
+    largest = F.when(F.max("count") * 4 >= F.sum("count"), F.max_by("class", "count")).alias("largest")
+    marked = lookup_join(known, save(sizes.agg(largest)), "group")
+    settled = F.col("class").eqNullSafe(F.col("largest")).alias("settled")
+    return save(marked.select("id", "group", "bytes", "class", settled))
 
 
-def _rarest_pieces(contents: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """Each ``id`` with a ``bucket`` for each of its rarest pieces, one more of them than a partner can lack.
+def _signed_again(members: DataFrame, similarity: Similarity, level: int, save: Save) -> DataFrame:
+    """For members of crowds with their ``content``, each ``id`` with every new ``bucket`` in its ``parent`` crowd."""
 
-    The rarest piece that two linked items share is thus a bucket of both (Chaudhuri, Ganti and Kaushik, 2006).
-    """
+    def describe(sample: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+        yield sample["group"][0].as_py(), similarity.what_varies(sample["content"].to_pylist())
+
+    def sign(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        described = zip(rows["content"].to_pylist(), rows["varies"].to_pylist())
+        signatures = list_array([similarity.signatures_within(*member, level) for member in described])
+        yield pa.record_batch([rows["id"], rows["group"], signatures], ["id", "parent", "signatures"])
+
+    draw = F.row_number().over(Window.partitionBy("group").orderBy("settled", F.xxhash64("id")))
+    sample = members.withColumn("block", draw).filter(F.col("block") <= _SAMPLED_MEMBERS)
+    sample = sample.withColumns({"low": F.lit(0), "high": F.lit(0)})
+    described = lookup_join(members, save(map_whole_tiles(sample, describe, "group long, varies binary")), "group")
+    described = described.select("id", "group", "varies", "content")
+    signed = save(map_slices(described, sign, "id long, parent long, signatures array<long>"))
+    entries = signed.select("id", "parent", F.explode("signatures").alias("signature"))
+    return entries.select("id", "parent", F.xxhash64("parent", "signature").alias("bucket"))
 
-    def cut(values: pa.Array) -> tuple:
-        pieces, lacking = zip(*map(similarity.pieces, values.to_pylist()))
-        return list_array([hashes.view(np.int64) for hashes in pieces]), lacking
 
-    cuts = save(map_values(contents, ["id"], F.col("content"), cut, "pieces array<long>, lacking long"))
-    pieces = cuts.select("id", "lacking", F.explode("pieces").alias("bucket"))
-    counted = lookup_join(pieces, pieces.groupBy("bucket").count(), "bucket", "inner")
-    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "bucket"))
-    rarest = counted.withColumn("rarity", rarity).filter(F.col("rarity") <= F.col("lacking") + 1)
-    return save(rarest.filter(F.col("count") > 1).select("id", "bucket"))
+def _parts(entries: DataFrame, save: Save) -> DataFrame:
+    """Each ``id`` with every ``group`` that its ``parent`` crowd falls into."""
+    buckets = entries.groupBy("bucket", "parent").agg(F.min("id").alias("pivot"), F.count("*").alias("entries"))
+    group = F.when(F.col("entries") <= _MERGED_PART_ROWS, F.xxhash64("parent", "pivot")).otherwise(F.col("bucket"))
+    shared = save(buckets.filter(F.col("entries") > 1).select("bucket", F.xxhash64(group).alias("group")))
+    return save(matching(entries, shared, "bucket").select("id", "parent", "group").distinct())
+
+
+def _parted(
+    crowds: DataFrame, contents: DataFrame, classes: DataFrame, similarity: Similarity, block_rows: int, save: Save
+) -> DataFrame:
+    """The crowds, with those of very many unsettled members replaced by their parts. No linked pair is separated."""
+    unsettled, finished = ~F.col("settled"), []
+    pairs = (F.count_if(unsettled).cast("double") * F.count("*")).alias("pairs")
+    for level in count(1):
+        work = crowds.groupBy("group").agg(pairs, blocks_needed(block_rows, unsettled).alias("blocks"))
+        if (mixed := save(work.filter(F.col("blocks") > _MAX_UNSETTLED_BLOCKS))).isEmpty():
+            return union_all([*finished, crowds])
+        members = save(_filled(lookup_join(crowds, mixed, "group", "left_semi"), contents))
+        origins = _parts(_signed_again(members, similarity, level, save), save)
+        parts = _settle_largest_classes(origins.join(contents.select("id", "bytes"), "id"), classes, save)
+        after = save(parts.groupBy("group").agg(pairs).join(origins.select("group", "parent").distinct(), "group"))
+        compared = after.groupBy(F.col("parent").alias("group")).agg(F.sum("pairs").alias("left"))
+        stubborn = save(mixed.join(compared, "group").filter(F.col("left") * 2 > F.col("pairs")).select("group"))
+        finished.append(lookup_join(crowds, mixed.join(stubborn, "group", "left_anti"), "group", "left_anti"))
+        useful = lookup_join(after, stubborn.toDF("parent"), "parent", "left_anti")
+        crowds = save(lookup_join(parts, useful, "group", "left_semi"))
 
 
 def _classes(groups: DataFrame, contents: DataFrame, similarity: Similarity, block_rows: int, save: Save) -> DataFrame:
     """Each linked id with the lowest id of its class, which is itself not listed."""
     sizes, is_crowded = contents.select("id", "bytes"), F.col("blocks") > 1
     blocks = save(groups.join(sizes, "id").groupBy("group").agg(blocks_needed(block_rows).alias("blocks")))
-    members = lookup_join(groups, blocks, "group", "inner")
-    classes = connected_components(_link(_blocks_with_pivot(members), contents, similarity))
-    if blocks.filter(is_crowded).isEmpty():
+    members, crowded = lookup_join(groups, blocks, "group", "inner"), blocks.filter(is_crowded)
+    classes = connected_components(_link(_blocks_with_pivot(members, crowded, contents), similarity))
+    if crowded.isEmpty():
         return classes
 
     crowds = _settle_largest_classes(members.filter(is_crowded).join(sizes, "id"), classes, save)
-    unsettled = crowds.filter(~F.col("settled"))
-    if unsettled.isEmpty():
+    if crowds.filter(~F.col("settled")).isEmpty():
         return classes
     contents, _ = screen(contents, crowds, "id")
-    mixed = unsettled.groupBy("group").agg(blocks_needed(block_rows).alias("blocks"))
-    if not (mixed := mixed.filter(F.col("blocks") > _MAX_UNSETTLED_BLOCKS)).isEmpty():
-        parted = save(lookup_join(crowds, mixed, "group", "left_semi").select("id").distinct())
-        parts = _groups(_rarest_pieces(matching(contents, parted, "id"), similarity, save), save)
-        # Negative names keep these groups apart from the crowds that have the same pivots.
-        parts = _settle_largest_classes(parts.withColumn("group", -1 - F.col("group")).join(sizes, "id"), classes, save)
-        crowds = lookup_join(crowds, mixed, "group", "left_anti").unionByName(parts)
-    further_links = save(_link(deal_into_tiles(crowds, block_rows, save), contents, similarity))
+    tiles = deal_into_tiles(_parted(crowds, contents, classes, similarity, block_rows, save), block_rows, save)
+    further_links = save(_link(_filled(tiles, contents), similarity))
     return classes if further_links.isEmpty() else connected_components(further_links.union(classes))
 
 

@@ -5,13 +5,15 @@ other, for example because they are already known to be linked. So a huge group
 proportion to its size, and only its unsettled members meet everyone.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hirelake.llm.steps import Save, shuffle_partitions
 from hirelake.operators.skew import lookup_join
@@ -67,25 +69,31 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(parts)
 
 
+def map_whole_tiles(
+    members: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` gives for each tile, whose members it gets in the order of their ``block``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(chain.from_iterable(map(compute, _whole_tiles(batches))), 10_000):
+            yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=arrow_schema)
+
+    ordered = members.repartition(shuffle_partitions(members), *TILE).sortWithinPartitions(*TILE, "block")
+    return ordered.mapInArrow(run, schema)
+
+
 def map_tiles(
-    members: DataFrame, compare: Callable[[pa.RecordBatch, int], Iterable[tuple[int, int]]], names: tuple[str, str]
+    members: DataFrame, compare: Callable[[pa.RecordBatch, int], Iterable[Sequence[int]]], names: Sequence[str]
 ) -> DataFrame:
-    """The pairs of numbers that ``compare`` gives for each tile, as two columns.
+    """The rows of numbers that ``compare`` gives for each tile.
 
     ``compare`` gets a tile's members and the row at which its second block starts, which is 0 in a tile of one block.
     """
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for tile in _whole_tiles(batches):
-            low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-            if low == high:
-                yield from compare(tile, 0)
-            elif 0 < (second := int(np.searchsorted(tile["block"].to_numpy(), high))) < len(tile):
-                yield from compare(tile, second)
+    def compute(tile: pa.RecordBatch) -> Iterable[Sequence[int]]:
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        second = int(np.searchsorted(tile["block"].to_numpy(), high))
+        return compare(tile, second) if low == high or 0 < second < len(tile) else ()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in batched(results(batches), 10_000):
-            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs)], names)
-
-    ordered = members.repartition(shuffle_partitions(members), *TILE).sortWithinPartitions(*TILE, "block")
-    return ordered.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    return map_whole_tiles(members, compute, ", ".join(f"{name} long" for name in names))

@@ -26,6 +26,10 @@ def test_sets_at_the_threshold_always_share_a_signature(percent):
         if shared < union:
             assert similarity.linked(one.tobytes(), other.tobytes())
             assert np.intersect1d(similarity.signatures(one), similarity.signatures(other)).size
+            crowd = [rng.choice(shingles, rng.integers(1, union + 1), replace=False).tobytes() for _ in range(3)]
+            varies = similarity.what_varies(crowd)
+            again = (similarity.signatures_within(side.tobytes(), varies, 2) for side in (one, other))
+            assert np.intersect1d(*again).size
 
 
 def test_unrelated_sets_share_no_signature():

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hirelake.llm import linking
 from hirelake.llm.line_dedup import EditSimilarity, drop_repeated_lines, within_edits
 from tests.llm.corpus import documents, edited, lowest_linked
 from tests.support import assert_same_rows, by_key, rows_of, table_of
@@ -68,6 +69,35 @@ def test_a_crowd_that_shares_only_a_template_is_parted_and_not_compared(spark, t
     assert tiled_members == [0]
 
 
+def _survey_lines(count: int, answers: int) -> list[str]:
+    rng = random.Random(count)
+    return ["Survey answers were as follows: " + " ".join(rng.choices(["yes", "no"], k=answers)) for _ in range(count)]
+
+
+def test_linked_lines_share_a_key_wherever_a_crowd_is_cut():
+    rng, similarity = random.Random(3), EditSimilarity(3, 4)
+    lines = ["".join(rng.choices("abcž🙂", k=rng.randint(1, 40))) for _ in range(3000)]
+    for line in lines:
+        varies, other = similarity.what_varies(rng.sample(lines, 4)), "".join(edited(rng, line, 3, "abc"))
+        assert set(similarity.signatures_within(line, varies, 1)) & set(similarity.signatures_within(other, varies, 1))
+
+
+def test_templated_lines_of_few_words_are_parted_without_losing_a_link(spark):
+    rng, surveyed = random.Random(4), _survey_lines(450, answers=16)
+    lines = dict(enumerate(surveyed + ["".join(edited(rng, line, 3, "no ")) for line in surveyed[:150]]))
+    first = lowest_linked(lines, EditSimilarity().linked)
+    cleaned = drop_repeated_lines(documents(spark, lines.items()), block_rows=16)
+    assert by_key(cleaned, "removed_lines") == {doc: [(0, first[doc], 0)] * (first[doc] != doc) for doc in lines}
+    assert 400 < len(set(first.values())) < 500
+
+
+def test_the_work_on_templated_lines_grows_far_less_than_their_pairs(spark, tiled_members, monkeypatch):
+    monkeypatch.setattr(linking, "_connect", lambda *tile: ())
+    for count in (8000, 32_000):
+        drop_repeated_lines(table_of(spark, "doc_id long, text string", enumerate(_survey_lines(count, answers=24))))
+    assert tiled_members[1] <= 6 * tiled_members[0] < 6 * 80_000
+
+
 def test_odd_rows(spark):
     long_line = " ".join(map(str, range(40_000)))
     cases = [
