@@ -4,10 +4,13 @@ A pass hashes each vector to 64 signs of random projections and sorts the vector
 puts close vectors near each other. Each is compared with a window of those before it, and the verified links of all
 passes are united into components. Windows are laid over ranks, so the work is even however the vectors cluster.
 
-A window can be too short to show a vector all its partners. So the links are then counted exactly within each
-component. Vectors within half the threshold's angle of its centre all link with each other, and need no comparing.
+Embeddings often share a common direction, which would give them all the same signs. So projections are taken from the
+mean of the label, while cosines are verified on the vectors themselves. How many passes are needed still depends on
+the data, and is measured in the run: some vectors get a *probe*, an imagined partner just at the threshold that is
+sorted along with the rest, and passes are added until enough probes have come within a window of their vector.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,18 +19,21 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import list_array, map_values
+from hirelake.llm.batches import list_array, map_slices
 from hirelake.llm.columns import fingerprint
-from hirelake.llm.relational import with_offsets
+from hirelake.llm.relational import bounded_sample, with_offsets
 from hirelake.llm.steps import Save, store, working_steps
-from hirelake.llm.tiles import deal_into_tiles, map_tiles
+from hirelake.llm.tiles import map_tiles
+from hirelake.llm.vector_links import count_links, mean_directions, unit_rows
 from hirelake.operators.graph import connected_components
 from hirelake.operators.relational import first_per_key, union_all
 from hirelake.operators.skew import lookup_join
 
+log = logging.getLogger(__name__)
+
 _KEY_BITS = 64
 
 # Each stretch of ranks is one tile, and also gets the last window of the stretch before it.
@@ -39,11 +45,15 @@ _PASSES_AT_ONCE = 2
 
 @dataclass(frozen=True)
 class PassSettings:
-    """The least cosine that links, the neighbours compared per pass, and the chance to find a link at the threshold."""
+    """The least cosine that links, the neighbours compared per pass, and the chance to find a link at the threshold.
+
+    That chance is measured with at most ``probes`` probes.
+    """
 
     min_cosine: float = 0.93
     window: int = 512
     recall: float = 0.995
+    probes: int = 2000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -58,21 +68,33 @@ class PassSettings:
         found_per_pass = same_bit ** (math.log2(vectors / self.window) + 1)
         return math.ceil(math.log(1 - self.recall) / math.log(1 - found_per_pass))
 
+    def further_passes(self, done: int, missed: float) -> int:
+        """The passes to add when so many have missed this share of the probes. At most they triple."""
+        if missed <= 1 - self.recall:
+            return 0
+        factor = math.log(1 - self.recall) / math.log(missed) if missed < 1 else math.inf
+        return max(math.ceil(done * min(factor - 1, 2)), _PASSES_AT_ONCE)
+
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length, scaled to length 1 in double precision."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _probe(unit: np.ndarray, number: int, settings: PassSettings) -> np.ndarray:
+    """A unit vector just at the threshold from this one, in a random direction."""
+    aside = np.random.default_rng([settings.seed, 1, number]).standard_normal(len(unit))
+    aside -= aside @ unit * unit
+    return settings.min_cosine * unit + math.sqrt(1 - settings.min_cosine**2) * aside / (np.linalg.norm(aside) or 1)
 
 
-def _sort_keys(passes: int, seed: int, vectors: pa.Array) -> list[pa.Array]:
-    keys, lengths = np.empty((len(vectors), passes), np.int64), vectors.value_lengths().to_numpy()
+def _sort_keys(passes: range, settings: PassSettings, points: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lengths = points["vector"].value_lengths().to_numpy()
     for length in np.unique(lengths):
-        planes = np.random.default_rng(seed).standard_normal((length, passes * _KEY_BITS))
-        signs = _unit_rows(vectors.filter(lengths == length)) @ planes > 0
-        keys[lengths == length] = np.packbits(signs, axis=1).view(">i8")
-    return [list_array(keys)]
+        alike = points.filter(lengths == length)
+        units = unit_rows(alike["vector"])
+        for row in np.flatnonzero(alike["is_probe"]):
+            units[row] = _probe(units[row], alike["id"][row].as_py(), settings)
+        units -= alike["centre"].flatten().to_numpy().reshape(units.shape)
+        rng = np.random.default_rng([settings.seed, 0, passes.start])
+        signs = units @ rng.standard_normal((length, len(passes) * _KEY_BITS)) > 0
+        keys = np.packbits(signs, axis=1).view(">i8").astype(np.int64)
+        yield alike.select(["id", "space", "is_probe"]).append_column("keys", list_array(keys))
 
 
 def _lowest_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -92,7 +114,7 @@ def _link_windows(settings: PassSettings, stretch: pa.RecordBatch, _: int) -> It
     stretch = stretch.sort_by("offset")
     spaces = stretch["space"].dictionary_encode().indices.to_numpy()
     for rows in np.split(np.arange(len(stretch)), np.flatnonzero(np.diff(spaces)) + 1):
-        units, ids = _unit_rows(stretch["vector"].take(rows)), stretch["id"].to_numpy()[rows]
+        units, ids = unit_rows(stretch["vector"].take(rows)), stretch["id"].to_numpy()[rows]
         ones, others = [], []
         for start in range(0, len(rows), settings.window):
             back, end = max(start - settings.window, 0), start + settings.window
@@ -105,17 +127,20 @@ def _link_windows(settings: PassSettings, stretch: pa.RecordBatch, _: int) -> It
         yield from zip(ids[lowest != ids].tolist(), lowest[lowest != ids].tolist())
 
 
-def _components(points: DataFrame, settings: PassSettings, save: Save) -> DataFrame:
-    """Each linked ``id`` with the lowest id of its ``group``, that one included."""
-    (largest,) = points.groupBy("space").count().agg(F.zeroifnull(F.max("count"))).first()
-    passes = settings.passes(largest)
-    keys = partial(_sort_keys, passes, settings.seed)
-    keys = save(map_values(points, ["id", "space"], F.col("vector"), keys, "keys array<long>", slice_size=1 << 17))
-    keys = keys.select("id", "space", F.posexplode("keys").alias("pass", "key"))
-    ranks = with_offsets(keys, ["pass", "space", "key", "id"], save, offset=1)
-    ranks = ranks.groupBy("id").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
-    ranked = save(points.select("id", "space", "vector").join(ranks, "id"))
+def _ranks(points: DataFrame, centres: DataFrame, passes: range, settings: PassSettings, save: Save) -> DataFrame:
+    """Each vector's and probe's place in each of the passes, as ``offsets``. Probes take up no place themselves."""
+    centre = F.coalesce("centre", F.array_repeat(F.lit(0.0), F.size("vector"))).alias("centre")
+    centred = lookup_join(points, centres, "space").select("id", "space", "is_probe", centre, "vector")
+    schema = "id long, space string, is_probe boolean, keys array<long>"
+    keys = save(map_slices(centred, partial(_sort_keys, passes, settings), schema, slice_size=1 << 17))
+    keys = keys.select("id", "space", "is_probe", F.posexplode("keys").alias("pass", "key"))
+    order = ["pass", "space", "key", "id", "is_probe"]
+    ranks = with_offsets(keys, order, save, offset=(~F.col("is_probe")).cast("long"))
+    return save(ranks.groupBy("id", "is_probe").agg(F.sort_array(F.collect_list("offset")).alias("offsets")))
+
 
+def _window_links(points: DataFrame, ranks: DataFrame, passes: int, settings: PassSettings, save: Save) -> DataFrame:
+    ranked = save(points.select("id", "space", "vector").join(ranks.filter(~F.col("is_probe")), "id"))
     offset, length = F.col("offset"), settings.window * _WINDOWS_PER_STRETCH
     stretches = F.sequence(F.floor(offset / length), F.floor((offset + settings.window) / length))
     links = []
@@ -124,54 +149,45 @@ def _components(points: DataFrame, settings: PassSettings, save: Save) -> DataFr
         placed = placed.drop("offsets").withColumn("group", F.explode(stretches))
         tiles = placed.withColumns(dict.fromkeys(("low", "high", "block"), F.lit(0)))
         links.append(save(map_tiles(tiles, partial(_link_windows, settings), ("one", "other"))))
-    components = connected_components(union_all(links).distinct()).toDF("id", "group")
-    return components.union(components.select("group").distinct().select("group", "group"))
-
-
-def _count_links(min_cosine: float, tile: pa.RecordBatch, second_block: int) -> Iterator[tuple[int, int]]:
-    """Each member with the number of rows that it links with among the other members that it meets here."""
-    units, copies = _unit_rows(tile["vector"]), tile["copies"].to_numpy()
-    linked = units[: second_block or len(tile)] @ units[second_block:].T >= min_cosine
-    if not second_block:
-        linked = np.triu(linked, 1)
-    counts = np.zeros(len(tile), np.int64)
-    counts[: len(linked)] += linked @ copies[second_block:]
-    counts[second_block:] += copies[: len(linked)] @ linked
-    return zip(tile["id"].to_numpy()[counts > 0].tolist(), counts[counts > 0].tolist())
-
+    return union_all(links)
 
-def _cosine(one: str, other: str) -> Column:
-    def dot(left: str, right: str) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
 
-    return F.try_divide(dot(one, other), F.sqrt(dot(one, one)) * F.sqrt(dot(other, other)))
+def _found_probes(ranks: DataFrame, window: int) -> DataFrame:
+    """The ids whose probe came within a window of them in some pass."""
+    vectors, probes = (ranks.filter(F.col("is_probe") == is_probe).drop("is_probe") for is_probe in (False, True))
+    gaps = F.zip_with("offsets", "probe", lambda own, probe: F.abs(own - probe))
+    return vectors.join(probes.toDF("id", "probe"), "id").filter(F.array_min(gaps) <= window).select("id")
 
 
-def _centres(members: DataFrame, min_members: int) -> DataFrame:
-    """The mean vector of each group with more members than that."""
-    large = members.groupBy("group").count().filter(F.col("count") > min_members)
-    values = lookup_join(members, large, "group", "left_semi").select("group", F.posexplode("vector"))
-    means = values.groupBy("group", "pos").agg(F.avg("col").alias("mean"))
-    return means.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+def _components(points: DataFrame, settings: PassSettings, save: Save) -> DataFrame:
+    """Each linked ``id`` with the lowest id of its ``group``, that one included, and its ``rank`` in the first pass."""
+    (largest,) = points.groupBy("space").count().agg(F.zeroifnull(F.max("count"))).first()
+    centres = save(mean_directions(points, "space", settings.window + 1))
+    probes = save(bounded_sample(lookup_join(points, centres, "space", "left_semi"), settings.probes, "id"))
+    links, passes = [], range(settings.passes(largest))
+    while passes:
+        sorted_along = union_all(rows.withColumn("is_probe", F.lit(rows is probes)) for rows in (points, probes))
+        ranks = _ranks(sorted_along, centres, passes, settings, save)
+        links.append(_window_links(points, ranks, len(passes), settings, save))
+        if not passes.start:
+            first_ranks = ranks.filter(~F.col("is_probe")).select("id", F.col("offsets")[0].alias("rank"))
+            # A vector amid its near copies need not meet one partner in particular, so only lone ones are measured.
+            linked = links[0].select(F.explode(F.array("one", "other")).alias("id")).distinct()
+            lone = (probes := save(probes.join(linked, "id", "left_anti"))).count()
+        probes = save(probes.join(_found_probes(ranks, settings.window), "id", "left_anti"))
+        missed = probes.count() / max(lone, 1)
+        log.info("%d passes found %.1f%% of %d probes", passes.stop, 100 * (1 - missed), lone)
+        passes = range(passes.stop, passes.stop + settings.further_passes(passes.stop, missed))
+    components = connected_components(union_all(links).distinct()).toDF("id", "group")
+    return components.union(components.select("group").distinct().select("group", "group")).join(first_ranks, "id")
 
 
 def _summarise(members: DataFrame, settings: PassSettings, save: Save) -> DataFrame:
     """For each member of a component, its ``fingerprint``, ``component_id`` and links to ``other_rows`` than copies."""
-    settled, copies = F.col("settled"), F.col("copies")
-    centres = save(_centres(members, settings.window))
-    half_angle = math.sqrt((1 + settings.min_cosine) / 2) + 1e-9
-    near_centre = _cosine("vector", "centre").between(half_angle, 2).eqNullSafe(True)
-    members = save(lookup_join(members, centres, "group").withColumn("settled", near_centre).drop("centre"))
-    sized = members.select("id", "group", "vector", copies, settled, (F.size("vector") * 8).alias("bytes"))
-    tiles = deal_into_tiles(sized, settings.window, save)
-    counted = map_tiles(tiles, partial(_count_links, settings.min_cosine), ("id", "rows"))
-    groups = members.groupBy("group").agg(
-        F.min("first_id").alias("component_id"), F.sum(F.when(settled, copies)).alias("settled_rows")
-    )
-    summary = lookup_join(members.drop("vector"), save(groups), "group")
-    summary = summary.join(counted.groupBy("id").agg(F.sum("rows").alias("rows")), "id", "left")
-    other_rows = F.zeroifnull("rows") + F.when(settled, F.col("settled_rows") - copies).otherwise(0)
-    return summary.select("fingerprint", "component_id", other_rows.alias("other_rows"))
+    groups = save(members.groupBy("group").agg(F.min("first_id").alias("component_id")))
+    summary = lookup_join(members.drop("vector"), groups, "group")
+    summary = summary.join(count_links(members, settings.min_cosine, settings.window, save), "id", "left")
+    return summary.select("fingerprint", "component_id", F.col("rows").alias("other_rows"))
 
 
 def embedding_classes(
@@ -188,7 +204,8 @@ def embedding_classes(
     that is ever linked, and equal vectors always are.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or has a null or
-    non-finite component. Such rows are kept. Repeated rows link with each other. Other columns are ignored.
+    non-finite component. Such rows are kept. Repeated rows link with each other. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     row_id, vector, label = F.col("row_id"), F.col("vector"), F.col("label")
     rows = vectors.select(id_column, vector_column, label_column).toDF("row_id", "vector", "label")

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hirelake.llm import vector_links
 from hirelake.llm.embedding_dedup import PassSettings, embedding_classes
 from tests.llm.corpus import documents, lowest_linked
 from tests.support import assert_same_rows, by_key, rows_of
@@ -45,6 +47,40 @@ def test_lone_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     assert all(found[row] == (0, row) for row in range(1, 2000, 2))
 
 
+def _one_label(spark, vectors: np.ndarray):
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": np.zeros(len(vectors))})
+    return spark.createDataFrame(table)
+
+
+@pytest.mark.parametrize("directions", [1, 2])
+def test_links_are_found_among_vectors_that_share_a_direction(spark, directions):
+    rng = np.random.default_rng(15)
+    common = _unit(rng.normal(size=(directions, 128)))[np.arange(4000) % directions]
+    vectors = _unit(math.sqrt(0.85) * common + math.sqrt(0.15) * _unit(rng.normal(size=(4000, 128))))
+    aside = rng.normal(size=(400, 128))
+    aside = _unit(aside - (aside * vectors[:400]).sum(axis=1, keepdims=True) * vectors[:400])
+    vectors = np.concatenate([vectors, 0.935 * vectors[:400] + math.sqrt(1 - 0.935**2) * aside])
+    links = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    found = by_key(embedding_classes(_one_label(spark, vectors), PassSettings(window=48, recall=0.98)), "n_links")
+    assert all(found[row] <= links[row] for row in found) and sum(found.values()) >= 0.95 * links.sum()
+
+
+def test_a_long_thin_component_is_counted_exactly_with_work_that_follows_its_length(spark, monkeypatch):
+    compared, map_tiles = [], vector_links.map_tiles
+
+    def count_and_map(tiles, *arguments):
+        compared.append(tiles.count())
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(vector_links, "map_tiles", count_and_map)
+    angles = np.sort(np.random.default_rng(16).uniform(0, math.tau, 20_000))
+    around, reach = np.concatenate([angles - math.tau, angles, angles + math.tau]), math.acos(0.93)
+    links = np.searchsorted(around, angles + reach) - np.searchsorted(around, angles - reach) - 1
+    classes = embedding_classes(_one_label(spark, np.column_stack([np.cos(angles), np.sin(angles)])))
+    assert by_key(classes, "n_links", "component_id") == {row: (count, 0) for row, count in enumerate(links)}
+    assert sum(compared) < 8 * len(angles)
+
+
 def test_odd_rows(spark):
     cases = [
         (1, [1, 0], 1, 4, 1),
