@@ -23,7 +23,7 @@ from hirelake.llm.pii_candidates import STRICT_KINDS
 from hirelake.llm.pii_examples import annotated_examples
 from hirelake.llm.quality import score_quality
 from hirelake.llm.secret_scan import RANDOM, RandomnessModel, labelled_samples, scan_secrets
-from hirelake.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_host, url_path
+from hirelake.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_path
 from hirelake.operators.skew import lookup_join
 from hirelake.sources.files import join_path
 
@@ -35,9 +35,6 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
-# Words in a host's name that mark gambling, adult, pharmacy, advertising and spam sites.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "xxx")
-
 TRAINING_MIX = Recipe(repeating_weights(3, 1, 2), volume=1.5, max_repeats=2)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -74,15 +71,13 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page's URL.
 
     Templates learn from the labels of the document whose id ends a page's path: a page is bad if that document is of
-    low quality or toxic. Pages on hosts with an unwanted word in their name count as bad as well.
+    low quality or toxic. Pages without such a label are judged by the template that they fall under.
     """
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     labels = labels.agg(F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     document = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(?:\.\w+|/)?\z", 1).try_cast("long")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", document.alias("doc_id"))
-    unwanted = F.arrays_overlap(F.split(url_host(F.col("url")), "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
-    labelled = lookup_join(pages, labels, "doc_id").withColumn("bad", F.when(unwanted, True).otherwise(F.col("bad")))
-    return judge_urls(labelled, URL_RULES)
+    return judge_urls(lookup_join(pages, labels, "doc_id"), URL_RULES)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

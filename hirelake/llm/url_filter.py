@@ -167,6 +167,7 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, and all such URLs share one template. URLs may be
     of any length. Ids are passed through, null or repeated, and every row's label counts. Other columns are ignored.
+    An empty table gives an empty result.
     """
     url, host, path, rule = map(F.col, ("url", "host", "path", "rule"))
     urls = pages.select(F.col(id_column).alias("id"), text_or_empty(url_column).alias("url"), label_column)

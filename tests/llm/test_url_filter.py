@@ -1,13 +1,16 @@
 """URL rules, and what the template tree learns from labels."""
 
+import math
 import random
+from collections import defaultdict
+from statistics import mean
 
 import pytest
 
-from hirelake.llm.queries import URL_RULES
+from hirelake.llm.queries import URL_RULES, url_filter
 from hirelake.llm.url_filter import TreeSettings, judge_urls
 from tests.llm.corpus import documents
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, rows_of, table_of
 
 PAGES = "page_id long, url string, bad boolean"
 
@@ -65,5 +68,60 @@ def test_a_rule_overrides_what_was_learned(held_out):
     assert held_out["spam.org/new"][0] == "allow"
 
 
+def _differ(some: list[bool], others: list[bool]) -> bool:
+    def fit(labels: list[bool]) -> float:
+        return sum(labels.count(label) * math.log(labels.count(label) / len(labels)) for label in set(labels))
+
+    return 2 * (fit(some) + fit(others) - fit(some + others)) > TreeSettings().split_evidence
+
+
+def _leaves(template: str, pages: list[tuple[int, list[str], bool]]) -> dict[str, list]:
+    """The tree below a template, grown one node at a time. A page is its id, its remaining segments and its label."""
+    names, children = {rest[0] for _, rest, _ in pages}, defaultdict(list)
+
+    def labels(*branches: str) -> list[bool]:
+        return [bad for _, rest, bad in pages if rest[0] in branches]
+
+    sides = defaultdict(set)
+    for name in names:
+        stands_out = _differ(labels(name), labels(*names - {name}))
+        sides[stands_out * math.copysign(1, mean(labels(name)) - mean(labels(*names)))].add(name)
+    bulk = max(sides.values(), key=lambda side: (len(labels(*side)), sum(labels(*side))))
+    renamed = {name: name if _differ(labels(name), labels(*bulk - {name})) else "*" for name in names}
+    for page, (name, *rest), bad in pages:
+        children[f"{template}/{renamed[name]}"].append((page, rest, bad))
+    if len(pages[0][1]) == 1:
+        return children
+    return {leaf: held for child in children.items() for leaf, held in _leaves(*child).items()}
+
+
+def test_the_tree_equals_one_that_is_grown_node_by_node(spark):
+    rng, by_host, expected = random.Random(7), defaultdict(list), {}
+    for page in range(4000):
+        host, *path = (rng.choice(names) for names in ("hjk", "abcd", "pqr", "xyz"))
+        risks = (random.Random(f"{host}{path[:depth]}").choice([0.05, 0.05, 0.05, 0.5, 0.9]) for depth in (1, 2, 3))
+        by_host[host].append((page, path, rng.random() < max(risks)))
+    rows = [(page, f"x://{host}/{'/'.join(path)}", bad) for host in by_host for page, path, bad in by_host[host]]
+
+    def smoothed(pages: list[tuple], toward: float) -> float:
+        return (sum(bad for *_, bad in pages) + 2 * toward) / (len(pages) + 2)
+
+    for host, pages in by_host.items():
+        host_share = smoothed(pages, sum(bad for *_, bad in rows) / (len(rows) + 1))
+        for template, held in _leaves(host, pages).items():
+            expected |= {page: (template, pytest.approx(smoothed(held, host_share))) for page, *_ in held}
+    assert by_key(judge_urls(documents(spark, rows, PAGES)), "template", "bad_share") == expected
+    assert 15 < len({template for template, _ in expected.values()}) < 100
+
+
+def test_the_query_blocks_one_template_and_allows_its_sibling_whatever_the_host_is_called(spark, tmp_path):
+    pages = [(doc, f"https://casino.example.net/{'tag' if doc % 3 == 0 else 'news'}/{doc}") for doc in range(200)]
+    labels = [(doc, int(doc % 3 > 0), 0) for doc in range(100)]
+    table_of(spark, "page_id long, url string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    table_of(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = by_key(url_filter(spark, str(tmp_path)), "verdict")
+    assert verdicts == {doc: "allow" if doc % 3 else "block" for doc in range(200)}
+
+
 def test_an_empty_table(spark):
     assert judge_urls(documents(spark, [], PAGES)).collect() == []
