@@ -137,6 +137,7 @@ def _pieces(sized: DataFrame, recipe: Recipe, save: Save) -> DataFrame:
         (first - block * width).alias("place"),
         "number",
         "key",
+        "size",
         "repeat",
         (first - start).alias("first_word"),
         (last - first).alias("words"),
@@ -168,14 +169,17 @@ class Mix:
         return self._usage().select(document, "size", "source_size", "target", "taken", "key.source", "first_slot")
 
     def documents(self) -> DataFrame:
-        """The input's rows, each as often as the mix takes it.
+        """The input's rows in the order of the schedule, each as often as the mix takes it.
 
-        Texts stay whole, so the one document of a source in which its target ends counts if half of it is taken.
+        Texts stay whole, so a document stands where its first word does, and the one document of a source in which
+        its target ends counts if half of it is taken.
         """
-        times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
-        taken = self._usage().select("key", times).filter(F.col("times") > 0)
-        rows = lookup_join(self._docs.select(self._key, F.struct("*").alias("row")), taken, "key", "inner")
-        return rows.select(F.inline(F.array_repeat("row", F.col("times"))))
+        copies = self._pieces.groupBy("key", "repeat", "size")
+        copies = copies.agg(F.sum("words").alias("words"), F.min(F.struct("slot", "place")).alias("start"))
+        taken = copies.filter(F.col("words") * 2 >= F.col("size")).groupBy("key")
+        rows = self._docs.select(self._key, F.struct("*").alias("row"))
+        rows = lookup_join(rows, taken.agg(F.collect_list("start").alias("starts")), "key", "inner")
+        return rows.select("row", F.inline("starts")).orderBy("slot", "place").select("row.*")
 
 
 def mix_sources(
@@ -191,7 +195,7 @@ def mix_sources(
     A document's size is its number of words between ASCII white space. Null and blank texts have size 0 and are never
     taken. Texts may be of any length, and one longer than a block runs on in its source's next slot. Null is a source
     like any other. Rows with the same id, null included, and the same source are one document: their sizes add up and
-    they are taken together. Other columns play no part.
+    they are taken together. Other columns play no part, and an empty table gives an empty mix.
     """
     key = F.struct(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source")).alias("key")
     words = F.regexp_count(text_or_empty(text_column), F.lit(r"[^\x20\x09-\x0D]+"))

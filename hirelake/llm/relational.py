@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.llm.steps import Save
+from hirelake.llm.steps import Save, store, working_steps
 from hirelake.sources.constants import constant_table
 
 # The screen before a join is a Bloom filter with four bits per key in one 64-bit word. It is never larger than this,
@@ -71,6 +72,25 @@ def with_offsets(rows: DataFrame, order: Sequence[str], save: Save, **amounts: C
     return placed.repartitionById(len(starts) or 1, "_range").select(*rows.columns, *offsets)
 
 
+def with_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 in the order in which Spark wrote them, which a later scan no longer keeps.
+
+    The order is that of the files' names and of the rows in each. Rows that are not a scan of Parquet are stored first.
+    """
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        rows = store(rows, "ordered")
+    origin = rows.metadataColumn("_metadata")
+    placed = rows.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "path", "index")
+    files = placed.groupBy("path").count().withColumn("digits", F.length("path"))
+    with working_steps(rows.sparkSession, "files") as save:
+        starts = with_offsets(files, ["digits", "path"], save, start=F.col("count"))
+        starts = store(starts.select(F.xxhash64("path").alias("file"), "start"), "file-starts")
+    placed = placed.withColumn("file", F.xxhash64("path")).join(starts, "file")
+    return placed.select(F.col("row").withField(name, F.col("start") + F.col("index")).alias("row")).select("row.*")
+
+
 def bounded_sample(rows: DataFrame, limit: int, *keys: Column | str) -> DataFrame:
     """About ``limit`` rows and never more, or all if there are fewer. The keys' hash picks them, so reruns agree."""
     draw = F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) / (1 << 52)

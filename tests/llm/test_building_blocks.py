@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.llm import relational
-from hirelake.llm.steps import working_steps
+from hirelake.llm.steps import CORPUS_SETTINGS, step_settings, working_steps
 from hirelake.llm.tiles import deal_into_tiles
 from hirelake.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support import by_key, rows_of
@@ -67,3 +67,20 @@ def test_working_steps_lie_in_the_shared_folder_and_leave_nothing_behind(spark):
         assert save(spark.range(9).repartition(2)).count() == 9
         assert list(shared.glob("*-probe-*/step-0/*.parquet"))
     assert not list(shared.glob("*-probe-*")) and spark.conf.getAll == settings
+
+
+def test_lent_settings_last_until_the_last_step_ends_and_never_override_a_choice(spark):
+    session, (chosen, lent) = spark.newSession(), CORPUS_SETTINGS
+    session.conf.set(chosen, "9m")
+    settings, first, second = session.conf.getAll, step_settings(session), step_settings(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (session.conf.get(chosen), session.conf.get(lent)) == ("9m", CORPUS_SETTINGS[lent])
+    assert session.conf.getAll == settings
+
+
+def test_positions_give_back_the_order_in_which_rows_were_written(spark, save):
+    ordered = spark.range(0, 500, numPartitions=12).selectExpr("id AS row", "repeat(md5(string(id)), int(id)) AS path")
+    for rows in (ordered, save(ordered)):
+        assert by_key(relational.with_position(rows, "index"), "index") == {row: row for row in range(500)}

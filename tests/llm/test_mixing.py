@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import cycle
+from itertools import batched, cycle
 
 import pytest
 
@@ -81,6 +81,24 @@ def test_slots_hold_equal_blocks_and_every_prefix_has_the_target_weights(mix):
         assert max(abs(order[:end].count(source) - end * total / len(order)) for end in range(len(order))) < 4
 
 
+def test_the_schedule_equals_one_that_is_laid_out_word_by_word(docs, mix):
+    draws = docs.selectExpr("*", "explode(array(0L, 1L)) AS round").selectExpr("*", "xxhash64(doc_id, round, 0) draw")
+    words = {source: [] for source in ["B", "a", "é", "🙂", None]}
+    for doc in draws.orderBy("round", "draw").collect():
+        words[doc.source] += [(doc.doc_id, doc.round, word) for word in range(len(doc.text.split()))]
+    targets = _targets({source: len(twice) // 2 for source, twice in words.items()})
+    blocks = {name: list(batched(words[name][: int(targets[name] + 0.5)], RECIPE.block_words)) for name in words}
+    shares = [source for source in blocks for _ in blocks[source]]
+    expected = [blocks[shares[slot * golden_stride(len(shares)) % len(shares)]].pop(0) for slot in range(len(shares))]
+
+    slots = [()] * len(expected)
+    for slot, _, _, doc, repeat, first, count in mix.schedule().orderBy("place").collect():
+        slots[slot] += tuple((doc, repeat, first + word) for word in range(count))
+    assert slots == expected
+    taken = Counter(doc for block in expected for doc, _, _ in block)
+    assert {doc: count for doc, count in rows_of(mix.usage(), "doc_id", "taken") if count} == taken
+
+
 def test_a_rerun_agrees_under_any_partitioning_and_another_seed_differs(docs, mix):
     assert_same_rows(rows_of(mix_sources(docs.repartition(7), RECIPE).schedule()), rows_of(mix.schedule()))
     assert set(rows_of(mix_sources(docs, replace(RECIPE, seed=1)).usage())) != set(rows_of(mix.usage()))
