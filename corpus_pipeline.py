@@ -5,6 +5,8 @@ rows with the documents' own columns. How a stage treats null, empty, very long
 operator that it calls, and an empty table passes through all of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from hirelake.llm.jaccard_join import ShingleSimilarity, drop_near_copies
 from hirelake.llm.mixing import mix_sources
 from hirelake.llm.quality import drop_low_quality
 from hirelake.llm.queries import TRAINING_MIX, read_table, training_tokenizer
+from hirelake.llm.relational import with_position
+from hirelake.llm.steps import step_settings
 from hirelake.sources.scratch import IterationState
 
 
@@ -33,15 +37,20 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that each source has its target share of the words."""
+    """Leave out or repeat whole documents so that each source has its share of the words, in schedule order."""
     return mix_sources(docs, TRAINING_MIX).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with their number and a digest of the text that they decode to."""
-    encoded = encode_texts(docs, training_tokenizer(), round_trip=True)
-    size, digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
-    return encoded.select("doc_id", size.alias("n_tokens"), "token_ids", digest.alias("decoded_sha256"))
+    """Each row's token ids, their number, a digest of the text that they decode to, and its ``position`` in the mix."""
+    placed = with_position(docs, "position").select(F.struct("doc_id", "position").alias("row"), "text")
+    return encode_texts(placed, training_tokenizer(), id_column="row", round_trip=True).select(
+        "row.doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "row.position",
+    )
 
 
 STAGES = [
@@ -54,8 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read by the next."""
+    """Apply the stages to the folder's documents.
+
+    Each result is stored in the shared folder and read by the next stage. Whatever else a stage stored is freed then.
+    """
     docs, state = read_table(spark, sf_dir, "documents"), IterationState("corpus")
-    for _, stage in STAGES:
-        docs = state.save(stage(spark, docs, sf_dir))
+    with step_settings(spark):
+        for _, stage in STAGES:
+            docs = state.advance(spark, partial(stage, spark, docs, sf_dir))
     return docs
