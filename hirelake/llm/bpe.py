@@ -183,7 +183,8 @@ def encode_texts(
     """For each row its id and ``token_ids``, without a shuffle. ``round_trip`` adds their ``decoded`` text.
 
     No special tokens are added, but their spellings in a text become their ids. A null or empty text has no tokens.
-    Texts and words may be of any length. Ids are passed through, null or repeated, and other columns are ignored.
+    Texts and words may be of any length. Ids are passed through, null or repeated, and other columns are ignored. An
+    empty table gives an empty result.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

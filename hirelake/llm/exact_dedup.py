@@ -103,7 +103,7 @@ def exact_copy_groups(
 
     Texts are equal when they are identical after lower-casing A to Z, and of equal texts the highest id is kept. A
     null text counts as empty, and texts may be of any length. A null id is kept only in a group without ids.
-    Repeated rows each count and each get their result. Other columns are ignored.
+    Repeated rows each count and each get their result. Other columns are ignored. An empty table gives an empty result.
 
     The filter takes three bytes per group of copies and one per 200 other texts, and about one unique text in 600 is
     a false alarm. It never exceeds ``max_filter_bytes``, and lets more rows into the shuffle if it would.
@@ -127,7 +127,10 @@ def exact_copy_groups(
 def drop_exact_copies(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
-    """Exactly one row of each group of ``exact_copy_groups``, one with the highest id, with all its columns."""
+    """Exactly one row of each group of ``exact_copy_groups``, one with the highest id, with all its columns.
+
+    So of all null and empty texts one stays, and of repeated rows one. An empty table gives an empty result.
+    """
     # Stored, since two Python steps in one stage would double the Python workers on every executor.
     with working_steps(docs.sparkSession, "digests") as save:
         may_repeat = _repeat_test(save(_with_digest(docs, [], text_column)), max_filter_bytes)

@@ -187,7 +187,8 @@ def score_quality(
     are ignored, and several for one document are averaged. Without labels every text with words scores 0.5.
 
     A null or blank text scores 0. Texts may be of any length. A null host or path is a site like any other. Rows
-    with a null id are scored as unlabelled, repeated rows each count, and other columns are ignored.
+    with a null id are scored as unlabelled, repeated rows each count, and other columns are ignored. An empty table
+    gives an empty result.
     """
     scores = _scores(docs, labels, settings, id_column, text_column)
     return scores.select(F.col("name.id").alias(id_column), *scores.columns[1:])
@@ -201,6 +202,9 @@ def drop_low_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents that ``score_quality`` keeps, with all their columns. Rows equal in id and text go together."""
+    """The documents that ``score_quality`` keeps, with all their columns.
+
+    So null and blank texts go. Rows equal in id and text go together, and an empty table gives an empty result.
+    """
     rejected = _scores(docs, labels, settings, id_column, text_column).filter(~F.col("keep")).select("name")
     return without_named(docs, document_name(id_column, text_column), rejected)

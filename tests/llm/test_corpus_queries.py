@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Event
@@ -13,9 +15,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hirelake.llm import definitions, queries
-from hirelake.sources.scratch import materialize
-from tests.llm.corpus import documents
+from hirelake.llm import definitions, mixing, queries
+from hirelake.llm.quality import score_quality
+from hirelake.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows
 
 SAMPLE_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -31,6 +34,8 @@ QUERIES = {
     queries.embedding_dedup: "embeddings",
     queries.source_mix: "documents",
     queries.exact_dedup: "documents",
+    queries.personal_data_scan: "documents",
+    queries.phrase_collocations: "documents",
 }
 
 
@@ -45,8 +50,15 @@ def _sha256(text: str) -> str:
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
     """The rows of every query, run together since each is too small to fill the machine."""
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return dict(zip(QUERIES, pool.map(lambda query: query(spark.newSession(), sample_dir).collect(), QUERIES)))
+
+    def run(query):
+        session = spark.newSession()
+        settings, rows = session.conf.getAll, query(session, sample_dir).collect()
+        assert session.conf.getAll == settings
+        return rows
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return dict(zip(QUERIES, pool.map(run, QUERIES)))
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +85,7 @@ def disturbed_jobs(spark):
         running.result()
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [query for query in QUERIES if query is not queries.phrase_collocations])
 def test_every_row_of_the_table_gets_one_result(results, sample_dir, query):
     ids = [next(iter(row.values())) for row in _table(sample_dir, QUERIES[query])]
     assert sorted(row[0] for row in results[query]) == sorted(ids)
@@ -85,8 +97,9 @@ def test_every_row_of_the_table_gets_one_result(results, sample_dir, query):
         (queries.exact_dedup, definitions.EXACT_COPY_GROUPS),
         (queries.ngram_jaccard_join, definitions.JACCARD_CLASSES),
         (queries.embedding_dedup, definitions.EMBEDDING_CLASSES),
+        (queries.phrase_collocations, definitions.STRONGEST_COLLOCATIONS),
     ],
-    ids=["exact copies", "near copies", "near vectors"],
+    ids=["exact copies", "near copies", "near vectors", "collocations"],
 )
 def test_query_matches_its_definition(results, sample_dir, query, statement):
     with duckdb.connect() as connection:
@@ -96,7 +109,14 @@ def test_query_matches_its_definition(results, sample_dir, query, statement):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.exact_dedup, queries.source_mix, queries.ngram_jaccard_join, queries.line_dedup, queries.embedding_dedup],
+    [
+        queries.exact_dedup,
+        queries.source_mix,
+        queries.ngram_jaccard_join,
+        queries.line_dedup,
+        queries.embedding_dedup,
+        queries.phrase_collocations,
+    ],
 )
 def test_losing_shuffle_output_changes_no_result(spark, sample_dir, results, disturbed_jobs, query):
     assert_same_rows(query(spark, sample_dir).collect(), results[query])
@@ -124,9 +144,11 @@ def test_secrets_are_counted_and_listed_by_start(spark, sample_dir, tmp_path):
     assert found[1:7] == (1, 1, 1, _sha256(known), f"{known},random:65:93", 1)
 
 
-def test_quality_verdicts_agree_with_the_labels(results, sample_dir):
-    keep, labels = {row.doc_id: row.keep for row in results[queries.quality_classifier]}, _table(sample_dir, "labels")
-    assert sum(keep[label["doc_id"]] == label["quality"] for label in labels) >= 0.98 * len(labels)
+def test_quality_verdicts_agree_with_labels_that_were_held_out(spark, data_root):
+    docs, labels = (queries.read_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
+    held_out = score_quality(docs, labels.filter("doc_id % 2 = 0")).join(labels.filter("doc_id % 2 = 1"), "doc_id")
+    agreement = [row.keep == row.quality for row in held_out.collect()]
+    assert len(agreement) > 100 and sum(agreement) >= 0.98 * len(agreement)
 
 
 def test_each_stage_acts_on_what_was_planted(spark, sample_dir, library):
@@ -149,6 +171,49 @@ def test_each_stage_acts_on_what_was_planted(spark, sample_dir, library):
     assert_same_rows(encoded, expected)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_classifier", [0, 3, 3, 4]),
+        ("exact_dedup", [0, 2, 3, 4]),
+        ("ngram_jaccard_join", [0, 1, 2, 3, 3, 4]),
+        ("source_mix", [0, 0, 3, 3, 3, 3, 4]),
+        ("bpe_round_trip", [0, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_meets_null_empty_repeated_and_very_long_texts(spark, sample_dir, tmp_path, stage, kept):
+    pq.write_table(pq.read_table(f"{sample_dir}/labels.parquet")[:0], tmp_path / "labels.parquet")
+    short = [(1, None), (2, ""), (3, "said twice"), (3, "said twice"), (None, "without an id")]
+    rows = [(*row, None, None, None) for row in short] + [(4, " ".join(map(str, range(200_000))), "en", "long", 0)]
+    result = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, rows, SAMPLE_COLUMNS), str(tmp_path))
+    assert sorted(row.doc_id or 0 for row in result.collect()) == kept
+
+
+def _worst_prefix(sources: list[str]) -> float:
+    """How far any source's share strays from its overall one, over the prefixes of a fifth or more."""
+    ends, totals = range(len(sources) // 5, len(sources)), Counter(sources).items()
+    return max(abs(sources[:end].count(name) / end - total / len(sources)) for name, total in totals for end in ends)
+
+
+def test_the_pipeline_ends_in_a_mix_whose_prefixes_have_the_weights(spark, sample_dir, tmp_path, monkeypatch, library):
+    rng = random.Random(21)
+    docs = [{"doc_id": doc, "text": prose(rng, 200), "lang": "en", "source": "abc"[doc % 3]} for doc in range(900)]
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/labels.parquet")[:0], tmp_path / "labels.parquet")
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    folders, settings = set(shared.iterdir()), spark.conf.getAll
+    mix = corpus_pipeline.run(spark, str(tmp_path)).orderBy("position").collect()
+    assert len(set(shared.iterdir()) - folders) == 1 and spark.conf.getAll == settings
+    assert [row.position for row in mix] == list(range(1350))
+    assert mix[0].token_ids == library.encode(docs[mix[0].doc_id]["text"], add_special_tokens=False).ids
+    sources = [docs[row.doc_id]["source"] for row in mix]
+    assert Counter(sources) == {"a": 600, "b": 250, "c": 500} and _worst_prefix(sources) < 0.06
+
+    monkeypatch.setattr(mixing, "golden_stride", lambda slots: 1)
+    unmixed = corpus_pipeline.mix_to_weights(spark, queries.read_table(spark, str(tmp_path), "documents"), "")
+    assert _worst_prefix([row.source for row in unmixed.collect()]) > 0.5
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")

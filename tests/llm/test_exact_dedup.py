@@ -1,6 +1,7 @@
 """Exact deduplication, and how few rows its Bloom filter lets into the shuffle."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from hirelake.llm import exact_dedup
 from hirelake.llm.exact_dedup import drop_exact_copies, exact_copy_groups
 from tests.llm.corpus import documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, by_key, rows_of
 
 LONG = "long text " * 300_000
 
@@ -49,6 +50,16 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text", "digest"), expected)
 
 
+def test_groups_equal_those_of_comparing_all_texts(spark):
+    rng = random.Random(4)
+    texts = {doc: "".join(rng.choices("aAbéÉ ", k=rng.randint(0, 6))) for doc in rng.sample(range(9999), 900)}
+    lowered = {doc: text.encode().lower() for doc, text in texts.items()}
+    equal = {doc: [other for other in texts if lowered[other] == lowered[doc]] for doc in texts}
+    docs = documents(spark, texts.items())
+    assert by_key(exact_copy_groups(docs), "keep_id", "group_size") == {d: (max(e), len(e)) for d, e in equal.items()}
+    assert by_key(drop_exact_copies(docs), "text") == {max(group): texts[max(group)] for group in equal.values()}
+
+
 @pytest.mark.parametrize(
     ("max_filter_bytes", "false_alarms"),
     [(1 << 20, range(2000)), (1 << 10, range(2000)), (100, range(10_000, 200_000)), (1, [200_000])],

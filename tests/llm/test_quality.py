@@ -1,5 +1,6 @@
 """The quality classifier on held-out documents, and how sites move its scores."""
 
+import math
 import random
 
 import pytest
@@ -60,6 +61,48 @@ def test_sparse_sites_are_shrunk_toward_their_parent(by_site):
     assert by_site["bad", "new"] < 0.15
 
 
+def _strength(sites: list[tuple[list[float], float]]) -> float:
+    """By the method of moments, from each site's beliefs and its parent's share."""
+    excess = sum((sum(site) - len(site) * share) ** 2 / len(site) - share * (1 - share) for site, share in sites)
+    correlation = excess / sum((len(site) - 1) * share * (1 - share) for site, share in sites)
+    return min(max(1 / correlation - 1, 2), 10_000) if correlation > 0 else 10_000
+
+
+def _shrunk(beliefs: list[float], parent: float, strength: float) -> float:
+    return (sum(beliefs) + strength * parent) / (len(beliefs) + strength)
+
+
+def test_posteriors_equal_those_worked_out_per_document_and_lower_the_held_out_loss(spark):
+    rng = random.Random(10)
+    hosts = {f"host{number}": rng.uniform(0.2, 0.8) for number in range(25)}
+    shares = {(host, path): share + rng.uniform(-0.2, 0.2) for host, share in hosts.items() for path in "abc"}
+    sites = rng.choices(list(shares), k=1500)
+    good = [rng.random() < shares[site] for site in sites]
+    texts = [prose(rng, 30) if is_good != (rng.random() < 0.3) else _junk(rng) for is_good in good]
+    docs = documents(spark, ((doc, texts[doc], *site) for doc, site in enumerate(sites)), PLACED)
+    scored = sorted(score_quality(docs, table_of(spark, LABELS, enumerate(map(int, good[:1000])))).collect())
+    beliefs = [*good[:1000], *(row.text_score for row in scored[1000:])]
+
+    def among(host: str, paths: str = "abc", without: int = -1) -> list[float]:
+        return [beliefs[n] for n, site in enumerate(sites) if site[0] == host and site[1] in paths and n != without]
+
+    overall = _shrunk(beliefs, 0.5, 2)
+    of_hosts = _strength([(among(host), overall) for host in hosts])
+    siblings = {(host, path): _shrunk(among(host, "abc".replace(path, "")), overall, of_hosts) for host, path in shares}
+    of_paths = _strength([(among(*site), share) for site, share in siblings.items()])
+    for row, (host, path) in zip(scored, sites):
+        host_share = _shrunk(among(host, without=row.doc_id), overall, of_hosts)
+        path_share = _shrunk(among(host, path, row.doc_id), host_share, of_paths)
+        odds = [share / (1 - share) for share in (row.score, row.text_score, path_share, _shrunk(good[:1000], 0.5, 2))]
+        assert (row.host_share, row.path_share) == pytest.approx((host_share, path_share))
+        assert odds[0] == pytest.approx(odds[1] * odds[2] / odds[3])
+
+    def log_loss(score: str) -> float:
+        return -sum(math.log(row[score] if good[row.doc_id] else 1 - row[score]) for row in scored[1000:]) / 500
+
+    assert log_loss("score") < log_loss("text_score") - 0.02
+
+
 def test_odd_rows_and_labels(spark):
     rng = random.Random(9)
     rows = [(doc, prose(rng, 50) if doc % 4 else "$$$ " * 40, "site", "en") for doc in range(100, 180)]
