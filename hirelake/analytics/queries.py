@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.analytics import attrition, brief, funnel, offers, plan_variance, speed, stages
+from hirelake.analytics import attrition, backlog, brief, funnel, offers, plan_variance, speed, stages
 from hirelake.forecast import company, velocity
 from hirelake.quality import chronology
 from hirelake.settings import DEFAULTS, Settings
@@ -102,6 +102,13 @@ def stalled_applications(spark: SparkSession, data_dir: str, settings: Settings
     return stages.stalled(applications, offered, tables.silver_jobs, tables.lookups, settings.as_of)
 
 
+def stage_backlog_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every Sunday since applicant tracking began, the open applications per department and stage."""
+    tables = Tables.open(spark, data_dir, settings)
+    events, applications = tables.silver_stage_events, tables.application_context()
+    return backlog.weekly_backlog(events, applications, settings.ats_go_live, settings.as_of)
+
+
 def stage_hire_probability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance that an application at a stage ends in a hire, per department."""
     tables = Tables.open(spark, data_dir, settings)

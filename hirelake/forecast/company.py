@@ -25,7 +25,7 @@ def _scenario_row(scenario: Scenario) -> Column:
     )
 
 
-def _trajectory(baseline: DataFrame, forecast: ForecastSettings) -> DataFrame:
+def trajectory(baseline: DataFrame, forecast: ForecastSettings) -> DataFrame:
     """The baseline's columns and the projected figures, for each scenario and month number ``step``."""
     unit, step, closing = F.col("unit"), F.col("step"), F.col("closing")
     # Both rates are counted in 1/unit heads, so the months add up without any rounding.
@@ -55,7 +55,7 @@ def _trajectory(baseline: DataFrame, forecast: ForecastSettings) -> DataFrame:
 
 def project_headcount(baseline: DataFrame, forecast: ForecastSettings) -> DataFrame:
     """One row per scenario and month. Each month opens where the one before it closed."""
-    return _trajectory(baseline, forecast).select(
+    return trajectory(baseline, forecast).select(
         "scenario",
         "month_date",
         "month_label",
@@ -84,7 +84,7 @@ def target_gap(baseline: DataFrame, forecast: ForecastSettings) -> DataFrame:
     missing_heads, months = forecast.target - F.col("current_headcount"), F.lit(forecast.months)
     hires, hire_months = F.col("hires"), F.col("hire_months")
     shortfall = _rounded(missing_heads * hire_months - hires * months, hire_months * months, places=1)
-    last_month = _trajectory(baseline, forecast).filter(F.col("step") == months)
+    last_month = trajectory(baseline, forecast).filter(F.col("step") == months)
     return last_month.select(
         "scenario",
         F.col("closing_headcount").alias("year_end_headcount"),

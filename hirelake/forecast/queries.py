@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.forecast import company, departments, velocity
+from hirelake.forecast import backtest, company, departments, velocity
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.tables import Tables
 
@@ -75,3 +75,9 @@ def forecast_vs_plan(spark: SparkSession, data_dir: str, settings: Settings = DE
     tables = Tables.open(spark, data_dir, settings)
     baseline = _department_baseline(tables)
     return departments.compare_with_plan(baseline, tables.plan(), tables.lookups.departments, settings)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The forecast replayed from each of the last twelve months, and how far each scenario missed."""
+    tables = Tables.open(spark, data_dir, settings)
+    return backtest.replay_forecast(tables.employees(), tables.hires(), settings)

@@ -11,7 +11,7 @@ from hirelake.functions.dates import month_label, shift_months
 from hirelake.functions.measures import truncated_mean
 from hirelake.functions.text import folded, is_code
 from hirelake.operators.relational import union_all
-from hirelake.settings import DEFAULTS, Settings
+from hirelake.settings import DEFAULTS, ForecastSettings, Settings
 
 
 def in_lookback(day: str, settings: Settings) -> Column:
@@ -67,6 +67,13 @@ def demand_and_lead_time(jobs: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def months_with(measure: Column | str, forecast: ForecastSettings) -> Column:
+    """Aggregate over one row per month: the months that a rate is averaged over, and at least 1."""
+    if forecast.count_empty_months:
+        return F.lit(forecast.lookback_months).cast("long")
+    return F.greatest(F.count(measure), F.lit(1))
+
+
 def company_baseline(employees: DataFrame, facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row from which every company forecast follows.
 
@@ -76,14 +83,8 @@ def company_baseline(employees: DataFrame, facts: DataFrame, settings: Settings
     forecast = settings.forecast
     hires, exits = monthly_hires(facts, settings, by=()), monthly_attrition(employees, settings, by=())
     activity = union_all([active_headcount(employees), hires, exits])
-
-    def months_with(measure: str) -> Column:
-        if forecast.count_empty_months:
-            return F.lit(forecast.lookback_months).cast("long")
-        return F.greatest(F.count(measure), F.lit(1))
-
     return activity.agg(
         *(F.zeroifnull(F.sum(count)).alias(count) for count in ("current_headcount", "hires", "terminations")),
-        months_with("hires").alias("hire_months"),
-        months_with("terminations").alias("exit_months"),
+        months_with("hires", forecast).alias("hire_months"),
+        months_with("terminations", forecast).alias("exit_months"),
     )

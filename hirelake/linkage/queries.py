@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.linkage import duplicates, employees
+from hirelake.linkage import duplicates, employees, hires
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.tables import Tables
 
@@ -35,3 +35,11 @@ def quality_of_hire_with_recovered_links(
     tables = Tables.open(spark, data_dir, settings)
     links = _recovered_links(tables)
     return employees.quality_by_source(tables.employees(), links, tables.silver_applications, tables.silver_performance)
+
+
+def hire_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recruiting's hires against the HR system's employees: missing and extra records, and where they disagree."""
+    tables = Tables.open(spark, data_dir, settings)
+    applications, events = tables.applications(), tables.silver_stage_events
+    recorded = hires.recorded_hires(applications, tables.silver_offers, tables.silver_jobs, events)
+    return hires.reconcile_hires(recorded, tables.employees(departments=True), _recovered_links(tables))

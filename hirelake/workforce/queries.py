@@ -6,7 +6,7 @@ from hirelake.functions.dates import quarter_ends
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.tables import Tables
 from hirelake.vocabulary import REFERRAL_SOURCE
-from hirelake.workforce import careers, cohorts, headcount, planning
+from hirelake.workforce import careers, cohorts, headcount, planning, ramp
 
 
 def daily_headcount(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,3 +79,9 @@ def allocate_plan_to_departments(spark: SparkSession, data_dir: str, settings: S
 def complete_plan_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The finance plan with a placeholder for each department and quarter that it lacks."""
     return planning.complete_grid(Tables.open(spark, data_dir, settings).plan())
+
+
+def sales_ramp_attainment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per sales role, the days to full quota against the target, and how many left with no ramp recorded."""
+    tables = Tables.open(spark, data_dir, settings)
+    return ramp.ramp_attainment(tables.raw("employees"), tables.lookups)
