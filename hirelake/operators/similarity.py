@@ -14,6 +14,9 @@ rules out nearly all pairs before their distance is computed.
 Each text enters as an *anchor*, the longer of a pair, and as a *seeker* for every anchor length it could match.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,10 +111,8 @@ def _layouts(anchors: DataFrame) -> DataFrame:
     text = Window.partitionBy("bucket")
     share_before = (F.sum(variety).over(text.orderBy("place")) - variety / 2) / F.sum(variety).over(text)
     layouts = places.withColumn("segment", F.floor(share_before * (edits + 1))).groupBy("bucket", edits)
-    layouts = layouts.agg(
-        F.collect_list("segment").alias("segments"),
-        F.slice(F.sort_array(F.collect_list(F.struct(-variety, "place")))["place"], 1, 2 * _PLACE_PAIRS).alias("places"),
-    )
+    most_varied = F.slice(F.sort_array(F.collect_list(F.struct(-variety, "place")))["place"], 1, 2 * _PLACE_PAIRS)
+    layouts = layouts.agg(F.collect_list("segment").alias("segments"), most_varied.alias("places"))
     cuts = F.transform(F.sequence(F.lit(0), edits + 1), lambda n: F.size(F.filter("segments", lambda own: own < n)))
     return layouts.select("bucket", cuts.alias("cuts"), "places")
 
@@ -152,16 +153,16 @@ def _letters_at_places() -> Column:
     return F.transform(F.sequence(F.lit(0), F.when(F.col("is_anchor"), 1).otherwise(_REACHES) * _PLACE_PAIRS - 1), pair)
 
 
-def _may_agree_at_places() -> Column:
-    """Each insertion takes an edit, and so does each letter of the anchor that the seeker lacks within that reach."""
-    sought, letters = F.col("anchor.letters"), F.col("letters")
+def _lacking(name: str, count: int, offset: int = 0) -> Column:
+    """The bits in the anchor's numbers of that name that the seeker's, from an offset on, do not have."""
+    pairs = ((F.col(f"anchor_{name}{n}"), F.col(f"{name}{offset + n}")) for n in range(count))
+    return reduce(add, (F.bit_count(sought.bitwiseAND(F.bitwise_not(held))) for sought, held in pairs))
 
-    def lacking(reach: int) -> Column:
-        absent = (sought[n].bitwiseAND(F.bitwise_not(letters[reach * _PLACE_PAIRS + n])) for n in range(_PLACE_PAIRS))
-        return sum(map(F.bit_count, absent), F.lit(0))
 
-    fewest_edits = F.least(*(lacking(inserted) + inserted for inserted in range(_REACHES)))
-    return letters.isNull() | ((lacking(_REACHES - 1) <= F.col("edits")) & (fewest_edits <= F.col("edits")))
+def _may_agree_at_places() -> Column:
+    """Each insertion takes an edit, and so does each letter of the anchor that the seeker lacks within that reach."""
+    lacking = [_lacking("letters", _PLACE_PAIRS, inserted * _PLACE_PAIRS) for inserted in range(_REACHES)]
+    return (lacking[-1] <= F.col("edits")) & (F.least(*map(add, lacking, range(_REACHES))) <= F.col("edits"))
 
 
 def _worth_splitting(children: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -173,6 +174,11 @@ def _worth_splitting(children: DataFrame, crowded: DataFrame) -> DataFrame:
     return materialize(compared.filter(F.col("work") * 2 <= anchors * seekers).select("parent"), "split")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose work is far greater than their size, in partitions that Spark does not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _in_tiles(members: DataFrame, side: int) -> DataFrame:
     """Copy the entries of buckets with known sizes into smaller ones, in which each anchor meets each seeker once."""
     is_anchor, own, other = F.col("is_anchor"), F.col("own"), F.col("other")
@@ -190,7 +196,8 @@ def _small_buckets(entries: DataFrame, max_anchors: int) -> tuple[list[DataFrame
         small.append(lookup_join(entries, crowded, "bucket", "left_anti").select(columns))
         members = lookup_join(entries, crowded, "bucket", "inner").withColumn("parent", F.col("bucket"))
         # Letters are taken from the whole text, and so only in its first bucket.
-        members = materialize(members.withColumn("letters", F.coalesce("letters", _letters_at_places())), "crowds")
+        letters = F.coalesce("letters", _letters_at_places())
+        members = materialize(_spread(members, "text").withColumn("letters", letters), "crowds")
         # A seeker is copied about half the square of its segments times, which for long texts can never pay.
         may_pay = members.filter((F.col("edits") + 1) ** 2 * _ENTRY_COST <= F.col("anchors"))
         children = _split_buckets(may_pay.select(*columns, "parent", "cuts"))
@@ -201,35 +208,40 @@ def _small_buckets(entries: DataFrame, max_anchors: int) -> tuple[list[DataFrame
     return [*small, entries], tiled
 
 
-def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    anchor = F.struct("text", "block", "tallies", "letters").alias("anchor")
-    return entries.filter(~F.col("is_anchor")), entries.filter("is_anchor").select("bucket", anchor)
+def _sides(entries: DataFrame, with_letters: bool) -> tuple[DataFrame, DataFrame]:
+    """The seekers and the anchors, with a column for each of their numbers.
 
+    Reading those from arrays for every pair would make the join's generated code too long for the JVM to compile.
+    """
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """One side of a join whose work is far greater than its input, which Spark must neither shrink nor broadcast."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).hint("merge")
+    def numbers(prefix: str, reaches: int) -> list[Column]:
+        counts = {"tallies": _TALLIES, "letters": reaches * _PLACE_PAIRS if with_letters else 0}
+        return [F.zeroifnull(F.col(key)[n]).alias(f"{prefix}{key}{n}") for key in counts for n in range(counts[key])]
+
+    sized, own = entries.withColumn("size", F.length("text")), ("text", "size", "block")
+    seekers = sized.filter(~F.col("is_anchor")).select("bucket", "edits", *own, *numbers("", _REACHES))
+    renamed = (F.col(name).alias(f"anchor_{name}") for name in own)
+    return seekers, sized.filter("is_anchor").select("bucket", *renamed, *numbers("anchor_", 1))
 
 
 def _similar_texts(records: DataFrame, min_similarity: int, max_anchors: int) -> DataFrame:
     """Each pair of different texts in a block that are similar enough."""
     small, tiled = _small_buckets(materialize(_first_buckets(records, min_similarity), "texts"), max_anchors)
-    seekers, anchors = _sides(union_all(small))
+    seekers, anchors = _sides(union_all(small), with_letters=bool(tiled))
     met = lookup_join(seekers, anchors.hint("merge"), "bucket", "inner")
+    # Each character of the longer text that the other lacks takes an edit, which rules out most pairs cheaply.
+    may_match = _lacking("tallies", _TALLIES) <= F.col("edits")
     if tiled:
-        seekers, anchors = (_spread(side, "bucket") for side in _sides(union_all(tiled)))
-        met = met.unionByName(seekers.join(anchors, "bucket"))
+        seekers, anchors = (_spread(side, "bucket") for side in _sides(union_all(tiled), with_letters=True))
+        met = met.unionByName(seekers.join(anchors.hint("merge"), "bucket"))
+        may_match &= _may_agree_at_places()
 
-    text, longer, tallies, longer_tallies = map(F.col, ("text", "anchor.text", "tallies", "anchor.tallies"))
-    # Each character of the longer text that the other lacks takes an edit, which rules out most pairs cheaply.
-    lacking = (F.bit_count(longer_tallies[n].bitwiseAND(F.bitwise_not(tallies[n]))) for n in range(_TALLIES))
-    may_match = sum(lacking, F.lit(0)) <= F.col("edits")
-    in_order = (text < longer) | (F.length(text) < F.length(longer))
+    text, longer, length = map(F.col, ("text", "anchor_text", "anchor_size"))
+    in_order = (text < longer) | (F.col("size") < length)
     # With a threshold the distance is computed in a band, and is -1 beyond it.
     distance = F.call_function("levenshtein", text, longer, F.col("edits"))
-    same_block = F.col("block") == F.col("anchor.block")
-    similar = met.filter(in_order & _may_agree_at_places() & may_match & same_block & (distance >= 0))
-    similarity = (F.length(longer) - distance) * 100.0 / F.length(longer)
+    similar = met.filter(may_match & in_order & (F.col("block") == F.col("anchor_block")) & (distance >= 0))
+    similarity = (length - distance) * 100.0 / length
     return similar.select("block", text, longer.alias("longer"), similarity.alias("similarity")).distinct()
 
 
@@ -248,7 +260,7 @@ def _pair_up(records: DataFrame, matches: DataFrame, hot: HotKeys) -> DataFrame:
     """Many-to-many join on ``variant``."""
     keys = hot.salted(["variant"])
     left, right = (_spread(side, *keys) for side in (hot.spread(records), hot.replicate(matches)))
-    return left.join(right, keys).drop(SALT, "variant")
+    return left.join(right.hint("merge"), keys).drop(SALT, "variant")
 
 
 def similar_pairs(records: DataFrame, min_similarity: int, max_anchors: int = 1000) -> DataFrame:
