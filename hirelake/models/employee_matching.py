@@ -11,15 +11,15 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import folded, folded_or_null, without_accents
 from hirelake.gold.facts import best_offers
 from hirelake.models.logistic import predict_probability
 from hirelake.operators.nearest import with_nearest_anchors
-from hirelake.operators.relational import first_per_key
-from hirelake.operators.skew import lookup_join
+from hirelake.operators.relational import first_per_key, union_all
+from hirelake.operators.skew import HotKeys, lookup_join
 from hirelake.sources.scratch import materialize
 
 
@@ -71,21 +71,47 @@ def _identity_views(profile: str) -> Column:
     return F.inline(F.array(*rows))
 
 
-def _identities(people: DataFrame, person_id: str, profile: str) -> DataFrame:
-    """One ``identity`` key and ``day`` per view of each person and combination of their terms of employment."""
-    terms = F.col(profile)["department"], F.col(profile)["level"], F.round(F.col(profile)["pay"], -2)
+def _views(people: DataFrame, person_id: str, profile: str) -> DataFrame:
+    """One row per known view of each person, with their ``terms`` of employment."""
+    person = F.col(profile)
+    terms = F.struct(person["department"], person["level"], F.round(person["pay"], -2).alias("pay"))
+    return people.select(person_id, terms.alias("terms"), _identity_views(profile)).dropna(subset="view")
+
+
+def _narrowed(views: DataFrame, is_shared: Column) -> DataFrame:
+    """One ``identity`` per view, and one more per combination of terms for the views that several hires share."""
+    terms = [F.col("terms")[name] for name in ("department", "level", "pay")]
     subsets = (subset for size in range(len(terms) + 1) for subset in combinations(terms, size))
-    identity = F.explode(F.array(*(_key(number, F.col("view"), *subset) for number, subset in enumerate(subsets))))
-    views = people.select(person_id, profile, _identity_views(profile))
-    return views.select(person_id, "day", identity.alias("identity")).dropna(subset="identity")
+    keys = [_key(number, F.col("view"), *subset) for number, subset in enumerate(subsets)]
+    identity = F.explode(F.when(is_shared, F.array(*keys)).otherwise(F.array(keys[0])))
+    return views.withColumn("identity", identity).drop("terms").dropna(subset="identity")
+
+
+def _nearest_within_views(everyone: DataFrame) -> DataFrame:
+    """What ``with_nearest_anchors`` gives each identity, for views that one task can hold.
+
+    Rows are shuffled once, by their plain view, and are narrowed only after that.
+    """
+    hire, day = F.col("application_id"), F.unix_date("day")
+    counted = everyone.withColumn("hires", F.count(hire).over(Window.partitionBy("view"))).filter(F.col("hires") > 0)
+    same_identity = Window.partitionBy("view", "identity")
+    found = {"lowest_anchor": F.min(hire).over(same_identity)}
+    for side, time in (("before", day), ("after", -day)):
+        dated_hire = F.when(time.isNotNull() & hire.isNotNull(), F.struct((-time).alias("ago"), hire.alias("anchor")))
+        found[side] = F.min(dated_hire).over(same_identity.orderBy(time))
+    return _narrowed(counted, F.col("hires") > 1).withColumns(found).filter(hire.isNull())
 
 
 def _nominees(staff: DataFrame, hires: DataFrame) -> DataFrame:
     """Pairs of an employee and a hire that is, under some view, the nearest before or after them."""
-    sought, anchors = _identities(staff, "employee_id", "person"), _identities(hires, "application_id", "hire")
-    nearest = with_nearest_anchors(sought, anchors, "identity", "day", "application_id")
-    found = F.array(F.coalesce("before.anchor", "after.anchor", "lowest_anchor"), "after.anchor")
-    pairs = nearest.select("employee_id", F.explode(found).alias("application_id")).dropna().distinct()
+    sides = _views(staff, "employee_id", "person"), _views(hires, "application_id", "hire")
+    hot = HotKeys.find(union_all(sides), "view")
+    nearest = [_nearest_within_views(union_all(sides).filter(~hot.is_hot()))]
+    if hot:
+        sought, anchors = (_narrowed(side.filter(hot.is_hot()), F.lit(True)) for side in sides)
+        nearest.append(with_nearest_anchors(sought, anchors, "identity", "day", "application_id"))
+    found = F.explode(F.array(F.coalesce("before.anchor", "after.anchor", "lowest_anchor"), "after.anchor"))
+    pairs = union_all(rows.select("employee_id", found.alias("application_id")) for rows in nearest).dropna().distinct()
     return lookup_join(materialize(pairs, "nominees"), hires, "application_id").join(staff, "employee_id")
 
 

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from hirelake.models import queries
+from hirelake.models import employee_matching, queries
 from hirelake.tables import Tables
-from tests.support import assert_same_rows, by_key, records, rows_of
+from tests.support import assert_same_rows, by_key, records, rows_of, table_of
 
 
 def _area_under_curve(scored) -> float:
@@ -168,6 +169,22 @@ def test_learned_linkage_sees_through_changed_names_and_tells_namesakes_apart(ei
     assert len(links) == 73 and [link for link in links if link[0] != link[1]] == []
 
 
+def test_nominees_are_the_same_whether_a_view_is_hot_or_not(spark, salting_spark):
+    rng, days = random.Random(12), [None, *range(9)]
+    cells = (["ann", "al", None], ["lee", "lee-ray", "roe"], "xy", ["ic1", None], "pq", days, days, [1, 900])
+    fields = "first string, last string, title string, level string, department string, signed int, start int, pay int"
+    people = [(number, *map(rng.choice, cells)) for number in range(160)]
+
+    def nominees(session) -> list[tuple]:
+        rows = table_of(session, f"id int, {fields}", people)
+        rows = rows.withColumns({day: F.date_from_unix_date(day) for day in ("signed", "start")})
+        staff = rows.filter("id % 2 = 0").selectExpr("id AS employee_id", "struct(*) AS person")
+        hires = rows.filter("id % 2 = 1").selectExpr("id AS application_id", "struct(*) AS hire")
+        return sorted(rows_of(employee_matching._nominees(staff, hires), "employee_id", "application_id"))
+
+    assert len(nominees(spark)) > 300 and nominees(spark) == nominees(salting_spark)
+
+
 def test_learned_linkage_tells_same_day_namesakes_apart_by_their_terms(spark, exports):
     roles = [
         ("Finance", "ic1", "30000"),
