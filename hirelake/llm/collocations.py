@@ -27,7 +27,7 @@ from hirelake.llm.batches import hash_texts, map_slices, raw_bytes, scramble, sp
 from hirelake.llm.columns import text_or_empty
 from hirelake.llm.steps import step_settings, store, working_steps
 from hirelake.operators.skew import lookup_join
-from hirelake.sources.scratch import IterationState
+from hirelake.sources.scratch import IterationState, temporary_folder
 
 # No phrase runs across one of these characters.
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -40,7 +40,7 @@ FULL_SCORE = 1_000_000
 _COUNTERS = "lang string, phrase string, opened short, count long"
 _NEVER = 255
 _WORDS_PER_CELL, _MIN_CELLS = 16, 1 << 16
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -180,10 +180,11 @@ def frequent_phrases(
     """
     spark, language = docs.sparkSession, F.make_valid_utf8(F.col(language_column).cast("string"))
     texts = docs.select(F.coalesce(language, F.lit(UNKNOWN_LANGUAGE)), text_or_empty(text_column)).toDF("lang", "text")
-    # A file holds one shard only, so dealing needs no sort or shuffle, and a scan skips the other shards' files.
-    texts = texts.withColumn("shard", F.spark_partition_id() % settings.shards)
-    with step_settings(spark), working_steps(spark, "shards") as save, IterationState("counters") as state:
-        frequent = _cycle(save(texts), settings, state).filter(F.col("count") >= settings.min_count)
+    texts = texts.withColumn("shard", F.monotonically_increasing_id() % settings.shards)
+    with step_settings(spark), temporary_folder(spark, "shards") as folder, IterationState("counters") as state:
+        texts.write.parquet(folder, partitionBy="shard")
+        counters = _cycle(spark.read.schema(texts.schema).parquet(folder), settings, state)
+        frequent = counters.filter(F.col("count") >= settings.min_count)
         return store(frequent.select("lang", "phrase", _length("phrase").alias("words"), "count"), "frequent-phrases")
 
 

@@ -70,7 +70,7 @@ def test_counters_open_in_mid_cycle_and_only_for_phrases_with_frequent_parts(spa
         return saved
 
     monkeypatch.setattr(collocations.IterationState, "save", watch)
-    docs = spark.range(3, numPartitions=3).selectExpr("concat(repeat('a b c.', 3), 'x y z. a r', id) text", "'en' lang")
+    docs = spark.range(3, numPartitions=1).selectExpr("concat(repeat('a b c.', 3), 'x y z. a r', id) text", "'en' lang")
     counts = dict(rows_of(frequent_phrases(docs, PhraseSettings(3, 3, shards=3)), "phrase", "count"))
     longer = {phrase: step for phrase, step in openings if " " in phrase}
     assert longer == {"a b": 1, "b c": 1, "a b c": 2, "x y": 3, "y z": 3, "x y z": 6}
