@@ -78,7 +78,8 @@ WITH pieces AS (
     WHERE 100 * coalesce(longer, 0) < 80 * c.f
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """

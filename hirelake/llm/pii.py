@@ -81,8 +81,8 @@ class PiiModel:
         margins, labels, kinds = trees.margins(features[held_out]), labels[held_out], kinds[held_out]
         slope, intercept = platt_scaling(margins, labels)
         chances = sigmoid(slope * margins + intercept)
-        bars = {kind: cheapest_threshold(chances[kinds == kind], labels[kinds == kind], miss_cost) for kind in GENERATORS}
-        return cls(trees, slope, intercept, bars)
+        of_kind = {kind: (chances[kinds == kind], labels[kinds == kind]) for kind in GENERATORS}
+        return cls(trees, slope, intercept, {kind: cheapest_threshold(*of_kind[kind], miss_cost) for kind in of_kind})
 
     def probabilities(self, features: Sequence[Sequence[int]]) -> np.ndarray:
         """The calibrated chance that each proposal is personal data of its kind."""

@@ -22,7 +22,8 @@ ANNOTATED_TEXTS = "text string, spans array<struct<kind: string, start: long, en
 # braces are the parts of a date. For each kind: the layouts that speak for themselves, and those that need a cue word.
 _PERSONAL_LAYOUTS = {
     "masked_email": (
-        "~ at ~ dot com|~.~ at ~ dot co dot uk|~[at]~[dot]org|~ (at) ~.net|~## [at] ~.com|~ @ ~.org|~.~@~.com|~@~#.~.de",
+        "~ at ~ dot com|~.~ at ~ dot co dot uk|~[at]~[dot]org|~ (at) ~.net|~## [at] ~.com|~ @ ~.org|"
+        "~.~@~.com|~@~#.~.de",
         "~ at ~.com",
     ),
     "phone_like": (
@@ -31,8 +32,14 @@ _PERSONAL_LAYOUTS = {
     ),
     "card_like": ("################|#### #### #### ####|####-####-####-####|3### ###### #####", "###############"),
     "national_id": ("###-##-####|^^ ## ## ## C|^^######A", "#########|###########|########^|### ## ####"),
-    "bank_account": ("^^00##################|^^00 #### #### #### #### ##|^^00 ^^^^ #### #### #### ##|^^00^^^^##########", ""),
-    "device_address": ("%%:%%:%%:%%:%%:%%|%%-%%-%%-%%-%%-%%|2%%%:%%%::%%%%:%%|2%%%:%%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%", ""),
+    "bank_account": (
+        "^^00##################|^^00 #### #### #### #### ##|^^00 ^^^^ #### #### #### ##|^^00^^^^##########",
+        "",
+    ),
+    "device_address": (
+        "%%:%%:%%:%%:%%:%%|%%-%%-%%-%%-%%-%%|2%%%:%%%::%%%%:%%|2%%%:%%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%",
+        "",
+    ),
     "birth_date": ("", "{Y}-{M}-{D}|{D}/{M}/{Y}|{D}.{M}.{Y}|{M}/{D}/{Y}"),
     "address": ("## ^~ Street|#### ^~ Avenue|### ^~ ^~ Road|# ^~ Lane|### ^~ St|## ^~ Drive", ""),
 }

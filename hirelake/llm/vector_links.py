@@ -104,7 +104,7 @@ def _compare_vectors(min_cosine: float, tile: pa.RecordBatch, second_block: int)
 
 
 def _by_balls(members: DataFrame, min_cosine: float, ball_rows: int, save: Save) -> tuple[DataFrame, DataFrame]:
-    """For large components: the ``rows`` that each id is known to link with, and each ``partner`` its ``ball`` meets."""
+    """The ``rows`` that each id is known to link with, and each ``partner`` that its ``ball`` has yet to meet."""
     settled, copies = F.col("settled"), F.col("copies")
     cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector")) * F.sqrt(_dot("centre", "centre")))
     near_centre = cosine.between(math.cos(math.acos(min_cosine) / 2 - _MARGIN), 2).eqNullSafe(True)

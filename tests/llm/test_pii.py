@@ -46,7 +46,8 @@ def _strict_by_plain_patterns(text: str) -> list[tuple]:
 
 def test_strict_spans_equal_those_of_the_plain_patterns():
     rng, kinds = random.Random(5), []
-    parts = [*"@@..+- (é٣a_", "b.c", "x@y", "1.", "2.3", "255.", "256", "0007", "4111", "1111 ", "+1 ", "42", "555-0100"]
+    parts = [*"@@..+- (é٣a_", "b.c", "x@y", "1.", "2.3", "255.", "256", "0007"]
+    parts += ["4111", "1111 ", "+1 ", "42", "555-0100"]
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
         assert strict_spans(text) == _strict_by_plain_patterns(text)
