@@ -1,10 +1,10 @@
 """Volume, conversion, speed and quality of hire over the application fact.
 
-The five funnel reports are made from sums and counts. Each can take those from the fact itself, or from ``SharedTotals``
-that one pass has worked out for all of them.
+The five funnel reports are made from sums and counts. Each can take those from the fact itself, or from
+``SharedTotals`` that one pass has worked out for all of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,13 +19,15 @@ from hirelake.vocabulary import JOB_LEVELS
 MAIN_SOURCES = ("Employee Referral", "LinkedIn Recruiter", "LinkedIn Organic", "Recruitment Agency")
 
 # The groupings that the funnel reports need. Totals over everything are added up from those per job level.
-_GROUPINGS = (
-    ("department", "job_title"),
-    ("job_level",),
-    ("source_name", "source_category"),
-    ("department", "source_name"),
-)
-_DIMENSIONS = tuple(dict.fromkeys(name for grouping in _GROUPINGS for name in grouping))
+_GROUPINGS = {
+    "role": ("department", "job_title"),
+    "level": ("job_level",),
+    "source": ("source_name", "source_category"),
+    "department_source": ("department", "source_name"),
+}
+_DIMENSIONS = tuple(dict.fromkeys(name for grouping in _GROUPINGS.values() for name in grouping))
+
+_COUNTS = ("total_applications", "total_hires", "total_rejected", "total_withdrawn")
 
 
 def is_valid_hire(max_days: int = 364) -> Column:
@@ -57,13 +59,29 @@ def _totals() -> list[Column]:
 
 
 def all_totals(facts: DataFrame) -> DataFrame:
-    """The totals under every grouping that a funnel report needs, from one scan of the fact.
+    """The totals under every ``breakdown`` that a funnel report needs, from one scan of the fact.
 
     The fact is first summed per combination of all dimensions, so it is those sums that are copied per grouping.
     """
     cells = facts.groupBy(*_DIMENSIONS).agg(*_totals())
     sums = (F.sum(name).alias(name) for name in cells.columns[len(_DIMENSIONS) :])
-    return cells.groupingSets(_GROUPINGS, *_DIMENSIONS).agg(F.grouping_id().alias("grouping"), *sums)
+    breakdown = F.coalesce(*(F.when(sum(map(F.grouping, keys)) == 0, name) for name, keys in _GROUPINGS.items()))
+    return cells.groupingSets(list(_GROUPINGS.values()), *_DIMENSIONS).agg(breakdown.alias("breakdown"), *sums)
+
+
+def _measures(total: Callable[[str], Column]) -> list[Column]:
+    """Volume, exits, conversion, speed and quality of hire, given how to get each of the ``_totals``."""
+    return [
+        *(F.zeroifnull(total(name)).alias(name) for name in _COUNTS),
+        percent(total("total_hires"), total("total_applications")).alias("conversion_rate_pct"),
+        whole_quotient(total("days"), total("timed_hires")).cast("int").alias("avg_days_to_hire"),
+        ratio(total("ratings"), total("rated_hires")).alias("avg_quality_of_hire"),
+    ]
+
+
+def breakdowns(facts: DataFrame) -> DataFrame:
+    """The funnel by role, level, source and source within department in one table. Unused dimensions are null."""
+    return all_totals(facts).select("breakdown", *_DIMENSIONS, *_measures(F.col))
 
 
 @dataclass(frozen=True)
@@ -74,26 +92,20 @@ class SharedTotals:
 
     def by(self, keys: Sequence[str]) -> DataFrame:
         """The totals of the coarsest grouping that has the keys."""
-        grouping = min((grouping for grouping in _GROUPINGS if set(keys) <= set(grouping)), key=len)
-        number = sum(1 << place for place, name in enumerate(reversed(_DIMENSIONS)) if name not in grouping)
-        return self.rows.filter(F.col("grouping") == number)
+        _, name = min((len(grouping), name) for name, grouping in _GROUPINGS.items() if set(keys) <= set(grouping))
+        return self.rows.filter(F.col("breakdown") == name)
 
 
 Applications = DataFrame | SharedTotals
 
 
 def _funnel(applications: Applications, *keys: str, count_roles: bool = False) -> DataFrame:
-    """Volume, exits, conversion, speed and quality per value of the keys, and optionally the titles applied to."""
+    """The measures per value of the keys, and optionally the number of titles applied to."""
     grouping = (*keys, "job_title") if count_roles else keys
     is_shared = isinstance(applications, SharedTotals)
     totals = applications.by(grouping) if is_shared else applications.groupBy(*grouping).agg(*_totals())
-    return totals.groupBy(*keys).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in totals.columns if name.startswith("total_")),
-        percent(F.sum("total_hires"), F.sum("total_applications")).alias("conversion_rate_pct"),
-        whole_quotient(F.sum("days"), F.sum("timed_hires")).cast("int").alias("avg_days_to_hire"),
-        ratio(F.sum("ratings"), F.sum("rated_hires")).alias("avg_quality_of_hire"),
-        *([F.count("job_title").alias("distinct_roles_hired")] if count_roles else []),
-    )
+    roles = [F.count("job_title").alias("distinct_roles_hired")] if count_roles else []
+    return totals.groupBy(*keys).agg(*_measures(F.sum), *roles)
 
 
 def _without_exits(applications: Applications, *keys: str) -> DataFrame:

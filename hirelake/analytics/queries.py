@@ -26,6 +26,12 @@ def funnel_by_level(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return funnel.by_level(Tables.open(spark, data_dir, settings).application_facts(jobs=True, ratings=True))
 
 
+def funnel_breakdowns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The funnel by role, level, source and source within department, from one pass, as a table for dashboards."""
+    tables = Tables.open(spark, data_dir, settings)
+    return funnel.breakdowns(tables.application_facts(jobs=True, ratings=True, sources=True))
+
+
 def source_effectiveness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recruiting channels compared on volume, conversion, speed and quality of hire."""
     return funnel.by_source(Tables.open(spark, data_dir, settings).application_facts(sources=True, ratings=True))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.catalog import QUERIES
-from hirelake.plans import bronze, layers
+from hirelake.plans import bronze, layers, upkeep
 from hirelake.plans.forecast import run_forecast
 from hirelake.plans.refresh import refresh, run_log
 from hirelake.plans.reports import REPORTS, run_reports
@@ -143,8 +143,16 @@ def _log(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 
 
 def _history(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    for folder, tables in Warehouse(spark, args.warehouse).superseded().items():
-        print(folder, *tables)
+    for commit_id, tables in Warehouse(spark, args.warehouse).superseded().items():
+        print(commit_id, *tables)
+
+
+def _restore(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    upkeep.restore(Warehouse(spark, args.warehouse), args.commit)
+
+
+def _status(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    _deliver(upkeep.inventory(Warehouse(spark, args.warehouse)), args)
 
 
 def _file_name(text: str) -> tuple[str, str]:
@@ -215,7 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     add("data", help="folder of exports, or a warehouse")
     command("sql", _sql, "run Spark SQL over the warehouse's tables", "warehouse", "result")("statement")
     command("log", _log, "show the audit log", "warehouse", "result")
-    command("history", _history, "list the folders in which replaced tables are kept", "warehouse")
+    command("history", _history, "list the commits whose replaced tables are still kept", "warehouse")
+    add = command("restore", _restore, "put back the tables that a commit replaced", "warehouse")
+    add("commit", help="see the history command")
+    command("status", _status, "show each stored table's rows and as-of date", "warehouse", "result")
     commands.add_parser("list", help="list the queries")
     return parser
 

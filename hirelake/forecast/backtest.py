@@ -14,7 +14,7 @@ from hirelake.settings import DEFAULTS, Settings
 
 
 def _monthly_activity(employees: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per ``month`` the net ``change`` in staff, the ``hires`` and the ``terminations``, each null if there were none."""
+    """Per ``month`` the net ``change`` in staff, the ``hires`` and the ``terminations``, each null for none."""
     one = F.lit(1)
     hires = facts.filter("hired").select(F.col("hired_date").alias("day"), one.alias("hires"))
     exits = employees.filter(is_terminated()).select(F.col("termination_date").alias("day"), one.alias("terminations"))

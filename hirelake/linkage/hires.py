@@ -12,12 +12,13 @@ from hirelake.sources.scratch import materialize
 
 
 def recorded_hires(applications: DataFrame, offers: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:
-    """Each hired application with its candidate, last acceptance ``day``, logged start and job's department and level."""
+    """Each hired application with its candidate, last acceptance ``day``, logged start, department and level."""
     accepted = offers.filter(F.col("offer_status") == "accepted").groupBy("application_id")
     starts = milestone_dates(applications, events).select("application_id", "hired_date")
     hired = applications.filter("hired").select("application_id", "candidate_id", "job_id")
     hires = hired.join(accepted.agg(F.max("accepted_date").alias("day")), "application_id", "left")
-    roles = jobs.select("job_id", folded("department").alias("hire_department"), folded("job_level").alias("hire_level"))
+    roles = jobs.select("job_id", *map(folded, ("department", "job_level")))
+    roles = roles.toDF("job_id", "hire_department", "hire_level")
     return lookup_join(hires.join(starts, "application_id"), roles, "job_id", keys_like=hired).drop("job_id")
 
 

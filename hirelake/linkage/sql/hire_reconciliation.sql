@@ -12,7 +12,8 @@ WITH hired AS (
            start_date <> hired_date AS start_differs
     FROM silver_employees e
     LEFT JOIN link_employees_to_candidates l USING (employee_id)
-    LEFT JOIN hired h ON h.candidate_id = coalesce(ats_candidate_id, if(link_status = 'CONFIRMED', l.candidate_id, NULL))
+    LEFT JOIN hired h
+        ON h.candidate_id = coalesce(ats_candidate_id, if(link_status = 'CONFIRMED', l.candidate_id, NULL))
     QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY gap NULLS LAST, application_id) = 1
 )
 SELECT application_id, employee_id,

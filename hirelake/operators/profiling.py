@@ -1,4 +1,4 @@
-"""Table profiles in long format. Each scans its table once and aggregates before it shuffles."""
+"""Table profiles in long format. Each aggregates before it shuffles."""
 
 from collections.abc import Mapping
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from hirelake.functions.measures import percent
 from hirelake.operators.relational import union_all, union_labelled
+from hirelake.operators.skew import HotKeys
 from hirelake.sources.constants import constant_table
 
 
@@ -42,6 +44,18 @@ def grain_violations(rows: DataFrame, key: str) -> DataFrame:
     return counts.filter(F.col("row_count") > 1)
 
 
+def dominant_values(rows: DataFrame, key: str, min_percent: int) -> DataFrame:
+    """Each ``key_value``, null included, with ``min_percent`` of the rows or more, its ``row_count`` and that share.
+
+    A sample names every value with about half that share, and only those few are then counted exactly.
+    """
+    total = rows.count()
+    likely = HotKeys.above(rows, key, max(total * min_percent // 200, 1))
+    counts = rows.filter(likely.is_hot()).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+    dominant = counts.filter(F.col("row_count") * 100 >= total * min_percent)
+    return dominant.withColumn("pct_of_rows", percent(F.col("row_count"), F.lit(total)))
+
+
 def text_profile(rows: DataFrame) -> DataFrame:
     """``row_count``, ``null_count`` and ``total_chars`` per ``column_name`` of an all-text table."""
     profiles = (

@@ -60,18 +60,19 @@ _LANES_PER_PARTITION = 8
 # The name under which a column's metadata holds its counts.
 _KEY_COUNTS = "hirelake.keyCounts"
 
-# The bar follows the size of the input, which a table's layout changes. So stored counts may have a somewhat higher one.
+# The bar follows the size of the input, which a table's layout changes. So that of stored counts may be higher.
 _STORED_BAR_SLACK = 4
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether one task would handle all the input behind the rows anyway."""
-    return _input_bytes(rows) < MIN_INPUT_BYTES.of(rows)
+    return input_bytes(rows) < MIN_INPUT_BYTES.of(rows)
 
 
 def _some_files(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -86,11 +87,11 @@ def _some_files(rows: DataFrame) -> tuple[DataFrame, int]:
 def _spark_will_broadcast(rows: DataFrame) -> bool:
     """Whether both the input and the optimizer's estimate, which alone can be far too low, are within the limit."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _input_bytes(rows) <= limit and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return input_bytes(rows) <= limit and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def _hot_key_rows(rows: DataFrame) -> int:
-    size = _input_bytes(rows)
+    size = input_bytes(rows)
     affordable = size * _SAMPLED_ROWS_PER_HOT_KEY // _MAX_SAMPLED_BYTES if size < _UNKNOWN_SIZE else 0
     return max(HOT_KEY_ROWS.of(rows), affordable)
 
@@ -117,7 +118,7 @@ class KeyCounts:
     def attached_to(cls, rows: DataFrame, column: str) -> "KeyCounts | None":
         """Those from ``with_key_counts``, unless the rows have other input too, which may have made new keys hot."""
         attached = rows.schema[column].metadata.get(_KEY_COUNTS)
-        return cls.from_json(attached) if attached and attached["input_bytes"] == _input_bytes(rows) else None
+        return cls.from_json(attached) if attached and attached["input_bytes"] == input_bytes(rows) else None
 
     @classmethod
     def from_json(cls, fields: Mapping) -> "KeyCounts":
@@ -133,7 +134,7 @@ class KeyCounts:
 def with_key_counts(scan: DataFrame, counts: Mapping[str, KeyCounts]) -> DataFrame:
     """Attach counts to a table's columns as metadata, which Spark carries through filters, selections and renames."""
     for column, known in counts.items():
-        scan = scan.withMetadata(column, {_KEY_COUNTS: known.to_json() | {"input_bytes": _input_bytes(scan)}})
+        scan = scan.withMetadata(column, {_KEY_COUNTS: known.to_json() | {"input_bytes": input_bytes(scan)}})
     return scan
 
 

@@ -9,8 +9,11 @@ from hirelake.plans.forecast import FORECAST_INPUTS, run_forecast
 from hirelake.plans.layers import load_gold, load_silver, reconcile_silver
 from hirelake.plans.parallel import for_each
 from hirelake.plans.reports import REPORT_INPUTS, run_reports
+from hirelake.plans.upkeep import inventory
 from hirelake.schemas import EXPORTS, GOLD, SILVER
+from hirelake.session import session_with
 from hirelake.settings import DEFAULTS, Settings
+from hirelake.sources.buckets import MIN_BUCKETED_BYTES
 from hirelake.sources.exports import read_csv
 from hirelake.sources.files import join_path
 from hirelake.sources.scratch import scratch_folder
@@ -20,12 +23,13 @@ from hirelake.tables import Tables
 
 def _warehouse_with(tables: Tables, names: Collection[str]) -> Warehouse:
     warehouse = Warehouse.in_scratch(tables.spark)
+    with warehouse.transaction() as draft:
 
-    def store(name: str) -> None:
-        load = load_silver if name in SILVER else load_gold
-        load(tables, warehouse, [name])
+        def store(name: str) -> None:
+            load = load_silver if name in SILVER else load_gold
+            load(tables, draft, [name])
 
-    for_each(tables.spark, names, store)
+        for_each(tables.spark, names, store)
     return warehouse
 
 
@@ -46,6 +50,23 @@ def gold_load_all(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return warehouse.census("gold", GOLD)
 
 
+def bucketed_stage_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store applications and their log in buckets, whatever their size, and build the stage fact from those."""
+    tables = Tables.open(session_with(spark, {MIN_BUCKETED_BYTES.name: "0"}), data_dir, settings)
+    inputs = ("silver_applications", "silver_stage_events")
+    warehouse = Warehouse(spark, _warehouse_with(tables, inputs).root)
+    return Tables.open(spark, data_dir, settings).deriving(GOLD).reading(warehouse, inputs).fact_stage_events
+
+
+def warehouse_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Commit silver and gold as one, and list each table's rows and as-of date from its footers and manifest."""
+    tables, warehouse = Tables.open(spark, data_dir, settings), Warehouse.in_scratch(spark)
+    with warehouse.transaction() as draft:
+        load_silver(tables, draft)
+        load_gold(tables.reading(draft, SILVER), draft)
+    return inventory(warehouse)
+
+
 def analysis_report_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the facts, deliver the fifteen standing reports from them, and list the rows written for each."""
     tables = Tables.open(spark, data_dir, settings)

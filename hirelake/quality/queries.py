@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.profiling import column_profiles
+from hirelake.operators.profiling import column_profiles, dominant_values
 from hirelake.operators.relational import union_labelled
 from hirelake.plans.corrections import publish_corrections
 from hirelake.plans.review import validate_exports, write_review_queue
 from hirelake.quality import chronology, issues, load_checks, raw_checks, repairs
-from hirelake.schemas import SILVER
+from hirelake.schemas import COUNTED_KEYS, SILVER
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
@@ -57,6 +57,16 @@ def fact_grain_violations(spark: SparkSession, data_dir: str, settings: Settings
     return load_checks.repeated_ids({"fact_applications": hires, "fact_stage_events": events})
 
 
+def dominant_join_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The values of join keys that hold a hundredth of their table or more, such as catch-all applications and jobs."""
+    tables = Tables.open(spark, data_dir, settings)
+
+    def of_table(name: str) -> DataFrame:
+        return union_labelled({key: dominant_values(tables[name], key, 1) for key in COUNTED_KEYS[name]}, "column_name")
+
+    return union_labelled({name: of_table(name) for name in COUNTED_KEYS}, "table_name")
+
+
 def dataset_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Headline rates of the raw exports."""
     tables = Tables.open(spark, data_dir, settings)

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.skew import HotKeys, row_hash
+from hirelake.operators.skew import HotKeys, SessionSetting, row_hash
 from hirelake.sources.files import marking_writer, qualified
 
+# Buckets cost a few jobs more to write, and a table from less input than this is shuffled in less time than that.
+MIN_BUCKETED_BYTES = SessionSetting("spark.hirelake.warehouse.minBucketedBytes", 16 << 20)
+
 
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
@@ -39,14 +42,16 @@ def write_bucketed(rows: DataFrame, folder: str, order: Sequence[str], hot: HotK
     if hot:
         lane = F.hash(key, hot.salt(row_hash(rows.columns[0])))
         task = F.when(hot.is_hot(), buckets + F.pmod(lane, buckets)).otherwise(task)
-    writer = marking_writer(rows.repartitionById(2 * buckets if hot else buckets, task))
+    writer = marking_writer(rows.repartitionById(2 * buckets if hot else buckets, task)).bucketBy(buckets, key)
     with _external_table(spark) as name:
-        writer.bucketBy(buckets, key).sortBy(*order).saveAsTable(name, "parquet", "overwrite", path=qualified(spark, folder))
+        writer.sortBy(*order).saveAsTable(name, "parquet", "overwrite", path=qualified(spark, folder))
     return buckets
 
 
-def read_bucketed(spark: SparkSession, folder: str, schema: StructType, order: Sequence[str], buckets: int) -> DataFrame:
-    """Scan such a folder with a task per bucket. The caller must filter out the hot keys, which that would not split."""
+def read_bucketed(
+    spark: SparkSession, folder: str, schema: StructType, order: Sequence[str], buckets: int
+) -> DataFrame:
+    """Scan such a folder with a task per bucket. That splits no hot key, so the caller must filter those out."""
     location = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _external_table(spark) as name:
         spark.sql(

@@ -8,6 +8,7 @@ commit ends up in ``_history/<id>``. What it replaced stays there until its owne
 
 import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -59,7 +60,15 @@ def drafting(spark: SparkSession, root: str) -> Iterator[str]:
             _finish_commits(spark, root)
 
 
+def history_folder(root: str, commit_id: str) -> str:
+    """Where the folders that a commit replaced are kept."""
+    return join_path(root, "_history", commit_id, "old")
+
+
 def superseded(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """For each commit that replaced anything, oldest first, the folder that keeps those tables and their names."""
-    kept = sorted(find(spark, root, "_history/*/old"))
-    return {folder: sorted(path[len(folder) + 1 :] for path in find(spark, folder, "*/*")) for folder in kept}
+    """The id of each commit whose replaced folders are still kept, oldest first, with their names."""
+    kept = defaultdict(list)
+    for folder in sorted(find(spark, root, "_history/*/old/*/*")):
+        commit_id, _, layer, table = folder.split("/")[-4:]
+        kept[commit_id].append(f"{layer}/{table}")
+    return dict(kept)

@@ -14,7 +14,7 @@ def join_path(base: str, *parts: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

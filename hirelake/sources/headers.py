@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.skew import SessionSetting
+from hirelake.operators.skew import SessionSetting, input_bytes
 from hirelake.session import session_with
+from hirelake.sources.scratch import staged
 
 SMALL_FILE_BYTES = SessionSetting("spark.hirelake.csv.smallFileBytes", 16 << 20)
 
@@ -50,17 +51,32 @@ def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, local_limit), spark)
 
 
-def header_lines(spark: SparkSession, path: str, first_column: str) -> DataFrame:
-    """The ``path`` and header ``line``, with any carriage return, of each file whose header names the column."""
-    lines, may_be_header = spark.read.text(path, lineSep="\n"), F.col("line").contains(first_column)
-    is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES.of(lines)
-    small = _with_paths(lines.filter(is_small & (F.col("_metadata.file_block_start") == 0))).filter(may_be_header)
-    small = small.withColumn("place", F.monotonically_increasing_id())
-    headers = small.groupBy("path").agg(F.min_by("line", "place").alias("line"))
-    if lines.filter(~is_small).isEmpty():
-        return headers
-    large = session_with(spark, _ONE_TASK_PER_FILE).read.text(path, lineSep="\n").filter(~is_small)
-    return headers.union(_first_row_of_each_task(_with_paths(large)).filter(may_be_header))
+def _possible_headers(spark: SparkSession, path: str, first_column: str) -> DataFrame:
+    """The ``path`` and ``line``, with any carriage return, of each line that was read and names the column."""
+    lines = spark.read.text(path, lineSep="\n")
+    limit = SMALL_FILE_BYTES.of(lines)
+    is_small = F.col("_metadata.file_size") <= limit
+    read = _with_paths(lines.filter(is_small & (F.col("_metadata.file_block_start") == 0)))
+    if input_bytes(lines) > limit and not lines.filter(~is_small).isEmpty():
+        large = session_with(spark, _ONE_TASK_PER_FILE).read.text(path, lineSep="\n").filter(~is_small)
+        read = read.union(_first_row_of_each_task(_with_paths(large)))
+    return read.filter(F.col("line").contains(first_column))
+
+
+def _layout(line: str, example: str, files: Column) -> Layout:
+    return Layout(line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n", example, files)
+
+
+def _mixed_layouts(headers: DataFrame, path: str) -> list[Layout]:
+    kinds = headers.groupBy("line").agg(F.count("*").alias("files"), F.min("path").alias("example"))
+    kinds = sorted(kinds.take(MAX_LAYOUTS + 1), key=lambda kind: (kind.files, kind.line))
+    if len(kinds) > MAX_LAYOUTS:
+        raise ValueError(f"the files of {path} have over {MAX_LAYOUTS} different header lines")
+    rarer = headers.filter(F.col("line").isin([kind.line for kind in kinds[:-1]])).groupBy("line")
+    numbers = dict(rarer.agg(F.array_join(F.collect_list(F.xxhash64("path").cast("string")), ",")).collect())
+    picked = {line: F.expr(f"{_FILE} IN ({listed})") for line, listed in numbers.items()}
+    others = F.expr(f"{_FILE} NOT IN ({','.join(numbers.values())})") if numbers else F.lit(True)
+    return [_layout(line, example, picked.get(line, others)) for line, _, example in kinds]
 
 
 def find_layouts(spark: SparkSession, path: str, first_column: str) -> list[Layout]:
@@ -69,18 +85,12 @@ def find_layouts(spark: SparkSession, path: str, first_column: str) -> list[Layo
     That one takes all files that the others do not, so its reader also meets, and refuses, any without a proper
     header. Only a number for each file of the other layouts is collected, and none if all files are alike.
     """
-    headers = header_lines(spark, path, first_column)
-    kinds = headers.groupBy("line").agg(F.count("*").alias("files"), F.min("path").alias("example"))
-    kinds = sorted(kinds.take(MAX_LAYOUTS + 1), key=lambda kind: (kind.files, kind.line))
-    if not kinds:
+    lines = _possible_headers(spark, path, first_column)
+    if not (distinct := lines.select("line").distinct().take(2)):
         raise ValueError(f"{path} has no header line that names {first_column}")
-    if len(kinds) > MAX_LAYOUTS:
-        raise ValueError(f"the files of {path} have over {MAX_LAYOUTS} different header lines")
-    rarer = headers.filter(F.col("line").isin([kind.line for kind in kinds[:-1]])).groupBy("line")
-    numbers = rarer.agg(F.array_join(F.collect_list(F.xxhash64("path").cast("string")), ",")).collect()
-    files = {line: F.expr(f"{_FILE} IN ({listed})") for line, listed in numbers}
-    others = F.expr(f"{_FILE} NOT IN ({','.join(listed for _, listed in numbers)})") if numbers else F.lit(True)
-    return [
-        Layout(line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n", example, files.get(line, others))
-        for line, _, example in kinds
-    ]
+    if len(distinct) == 1:
+        return [_layout(distinct[0].line, path, F.lit(True))]
+
+    files = lines.withColumn("place", F.monotonically_increasing_id()).groupBy("path")
+    with staged(files.agg(F.min_by("line", "place").alias("line")), "headers") as headers:
+        return _mixed_layouts(headers, path)

@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.operators.profiling import census
-from hirelake.operators.skew import HotKeys, KeyCounts, is_small, with_key_counts, without_key_counts
+from hirelake.operators.skew import HotKeys, KeyCounts, input_bytes, is_small, with_key_counts, without_key_counts
 from hirelake.session import in_session, session_with
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources import commits
-from hirelake.sources.buckets import read_bucketed, write_bucketed
+from hirelake.sources.buckets import MIN_BUCKETED_BYTES, read_bucketed, write_bucketed
 from hirelake.sources.files import is_complete, join_path, marking_writer, reads_from
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.manifest import Manifest
@@ -96,9 +96,11 @@ class Warehouse:
         """The tables in one or two parts that share no application, for work that is done per application.
 
         The first part has the ordinary applications, read by bucket so that they meet without a shuffle. If some are
-        hot in any of the tables, a second part has those, read by many tasks.
+        hot in any of the tables, a second part has those, read by many tasks. Tables without buckets come whole.
         """
         manifests, key = {table: self.manifest(layer, table) for table in tables}, schemas.BUCKET_KEY
+        if not any(manifest.buckets for manifest in manifests.values()):
+            return [[self.read(layer, table) for table in manifests]]
         counted = (manifest.key_counts[key] for manifest in manifests.values() if key in manifest.key_counts)
         hot = HotKeys(key, {value: 1 for counts in counted for value in counts.rows})
 
@@ -137,9 +139,9 @@ class Warehouse:
         return self.counts(layer, [table])[table]
 
     def _write(self, folder: str, table: str, rows: DataFrame) -> Manifest:
-        """Store the rows in the table's layout. A table that one task could read gains nothing from buckets."""
+        """Store the rows in the table's layout, and count its keys unless it is too small to have hot ones."""
         buckets, counts, keys = None, {}, schemas.COUNTED_KEYS.get(table, ())
-        if table in schemas.BUCKETED_BY and not is_small(rows):
+        if table in schemas.BUCKETED_BY and input_bytes(rows) >= MIN_BUCKETED_BYTES.of(rows):
             key, order = schemas.BUCKET_KEY, schemas.BUCKETED_BY[table]
             counts[key] = KeyCounts.measure(rows, key) if key in keys else KeyCounts(0, {})
             buckets = write_bucketed(rows, folder, order, HotKeys.among(rows, key, counts[key]))
@@ -181,9 +183,13 @@ class Warehouse:
         marking_writer(schemas.conform(rows, table)).parquet(self.path(layer, table), mode="append")
 
     def superseded(self) -> Mapping[str, list[str]]:
-        """The folders in which replaced tables are kept, oldest first, with their names. Each opens as a warehouse."""
+        """The id of each commit that replaced tables, oldest first, with the ``<layer>/<table>`` of those."""
         return commits.superseded(self.spark, self.root)
 
+    def replaced_by(self, commit_id: str) -> "Warehouse":
+        """The tables that a commit replaced, as they were before it."""
+        return Warehouse(self.spark, commits.history_folder(self.root, commit_id))
+
     def store_lookups(self, lookups: Lookups) -> None:
         """Keep the lookup tables that were supplied. For the others, what was stored before stays in force."""
         with self.transaction() as view:

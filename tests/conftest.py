@@ -7,6 +7,7 @@ import pytest
 
 from hirelake.operators.skew import HOT_KEY_ROWS, MIN_INPUT_BYTES
 from hirelake.session import build_session
+from hirelake.sources.buckets import MIN_BUCKETED_BYTES
 from hirelake.tables import Tables
 from tests.odd_data import odd_exports
 from tests.support import write_exports
@@ -30,11 +31,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def salting_spark(spark):
-    """A session that plans small tables as it would huge ones: no broadcasts, and a few rows make a key hot."""
+    """A session that plans small tables as it would huge ones: buckets, no broadcasts, and hot keys of a few rows."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(MIN_INPUT_BYTES.name, "0")
     session.conf.set(HOT_KEY_ROWS.name, "6")
+    session.conf.set(MIN_BUCKETED_BYTES.name, "0")
     return session
 
 

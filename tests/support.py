@@ -110,7 +110,7 @@ def plan_text(rows: DataFrame) -> str:
 
 
 def executed_nodes(rows: DataFrame, name: str) -> list[dict]:
-    """Compute the rows without adaptive execution, and give the ``text``, ``columns`` and metrics of the named nodes."""
+    """Run a plan that is not adaptive, and give the ``text``, ``columns`` and metrics of its nodes of that name."""
     rows.collect()
     found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
     as_java = rows._sc._jvm.scala.jdk.javaapi.CollectionConverters.asJava

@@ -39,8 +39,9 @@ def large_spark(spark):
 @pytest.fixture(scope="module")
 def plans(large_spark, sample_dir):
     def plan_of(name):
-        is_table = name in SILVER or name in GOLD
-        return plan_text(Tables.open(large_spark, sample_dir)[name] if is_table else QUERIES[name](large_spark, sample_dir))
+        if name in SILVER or name in GOLD:
+            return plan_text(Tables.open(large_spark, sample_dir)[name])
+        return plan_text(QUERIES[name](large_spark, sample_dir))
 
     names = [name for name in QUERIES if not hasattr(trial_runs, name)]
     with ThreadPoolExecutor(max_workers=6) as pool:

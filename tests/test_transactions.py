@@ -9,6 +9,7 @@ import pytest
 from hirelake import cli
 from hirelake.plans.refresh import refresh, run_log
 from hirelake.plans.reports import run_reports
+from hirelake.plans.upkeep import inventory
 from hirelake.sources import commits
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.warehouse import MixedLoadsError, Warehouse
@@ -39,8 +40,9 @@ def _files(root: Path) -> set[Path]:
 def test_a_failed_write_leaves_the_old_table_readable_and_nothing_else(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     opened_before, files = warehouse.publish("layer", "numbers", spark.range(5)), _files(tmp_path)
+    breaking_off = spark.range(99, numPartitions=1).filter("id < 50 OR raise_error('disk full')")
     with pytest.raises(Exception, match="disk full"):
-        warehouse.replace("layer", "numbers", spark.range(99, numPartitions=1).filter("id < 50 OR raise_error('disk full')"))
+        warehouse.replace("layer", "numbers", breaking_off)
     assert opened_before.count() == warehouse.count("layer", "numbers") == 5
     assert _files(tmp_path) == files
 
@@ -49,10 +51,26 @@ def test_a_table_can_be_replaced_from_itself_and_its_old_version_is_kept(spark,
     warehouse = Warehouse(spark, tmp_path / "it's a warehouse")
     warehouse.replace("layer", "numbers", warehouse.publish("layer", "numbers", spark.range(5)).filter("id > 2"))
     assert spark.read.parquet(f"{warehouse.root}/layer/numbers").count() == 2
-    ((folder, tables),) = warehouse.superseded().items()
-    assert tables == ["layer/numbers"] and Warehouse(spark, folder).count("layer", "numbers") == 5
+    ((commit_id, tables),) = warehouse.superseded().items()
+    assert tables == ["layer/numbers"] and warehouse.replaced_by(commit_id).count("layer", "numbers") == 5
     cli.main(["history", warehouse.root])
-    assert capsys.readouterr().out == f"{folder} layer/numbers\n"
+    assert capsys.readouterr().out == f"{commit_id} layer/numbers\n"
+
+
+def test_a_load_can_be_undone_with_its_date(spark, tables, tmp_path, capsys):
+    warehouse = Warehouse(spark, tmp_path)
+    with pytest.raises(SystemExit, match="has not been loaded"):
+        cli.main(["status", warehouse.root])
+    for day, offers in ((JULY, 1), (JANUARY, 2)):
+        with warehouse.transaction(day) as draft:
+            draft.replace("silver", "silver_offers", tables(offers=[{}] * offers).silver_offers)
+    assert rows_of(inventory(warehouse)) == [("silver", "silver_offers", 2, JANUARY)]
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        cli.main(["restore", warehouse.root, "yesterday"])
+    cli.main(["restore", warehouse.root, *warehouse.superseded()])
+    cli.main(["status", warehouse.root])
+    assert f"|silver|silver_offers|        1|{JULY}|" in capsys.readouterr().out
+    assert [warehouse.replaced_by(commit).as_of() for commit in warehouse.superseded()] == [JULY, JANUARY]
 
 
 def test_a_transaction_reads_its_own_writes_and_others_see_them_only_at_its_end(spark, tmp_path):
