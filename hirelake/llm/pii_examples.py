@@ -1,7 +1,7 @@
 """Annotated texts to train the personal-data model on, for a team that has none of its own yet.
 
-Each is a few random words around one made-up value: personal data in one of its usual layouts, or a decoy such as an
-order number, a date or a version. No corpus goes into them, so the model is the same for any language and size.
+Each is a few random words around one or two made-up values: personal data in one of its usual layouts, or decoys such
+as order numbers, dates and versions. No corpus goes into them, so the model is the same for any language and size.
 """
 
 import random
@@ -96,20 +96,22 @@ def _surroundings(rng: random.Random, alphabet: str) -> str:
 
 
 def annotated_example(rng: random.Random) -> dict:
-    """One text, with the span of its personal data unless it holds a decoy."""
+    """One text, with the spans of its personal data unless it holds decoys."""
     layouts = _PERSONAL_LAYOUTS if rng.random() < 0.5 else _DECOY_LAYOUTS
     group = rng.choice(list(layouts))
     plain, ambiguous = (listed.split("|") if listed else [] for listed in layouts[group])
     layout, alphabet = rng.choice(plain + ambiguous), rng.choice(_ALPHABETS)
-    value = _filled(rng, layout)
+    values = [_filled(rng, layout) for _ in range(2 if rng.random() < 0.15 else 1)]
     # A number with a typing error gives away as much as a valid one.
-    value = _with_checksum(group, value) if rng.random() < 0.7 else value
+    values = [_with_checksum(group, value) if rng.random() < 0.7 else value for value in values]
+    listed = (" " if "#" * 13 in layout else ", ").join(values)
     before = _surroundings(rng, alphabet) + rng.choice([" ", " ", ". ", ", ", "\n"])
     if layout in ambiguous or rng.random() < 0.4:
         before += rng.choice(CUE_WORDS[group].split()) + rng.choice([" ", ": ", f" {_word(rng)} ", " no. is "])
     after = rng.choice([" ", " ", ". ", ", ", "\n"]) + _surroundings(rng, alphabet)
-    spans = [(group, len(before), len(before) + len(value))] if group in _PERSONAL_LAYOUTS else []
-    return {"text": before + value + after, "spans": spans}
+    starts = len(before), len(before) + len(listed) - len(values[-1])
+    spans = [(group, start, start + len(value)) for start, value in zip(starts, values) if group in _PERSONAL_LAYOUTS]
+    return {"text": before + listed + after, "spans": spans}
 
 
 def annotated_examples(spark: SparkSession, count: int = 10_000, seed: int = 0) -> DataFrame:
