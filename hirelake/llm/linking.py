@@ -159,7 +159,8 @@ def _signed_again(members: DataFrame, similarity: Similarity, level: int, save:
         yield pa.record_batch([rows["id"], rows["group"], signatures], ["id", "parent", "signatures"])
 
     draw = F.row_number().over(Window.partitionBy("group").orderBy("settled", F.xxhash64("id")))
-    sample = members.withColumn("block", draw).filter(F.col("block") <= _SAMPLED_MEMBERS)
+    drawn = save(members.select("id", "group", draw.alias("block")).filter(F.col("block") <= _SAMPLED_MEMBERS))
+    sample = screen(members, drawn, "id")[0].join(drawn, ["id", "group"])
     sample = sample.withColumns({"low": F.lit(0), "high": F.lit(0)})
     described = lookup_join(members, save(map_whole_tiles(sample, describe, "group long, varies binary")), "group")
     described = described.select("id", "group", "varies", "content")

@@ -18,6 +18,7 @@ from hirelake.llm.jaccard_join import ShingleSimilarity, jaccard_classes
 from hirelake.llm.license_scan import scan_licenses
 from hirelake.llm.line_dedup import drop_repeated_lines
 from hirelake.llm.mixing import Recipe, mix_sources, repeating_weights
+from hirelake.llm.periodic_runs import collapse_periodic_runs, summarise_runs
 from hirelake.llm.pii import PiiModel, find_personal_data
 from hirelake.llm.pii_candidates import STRICT_KINDS
 from hirelake.llm.pii_examples import annotated_examples
@@ -160,3 +161,8 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         _span_list(F.col("spans")).alias("spans"),
         F.size("spans").cast("long").alias("n_spans"),
     )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of runs, its most repetitive one, and digests of all and of its collapsed text."""
+    return summarise_runs(collapse_periodic_runs(read_table(spark, data_dir, "documents")))

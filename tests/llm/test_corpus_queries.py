@@ -36,6 +36,7 @@ QUERIES = {
     queries.exact_dedup: "documents",
     queries.personal_data_scan: "documents",
     queries.phrase_collocations: "documents",
+    queries.periodic_runs: "documents",
 }
 
 
