@@ -34,18 +34,19 @@ def load_bronze(
     missing = [table for table, path in paths.items() if path is None]
     if missing and not skip_missing:
         raise MissingExportError(f"{export_dir} lacks the exports {', '.join(missing)}")
-    for table in missing:
-        log.warning("bronze %s: skipped, no export in %s", table, export_dir)
 
     with warehouse.transaction() as draft:
 
-        def load(table: str) -> None:
+        def load(table: str) -> int | None:
+            if table in missing:
+                log.warning("bronze %s: skipped, no export in %s", table, export_dir)
+                return None
             draft.replace("bronze", table, nullify(read_csv(spark, paths[table], table, multiline)))
+            rows = draft.count("bronze", table)
+            log.info("bronze %s: %d rows", table, rows)
+            return rows
 
-        counts = draft.counts("bronze", for_each(spark, [table for table in EXPORTS if paths[table]], load))
-    for table, rows in counts.items():
-        log.info("bronze %s: %d rows", table, rows)
-    return dict.fromkeys(EXPORTS) | counts
+        return for_each(spark, EXPORTS, load)
 
 
 def profile_bronze(warehouse: Warehouse) -> DataFrame:

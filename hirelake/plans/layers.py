@@ -20,12 +20,6 @@ class RowCountMismatch(RuntimeError):
     """Cleaning dropped or added rows."""
 
 
-def _logged(counts: dict[str, int]) -> dict[str, int]:
-    for name, rows in counts.items():
-        log.info("%s: %d rows", name, rows)
-    return counts
-
-
 def load_silver(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(SILVER)) -> dict[str, int]:
     """Replace silver tables and return their row counts. None is replaced unless all kept the rows of their exports."""
     tables = tables.deriving(names)
@@ -33,13 +27,13 @@ def load_silver(tables: Tables, warehouse: Warehouse, names: Collection[str] = t
 
         def load(name: str) -> int:
             draft.replace("silver", name, tables[name])
-            return tables.raw(SILVER_SOURCES[name]).count()
+            stored, received = draft.count("silver", name), tables.raw(SILVER_SOURCES[name]).count()
+            if stored != received:
+                raise RowCountMismatch(f"{name} has {stored} rows, but its export has {received}")
+            log.info("%s: %d rows", name, stored)
+            return stored
 
-        received, stored = for_each(warehouse.spark, names, load), draft.counts("silver", names)
-        for name in names:
-            if stored[name] != received[name]:
-                raise RowCountMismatch(f"{name} has {stored[name]} rows, but its export has {received[name]}")
-    return _logged(stored)
+        return for_each(warehouse.spark, names, load)
 
 
 def load_gold(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(GOLD)) -> dict[str, int]:
@@ -50,12 +44,14 @@ def load_gold(tables: Tables, warehouse: Warehouse, names: Collection[str] = tup
     tables = tables.deriving(names)
     with warehouse.transaction(tables.silver_as_of()) as draft:
 
-        def load(name: str) -> None:
+        def load(name: str) -> int:
             store = draft.load_if_empty if name == "dim_date" else draft.reload
             store("gold", name, tables[name])
+            rows = draft.count("gold", name)
+            log.info("%s: %d rows", name, rows)
+            return rows
 
-        stored = draft.counts("gold", for_each(warehouse.spark, names, load))
-    return _logged(stored)
+        return for_each(warehouse.spark, names, load)
 
 
 def reconcile_silver(tables: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.plans.bronze import load_bronze
 from hirelake.plans.layers import load_gold, load_silver
+from hirelake.plans.parallel import for_each
 from hirelake.schemas import FACTS, SILVER, schema_of
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources.constants import constant_table
@@ -81,8 +82,11 @@ def refresh(
     run = Run(_next_log_id(warehouse), triggered_by, run_start=datetime.now(UTC))
     try:
         with warehouse.transaction(as_of) as draft:
-            run.rows_bronze = load_bronze(export_dir, draft, file_names, multiline, skip_missing=False)
-            draft.store_lookups(lookups or Lookups(warehouse.spark, export_dir))
+            landing = {
+                "exports": lambda: load_bronze(export_dir, draft, file_names, multiline, skip_missing=False),
+                "lookups": lambda: draft.store_lookups(lookups or Lookups(warehouse.spark, export_dir)),
+            }
+            run.rows_bronze = for_each(warehouse.spark, landing, lambda name: landing[name]())["exports"]
             tables = Tables.from_bronze(draft, draft.lookups(), replace(settings, as_of=as_of))
             run.rows_silver = sum(load_silver(tables, draft).values())
             gold_rows = load_gold(tables.reading(draft, SILVER), draft)

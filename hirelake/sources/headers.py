@@ -14,7 +14,7 @@ from hirelake.operators.skew import SessionSetting, input_bytes
 from hirelake.session import session_with
 from hirelake.sources.scratch import staged
 
-SMALL_FILE_BYTES = SessionSetting("spark.hirelake.csv.smallFileBytes", 16 << 20)
+SMALL_FILE_BYTES = SessionSetting("spark.hirelake.csv.smallFileBytes", 1 << 20)
 
 # Every layout is a scan of its own, so a folder with more of them than this is refused.
 MAX_LAYOUTS = 100
@@ -42,7 +42,7 @@ class Layout:
 
 
 def _with_paths(lines: DataFrame) -> DataFrame:
-    return lines.select("_metadata.file_path", F.left("value", F.lit(_MAX_HEADER_CHARACTERS))).toDF("path", "line")
+    return lines.selectExpr("_metadata.file_path AS path", f"left(value, {_MAX_HEADER_CHARACTERS}) AS line")
 
 
 def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
@@ -53,14 +53,16 @@ def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
 
 def _possible_headers(spark: SparkSession, path: str, first_column: str) -> DataFrame:
     """The ``path`` and ``line``, with any carriage return, of each line that was read and names the column."""
-    lines = spark.read.text(path, lineSep="\n")
-    limit = SMALL_FILE_BYTES.of(lines)
+    lines = spark.read.text(path, lineSep="\n").filter("_metadata.file_block_start = 0")
+    limit, names_column = SMALL_FILE_BYTES.of(lines), F.col("line").contains(first_column)
+    if len(lines._jdf.inputFiles()) == 1:
+        return _with_paths(lines).coalesce(1).limit(1).filter(names_column)
     is_small = F.col("_metadata.file_size") <= limit
-    read = _with_paths(lines.filter(is_small & (F.col("_metadata.file_block_start") == 0)))
-    if input_bytes(lines) > limit and not lines.filter(~is_small).isEmpty():
+    read = _with_paths(lines.filter(is_small))
+    if input_bytes(lines) > limit:
         large = session_with(spark, _ONE_TASK_PER_FILE).read.text(path, lineSep="\n").filter(~is_small)
         read = read.union(_first_row_of_each_task(_with_paths(large)))
-    return read.filter(F.col("line").contains(first_column))
+    return read.filter(names_column)
 
 
 def _layout(line: str, example: str, files: Column) -> Layout:

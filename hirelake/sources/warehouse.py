@@ -12,11 +12,10 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake import schemas
-from hirelake.operators.profiling import census
+from hirelake.operators.relational import union_labelled
 from hirelake.operators.skew import HotKeys, KeyCounts, input_bytes, is_small, with_key_counts, without_key_counts
 from hirelake.session import in_session, session_with
 from hirelake.settings import DEFAULTS, Settings
@@ -120,23 +119,20 @@ class Warehouse:
     def _footer_session(self) -> SparkSession:
         return session_with(self.spark, _COUNT_FROM_FOOTERS)
 
-    def census(self, layer: str, tables: Iterable[str]) -> DataFrame:
-        """``table_name`` and ``row_count`` of stored tables. Executors add up the files' footers and read no row."""
+    def _row_count(self, layer: str, table: str) -> DataFrame:
         # A count needs no column, and naming one spares Spark the job of finding the real ones.
-        reader = self._footer_session.read.schema("unread boolean")
-        scans = {table: reader.parquet(self._loaded_path(layer, table)) for table in tables}
+        scan = self._footer_session.read.schema("unread boolean").parquet(self._loaded_path(layer, table))
         # A count that is pushed into a scan of no rows comes back as null.
-        return in_session(census(scans), self.spark).withColumn("row_count", F.greatest("row_count", F.lit(0)))
-
-    def counts(self, layer: str, tables: Iterable[str]) -> dict[str, int]:
-        """The ``census`` by table, from one job."""
-        tables = list(tables)
-        found = dict(self.census(layer, tables).collect()) if tables else {}
-        return {table: found[table] for table in tables}
+        return scan.selectExpr("greatest(count(*), 0) AS row_count")
 
     def count(self, layer: str, table: str) -> int:
-        """The rows that a stored table holds."""
-        return self.counts(layer, [table])[table]
+        """The rows that a stored table holds. Executors add them up from the files' footers, and read none."""
+        return self._row_count(layer, table).collect()[0].row_count
+
+    def census(self, layer: str, tables: Iterable[str]) -> DataFrame:
+        """``table_name`` and ``row_count`` of stored tables, counted in the same way."""
+        counts = union_labelled({table: self._row_count(layer, table) for table in tables}, "table_name")
+        return in_session(counts, self.spark)
 
     def _write(self, folder: str, table: str, rows: DataFrame) -> Manifest:
         """Store the rows in the table's layout, and count its keys unless it is too small to have hot ones."""

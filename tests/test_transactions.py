@@ -30,7 +30,7 @@ def _write_both(warehouse: Warehouse, rows: int) -> None:
 
 
 def _sizes(warehouse: Warehouse) -> list[int]:
-    return list(warehouse.counts("layer", ["first", "second"]).values())
+    return [warehouse.count("layer", table) for table in ("first", "second")]
 
 
 def _files(root: Path) -> set[Path]:
