@@ -21,7 +21,7 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A private copy of a session with some settings changed, for a scan that needs them."""
+    """A private copy of a session with some settings changed, for a scan or a write that needs them."""
     private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():
         private.conf.set(name, value)
@@ -29,5 +29,5 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Hand rows of a private session back to the caller's. A union belongs to the session of its first table."""
+    """The same rows in another session of the application. A union belongs to the session of its first table."""
     return spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.operators.skew import HotKeys, SessionSetting, row_hash
+from hirelake.session import in_session, session_with
 from hirelake.sources.files import marking_writer, qualified
 
 # Buckets cost a few jobs more to write, and a table from less input than this is shuffled in less time than that.
 MIN_BUCKETED_BYTES = SessionSetting("spark.hirelake.warehouse.minBucketedBytes", 16 << 20)
 
+# With one file open at a time Spark sorts by the bucket first, and hashes the key anew in every comparison.
+_NO_SORT_BY_BUCKET = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
@@ -42,20 +46,17 @@ def write_bucketed(rows: DataFrame, folder: str, order: Sequence[str], hot: HotK
     if hot:
         lane = F.hash(key, hot.salt(row_hash(rows.columns[0])))
         task = F.when(hot.is_hot(), buckets + F.pmod(lane, buckets)).otherwise(task)
-    writer = marking_writer(rows.repartitionById(2 * buckets if hot else buckets, task)).bucketBy(buckets, key)
+    dealt = in_session(rows, session_with(spark, _NO_SORT_BY_BUCKET)).repartitionById((1 + bool(hot)) * buckets, task)
+    writer = marking_writer(dealt.sortWithinPartitions(*order)).bucketBy(buckets, key)
     with _external_table(spark) as name:
-        writer.sortBy(*order).saveAsTable(name, "parquet", "overwrite", path=qualified(spark, folder))
+        writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, folder))
     return buckets
 
 
-def read_bucketed(
-    spark: SparkSession, folder: str, schema: StructType, order: Sequence[str], buckets: int
-) -> DataFrame:
+def read_bucketed(spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int) -> DataFrame:
     """Scan such a folder with a task per bucket. That splits no hot key, so the caller must filter those out."""
     location = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _external_table(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({order[0]}) "
-            f"SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
+        layout = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout}")
         return spark.table(name).select(schema.names)

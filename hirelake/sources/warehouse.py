@@ -105,8 +105,8 @@ class Warehouse:
 
         def ordinary(table: str, manifest: Manifest) -> DataFrame:
             if manifest.buckets:
-                layout = schemas.schema_of(table), schemas.BUCKETED_BY[table], manifest.buckets
-                rows = read_bucketed(self.spark, self._loaded_path(layer, table), *layout)
+                folder = self._loaded_path(layer, table)
+                rows = read_bucketed(self.spark, folder, schemas.schema_of(table), key, manifest.buckets)
             else:
                 rows = self.read(layer, table)
             counts = {**manifest.key_counts, key: KeyCounts(0, {})} if manifest.key_counts else {}
