@@ -211,7 +211,7 @@ def _small_buckets(entries: DataFrame, max_anchors: int) -> tuple[list[DataFrame
 def _sides(entries: DataFrame, with_letters: bool) -> tuple[DataFrame, DataFrame]:
     """The seekers and the anchors, with a column for each of their numbers.
 
-    Reading those from arrays for every pair would make the join's generated code too long for the JVM to compile.
+    Reading those from arrays for every pair would make the join several times slower.
     """
 
     def numbers(prefix: str, reaches: int) -> list[Column]:
