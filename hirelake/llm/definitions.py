@@ -51,35 +51,40 @@ FROM components
 """
 
 STRONGEST_COLLOCATIONS = rf"""
-WITH pieces AS (
-    SELECT coalesce(lang, 'und') AS lang,
-           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
-    FROM documents
+WITH pieces AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS number
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_extract_all({_LOWERED}, '[^.,;:!?\x0A-\x0D]+')) AS piece
+          FROM documents)
+), words AS MATERIALIZED (
+    SELECT lang, number, unnest(listed) AS word, unnest(range(len(listed))) AS place
+    FROM (SELECT lang, number, regexp_extract_all(piece, '[^\x20\x09]+') AS listed FROM pieces)
+), phrases AS (
+    SELECT lang, word, word || ' ' || lead(word) OVER piece AS two, lead(word, 2) OVER piece AS third,
+           lead(word, 3) OVER piece AS fourth
+    FROM words WINDOW piece AS (PARTITION BY number ORDER BY place)
 ), counts AS MATERIALIZED (
-    SELECT lang, words, count(*) AS f
-    FROM (SELECT lang, unnest([words[i : i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS words
-          FROM pieces, range(1, 5) lengths(k))
-    GROUP BY ALL
-), candidates AS MATERIALIZED (
-    SELECT * FROM counts WHERE len(words) > 1 AND f >= 30
-), inside AS (
-    SELECT lang, words[i : j] AS words, max(f) AS longer
-    FROM candidates, range(1, 5) firsts(i), range(1, 5) lasts(j)
-    WHERE i < j AND j <= len(candidates.words) AND j - i + 1 < len(candidates.words)
-    GROUP BY ALL
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([word, two, two || ' ' || third, two || ' ' || third || ' ' || fourth]) AS phrase
+          FROM phrases)
+    WHERE phrase IS NOT NULL
+    GROUP BY ALL HAVING f >= 30
+), parts AS MATERIALIZED (
+    SELECT lang, phrase, f, i, j, len(listed) AS size, array_to_string(listed[i : j], ' ') AS part
+    FROM (SELECT *, string_split(phrase, ' ') AS listed FROM counts), range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i <= j AND j <= size AND j - i + 1 < size
 ), scored AS (
-    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r,
-           (2000000::HUGEINT * c.f // (head.f + rest.f))::BIGINT AS score
-    FROM candidates c
-    JOIN range(1, 4) cuts(k) ON k < len(c.words)
-    JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
-    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1 :]
-    LEFT JOIN inside ON inside.lang = c.lang AND inside.words = c.words
-    WHERE 100 * coalesce(longer, 0) < 80 * c.f
-    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+    SELECT lang, phrase, head.f AS a,
+           (SELECT f FROM counts c WHERE c.lang = head.lang AND c.phrase = head.part) AS l,
+           (SELECT f FROM counts c WHERE c.lang = rest.lang AND c.phrase = rest.part) AS r, head.j AS cut
+    FROM parts head JOIN parts rest USING (lang, phrase)
+    WHERE head.i = 1 AND rest.i = head.j + 1 AND rest.j = rest.size
+      AND NOT EXISTS (FROM parts o WHERE o.lang = head.lang AND o.part = head.phrase AND 100 * o.f >= 80 * head.f)
+), weakest AS (
+    SELECT *, (2000000::HUGEINT * a // (l + r))::BIGINT AS score FROM scored
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, cut) = 1
 )
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
        phrase, a, l, r, n, score
-FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+FROM weakest JOIN (SELECT lang, count(*) AS n FROM words GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """
