@@ -44,18 +44,23 @@ def _read_alike(spark: SparkSession, path: str, table: str, layout: Layout, mult
     absent = [name for name in OPTIONAL_COLUMNS.get(table, ()) if name not in header]
     if sorted(header + absent) != sorted(declared):
         raise ValueError(f"{layout.example} has the columns {header}, but {table} declares {declared}")
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False, recursiveFileLookup=True)
     # Left to detect the line ending itself, the parser rewrites the line breaks inside quoted cells.
-    options = {**_CSV_DIALECT, "multiLine": multiline, "lineSep": layout.line_ending, "enforceSchema": False}
-    cells = spark.read.options(**options).csv(path, schema=text_schema(header), mode="FAILFAST").filter(layout.files)
+    ending = layout.line_ending if multiline else None
+    cells = reader.csv(path, schema=text_schema(header), mode="FAILFAST", lineSep=ending).filter(layout.files)
     return cells.withColumns({name: F.lit(None).cast("string") for name in absent}).select(declared)
 
 
 def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Read a headed CSV file or folder as text, with the table's declared columns.
 
-    Each file's header must hold the declared columns; optional ones that it lacks become null. The files of a folder
-    may differ in column order and line ending. A malformed row fails the read instead of shifting cells. Quoted line
-    breaks make a file unsplittable, so pass ``multiline=False`` for a very large single file that has none.
+    Each file's header, its first line that is not blank, must hold the declared columns; optional ones that it lacks
+    become null. Subfolders are read too, except those whose names start with ``_`` or ``.``. Files may differ in column
+    order and in line ending, which is LF, CRLF or CR. A malformed row fails the read instead of shifting cells.
+
+    A file's rows are taken to end as its header does, since any other line break may be part of a cell. That also
+    makes a file unsplittable. If no cell holds a line break, pass ``multiline=False``: a large file is then read by
+    many tasks, and the ending may change from row to row.
     """
     layouts = find_layouts(spark, path, first_column=schema_of(table).names[0])
     return union_all(_read_alike(spark, path, table, layout, multiline) for layout in layouts)

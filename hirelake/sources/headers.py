@@ -21,6 +21,9 @@ MAX_LAYOUTS = 100
 
 _MAX_HEADER_CHARACTERS = 1 << 16
 
+# The first line that is not blank, with its ending.
+_FIRST_LINE = r"[^\r\n]+(\r\n|\r|\n)"
+
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -41,6 +44,12 @@ class Layout:
     files: Column
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """What stands between line feeds in the first block of every file under the path, without blank lines."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.filter((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+
+
 def _with_paths(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("_metadata.file_path AS path", f"left(value, {_MAX_HEADER_CHARACTERS}) AS line")
 
@@ -51,22 +60,29 @@ def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, local_limit), spark)
 
 
-def _possible_headers(spark: SparkSession, path: str, first_column: str) -> DataFrame:
-    """The ``path`` and ``line``, with any carriage return, of each line that was read and names the column."""
-    lines = spark.read.text(path, lineSep="\n").filter("_metadata.file_block_start = 0")
-    limit, names_column = SMALL_FILE_BYTES.of(lines), F.col("line").contains(first_column)
+def _leading_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's first ``line`` with its ``path``, and after it all other lines if the file is small."""
+    lines = _lines(spark, path)
     if len(lines._jdf.inputFiles()) == 1:
-        return _with_paths(lines).coalesce(1).limit(1).filter(names_column)
+        return _with_paths(lines).coalesce(1).limit(1)
+    limit = SMALL_FILE_BYTES.of(lines)
     is_small = F.col("_metadata.file_size") <= limit
-    read = _with_paths(lines.filter(is_small))
-    if input_bytes(lines) > limit:
-        large = session_with(spark, _ONE_TASK_PER_FILE).read.text(path, lineSep="\n").filter(~is_small)
-        read = read.union(_first_row_of_each_task(_with_paths(large)))
-    return read.filter(names_column)
+    small = _with_paths(lines.filter(is_small))
+    if input_bytes(lines) <= limit:
+        return small
+    large = _lines(session_with(spark, _ONE_TASK_PER_FILE), path).filter(~is_small)
+    return small.union(_first_row_of_each_task(_with_paths(large)))
+
+
+def _possible_headers(spark: SparkSession, path: str, first_column: str) -> DataFrame:
+    """The ``path`` and ``line``, with its ending, of each line that was read and names the column."""
+    naming = _leading_lines(spark, path).filter(F.col("line").contains(first_column))
+    return naming.withColumn("line", F.regexp_extract(F.concat("line", F.lit("\n")), _FIRST_LINE, 0))
 
 
 def _layout(line: str, example: str, files: Column) -> Layout:
-    return Layout(line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n", example, files)
+    header = line.rstrip("\r\n")
+    return Layout(header, line.removeprefix(header), example, files)
 
 
 def _mixed_layouts(headers: DataFrame, path: str) -> list[Layout]:
@@ -82,7 +98,7 @@ def _mixed_layouts(headers: DataFrame, path: str) -> list[Layout]:
 
 
 def find_layouts(spark: SparkSession, path: str, first_column: str) -> list[Layout]:
-    """The layouts of a file or folder, the commonest last.
+    """The layouts of a file, or of a folder with its subfolders, the commonest last.
 
     That one takes all files that the others do not, so its reader also meets, and refuses, any without a proper
     header. Only a number for each file of the other layouts is collected, and none if all files are alike.

@@ -56,6 +56,33 @@ def test_large_and_small_files_are_read_together_and_the_session_is_left_alone(s
     assert plan.sparkSession is session and session.conf.getAll == settings
 
 
+@pytest.mark.parametrize("small_file_bytes", ["1", "1000"], ids=["large", "small"])
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]], ids=["LF", "CRLF", "CR", "all"])
+def test_any_line_ending_and_blank_lines_before_the_header(spark, tmp_path, endings, small_file_bytes):
+    for number, ending in enumerate(endings):
+        (tmp_path / f"{number}.csv").write_bytes(ending.encode() * 2 + _plan_file(str(number), ending, rows=2))
+    session = spark.newSession()
+    session.conf.set(headers.SMALL_FILE_BYTES.name, small_file_bytes)
+    plan = read_csv(session, str(tmp_path), "headcount_plan")
+    expected = [(str(number), "a\r\nplan_id\nb") for number in range(len(endings))]
+    assert_same_rows(rows_of(plan, "plan_id", "notes"), expected * 2)
+
+
+@pytest.mark.parametrize("header_ending", ["\n", "\r\n", "\r"], ids=["LF", "CRLF", "CR"])
+def test_without_line_breaks_in_cells_the_ending_may_change_within_a_file(spark, tmp_path, header_ending):
+    (tmp_path / "joined.csv").write_bytes(f"{','.join(PLAN)}{header_ending}1,,,,,a\r\n2,,,,,b\n3,,,,,c\r".encode())
+    plan = read_csv(spark, str(tmp_path), "headcount_plan", multiline=False)
+    assert rows_of(plan, "plan_id", "notes") == [("1", "a"), ("2", "b"), ("3", "c")]
+
+
+def test_subfolders_are_read_unless_hidden_and_their_names_are_not_data(spark, tmp_path):
+    for number, folder in enumerate([".", "2025/june", "notes=late", "_temporary", ".trash"]):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "part.csv").write_bytes(_plan_file(str(number), backwards=number == 1))
+    plan = read_csv(spark, str(tmp_path), "headcount_plan")
+    assert_same_rows(rows_of(plan, "plan_id", "notes"), [(str(number), "a\r\nplan_id\nb") for number in range(3)])
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"), [("1,2,3,4,5,6\n", "stray.csv"), ("plan_id,team\n1,a\n", "stray.csv has the columns")]
 )
