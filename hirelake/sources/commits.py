@@ -1,9 +1,10 @@
 """Replacing several folders as one, on storage that can rename only one at a time.
 
-New folders are written aside, under ``_drafts/<id>/new``. Renaming that draft to ``_committed/<id>`` is the commit.
-Each folder is then moved to its own name, and the one that it replaces to ``<id>/old``. Readers look in ``_committed``
-first, so a crash between those moves shows them nothing half done, and the next commit finishes the moves. A finished
-commit ends up in ``_history/<id>``. What it replaced stays there until its owner removes it.
+New folders are written aside, under ``new`` in a draft. Renaming the draft to ``_committed/<id>`` is the commit, and
+the id starts with the time of that rename. Each folder is then moved to its own name, and the one that it replaces to
+``<id>/old``. Readers look in ``_committed`` first, so a crash between those moves shows them nothing half done, and the
+next writer finishes the moves before it commits. A finished commit ends up in ``_history/<id>``. What it replaced stays
+there until its owner removes it.
 """
 
 import posixpath
@@ -43,11 +44,19 @@ def _finish_commits(spark: SparkSession, root: str) -> None:
         move(spark, commit, join_path(root, "_history", posixpath.basename(commit)))
 
 
+def _commit(spark: SparkSession, root: str, draft: str) -> None:
+    with _commit_lock:
+        # An interrupted commit came first, whatever the clock of the machine that named it said.
+        _finish_commits(spark, root)
+        commit_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+        move(spark, draft, join_path(root, "_committed", commit_id))
+        _finish_commits(spark, root)
+
+
 @contextmanager
 def drafting(spark: SparkSession, root: str) -> Iterator[str]:
     """A new folder to write ``<layer>/<table>`` folders in. They are committed together, or discarded on a failure."""
-    commit_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
-    draft = join_path(root, "_drafts", commit_id)
+    draft = join_path(root, "_drafts", uuid.uuid4().hex)
     try:
         yield join_path(draft, "new")
     except BaseException:
@@ -55,9 +64,7 @@ def drafting(spark: SparkSession, root: str) -> Iterator[str]:
         file_system.delete(own_draft, True)
         raise
     if exists(spark, draft):
-        with _commit_lock:
-            move(spark, draft, join_path(root, "_committed", commit_id))
-            _finish_commits(spark, root)
+        _commit(spark, root, draft)
 
 
 def history_folder(root: str, commit_id: str) -> str:

@@ -37,6 +37,17 @@ def _files(root: Path) -> set[Path]:
     return {path for path in root.rglob("*") if path.is_file() and "audit" not in path.parts}
 
 
+def _crash_after(moves_done: int, monkeypatch) -> None:
+    moves, move = count(), commits.move
+
+    def move_until_the_crash(*arguments):
+        if next(moves) == moves_done:
+            raise Crash
+        move(*arguments)
+
+    monkeypatch.setattr(commits, "move", move_until_the_crash)
+
+
 def test_a_failed_write_leaves_the_old_table_readable_and_nothing_else(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     opened_before, files = warehouse.publish("layer", "numbers", spark.range(5)), _files(tmp_path)
@@ -86,15 +97,9 @@ def test_a_transaction_reads_its_own_writes_and_others_see_them_only_at_its_end(
 
 @pytest.mark.parametrize("moves_done", range(6))
 def test_a_crash_between_any_two_renames_shows_all_old_tables_or_all_new_ones(spark, tmp_path, monkeypatch, moves_done):
-    warehouse, moves, move = Warehouse(spark, tmp_path), count(), commits.move
+    warehouse = Warehouse(spark, tmp_path)
     _write_both(warehouse, 1)
-
-    def move_until_the_crash(*arguments):
-        if next(moves) == moves_done:
-            raise Crash
-        move(*arguments)
-
-    monkeypatch.setattr(commits, "move", move_until_the_crash)
+    _crash_after(moves_done, monkeypatch)
     with pytest.raises(Crash):
         _write_both(warehouse, 2)
     survivor = 2 if moves_done else 1
@@ -108,6 +113,19 @@ def test_a_crash_between_any_two_renames_shows_all_old_tables_or_all_new_ones(sp
     assert not list(tmp_path.glob("_committed/*"))
 
 
+def test_the_last_commit_wins_over_an_interrupted_one_that_was_drafted_later(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    _write_both(warehouse, 1)
+    with warehouse.transaction() as slow:
+        _write_both(slow, 3)
+        _crash_after(1, monkeypatch)
+        with pytest.raises(Crash):
+            _write_both(warehouse, 2)
+        assert _sizes(warehouse) == [2, 2]
+    assert _sizes(warehouse) == [3, 3]
+    assert [_sizes(warehouse.replaced_by(commit)) for commit in warehouse.superseded()] == [[1, 1], [2, 2]]
+
+
 def test_a_draft_sees_its_new_lookups_beside_the_stored_ones(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     warehouse.store_lookups(Lookups(spark, odd_dir))
