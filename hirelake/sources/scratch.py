@@ -1,7 +1,8 @@
 """Scratch space on storage that every executor shares, used to cut lineage and to hold throwaway warehouses.
 
 Intermediate results are written as Parquet under ``spark.checkpoint.dir``. They survive the loss of any executor,
-are computed once, and give the optimizer real sizes for the next step.
+are computed once, and give the optimizer real sizes for the next step. A broadcast that a lazy result still needs is
+scratch too, and is freed along with the folders.
 """
 
 import atexit
@@ -14,6 +15,7 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.sources.files import join_path, locate
@@ -21,9 +23,10 @@ from hirelake.sources.files import join_path, locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
+_own_broadcasts: dict[Broadcast, SparkContext] = {}
 
-# The folders made within the innermost ``scratch_scope`` of the current thread.
-_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+# The folders and broadcasts made within the innermost ``scratch_scope`` of the current thread.
+_scoped: ContextVar[list[str | Broadcast]] = ContextVar("scoped_scratch")
 
 
 @cache
@@ -46,33 +49,48 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that no other job uses."""
     folder = join_path(_shared_root(spark), f"hirelake-{label}-{uuid.uuid4().hex}")
     _own_folders.add(folder)
-    _scoped_folders.get([]).append(folder)
+    _scoped.get([]).append(folder)
     return folder
 
 
+def scratch_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size. The executors hold it until the scratch is released."""
+    shared = spark.sparkContext.broadcast(value)
+    _own_broadcasts[shared] = spark.sparkContext
+    _scoped.get([]).append(shared)
+    return shared
+
+
 def _remove_own(spark: SparkSession, folder: str) -> None:
     _own_folders.remove(folder)
     file_system, location = locate(spark, folder)
     file_system.delete(location, True)
 
 
+def _release(spark: SparkSession, made: list[str | Broadcast]) -> None:
+    """Free what has not been freed yet. The broadcasts of an earlier context went with it."""
+    for item in made:
+        if item in _own_folders:
+            _remove_own(spark, item)
+        elif _own_broadcasts.pop(item, None) is spark.sparkContext:
+            item.destroy()
+
+
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Call it once their results have been consumed."""
-    for folder in list(_own_folders):
-        _remove_own(spark, folder)
+    """Free the scratch folders and broadcasts that this process made. Call it once their results have been consumed."""
+    _release(spark, [*_own_folders, *_own_broadcasts])
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """At the end of the ``with`` block, remove the scratch folders that this thread made within it."""
-    folders: list[str] = []
-    outer = _scoped_folders.set(folders)
+    """At the end of the ``with`` block, free the scratch folders and broadcasts that this thread made within it."""
+    made: list[str | Broadcast] = []
+    outer = _scoped.set(made)
     try:
         yield
     finally:
-        _scoped_folders.reset(outer)
-        for folder in _own_folders.intersection(folders):
-            _remove_own(spark, folder)
+        _scoped.reset(outer)
+        _release(spark, made)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

@@ -145,6 +145,22 @@ def test_reload_keeps_the_declared_schema_and_load_if_empty_keeps_rows(spark, tm
     assert rows_of(warehouse.read("gold", "dim_source")) == [(1, "Ads", "Paid")]
 
 
+def test_a_scratch_broadcast_lasts_until_its_scope_ends_or_all_scratch_is_released(spark):
+    def seen_by_a_task(shared):
+        return spark.range(1, numPartitions=1).select(F.udf(lambda _: shared.value)("id")).first()[0]
+
+    outer = scratch.scratch_broadcast(spark, "outer")
+    with scratch.scratch_scope(spark):
+        inner = scratch.scratch_broadcast(spark, "inner")
+        assert seen_by_a_task(inner) == "inner"
+    assert seen_by_a_task(outer) == "outer"
+    with pytest.raises(Exception, match="after it was destroyed"):
+        inner.unpersist()
+    scratch.release_scratch(spark)
+    with pytest.raises(Exception, match="after it was destroyed"):
+        outer.unpersist()
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_files_are_removed(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     (shared / "hirelake-of-another-job").mkdir()
