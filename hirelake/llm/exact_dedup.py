@@ -5,7 +5,8 @@ up. If one of its cells was hit only once, the text is unique and the row passes
 grouped by their whole digest, so a false alarm costs a shuffled row and never changes the result.
 
 The counting filter stays spread over the executors. Only its cells that were hit twice are broadcast, folded into a
-byte of bits for each. So the broadcast follows the number of repeated texts, and hardly that of unique ones.
+byte of bits for each. So the broadcast follows the number of repeated texts, and hardly that of unique ones. It is
+freed with the job's scratch.
 """
 
 import hashlib
@@ -22,6 +23,7 @@ from hirelake.llm.columns import text_or_empty
 from hirelake.llm.steps import store, working_steps
 from hirelake.operators.relational import first_per_key
 from hirelake.operators.skew import lookup_join
+from hirelake.sources.scratch import scratch_broadcast
 
 _PROBES = 3
 
@@ -82,7 +84,7 @@ def _repeat_test(digests: DataFrame, max_filter_bytes: int) -> Callable[[pa.Arra
     stripes = min(digests.count() // _STRIPE_ROWS + 1, max_filter_bytes)
     folded = _repeated_cells(digests, stripes, max_filter_bytes // stripes)
     packed = np.frombuffer(b"".join(folded), np.uint8), 8 * np.cumsum([0, *map(len, folded)])
-    repeated = digests.sparkSession.sparkContext.broadcast(packed)
+    repeated = scratch_broadcast(digests.sparkSession, packed)
 
     def may_repeat(values: pa.Array) -> np.ndarray:
         (bits, starts), (stripe, cells) = repeated.value, _cells(values, stripes)

@@ -4,10 +4,12 @@ import hashlib
 import random
 
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from hirelake.llm import exact_dedup
 from hirelake.llm.exact_dedup import drop_exact_copies, exact_copy_groups
+from hirelake.sources.scratch import scratch_scope
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, by_key, rows_of
 
@@ -77,6 +79,16 @@ def test_a_filter_that_is_too_small_costs_shuffled_rows_and_nothing_else(
     assert stored["suspects"].count() - 100_000 in false_alarms
 
 
+@pytest.mark.parametrize(("operator", "rows"), [(exact_copy_groups, 3), (drop_exact_copies, 2)])
+def test_the_filter_is_freed_with_the_scratch(spark, monkeypatch, operator, rows):
+    freed = []
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: freed.append(shared))
+    with scratch_scope(spark):
+        assert operator(documents(spark, [(1, "a"), (2, "A"), (3, "b")])).count() == rows
+        assert not freed
+    assert len(freed) == 1
+
+
 def test_an_empty_table(spark):
     assert exact_copy_groups(documents(spark, [])).collect() == drop_exact_copies(documents(spark, [])).collect() == []
 
