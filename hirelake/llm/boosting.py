@@ -19,12 +19,10 @@ def _best_splits(
     features: np.ndarray, nodes: np.ndarray, width: int, slopes: np.ndarray, curvatures: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of ``width`` nodes, the feature and the highest value on the left that lower the loss the most."""
-    columns = features.shape[1]
-    bins = ((nodes[:, None] * columns + np.arange(columns)) * LEVELS + features).ravel()
-    slope, curvature = (
-        np.bincount(bins, np.repeat(values, columns), width * columns * LEVELS).reshape(width, columns, -1).cumsum(2)
-        for values in (slopes, curvatures)
-    )
+    first_bins = nodes * LEVELS
+    by_feature = (first_bins + column for column in features.T)
+    sums = [[np.bincount(bins, values, width * LEVELS) for values in (slopes, curvatures)] for bins in by_feature]
+    slope, curvature = np.reshape(sums, (-1, 2, width, LEVELS)).transpose(1, 2, 0, 3).cumsum(3)
     right_slope, right_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature
     gains = slope**2 / (curvature + ridge) + right_slope**2 / (right_curvature + ridge)
     return np.divmod(gains.reshape(width, -1).argmax(axis=1), LEVELS)
@@ -49,6 +47,7 @@ class BoostedTrees:
         ridge: float = 2.0,
     ) -> "BoostedTrees":
         """Minimise the log loss by Newton boosting (Friedman, 2001; Chen and Guestrin, 2016)."""
+        features = np.asfortranarray(features)
         rows, margins, grown = np.arange(len(labels)), np.zeros(len(labels)), []
         for _ in range(trees):
             predicted, nodes, splits = sigmoid(margins), np.zeros(len(labels), np.intp), []

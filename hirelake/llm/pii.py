@@ -1,10 +1,10 @@
 """Finding and redacting personal data: strict patterns, and boosted trees over the proposals of loose generators.
 
 Well-formed emails, IP addresses, cards and international phone numbers are always taken. Beyond those, generators
-propose anything that looks like a phone number, an id, an account, a date of birth and so on, often the same characters
-under several kinds. Boosted trees score each proposal by its format and by the words around it. Their scores are
-calibrated on held-out texts, each kind has the threshold that costs the least there, and where accepted proposals
-overlap the likeliest stays.
+propose anything that looks like a phone number, an id, a name, a date of birth and so on, often the same characters
+under several kinds and with several ends. Boosted trees score each proposal by its format and by the words around it.
+Their scores are calibrated on held-out texts, each kind has the threshold that costs the least there, and where
+accepted proposals overlap the likeliest stays.
 """
 
 import zlib

@@ -74,7 +74,28 @@ def strict_spans(text: str) -> list[Span]:
 
 
 _AT, _DOT = r"(?: ?@ ?| ?[\[({](?i:at)[\])}] ?| (?:at|AT) )", r"(?:\.| ?[\[({](?i:dot)[\])}] ?| (?:dot|DOT) )"
-_STREET = "(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Court|Square)"
+_CAPITAL, _SMALL = "[A-ZÀ-Þ]", "[a-zß-ÿ]"
+_NAME = f"(?:[OD]'|Ma?c)?{_CAPITAL}{_SMALL}{{1,20}}(?:-{_CAPITAL}{_SMALL}{{1,20}})?"
+
+# Months, forms of address and ways to write a street, in English, German, French and Spanish.
+MONTHS = (
+    "January February March April May June July August September October November December "
+    "Januar Februar März Mai Juni Juli Oktober Dezember "
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre "
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
+TITLES = "Mr Mrs Ms Mx Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+_STREETS = (
+    rf"[0-9]{{1,5}} (?:{_NAME} ){{1,3}}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Court|Square)",
+    rf"{_NAME}[ -]?(?i:straße|strasse|str\.|weg|gasse|platz|allee) [0-9]{{1,4}}[a-z]?",
+    rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard|allée|chemin|impasse) (?:de la |des? |du )?{_NAME}(?: {_NAME})?",
+    rf"(?:Calle|Avenida|Plaza|Paseo) (?:de la |del? )?{_NAME}(?: {_NAME})?,? [0-9]{{1,4}}",
+)
+
+_MONTH = rf"(?i:{'|'.join(sorted({month[:3].lower() for month in MONTHS}))})[a-z]{{0,7}}\.?"
+_DAY = r"[0-9]{1,2}(?:st|nd|rd|th|er|\.)?"
+_WRITTEN_DATE = rf"(?:{_DAY} (?:de |of )?{_MONTH}(?: de)?|{_MONTH} {_DAY}),? [0-9]{{4}}"
+_FULL_NAME = rf"(?:(?:{'|'.join(TITLES)})\.|{_NAME})(?: {_CAPITAL}\.| {_NAME}){{0,2}} {_NAME}"
 
 # For each kind that the model judges, a cheap sign that a text may hold one and the pattern that proposes it. Patterns
 # accept far more than is personal, and several may propose the same characters.
@@ -94,8 +115,12 @@ GENERATORS = {
         r"[0-9A-Fa-f][:-][0-9A-Fa-f]*[:-][0-9A-Fa-f]",
         r"[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}|[0-9A-Fa-f]{2}(?:-[0-9A-Fa-f]{2}){5}",
     ),
-    "birth_date": (r"[0-9][./-][0-9]{1,2}[./-][0-9]", r"[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}"),
-    "address": (r"[0-9] [A-Z][a-z]", rf"[0-9]{{1,5}} (?:[A-Z][a-z]{{1,20}} ){{1,3}}{_STREET}"),
+    "birth_date": (
+        rf"[0-9][./-][0-9]{{1,2}}[./-][0-9]|{_WRITTEN_DATE}",
+        rf"[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}|{_WRITTEN_DATE}",
+    ),
+    "address": ("|".join(_STREETS), "|".join(_STREETS)),
+    "person_name": (_FULL_NAME, f"(?={_CAPITAL}){_FULL_NAME}"),
 }
 
 _PROPOSERS = {kind: re.compile(rf"(?<!\w)(?:{form})(?!\w)", re.ASCII) for kind, (_, form) in GENERATORS.items()}
@@ -103,9 +128,19 @@ _MIN_CANDIDATE_CHARACTERS = 7
 
 
 def proposals(text: str, kind: str) -> Iterator[Span]:
-    """What the generator of one kind proposes."""
-    found = (Span(kind, *match.span()) for match in _PROPOSERS[kind].finditer(text))
-    return (span for span in found if span.end - span.start >= _MIN_CANDIDATE_CHARACTERS)
+    """What the generator of one kind proposes.
+
+    A loose pattern may swallow a word or number beside the value. So it also proposes every match that starts or ends
+    at a space within another, and leaves the choice to the model.
+    """
+    pattern, searched = _PROPOSERS[kind], 0
+    while match := pattern.search(text, searched):
+        start, longest = match.span()
+        spaces = [place for place, character in enumerate(match[0], start) if character == " "]
+        for end in (*spaces, longest):
+            if end - start >= _MIN_CANDIDATE_CHARACTERS and pattern.fullmatch(text, start, end):
+                yield Span(kind, start, end)
+        searched = spaces[0] if spaces else longest
 
 
 # Words that announce a value, in English, German, French and Spanish, by what they announce.
@@ -118,6 +153,7 @@ CUE_WORDS = {
     "device_address": "mac ip ipv6 device client adapter gerät appareil dispositivo",
     "birth_date": "born birth birthday dob geboren geburtsdatum né née naissance nacido nacimiento",
     "address": "address lives home resides ship deliver adresse wohnt domicile dirección",
+    "person_name": "name named signed dear regards sincerely heiße heißt nom appelle nombre llamo",
     "commerce": "order invoice tracking isbn sku serial item part ticket ref total price rechnung commande pedido",
     "publishing": "version build release released updated published page posted timestamp time stand publié publicado",
 }
@@ -125,6 +161,7 @@ CUE_WORDS = {
 _CUE_GROUP = {word: group for group, words in enumerate(CUE_WORDS.values()) for word in words.split()}
 _CONTEXT_CHARACTERS, _CONTEXT_WORDS = 48, 5
 _PUNCTUATION = " -.:/(+@["
+_SPELLED_SIGNS = ("at", "dot", "@")
 
 
 def _cue_distances(words: list[str]) -> list[int]:
@@ -136,18 +173,29 @@ def _cue_distances(words: list[str]) -> list[int]:
     return distances
 
 
+def _neighbour_shape(word: str) -> list[int]:
+    """What tells whether the word beside a proposal is really a part of the same value."""
+    is_sign = word.strip("[](){}").lower() in _SPELLED_SIGNS
+    return [len(word), len(_digits_of(word)), word.isalnum(), word[:1].isupper(), is_sign, word.rstrip(".") in TITLES]
+
+
 def span_features(text: str, span: Span) -> list[int]:
     """The proposal's kind, the format of its characters and the words around it, as numbers below ``LEVELS``."""
     value = text[span.start : span.end]
-    before = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start].lower()
-    after = text[span.end : span.end + _CONTEXT_CHARACTERS].lower()
-    number, groups = _digits_of(value), list(map(len, re.findall(r"\w+", value)))
+    before = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
+    after = text[span.end : span.end + _CONTEXT_CHARACTERS]
+    number, words = _digits_of(value), re.findall(r"\w+", value)
+    groups = list(map(len, words))
     layout = [len(value), len(number), sum(map(str.isupper, value)), sum(map(str.islower, value))]
     layout += [len(groups), groups[0], groups[-1], min(groups), max(groups), *map(value.count, _PUNCTUATION)]
     content = [int(number[:1] or 10), len(set(number)), passes_luhn(number), iban_remainder(value) == 1]
+    years = sum(len(word) == 4 and "1900" <= word < "2040" for word in words)
+    content += [years, words[0] in TITLES, words[0].lower() in _CUE_GROUP, value.lower().count("dot")]
     # A digit just beyond a separator means that the proposal is only a part of a longer number.
     borders = [before[-2:-1].isdigit(), after[1:2].isdigit(), before[-1:] in ("/", "=", "#", "-", "$", "€", "£")]
-    words_before, words_after = (re.findall(r"\w+", side) for side in (before, after))
+    borders += _neighbour_shape(re.split(r"\s", before.removesuffix(" "))[-1])
+    borders += _neighbour_shape(re.split(r"\s", after.removeprefix(" "))[0])
+    words_before, words_after = (re.findall(r"\b[^\W\d]\w*", side.lower()) for side in (before, after))
     context = _cue_distances(words_before[::-1]) + _cue_distances(words_after)
     features = (*(span.kind == kind for kind in GENERATORS), *layout, *content, *borders, *context)
     return [min(feature, LEVELS - 1) for feature in features]

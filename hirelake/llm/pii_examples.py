@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hirelake.llm.pii_candidates import CUE_WORDS, iban_remainder, passes_luhn
+from hirelake.llm.pii_candidates import CUE_WORDS, MONTHS, TITLES, iban_remainder, passes_luhn
 
 ANNOTATED_TEXTS = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
-# Layouts are separated by "|". In them "#" is a digit, "^" a capital, "%" a hex digit and "~" a word, and Y, M and D in
-# braces are the parts of a date. For each kind: the layouts that speak for themselves, and those that need a cue word.
+# Layouts are separated by "|". In them "#" is a digit, "^" a capital, "%" a hex digit and "~" a word. In braces, Y, M
+# and D are the parts of a date, B is a month's name, T a form of address and N a small number.
+_DATES = "{Y}-{M}-{D}|{D}/{M}/{Y}|{D}.{M}.{Y}|{M}/{D}/{Y}|{D} {B} {Y}|{B} {D}, {Y}|{D}. {B} {Y}|{D} de {B} de {Y}"
+
+# For each kind: the layouts that speak for themselves, and those that need a cue word.
 _PERSONAL_LAYOUTS = {
     "masked_email": (
         "~ at ~ dot com|~.~ at ~ dot co dot uk|~[at]~[dot]org|~ (at) ~.net|~## [at] ~.com|~ @ ~.org|"
@@ -40,8 +43,13 @@ _PERSONAL_LAYOUTS = {
         "%%:%%:%%:%%:%%:%%|%%-%%-%%-%%-%%-%%|2%%%:%%%::%%%%:%%|2%%%:%%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%",
         "",
     ),
-    "birth_date": ("", "{Y}-{M}-{D}|{D}/{M}/{Y}|{D}.{M}.{Y}|{M}/{D}/{Y}"),
-    "address": ("## ^~ Street|#### ^~ Avenue|### ^~ ^~ Road|# ^~ Lane|### ^~ St|## ^~ Drive", ""),
+    "birth_date": ("", _DATES),
+    "address": (
+        "## ^~ Street|#### ^~ Avenue|### ^~ ^~ Road|# ^~ Lane|### ^~ St|## ^~ Drive|^~straße {N}|^~ Weg {N}a|"
+        "{N} rue des ^~|{N}, avenue ^~ ^~|Calle ^~ {N}|Avenida de la ^~, {N}",
+        "",
+    ),
+    "person_name": ("{T} ^~ ^~|{T}. ^~ ^~|{T}. ^~|{T} ^~~|{T}. ^. ^~", "^~ ^~|^~ ^. ^~|^~ ^~-^~|^~ O'^~|^~ ^~ ^~"),
 }
 
 # Values that look alike but are not personal, in the same form, by the group of cue words that announces them.
@@ -52,7 +60,8 @@ _DECOY_LAYOUTS = {
         "################|###############|0#########|########^|### ### ###|####-####-####",
     ),
     "publishing": (
-        "{Y}-{M}-{D}|{D}/{M}/{Y}|{D}.{M}.{Y}|{M}/{D}/{Y}|{Y}-{Y}|{Y} {Y} {Y}|1#:##:##|#.##.####|##.#.#####|###-###|"
+        _DATES + "|{Y}-{Y}|{Y} {Y} {Y}|{Y} {Y} {Y} {Y}|1#:##:##|#.##.####|##.#.#####|###-###|"
+        "{N} {N} {N} {N} {N} {N} {N}|^~ ^~|The ^~ ^~|^~ ^~ ^~|^~ {N} ^~ ^~|^~ at ~.com|^^^ ^~ ^~ ^~|^~ ^~ ^~ ^~ ^~ ^~|"
         "16########|17###########|~ at ~.com|~ at www.~.org|#.######|##.####|0.################|{Y}{M}{D}|# ## ## ##",
         "",
     ),
@@ -74,8 +83,11 @@ def _filled(rng: random.Random, layout: str) -> str:
         "{Y}": lambda: str(rng.randint(1940, 2030)),
         "{M}": lambda: f"{rng.randint(1, 12):02}",
         "{D}": lambda: f"{rng.randint(1, 28):02}",
+        "{B}": lambda: rng.choice(MONTHS),
+        "{T}": lambda: rng.choice(TITLES),
+        "{N}": lambda: str(rng.randint(1, 99)),
     }
-    return re.sub(r"[#^%~]|\{[YMD]\}", lambda slot: fillers[slot[0]](), layout)
+    return re.sub(r"[#^%~]|\{[A-Z]\}", lambda slot: fillers[slot[0]](), layout)
 
 
 def _with_checksum(kind: str, value: str) -> str:
@@ -95,6 +107,18 @@ def _surroundings(rng: random.Random, alphabet: str) -> str:
     return " ".join(words)
 
 
+def _announcement(rng: random.Random, group: str) -> str:
+    """A cue word of the group, and what leads from it to the value."""
+    cue = rng.choice(CUE_WORDS[group].split())
+    link = _filled(rng, rng.choice([" ", ": ", " ~ ", " no. is ", " ~ at "]))
+    return (cue.capitalize() if rng.random() < 0.3 else cue) + link
+
+
+def _stray_number(rng: random.Random) -> str:
+    """Now and then a number between spaces, which a loose pattern would take for a part of the value beside it."""
+    return _filled(rng, rng.choice([" {N} ", " {Y} ", " {N}#.{N} "])) if rng.random() < 0.1 else ""
+
+
 def annotated_example(rng: random.Random) -> dict:
     """One text, with the spans of its personal data unless it holds decoys."""
     layouts = _PERSONAL_LAYOUTS if rng.random() < 0.5 else _DECOY_LAYOUTS
@@ -104,11 +128,12 @@ def annotated_example(rng: random.Random) -> dict:
     values = [_filled(rng, layout) for _ in range(2 if rng.random() < 0.15 else 1)]
     # A number with a typing error gives away as much as a valid one.
     values = [_with_checksum(group, value) if rng.random() < 0.7 else value for value in values]
-    listed = (" " if "#" * 13 in layout else ", ").join(values)
+    listed = (", " if " " in layout else rng.choice([" ", ", "])).join(values)
     before = _surroundings(rng, alphabet) + rng.choice([" ", " ", ". ", ", ", "\n"])
     if layout in ambiguous or rng.random() < 0.4:
-        before += rng.choice(CUE_WORDS[group].split()) + rng.choice([" ", ": ", f" {_word(rng)} ", " no. is "])
-    after = rng.choice([" ", " ", ". ", ", ", "\n"]) + _surroundings(rng, alphabet)
+        before += _announcement(rng, group)
+    before += _stray_number(rng).lstrip()
+    after = _stray_number(rng).rstrip() + rng.choice([" ", " ", ". ", ", ", "\n"]) + _surroundings(rng, alphabet)
     starts = len(before), len(before) + len(listed) - len(values[-1])
     spans = [(group, start, start + len(value)) for start, value in zip(starts, values) if group in _PERSONAL_LAYOUTS]
     return {"text": before + listed + after, "spans": spans}

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from hirelake.llm.boosting import BoostedTrees, cheapest_threshold, platt_scaling, sigmoid
@@ -113,6 +114,56 @@ def test_the_words_around_a_value_decide(spark, model):
     assert redacted == {number: expected or text for number, (text, expected) in enumerate(cases.items())}
 
 
+def _assert_redacts_what_is_marked(spark, model, marked: list[str]) -> None:
+    texts = (re.sub("[«»]", "", text) for text in marked)
+    redacted = by_key(find_personal_data(documents(spark, enumerate(texts)), model, redact=True), "redacted")
+    gaps = [re.sub(r"\[[A-Z_]+\]", "…", redacted[number]) for number in range(len(marked))]
+    assert gaps == [re.sub("«.*?»", "…", text) for text in marked]
+
+
+def test_a_value_is_told_from_the_words_and_numbers_beside_it(spark, model):
+    marked = [
+        "You can reach me at «jo.doe at example dot com» any time.",
+        "Write to us at «ann.lee [at] example [dot] org».",
+        "Look at example.com for more.",
+        "Phone: «202-555-0143» «202-555-0199»",
+        "Since 2019 «202-555-0143» is my number.",
+        "Call «(202) 555-0143» 24 hours a day.",
+        "Room 12 «01 99 00 12 34» ask for the desk",
+        "Scores were 12 45 78 33 21 90 66 54 12 19 in all.",
+        "In 2018 2019 2020 2021 sales rose.",
+    ]
+    _assert_redacts_what_is_marked(spark, model, marked)
+
+
+def test_names_streets_and_written_dates_in_four_languages(spark, model):
+    marked = [
+        "DOB: «March 14, 1985».",
+        "Er wurde geboren am «14. März 1985».",
+        "Elle est née le «14 février 1985».",
+        "Nacido el «14 de marzo de 1985».",
+        "On March 14, 1985 the bridge opened.",
+        "Sie wohnt in der «Musterstraße 12» in Berlin.",
+        "Il habite «12 rue des Lilas» depuis un an.",
+        "Vive en «Calle Mayor 5», Madrid.",
+        "My name is «Jane Roe» and I teach.",
+        "Ask «Dr. Jane Roe» about it.",
+        "Sehr geehrte «Frau Müller», danke.",
+        "Signed «John O'Brien-Smith»",
+        "The United Nations met in New York.",
+    ]
+    _assert_redacts_what_is_marked(spark, model, marked)
+
+
+def test_every_annotated_value_shows_its_sign_and_is_proposed_with_its_exact_ends():
+    examples = [annotated_example(random.Random(f"unseen {number}")) for number in range(3000)]
+    for kind, (sign, _) in GENERATORS.items():
+        has_sign = pc.match_substring_regex([row["text"] for row in examples], sign).to_pylist()
+        for row, is_searched in zip(examples, has_sign):
+            proposed = set(proposals(row["text"], kind)) if is_searched else set()
+            assert {span for span in row["spans"] if span[0] == kind} <= proposed
+
+
 def test_overlapping_proposals_give_one_span_and_strict_spans_all_stay(spark, model):
     text = "ssn 078051120 or +4111 1111 1111 116"
     assert len([span for kind in GENERATORS for span in proposals(text, kind) if span.start == 4]) == 2
