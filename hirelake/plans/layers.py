@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from hirelake.operators.relational import union_labelled
 from hirelake.plans.parallel import for_each
 from hirelake.quality import load_checks
-from hirelake.schemas import GOLD, SILVER, SILVER_SOURCES
+from hirelake.schemas import BUCKETED_BY, GOLD, SILVER, SILVER_SOURCES
+from hirelake.sources.buckets import bucket_count, is_worth_buckets
 from hirelake.sources.warehouse import Warehouse
 from hirelake.tables import Tables
 
@@ -20,10 +22,21 @@ class RowCountMismatch(RuntimeError):
     """Cleaning dropped or added rows."""
 
 
+def _shared_buckets(tables: Tables, names: Collection[str]) -> int | None:
+    """One number of buckets for all tables that meet by application, whichever of them are loaded now."""
+    if not any(is_worth_buckets(tables[name]) for name in names if name in BUCKETED_BY):
+        return None
+    exports = []
+    for name in BUCKETED_BY:
+        with suppress(FileNotFoundError):
+            exports.append(tables.raw(SILVER_SOURCES[name]))
+    return bucket_count(exports)
+
+
 def load_silver(tables: Tables, warehouse: Warehouse, names: Collection[str] = tuple(SILVER)) -> dict[str, int]:
     """Replace silver tables and return their row counts. None is replaced unless all kept the rows of their exports."""
     tables = tables.deriving(names)
-    with warehouse.transaction(tables.settings.as_of) as draft:
+    with warehouse.transaction(tables.settings.as_of, _shared_buckets(tables, names)) as draft:
 
         def load(name: str) -> int:
             draft.replace("silver", name, tables[name])

@@ -4,21 +4,25 @@ Spark takes a table's buckets from its catalog. The entry is made only for the m
 so no metastore is needed and the folder stays plain Parquet for every other reader.
 """
 
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.skew import HotKeys, SessionSetting, row_hash
+from hirelake.operators.skew import HotKeys, KeyCounts, SessionSetting, input_bytes, row_hash
 from hirelake.session import in_session, session_with
-from hirelake.sources.files import marking_writer, qualified
+from hirelake.sources.files import qualified, table_writer
 
 # Buckets cost a few jobs more to write, and a table from less input than this is shuffled in less time than that.
 MIN_BUCKETED_BYTES = SessionSetting("spark.hirelake.warehouse.minBucketedBytes", 16 << 20)
 
+# A task sorts a whole bucket, to write it and again to join it. With more rows than this it would do so on disk.
+ROWS_PER_BUCKET = SessionSetting("spark.hirelake.warehouse.rowsPerBucket", 1_500_000)
+
 # With one file open at a time Spark sorts by the bucket first, and hashes the key anew in every comparison.
 _NO_SORT_BY_BUCKET = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
@@ -33,24 +37,41 @@ def _external_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, folder: str, order: Sequence[str], hot: HotKeys) -> int:
-    """Write a bucket per shuffle partition by the first column of the ``order``, and return their number.
+def is_worth_buckets(rows: DataFrame) -> bool:
+    """Whether the rows come from enough input for buckets to pay."""
+    return input_bytes(rows) >= MIN_BUCKETED_BYTES.of(rows)
+
+
+def _tasks_for(rows: DataFrame, row_count: int) -> int:
+    conf = rows.sparkSession.conf
+    wanted = max(int(conf.get("spark.sql.shuffle.partitions")), math.ceil(row_count / ROWS_PER_BUCKET.of(rows)))
+    return min(wanted, int(conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def bucket_count(tables: Iterable[DataFrame]) -> int | None:
+    """The buckets for tables that are joined: one per shuffle partition, or more if the largest table needs them.
+
+    It is None if no table is worth buckets.
+    """
+    return max((_tasks_for(rows, rows.count()) for rows in tables if is_worth_buckets(rows)), default=None)
+
+
+def write_bucketed(rows: DataFrame, folder: str, order: Sequence[str], counts: KeyCounts, buckets: int) -> None:
+    """Write buckets by the first column of the ``order``, whose hot keys are those in ``counts``.
 
     A bucket is one file by one task. The rows of hot keys are written by many other tasks, as further files of their
     buckets, which a scan for the other keys skips by their statistics.
     """
     spark, key = rows.sparkSession, order[0]
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    buckets = min(int(spark.conf.get(limit)) for limit in limits)
-    task = F.pmod(F.hash(key), buckets)
-    if hot:
+    task, hot_tasks = F.pmod(F.hash(key), buckets), 0
+    if hot := HotKeys.among(rows, key, counts):
+        hot_tasks = _tasks_for(rows, sum(counts.rows.values()))
         lane = F.hash(key, hot.salt(row_hash(rows.columns[0])))
-        task = F.when(hot.is_hot(), buckets + F.pmod(lane, buckets)).otherwise(task)
-    dealt = in_session(rows, session_with(spark, _NO_SORT_BY_BUCKET)).repartitionById((1 + bool(hot)) * buckets, task)
-    writer = marking_writer(dealt.sortWithinPartitions(*order)).bucketBy(buckets, key)
+        task = F.when(hot.is_hot(), buckets + F.pmod(lane, hot_tasks)).otherwise(task)
+    dealt = in_session(rows, session_with(spark, _NO_SORT_BY_BUCKET)).repartitionById(buckets + hot_tasks, task)
+    writer = table_writer(dealt.sortWithinPartitions(*order)).bucketBy(buckets, key)
     with _external_table(spark) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, folder))
-    return buckets
 
 
 def read_bucketed(spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.operators.relational import union_labelled
-from hirelake.operators.skew import HotKeys, KeyCounts, input_bytes, is_small, with_key_counts, without_key_counts
+from hirelake.operators.skew import HotKeys, KeyCounts, is_small, with_key_counts, without_key_counts
 from hirelake.session import in_session, session_with
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources import commits
-from hirelake.sources.buckets import MIN_BUCKETED_BYTES, read_bucketed, write_bucketed
-from hirelake.sources.files import is_complete, join_path, marking_writer, reads_from
+from hirelake.sources.buckets import bucket_count, is_worth_buckets, read_bucketed, write_bucketed
+from hirelake.sources.files import is_complete, join_path, reads_from, table_writer
 from hirelake.sources.lookups import Lookups
 from hirelake.sources.manifest import Manifest
 from hirelake.sources.scratch import scratch_folder
@@ -44,6 +44,7 @@ class Warehouse:
         self.root = str(root)
         self._draft: str | None = None
         self._as_of: date | None = None
+        self._buckets: int | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -51,15 +52,16 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     @contextmanager
-    def transaction(self, as_of: date | None = None) -> Iterator["Warehouse"]:
+    def transaction(self, as_of: date | None = None, buckets: int | None = None) -> Iterator["Warehouse"]:
         """A view of the warehouse whose replaced tables others see all at once when the block ends, or never.
 
         The view reads its own writes, and those scans last until the block ends. Its tables are recorded as built from
-        the exports of ``as_of``. A transaction within a transaction is part of the outer one.
+        the exports of ``as_of``. Those that are bucketed get that many ``buckets``, or else as many as each needs. A
+        transaction within a transaction is part of the outer one.
         """
         with nullcontext(self._draft) if self._draft else commits.drafting(self.spark, self.root) as draft:
             view = copy(self)
-            view._draft, view._as_of = draft, as_of or self._as_of
+            view._draft, view._as_of, view._buckets = draft, as_of or self._as_of, buckets or self._buckets
             yield view
 
     def path(self, layer: str, table: str) -> str:
@@ -137,12 +139,13 @@ class Warehouse:
     def _write(self, folder: str, table: str, rows: DataFrame) -> Manifest:
         """Store the rows in the table's layout, and count its keys unless it is too small to have hot ones."""
         buckets, counts, keys = None, {}, schemas.COUNTED_KEYS.get(table, ())
-        if table in schemas.BUCKETED_BY and input_bytes(rows) >= MIN_BUCKETED_BYTES.of(rows):
+        if table in schemas.BUCKETED_BY and is_worth_buckets(rows):
             key, order = schemas.BUCKET_KEY, schemas.BUCKETED_BY[table]
             counts[key] = KeyCounts.measure(rows, key) if key in keys else KeyCounts(0, {})
-            buckets = write_bucketed(rows, folder, order, HotKeys.among(rows, key, counts[key]))
+            buckets = self._buckets or bucket_count([rows])
+            write_bucketed(rows, folder, order, counts[key], buckets)
         else:
-            writer = marking_writer(rows).option("partitionOverwriteMode", "static")
+            writer = table_writer(rows).option("partitionOverwriteMode", "static")
             writer.parquet(folder, mode="overwrite", partitionBy=schemas.PARTITIONED_BY.get(table))
         if keys and not is_small(stored := self.spark.read.schema(rows.schema).parquet(folder)):
             counts |= {key: KeyCounts.measure(stored, key) for key in keys if key not in counts}
@@ -176,7 +179,7 @@ class Warehouse:
 
     def append(self, layer: str, table: str, rows: DataFrame) -> None:
         """Add rows to a declared table. They are there at once, and stay even if a transaction around them fails."""
-        marking_writer(schemas.conform(rows, table)).parquet(self.path(layer, table), mode="append")
+        table_writer(schemas.conform(rows, table)).parquet(self.path(layer, table), mode="append")
 
     def superseded(self) -> Mapping[str, list[str]]:
         """The id of each commit that replaced tables, oldest first, with the ``<layer>/<table>`` of those."""
