@@ -19,9 +19,13 @@ from hirelake.gold.facts import best_offers
 from hirelake.models.logistic import predict_probability
 from hirelake.operators.nearest import with_nearest_anchors
 from hirelake.operators.relational import first_per_key, union_all
-from hirelake.operators.skew import HotKeys, lookup_join
+from hirelake.operators.skew import HotKeys, SessionSetting, known_input_bytes, lookup_join
+from hirelake.session import in_session, session_with_small_tasks
 from hirelake.sources.scratch import materialize
 
+# A shuffled view becomes up to eight identities, which are sorted three times. So a task can take only a small share.
+TASK_BYTES = SessionSetting("spark.hirelake.matching.taskBytes", 4 << 20)
+
 
 def _profile(department: str, signed: Column, start: str, pay: str) -> Column:
     """What both systems know about a hire, in one comparable form."""
@@ -163,8 +167,11 @@ def match_employees(
         (known.isNotNull() & (F.col("start_date") < cutoff)).eqNullSafe(True).alias("is_example"),
         _profile("department_canonical", F.col("hire_date"), "start_date", "salary_amount").alias("person"),
     )
-    staff = materialize(staff, "staff-profiles")
-    hires = materialize(_hires(candidates, applications, offers, jobs), "hire-profiles")
+    # The five views of employees and of their hires are several times as large as the employees' stored rows.
+    size = max(8 * known_input_bytes(employees), sum(map(known_input_bytes, (candidates, applications, offers))))
+    session = session_with_small_tasks(employees.sparkSession, size, TASK_BYTES.of(employees))
+    staff = materialize(in_session(staff, session), "staff-profiles")
+    hires = materialize(in_session(_hires(candidates, applications, offers, jobs), session), "hire-profiles")
     evidence = _evidence()
     pairs = _nominees(staff, hires).withColumns(evidence).drop("person", "hire")
 
@@ -174,4 +181,4 @@ def match_employees(
     convincing = scored.filter(F.col("match_score") >= min_score).select("employee_id", "candidate_id", "match_score")
     best = first_per_key(convincing, "employee_id", [F.desc("match_score"), "candidate_id"])
     predicted = staff.filter(~F.col("is_example")).select("employee_id", "known_candidate_id")
-    return predicted.join(best, "employee_id", "left")
+    return in_session(materialize(predicted.join(best, "employee_id", "left"), "matches"), employees.sparkSession)

@@ -70,6 +70,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
 
 
+def known_input_bytes(rows: DataFrame) -> int:
+    """The same size, or 0 if some of the input has no statistics."""
+    size = input_bytes(rows)
+    return size if size < _UNKNOWN_SIZE else 0
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether one task would handle all the input behind the rows anyway."""
     return input_bytes(rows) < MIN_INPUT_BYTES.of(rows)

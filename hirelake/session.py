@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -28,6 +30,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return private
 
 
+def session_with_small_tasks(spark: SparkSession, input_size: int, task_size: int) -> SparkSession:
+    """A private session that shuffles about ``task_size`` bytes to a task, however many bytes of input there are.
+
+    Adaptive execution merges small partitions but adds none, so the session's own number would let tasks grow.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(input_size // task_size, _MAX_PARTITIONS))
+    sizes = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}
+    return session_with(spark, {name: str(size) for name, size in sizes.items()})
+
+
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows in another session of the application. A union belongs to the session of its first table."""
     return spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)

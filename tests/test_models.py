@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.models import employee_matching, queries
+from hirelake.session import session_with
 from hirelake.tables import Tables
 from tests.support import assert_same_rows, by_key, records, rows_of, table_of
 
@@ -216,3 +217,21 @@ def test_learned_linkage_tells_same_day_namesakes_apart_by_their_terms(spark, ex
     )
     links = rows_of(queries.learned_employee_linkage(spark, folder), "known_candidate_id", "candidate_id")
     assert len(links) == 12 and [link for link in links if link[0] != link[1]] == []
+
+
+def test_linkage_takes_more_tasks_for_more_input_and_predicts_the_same(spark, sample_dir, monkeypatch):
+    tasks, nearest = [], employee_matching._nearest_within_views
+
+    def counting_tasks(everyone):
+        tasks.append(nearest(everyone).rdd.getNumPartitions())
+        return nearest(everyone)
+
+    def predicted(settings):
+        session = session_with(spark, {"spark.sql.shuffle.partitions": "1", **settings})
+        links = queries.learned_employee_linkage(session, sample_dir)
+        assert links.sparkSession is session and session.conf.get("spark.sql.shuffle.partitions") == "1"
+        return by_key(links, "candidate_id")
+
+    monkeypatch.setattr(employee_matching, "_nearest_within_views", counting_tasks)
+    assert predicted({}) == predicted({employee_matching.TASK_BYTES.name: "8192", "spark.sql.adaptive.enabled": "false"})
+    assert tasks[0] == 1 and tasks[1] > 8
