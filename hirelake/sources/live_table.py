@@ -12,11 +12,16 @@ from pyspark.sql.types import StructType
 from hirelake.operators.relational import first_per_key, union_all
 from hirelake.sources.constants import constant_table
 from hirelake.sources.files import find, join_path, touch
+from hirelake.sources.scratch import staged
 
 # A lookup skips what lies outside at most this many ranges of keys, down to Parquet pages of this many rows.
 _MAX_KEY_RANGES = 128
 _PAGE_ROWS = 2000
 
+# Keys that differ only in so many last characters share a range, which ends with the highest such characters.
+_ENDING = 3
+_LAST_ENDING = "\U0010ffff" * _ENDING
+
 
 class _Part(NamedTuple):
     """A folder that holds the ``rows`` of the writes numbered ``first`` to ``last``."""
@@ -77,23 +82,34 @@ class LiveTable:
         """A filter that passes the keys and little else, as ranges that Parquet's statistics can act on.
 
         Ids are issued in sequence, so those that differ only in their last characters are stored close together.
+        The keys are read once. Wider and wider ranges are then tried on their distinct stems.
         """
-        key = F.col(self._key)
-        for dropped in (3 + step * step // 2 for step in count()):
-            spans = keys.groupBy(F.left(key, F.length(key) - dropped)).agg(F.min(key), F.max(key))
-            if len(spans := spans.take(_MAX_KEY_RANGES + 1)) <= _MAX_KEY_RANGES:
-                break
+        key, stem = F.col(self._key), F.col("stem")
+        with staged(keys.select(F.left(key, F.length(key) - _ENDING).alias("stem")).distinct(), "key-stems") as stems:
+            for dropped in (step * step // 2 for step in count(1)):
+                alike = stems.groupBy(F.left(stem, F.length(stem) - dropped))
+                spans = alike.agg(F.min(stem), F.max(F.concat(stem, F.lit(_LAST_ENDING))))
+                if len(spans := spans.take(_MAX_KEY_RANGES + 1)) <= _MAX_KEY_RANGES:
+                    break
         tests = (key.isNull() if low is None else key.between(low, high) for _, low, high in spans)
         return reduce(lambda some, other: some | other, tests, F.lit(False))
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or those whose key is in that column of ``near`` together with some of their neighbours."""
+    def _versions(self, near: DataFrame | None) -> list[DataFrame]:
+        """A scan of each folder in use, oldest first."""
         wanted = F.lit(True) if near is None or not self.writes() else self._near(near)
         listed, scans = [], [constant_table(self._spark, [], self._schema).limit(0)]
         # A commit while the files are being listed may have put one of the folders out of use.
         while (parts := self._parts()) != listed:
             listed, scans = parts, [self._scan(part.folder).filter(wanted) for part in parts]
-        return self._latest(scans)
+        return scans
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those whose key is in that column of ``near`` together with some of their neighbours."""
+        return self._latest(self._versions(near))
+
+    def identities(self, near: DataFrame | None = None) -> DataFrame:
+        """The ``identity`` columns of the same rows, without a shuffle. A row that was replaced may come repeatedly."""
+        return union_all(self._versions(near)).select(*self._identity)
 
     def write(self, rows: DataFrame) -> None:
         """Add or replace these rows, all or none. They may be computed from the table itself."""

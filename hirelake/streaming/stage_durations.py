@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hirelake.gold.facts import is_unflagged
 from hirelake.operators.relational import drop_copies, union_all
 from hirelake.operators.sequences import with_days_to_next
+from hirelake.operators.skew import known_input_bytes
+from hirelake.session import in_session, session_with_small_tasks
 from hirelake.sources.live_table import LiveTable
 from hirelake.sources.scratch import staged
 
@@ -18,6 +20,9 @@ _SCHEMA = """
     event_id string, application_id string, to_stage string, event_date date, is_unflagged boolean, delivery int,
     days_in_stage int, days_on_arrival int, filed_under string"""
 
+# Every step of a merge sorts by text, which slows down sharply once a task's rows outgrow its memory.
+_TASK_BYTES = 8 << 20
+
 
 def duration_table(spark: SparkSession, path: str) -> LiveTable:
     """The stored table with one row per event."""
@@ -33,10 +38,11 @@ def _event_file() -> Column:
     return F.concat_ws(" ", F.lit("event"), "event_id")
 
 
-def _changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _changes(table: LiveTable, new: DataFrame) -> DataFrame:
     """The new rows with their days in stage, and the stored rows whose days they change."""
-    affected = new.select(_application_file().alias("filed_under")).distinct()
-    journeys = with_days_to_next(union_all([new, stored.join(affected, "filed_under", "left_semi")]), keys_like=new)
+    affected = new.select(_application_file().alias("filed_under"))
+    stored = table.read(near=affected).join(affected.distinct(), "filed_under", "left_semi")
+    journeys = with_days_to_next(union_all([new, stored]), keys_like=new)
     is_new, days = F.col("filed_under").isNull(), F.when(F.col("is_unflagged"), F.col("days_to_next"))
     is_final = F.col("event_date").isNull() | (F.col("days_to_next") == 0)
     return journeys.filter(is_new | ~days.eqNullSafe(F.col("days_in_stage"))).withColumns(
@@ -57,10 +63,12 @@ def merge_delivery(table: LiveTable, events: DataFrame, delivery: int) -> None:
         "event_id", "application_id", "to_stage", "event_date", is_unflagged().alias("is_unflagged")
     )
     files = F.explode(F.array(_application_file(), _event_file())).alias("filed_under")
-    stored = table.read(near=arrivals.select(files))
-    with staged(drop_copies(arrivals, "event_id").join(stored, "event_id", "left_anti"), "new-events") as new:
+    known = table.identities(near=arrivals.select(files))
+    unknown = drop_copies(arrivals, "event_id").join(known, "event_id", "left_anti")
+    session = session_with_small_tasks(events.sparkSession, known_input_bytes(unknown), _TASK_BYTES)
+    with staged(in_session(unknown, session), "new-events") as new:
         if not new.isEmpty():
-            table.write(_changes(stored, new.withColumn("delivery", F.lit(delivery))))
+            table.write(_changes(table, new.withColumn("delivery", F.lit(delivery))))
 
 
 def read_durations(table: LiveTable) -> DataFrame:

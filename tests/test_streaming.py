@@ -20,7 +20,7 @@ from hirelake.streaming import ingest, stage_durations, status, weekly_flow
 from hirelake.streaming.inbox import EventInbox
 from hirelake.tables import Tables
 from tests.definitions import statements
-from tests.support import assert_same_rows, by_key, records, rows_of, run_sql, table_of
+from tests.support import assert_same_rows, by_key, plan_text, records, rows_of, run_sql, table_of
 
 
 def _replay(spark, data_dir, folder, start, monkeypatch, table: LiveTable):
@@ -237,3 +237,31 @@ def test_a_lookup_finds_keys_that_are_scattered_all_over_the_table(spark, tmp_pa
     table.write(ids)
     wanted = ids.filter("id IS NULL OR id LIKE '%0'")
     assert set(rows_of(wanted)) <= set(rows_of(table.read(near=wanted)))
+
+
+def test_a_lookup_computes_its_keys_once_however_wide_their_ranges_must_be(spark, tmp_path):
+    table, computed = LiveTable(spark, tmp_path, "id string", "id"), spark.sparkContext.accumulator(0)
+    ids = spark.range(400).selectExpr("format_string('EVT-%09d', id * 100003) AS id")
+    table.write(ids)
+    counted = F.udf(lambda key: computed.add(1) or key).asNondeterministic()
+    assert_same_rows(rows_of(table.read(near=ids.select(counted("id").alias("id")))), rows_of(ids))
+    assert computed.value == 400
+
+
+def test_a_lookup_finds_short_keys_and_keys_that_start_with_others(spark, tmp_path):
+    table, keys = LiveTable(spark, tmp_path, "id string", "id"), ["", "z", "azzz", "aazzz", "a" + "\U0010ffff" * 3]
+    rows = table_of(spark, "id string", [*zip(keys), *((f"{chr(0x100 + n)}xyz",) for n in range(200))])
+    table.write(rows)
+    for wanted in (rows, table_of(spark, "id string", zip(keys))):
+        assert set(rows_of(wanted)) <= set(rows_of(table.read(near=wanted)))
+
+
+def test_known_identities_are_read_without_a_shuffle_and_only_near_the_keys(spark, tmp_path):
+    table = LiveTable(spark, tmp_path, "id string", "id", identity=["id"])
+    ids = spark.range(100_000).selectExpr("format_string('EVT-%09d', id) AS id")
+    wanted = ids.filter("id >= 'EVT-000099990'")
+    table.write(ids)
+    table.write(wanted)
+    known = table.identities(near=wanted)
+    assert set(rows_of(wanted)) <= set(rows_of(known))
+    assert "Exchange" not in plan_text(known) and _rows_scanned(known) < 5000
