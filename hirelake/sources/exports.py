@@ -66,13 +66,16 @@ def read_csv(spark: SparkSession, path: str, table: str, multiline: bool = True)
     return union_all(_read_alike(spark, path, table, layout, multiline) for layout in layouts)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 2_000_000) -> None:
+def write_csv(
+    rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 2_000_000, compression: str | None = None
+) -> None:
     """Write a folder of headed CSV files in which nulls are empty fields.
 
-    Files are kept short because a reader cannot split those that hold quoted line breaks.
+    Files are kept short because a reader cannot split those that hold quoted line breaks. With a ``compression``
+    such as ``gzip`` they are a fraction of the size, and ``read_csv`` reads them all the same.
     """
     writer = rows.write.options(**_CSV_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=rows_per_file)
-    writer.csv(path, mode=mode)
+    writer.csv(path, mode=mode, compression=compression)
 
 
 def count_written_csv(spark: SparkSession, path: str, columns: list[str]) -> int:
