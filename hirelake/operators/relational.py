@@ -6,7 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.skew import lookup_join
+from hirelake.operators.skew import input_bytes, lookup_join
+
+# The bit table of ``may_be_shared`` has a 64-bit word for so many bytes of input, up to 4 MB in all.
+_INPUT_BYTES_PER_WORD = 1024
+_MAX_WORDS = 1 << 19
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +49,27 @@ def drop_unshared(rows: DataFrame, key: str) -> DataFrame:
     return lookup_join(hashed, shared, "_key_hash", "left_semi").drop("_key_hash")
 
 
+def may_be_shared(rows: DataFrame, key: str) -> Column:
+    """A condition, never null, that holds for all rows whose non-null key occurs more than once, and for few others.
+
+    It looks the key's hash up in a bit table of bounded size, so the rows can be parted without being shuffled. The
+    more millions of shared keys there are, the more of the other rows pass too.
+    """
+    words = min(input_bytes(rows) // _INPUT_BYTES_PER_WORD + 1, _MAX_WORDS)
+
+    def place(key_hash: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(key_hash, 6), words), F.pmod(key_hash, 64).cast("int")
+
+    is_known, (word, bit) = F.col(key).isNotNull(), place(F.col("hash"))
+    shared = rows.filter(is_known).groupBy(F.xxhash64(key).alias("hash")).count().filter(F.col("count") > 1)
+    marks = shared.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    blank = rows.sparkSession.range(words, numPartitions=1).select("id", F.lit(0))
+    filled = marks.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    word, bit = place(F.xxhash64(key))
+    return is_known & (F.bit_get(F.get(table, word.cast("int")), bit) == 1)
+
+
 def grand_total(groups: DataFrame, measure: str) -> Column:
     """The sum of a measure over all groups, for shares of the total.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import iso_date, mixed_date
 from hirelake.functions.numbers import typed_amount, whole_number
 from hirelake.functions.text import NULL_TOKENS, flag, folded, is_code, stage_order, yes_no
-from hirelake.operators.skew import lookup_join
+from hirelake.operators.relational import may_be_shared, union_all
+from hirelake.operators.skew import is_small, lookup_join
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources.lookups import Lookups
 from hirelake.vocabulary import OTHER_SOURCE, UNRECORDED_REJECTION_REASON
@@ -32,9 +33,20 @@ def type_candidates(raw: DataFrame) -> DataFrame:
 
 
 def flag_duplicates(rows: DataFrame, key: str) -> DataFrame:
-    """Set ``dq_duplicate_flag`` on every row whose non-null key occurs more than once. Nothing is merged."""
-    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_copies"))
-    marked = lookup_join(rows, counts.filter(F.col("_copies") > 1), key)
+    """Set ``dq_duplicate_flag`` on every row whose non-null key occurs more than once. Nothing is merged.
+
+    Of a large table, only the rows that may share their key are shuffled and compared.
+    """
+
+    def with_copies(some: DataFrame) -> DataFrame:
+        counts = some.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_copies"))
+        return lookup_join(some, counts.filter(F.col("_copies") > 1), key, keys_like=rows)
+
+    if is_small(rows):
+        marked = with_copies(rows)
+    else:
+        is_suspect = may_be_shared(rows, key)
+        marked = union_all([with_copies(rows.filter(is_suspect)), rows.filter(~is_suspect)])
     is_duplicate = F.col("_copies").isNotNull()
     return marked.select(*rows.columns, flag(is_duplicate, "PROBABLE_DUPLICATE").alias("dq_duplicate_flag"))
 

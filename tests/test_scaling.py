@@ -14,8 +14,10 @@ from hirelake.operators.skew import HOT_KEY_ROWS, MIN_INPUT_BYTES, HotKeys, fan_
 from hirelake.plans import queries as trial_runs
 from hirelake.plans.layers import publish_table
 from hirelake.schemas import GOLD, SILVER
+from hirelake.session import session_with
+from hirelake.silver.recruiting import flag_duplicates
 from hirelake.tables import Tables
-from tests.support import by_key, plan_text
+from tests.support import by_key, executed_nodes, plan_text
 
 # Their single-partition windows run over a closed vocabulary of departments, sources or tenure bands.
 FIXED_SIZE_WINDOWS = {
@@ -97,6 +99,15 @@ def test_copies_are_thinned_before_they_are_shuffled(spark):
     )
 
 
+def test_flagging_duplicates_shuffles_little_more_than_the_duplicates(large_spark):
+    session = session_with(large_spark, {MIN_INPUT_BYTES.name: "0"})
+    key = "CASE WHEN id < 400 THEN string(id div 2) WHEN id >= 1000 THEN string(id) END AS key"
+    flagged = flag_duplicates(session.range(20_000).selectExpr("id", key, "string(id) AS details"), "key")
+    shuffles = executed_nodes(flagged, "Exchange")
+    assert by_key(flagged, "dq_duplicate_flag") == {n: "PROBABLE_DUPLICATE" if n < 400 else "" for n in range(20_000)}
+    assert 400 <= sum(node["shuffleRecordsWritten"] for node in shuffles if "details" in node["columns"]) < 1200
+
+
 HOT_KEY_OPERATORS = {
     "lookup_join": lambda events, applications: lookup_join(events, applications, "application_id"),
     "fan_out_join": lambda events, applications: fan_out_join(applications, events, "application_id"),
