@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.operators.packing import repartition_packed
 from hirelake.operators.skew import HotKeys, KeyCounts, SessionSetting, input_bytes, row_hash
 from hirelake.session import in_session, session_with
 from hirelake.sources.files import qualified, table_writer
@@ -68,7 +69,7 @@ def write_bucketed(rows: DataFrame, folder: str, order: Sequence[str], counts: K
         hot_tasks = _tasks_for(rows, sum(counts.rows.values()))
         lane = F.hash(key, hot.salt(row_hash(rows.columns[0])))
         task = F.when(hot.is_hot(), buckets + F.pmod(lane, hot_tasks)).otherwise(task)
-    dealt = in_session(rows, session_with(spark, _NO_SORT_BY_BUCKET)).repartitionById(buckets + hot_tasks, task)
+    dealt = repartition_packed(in_session(rows, session_with(spark, _NO_SORT_BY_BUCKET)), buckets + hot_tasks, task)
     writer = table_writer(dealt.sortWithinPartitions(*order)).bucketBy(buckets, key)
     with _external_table(spark) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, folder))
