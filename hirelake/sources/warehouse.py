@@ -16,8 +16,16 @@ from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.operators.relational import union_labelled
-from hirelake.operators.skew import HotKeys, KeyCounts, is_small, with_key_counts, without_key_counts
-from hirelake.session import in_session, session_with
+from hirelake.operators.skew import (
+    HotKeys,
+    KeyCounts,
+    SessionSetting,
+    is_small,
+    known_input_bytes,
+    with_key_counts,
+    without_key_counts,
+)
+from hirelake.session import in_session, session_with, session_with_small_tasks
 from hirelake.settings import DEFAULTS, Settings
 from hirelake.sources import commits
 from hirelake.sources.buckets import bucket_count, is_worth_buckets, read_bucketed, write_bucketed
@@ -29,6 +37,9 @@ from hirelake.sources.scratch import scratch_folder
 # Only the newer of Spark's two Parquet sources can answer an aggregate from the files' footers.
 _COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
+# Compact input takes some twenty times its size in a sort, so a join with more of it to a task may sort on disk.
+TASK_BYTES = SessionSetting("spark.hirelake.warehouse.taskBytes", 8 << 20)
+
 MODEL_TABLES = (*schemas.SILVER, *schemas.GOLD)
 
 
@@ -36,6 +47,14 @@ class MixedLoadsError(ValueError):
     """Tables that are read together were built from exports of different days."""
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, computed with more shuffle partitions if their input has outgrown those of their session."""
+    spark, size, task_size = rows.sparkSession, known_input_bytes(rows), TASK_BYTES.of(rows)
+    if size // task_size <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return in_session(rows, session_with_small_tasks(spark, size, task_size))
+
+
 class Warehouse:
     """Reads and writes the tables under one root folder. Layers are created on first write."""
 
@@ -145,7 +164,7 @@ class Warehouse:
             buckets = self._buckets or bucket_count([rows])
             write_bucketed(rows, folder, order, counts[key], buckets)
         else:
-            writer = table_writer(rows).option("partitionOverwriteMode", "static")
+            writer = table_writer(_in_bounded_tasks(rows) if table else rows).option("partitionOverwriteMode", "static")
             writer.parquet(folder, mode="overwrite", partitionBy=schemas.PARTITIONED_BY.get(table))
         if keys and not is_small(stored := self.spark.read.schema(rows.schema).parquet(folder)):
             counts |= {key: KeyCounts.measure(stored, key) for key in keys if key not in counts}
